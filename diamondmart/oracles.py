@@ -1,9 +1,30 @@
 """DuckDB statements of query results, keyed by query name, for cross-checking the Spark jobs.
 
 Each statement reads the feeds as views named after their tables.  The SQL
-itself lives beside each query's code in the ``plans`` modules.
+itself lives beside each query's code in the ``plans`` modules and ``jobs``.
 """
 
 from __future__ import annotations
 
-ORACLE_SQL: dict[str, str] = {}
+from diamondmart.plans import aggregates, dashboards, dimensions, facts, staging
+
+ORACLE_SQL: dict[str, str] = {
+    "stg_games": staging.STG_GAMES_SQL,
+    "stg_postseason": staging.STG_POSTSEASON_SQL,
+    "stg_schedules": staging.STG_SCHEDULES_SQL,
+    "stg_teams": staging.STG_TEAMS_SQL,
+    "dim_teams": dimensions.DIM_TEAMS_SQL,
+    "dim_dates": dimensions.DIM_DATES_SQL,
+    "fct_games": facts.FCT_GAMES_SQL,
+    "fct_postseason_games": facts.FCT_POSTSEASON_SQL,
+    "agg_team_season_stats": aggregates.AGG_TEAM_SEASON_STATS_SQL,
+    "agg_team_stats": aggregates.AGG_TEAM_STATS_SQL,
+    "agg_focus_team_performance": aggregates.AGG_FOCUS_TEAM_PERFORMANCE_SQL,
+    "dash_focus_overview": dashboards.DASH_FOCUS_OVERVIEW_SQL,
+    "dash_league_comparison": dashboards.DASH_LEAGUE_COMPARISON_SQL,
+    "dash_league_labels": dashboards.DASH_LEAGUE_LABELS_SQL,
+    "league_comparison_corrected_labels": dashboards.LEAGUE_COMPARISON_CORRECTED_LABELS_SQL,
+    "dash_team_analysis": dashboards.DASH_TEAM_ANALYSIS_SQL,
+    "dash_game_analysis": dashboards.DASH_GAME_ANALYSIS_SQL,
+    "dash_postseason_summary": dashboards.DASH_POSTSEASON_SUMMARY_SQL,
+}

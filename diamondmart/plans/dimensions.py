@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from diamondmart.functions.labels import DIVISIONS_BY_SHORT_NAME, division, league_short
-from diamondmart.plans.staging import STG_TEAMS_SQL
+from diamondmart.plans.staging import stg_teams_sql
 from diamondmart.settings import CALENDAR_DAYS, CALENDAR_START
 
 
@@ -56,11 +56,15 @@ _DIVISION_CASE = "CASE " + " ".join(
 ) + " ELSE 'Unknown' END"
 _AL_NAMES = [n for div in ("AL East", "AL Central", "AL West") for n in DIVISIONS_BY_SHORT_NAME[div]]
 
-DIM_TEAMS_SQL = f"""
+def dim_teams_sql(source: str) -> str:
+    return f"""
 SELECT team_id, team_name, is_redsox,
        {_DIVISION_CASE} AS division,
        CASE WHEN team_name IN ({_in_list(_AL_NAMES)}) THEN 'AL' ELSE 'NL' END AS league
-FROM ({STG_TEAMS_SQL})"""
+FROM ({stg_teams_sql(source)})"""
+
+
+DIM_TEAMS_SQL = dim_teams_sql("games_wide")
 
 _LAST_DAY = CALENDAR_START + timedelta(days=CALENDAR_DAYS - 1)
 

@@ -88,9 +88,10 @@ def stg_teams(raw: DataFrame, focus_team: str = FOCUS_TEAM) -> DataFrame:
 
 # DuckDB statements of the same results.
 
-def _stg_games_sql(source: str) -> str:
+def stg_games_sql(source: str, keep: str = "") -> str:
+    """Staged regular-season rows of ``source`` (a table name or a parenthesised query)."""
     return f"""
-SELECT gameId AS game_id,
+SELECT {keep}gameId AS game_id,
        CAST(timezone('UTC', startTime) AS DATE) AS game_date,
        CAST(year(timezone('UTC', startTime)) AS BIGINT) AS season_year,
        CAST(month(timezone('UTC', startTime)) AS BIGINT) AS season_month,
@@ -115,8 +116,8 @@ FROM {source}
 WHERE gameId IS NOT NULL AND startTime IS NOT NULL"""
 
 
-STG_GAMES_SQL = _stg_games_sql("games_wide")
-STG_GAME_UPDATES_SQL = _stg_games_sql("game_updates")
+STG_GAMES_SQL = stg_games_sql("games_wide")
+STG_GAME_UPDATES_SQL = stg_games_sql("game_updates")
 
 STG_POSTSEASON_SQL = """
 SELECT gameId AS game_id,
@@ -142,8 +143,12 @@ SELECT gameId AS game_id,
 FROM schedules
 WHERE gameId IS NOT NULL"""
 
-STG_TEAMS_SQL = """
+def stg_teams_sql(source: str) -> str:
+    return f"""
 SELECT team_id, team_name, team_name = 'Red Sox' AS is_redsox
-FROM (SELECT homeTeamId AS team_id, homeTeamName AS team_name FROM games_wide WHERE homeTeamName IS NOT NULL
+FROM (SELECT homeTeamId AS team_id, homeTeamName AS team_name FROM {source} WHERE homeTeamName IS NOT NULL
       UNION
-      SELECT awayTeamId, awayTeamName FROM games_wide WHERE awayTeamName IS NOT NULL)"""
+      SELECT awayTeamId, awayTeamName FROM {source} WHERE awayTeamName IS NOT NULL)"""
+
+
+STG_TEAMS_SQL = stg_teams_sql("games_wide")
