@@ -6,7 +6,8 @@ itself lives beside each query's code in the ``plans`` modules and ``jobs``.
 
 from __future__ import annotations
 
-from diamondmart.plans import aggregates, dashboards, dimensions, facts, staging
+from diamondmart.jobs import JOBS_SQL
+from diamondmart.plans import aggregates, analysis, dashboards, dimensions, facts, quality, reports, staging
 
 ORACLE_SQL: dict[str, str] = {
     "stg_games": staging.STG_GAMES_SQL,
@@ -27,4 +28,33 @@ ORACLE_SQL: dict[str, str] = {
     "dash_team_analysis": dashboards.DASH_TEAM_ANALYSIS_SQL,
     "dash_game_analysis": dashboards.DASH_GAME_ANALYSIS_SQL,
     "dash_postseason_summary": dashboards.DASH_POSTSEASON_SUMMARY_SQL,
+    "team_season_trends": analysis.TEAM_SEASON_TRENDS_SQL,
+    "league_season_baseline": analysis.LEAGUE_SEASON_BASELINE_SQL,
+    "team_home_away_splits": analysis.TEAM_HOME_AWAY_SPLITS_SQL,
+    "team_monthly_records": analysis.TEAM_MONTHLY_RECORDS_SQL,
+    "pairwise_game_records": analysis.PAIRWISE_GAME_RECORDS_SQL,
+    "postseason_round_records": analysis.POSTSEASON_ROUND_RECORDS_SQL,
+    "focus_opponent_records": analysis.FOCUS_OPPONENT_RECORDS_SQL,
+    "calendar_attendance_profile": analysis.CALENDAR_ATTENDANCE_PROFILE_SQL,
+    "venue_season_attendance": analysis.VENUE_SEASON_ATTENDANCE_SQL,
+    "schedule_status_summary": analysis.SCHEDULE_STATUS_SUMMARY_SQL,
+    "dedup_latest_games": analysis.DEDUP_LATEST_GAMES_SQL,
+    "duplicate_game_report": analysis.DUPLICATE_GAME_REPORT_SQL,
+    "team_identity_conflicts": analysis.TEAM_IDENTITY_CONFLICTS_SQL,
+    "current_vs_final_runs": analysis.CURRENT_VS_FINAL_RUNS_SQL,
+    "schedule_vs_results": analysis.SCHEDULE_VS_RESULTS_SQL,
+    "ignored_late_rows": analysis.IGNORED_LATE_ROWS_SQL,
+    "replay_daily_loads": analysis.REPLAY_DAILY_LOADS_SQL,
+    "check_unique": quality.CHECK_UNIQUE_SQL,
+    "check_not_null": quality.CHECK_NOT_NULL_SQL,
+    "check_accepted_values": quality.CHECK_ACCEPTED_VALUES_SQL,
+    "assert_no_negative_runs": quality.ASSERT_NO_NEGATIVE_RUNS_SQL,
+    "assert_win_pct_valid_range": quality.ASSERT_WIN_PCT_VALID_RANGE_SQL,
+    "quality_report": quality.QUALITY_REPORT_SQL,
+    "rejected_source_rows": quality.REJECTED_SOURCE_ROWS_SQL,
+    "report_overview": reports.REPORT_OVERVIEW_SQL,
+    "report_team_ranking": reports.REPORT_TEAM_RANKING_SQL,
+    "report_head_to_head": reports.REPORT_HEAD_TO_HEAD_SQL,
+    "report_game_results": reports.REPORT_GAME_RESULTS_SQL,
+    **JOBS_SQL,
 }

@@ -17,7 +17,12 @@ from diamondmart.functions.dates import utc_date, utc_year
 from diamondmart.operators.joins import broadcast_if, persist_small
 from diamondmart.operators.latest import latest_version
 from diamondmart.operators.sides import per_side
-from diamondmart.plans.aggregates import team_trend_window
+from diamondmart.plans.aggregates import AGG_TEAM_SEASON_STATS_SQL, team_trend_window
+from diamondmart.plans.dashboards import DASH_GAME_ANALYSIS_SQL
+from diamondmart.plans.dimensions import DIM_DATES_SQL
+from diamondmart.plans.facts import FCT_GAMES_SQL
+from diamondmart.plans.sqltext import case_in, with_ctes
+from diamondmart.plans.staging import STG_GAMES_SQL, STG_SCHEDULES_SQL, STG_TEAMS_SQL, stg_games_sql
 from diamondmart.settings import FOCUS_TEAM
 
 
@@ -265,3 +270,150 @@ def replay_daily_loads(stg_with_updated: DataFrame) -> DataFrame:
     last = stored.groupBy("game_id").agg(F.max("arrival_date").alias("arrival_date"))
     return (stored.join(last, ["game_id", "arrival_date"])
             .select("game_id", "game_date", "home_team", "away_team", "home_runs", "away_runs", "arrival_date"))
+
+
+# DuckDB statements of the same results.
+
+_SIDES = """
+SELECT season_year, season_month, home_team AS team, TRUE AS is_home, winning_team, win_type,
+       home_runs AS scored, away_runs AS conceded FROM fct
+UNION ALL
+SELECT season_year, season_month, away_team, FALSE, winning_team, win_type, away_runs, home_runs FROM fct"""
+
+TEAM_SEASON_TRENDS_SQL = with_ctes({"standings": AGG_TEAM_SEASON_STATS_SQL}, """
+SELECT team, season_year, win_pct, total_runs_scored,
+       win_pct - lag(win_pct, 1) OVER (PARTITION BY team ORDER BY season_year) AS win_pct_change,
+       win_pct - lag(win_pct, 2) OVER (PARTITION BY team ORDER BY season_year) AS win_pct_2yr_change,
+       total_runs_scored - lag(total_runs_scored, 1) OVER (PARTITION BY team ORDER BY season_year) AS runs_change,
+       avg(win_pct) OVER (PARTITION BY team ORDER BY season_year ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)
+         AS win_pct_3yr_avg,
+       avg(total_runs_scored) OVER (PARTITION BY team ORDER BY season_year
+                                    ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS runs_scored_3yr_avg
+FROM standings""")
+
+LEAGUE_SEASON_BASELINE_SQL = with_ctes({"standings": AGG_TEAM_SEASON_STATS_SQL}, """
+SELECT season_year, count(*) AS teams, avg(win_pct) AS mean_win_pct, stddev_samp(win_pct) AS sd_win_pct,
+       avg(total_runs_scored) AS mean_runs_scored, stddev_samp(total_runs_scored) AS sd_runs_scored
+FROM standings GROUP BY season_year""")
+
+TEAM_HOME_AWAY_SPLITS_SQL = with_ctes({"fct": FCT_GAMES_SQL, "sides": _SIDES}, """
+SELECT season_year, team,
+       count(*) FILTER (WHERE is_home) AS home_games,
+       count(*) FILTER (WHERE is_home AND winning_team = team) AS home_wins,
+       CAST(sum(scored) FILTER (WHERE is_home) AS BIGINT) AS home_scored,
+       CAST(sum(conceded) FILTER (WHERE is_home) AS BIGINT) AS home_conceded,
+       count(*) FILTER (WHERE NOT is_home) AS away_games,
+       count(*) FILTER (WHERE NOT is_home AND winning_team = team) AS away_wins,
+       CAST(sum(scored) FILTER (WHERE NOT is_home) AS BIGINT) AS away_scored,
+       CAST(sum(conceded) FILTER (WHERE NOT is_home) AS BIGINT) AS away_conceded
+FROM sides WHERE team IS NOT NULL GROUP BY season_year, team""")
+
+TEAM_MONTHLY_RECORDS_SQL = with_ctes({"fct": FCT_GAMES_SQL, "sides": _SIDES}, """
+SELECT season_year, season_month, team, count(*) AS games,
+       count(*) FILTER (WHERE winning_team = team) AS wins,
+       count(*) - count(*) FILTER (WHERE winning_team = team) - count(*) FILTER (WHERE win_type = 'TIE') AS losses,
+       count(*) FILTER (WHERE win_type = 'TIE') AS ties,
+       CAST(sum(scored) AS BIGINT) AS runs_scored, CAST(sum(conceded) AS BIGINT) AS runs_conceded
+FROM sides WHERE team IS NOT NULL GROUP BY season_year, season_month, team""")
+
+PAIRWISE_GAME_RECORDS_SQL = with_ctes({"g": STG_GAMES_SQL}, """
+, p AS (SELECT season_year, winning_team, win_type, least(home_team, away_team) AS team_a,
+               greatest(home_team, away_team) AS team_b
+        FROM g WHERE home_team IS NOT NULL AND away_team IS NOT NULL AND home_team <> away_team)
+SELECT season_year, team_a, team_b, count(*) AS games,
+       count(*) FILTER (WHERE winning_team = team_a) AS team_a_wins,
+       count(*) FILTER (WHERE winning_team = team_b) AS team_b_wins,
+       count(*) FILTER (WHERE win_type = 'TIE') AS ties
+FROM p GROUP BY season_year, team_a, team_b""")
+
+POSTSEASON_ROUND_RECORDS_SQL = f"""
+WITH g AS (
+  SELECT CAST(year(timezone('UTC', startTime)) AS BIGINT) AS season_year,
+         {case_in('roundCode', {name: list(codes) for codes, name in L.ROUND_NAMES}, 'Other')} AS playoff_round,
+         COALESCE(CASE WHEN homeTeamName = 'Red Sox' THEN homeCurrentTotalRuns > awayCurrentTotalRuns
+                       ELSE awayCurrentTotalRuns > homeCurrentTotalRuns END, FALSE) AS won
+  FROM games_post_wide
+  WHERE gameId IS NOT NULL AND startTime IS NOT NULL AND (homeTeamName = 'Red Sox' OR awayTeamName = 'Red Sox'))
+SELECT season_year, playoff_round, count(*) AS games, count(*) FILTER (WHERE won) AS wins,
+       count(*) - count(*) FILTER (WHERE won) AS losses,
+       count(*) FILTER (WHERE won) > 0 AND playoff_round = 'World Series' AS won_world_series
+FROM g GROUP BY season_year, playoff_round"""
+
+FOCUS_OPPONENT_RECORDS_SQL = with_ctes({"d": DASH_GAME_ANALYSIS_SQL}, """
+SELECT season_year, opponent, count(*) AS games, count(*) FILTER (WHERE redsox_result = 'Win') AS wins,
+       count(*) - count(*) FILTER (WHERE redsox_result = 'Win') AS losses,
+       CAST(sum(redsox_runs) AS BIGINT) AS runs_for, CAST(sum(opponent_runs) AS BIGINT) AS runs_against,
+       count(*) FILTER (WHERE redsox_location = 'Home') AS home_games
+FROM d GROUP BY season_year, opponent""")
+
+CALENDAR_ATTENDANCE_PROFILE_SQL = with_ctes({"fct": FCT_GAMES_SQL, "cal": DIM_DATES_SQL}, """
+SELECT f.season_year, c.day_name, c.is_weekend, count(*) AS games, avg(f.attendance) AS avg_attendance,
+       avg(f.total_runs) AS avg_total_runs
+FROM fct f LEFT JOIN cal c ON f.game_date = c.date
+GROUP BY f.season_year, c.day_name, c.is_weekend""")
+
+VENUE_SEASON_ATTENDANCE_SQL = with_ctes({"g": STG_GAMES_SQL}, """
+SELECT season_year, venue_id, venue_name, count(*) AS games, CAST(sum(attendance) AS BIGINT) AS total_attendance,
+       avg(attendance) AS avg_attendance, max(attendance) AS max_attendance
+FROM g GROUP BY season_year, venue_id, venue_name""")
+
+SCHEDULE_STATUS_SUMMARY_SQL = with_ctes({"s": STG_SCHEDULES_SQL}, """
+SELECT CAST(year(game_date) AS BIGINT) AS season_year, status, count(*) AS entries,
+       count(DISTINCT game_id) AS games
+FROM s GROUP BY 1, 2""")
+
+DEDUP_LATEST_GAMES_SQL = """
+SELECT * EXCLUDE (rn_) FROM (
+  SELECT *, row_number() OVER (PARTITION BY gameId ORDER BY updatedAt DESC, ingestSeq DESC) AS rn_
+  FROM games_wide WHERE gameId IS NOT NULL)
+WHERE rn_ = 1"""
+
+DUPLICATE_GAME_REPORT_SQL = """
+SELECT gameId, count(*) AS rows, count(DISTINCT ingestSeq) AS versions,
+       count(DISTINCT row(homeCurrentTotalRuns, awayCurrentTotalRuns)) AS score_variants,
+       count(DISTINCT row(CAST(timezone('UTC', startTime) AS DATE))) AS date_variants,
+       min(updatedAt) AS first_update, max(updatedAt) AS last_update
+FROM games_wide WHERE gameId IS NOT NULL
+GROUP BY gameId HAVING count(*) >= 2"""
+
+TEAM_IDENTITY_CONFLICTS_SQL = with_ctes({"t": STG_TEAMS_SQL}, """
+SELECT 'name' AS kind, team_name AS value, count(DISTINCT row(team_id)) AS n
+FROM t GROUP BY team_name HAVING count(DISTINCT row(team_id)) >= 2
+UNION ALL
+SELECT 'id', team_id, count(DISTINCT team_name)
+FROM t WHERE team_id IS NOT NULL GROUP BY team_id HAVING count(DISTINCT team_name) >= 2""")
+
+CURRENT_VS_FINAL_RUNS_SQL = """
+SELECT gameId, ingestSeq, gameStatus, homeCurrentTotalRuns, homeFinalRuns, awayCurrentTotalRuns, awayFinalRuns
+FROM games_wide
+WHERE gameId IS NOT NULL AND startTime IS NOT NULL
+  AND (homeCurrentTotalRuns IS DISTINCT FROM homeFinalRuns OR awayCurrentTotalRuns IS DISTINCT FROM awayFinalRuns)"""
+
+SCHEDULE_VS_RESULTS_SQL = """
+WITH s AS (
+  SELECT gameId, count(*) OVER (PARTITION BY gameId) AS schedule_entries, status AS latest_status,
+         row_number() OVER (PARTITION BY gameId ORDER BY updatedAt DESC, ingestSeq DESC) AS rn_
+  FROM schedules WHERE gameId IS NOT NULL),
+r AS (SELECT gameId, count(*) AS result_rows FROM games_wide
+      WHERE gameId IS NOT NULL AND startTime IS NOT NULL GROUP BY gameId)
+SELECT COALESCE(s.gameId, r.gameId) AS gameId, COALESCE(s.schedule_entries, 0) AS schedule_entries,
+       COALESCE(r.result_rows, 0) AS result_rows, s.latest_status,
+       CASE WHEN s.gameId IS NOT NULL AND r.gameId IS NOT NULL THEN 'both'
+            WHEN s.gameId IS NOT NULL THEN 'schedule only' ELSE 'results only' END AS match
+FROM (SELECT * FROM s WHERE rn_ = 1) s FULL OUTER JOIN r ON s.gameId = r.gameId"""
+
+IGNORED_LATE_ROWS_SQL = with_ctes({"old": STG_GAMES_SQL, "new": stg_games_sql("game_updates", "ingestSeq, ")}, """
+SELECT n.game_id, n.game_date, n.home_runs, n.away_runs, n.ingestSeq,
+       CASE WHEN n.game_id IN (SELECT game_id FROM old) THEN 'known game' ELSE 'new game' END AS kind
+FROM new n WHERE n.game_date <= (SELECT max(game_date) FROM old)""")
+
+REPLAY_DAILY_LOADS_SQL = with_ctes({
+    "r": f"SELECT *, CAST(timezone('UTC', updatedAt) AS DATE) AS arrival_date "
+         f"FROM ({stg_games_sql('games_wide', 'updatedAt, ')})",
+    "d": "SELECT arrival_date, max(game_date) AS day_max FROM r GROUP BY arrival_date",
+    "mk": "SELECT arrival_date, max(day_max) OVER (ORDER BY arrival_date "
+          "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark FROM d",
+    "s": "SELECT r.* FROM r JOIN mk USING (arrival_date) WHERE mark IS NULL OR game_date > mark",
+    "l": "SELECT game_id, max(arrival_date) AS arrival_date FROM s GROUP BY game_id"}, """
+SELECT s.game_id, s.game_date, s.home_team, s.away_team, s.home_runs, s.away_runs, s.arrival_date
+FROM s JOIN l ON s.game_id = l.game_id AND s.arrival_date = l.arrival_date""")
