@@ -34,11 +34,12 @@ class TableLayout:
     month_of: str | None = None
     part_col: str | None = None
     cluster: tuple[str, ...] = ()
+    key: str | None = None
 
 
-RAW = TableLayout("startTime", "start_month", ("homeTeamName", "awayTeamName"))
-FACT = TableLayout("game_date", "game_month", ("home_team", "season_year"))
-GAME_DASHBOARD = TableLayout("game_date", "game_month", ("season_year", "home_team", "away_team"))
+RAW = TableLayout("startTime", "start_month", ("homeTeamName", "awayTeamName"), "gameId")
+FACT = TableLayout("game_date", "game_month", ("home_team", "season_year"), "game_id")
+GAME_DASHBOARD = TableLayout("game_date", "game_month", ("season_year", "home_team", "away_team"), "game_id")
 PLAIN = TableLayout()
 
 LAYOUTS = {
@@ -72,7 +73,7 @@ class Warehouse:
         """Replace a table in full and return it as read back."""
         lay = self.layout(name)
         if lay.part_col:
-            write_by_month(df, self.path(name), F.col(lay.month_of), lay.part_col, list(lay.cluster))
+            write_by_month(df, self.path(name), F.col(lay.month_of), lay.part_col, list(lay.cluster), lay.key)
         else:
             df.write.mode("overwrite").parquet(self.path(name))
         return self.read(name)
@@ -92,7 +93,7 @@ class Warehouse:
 def load_raw(df: DataFrame, feed: str, path: str) -> None:
     """Check the feed's required columns, then replace the raw table by month of start time."""
     feeds.require_columns(df, feed)
-    write_by_month(df, path, F.col("startTime"), RAW.part_col, list(RAW.cluster))
+    write_by_month(df, path, F.col("startTime"), RAW.part_col, list(RAW.cluster), RAW.key)
 
 
 def _check_sources(spark: SparkSession, sources: dict[str, DataFrame]) -> None:

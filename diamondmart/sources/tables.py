@@ -36,17 +36,20 @@ def _partition_column(month_of: Column) -> Column:
 
 
 def write_by_month(df: DataFrame, path: str, month_of: Column, part_col: str,
-                   cluster: list[str] | None = None) -> None:
+                   cluster: list[str] | None = None, tiebreak: str | None = None) -> None:
     """Replace the table at ``path`` with ``df``, partitioned by month of ``month_of``.
 
-    Rows are range-partitioned on (month, *cluster) and sorted within each
-    task, so each month is written by a few tasks and rows of one cluster key
-    stay together.  A null month goes to the default (null) partition.
+    Rows are range-partitioned on (month, *cluster, tiebreak) and sorted
+    within each task, so each month is written by a few tasks in cluster
+    order and rows of one cluster key sit in one file or in adjacent ones.
+    The tiebreak (the table's row key) lets a range split inside a hot
+    cluster key, so one month and club never has to fit a single task.  A
+    null month goes to the default (null) partition.
     """
-    cluster = cluster or []
+    keys = [part_col, *(cluster or []), *([tiebreak] if tiebreak and tiebreak in df.columns else [])]
     out = df.withColumn(part_col, _partition_column(month_of))
-    out = out.repartitionByRange(F.col(part_col), *[F.col(c) for c in cluster])
-    out = out.sortWithinPartitions(part_col, *cluster)
+    out = out.repartitionByRange(*[F.col(c) for c in keys])
+    out = out.sortWithinPartitions(*keys)
     out.write.mode("overwrite").partitionBy(part_col).parquet(path)
 
 
@@ -113,7 +116,7 @@ def upsert_months(spark: SparkSession, path: str, batch: DataFrame, key: str, da
     cluster = cluster or []
     if not files.exists(path):
         staging = new_work_dir(spark, "first-load")
-        write_by_month(batch, staging, F.col(date_col), part_col, cluster)
+        write_by_month(batch, staging, F.col(date_col), part_col, cluster, key)
         files.mkdirs(path.rsplit("/", 1)[0])
         files.rename(staging, path)
         return {"loaded": "all", "high_water": None}
@@ -139,7 +142,7 @@ def upsert_months(spark: SparkSession, path: str, batch: DataFrame, key: str, da
     current = with_months.where(months_filter(part_col, touched)).drop(part_col)
     merged = current.join(broadcast_if(keys, small), key, "left_anti").unionByName(kept)
     staging = new_work_dir(spark, "upsert")
-    write_by_month(merged, staging, F.col(date_col), part_col, cluster)
+    write_by_month(merged, staging, F.col(date_col), part_col, cluster, key)
 
     staged = set(files.children(staging))
     names = [_month_dir(part_col, m) for m in touched]
@@ -154,7 +157,7 @@ def upsert_months(spark: SparkSession, path: str, batch: DataFrame, key: str, da
 
 
 def replace_by_month(spark: SparkSession, path: str, df: DataFrame, date_col: str, part_col: str,
-                     cluster: list[str] | None = None) -> None:
+                     cluster: list[str] | None = None, key: str | None = None) -> None:
     """Replace a live table with ``df`` (for example a snapshot) via a staging folder.
 
     The new contents are written in full first; every current month is then
@@ -164,7 +167,7 @@ def replace_by_month(spark: SparkSession, path: str, df: DataFrame, date_col: st
     files = Files(spark)
     _roll_forward(files, path)
     staging = new_work_dir(spark, "replace")
-    write_by_month(df, staging, F.col(date_col), part_col, cluster)
+    write_by_month(df, staging, F.col(date_col), part_col, cluster, key)
     staged = [n for n in files.children(staging) if n.startswith(f"{part_col}=")]
     current = [n for n in files.children(path) if n.startswith(f"{part_col}=")]
     if not files.exists(path):
