@@ -28,7 +28,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v + 0.0, 6)
+        return v + 0.0
     if isinstance(v, datetime):
         if v.tzinfo is not None:
             v = v.astimezone(timezone.utc).replace(tzinfo=None)
@@ -40,9 +40,21 @@ def _norm(v):
     return v
 
 
+def _sort_key(r: tuple) -> tuple:
+    return tuple((x is None, f"{x:.4f}" if isinstance(x, float) else str(x)) for x in r)
+
+
 def normalized(rows: list[tuple]) -> list[tuple]:
     out = [tuple(_norm(v) for v in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(out, key=_sort_key)
+
+
+def _close(x, y) -> bool:
+    if isinstance(x, float) or isinstance(y, float):
+        if x is None or y is None:
+            return x is y
+        return math.isclose(float(x), float(y), rel_tol=1e-9, abs_tol=1e-12)
+    return x == y
 
 
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
@@ -56,4 +68,5 @@ def assert_same(df, source_dir: str, sql: str) -> None:
     a, b = normalized(srows), normalized(drows)
     assert len(a) == len(b), f"row counts differ: spark {len(a)} duckdb {len(b)}"
     for x, y in zip(a, b):
-        assert x == y, f"first differing row:\nspark  {x}\nduckdb {y}"
+        same = len(x) == len(y) and all(_close(p, q) for p, q in zip(x, y))
+        assert same, f"first differing row:\nspark  {x}\nduckdb {y}"
