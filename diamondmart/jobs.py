@@ -44,7 +44,7 @@ def _written(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
     path = new_work_dir(spark, name)
     lay = daily.LAYOUTS.get(name, daily.PLAIN)
     if lay.part_col:
-        write_by_month(df, path, F.col(lay.month_of), lay.part_col, list(lay.cluster), lay.key)
+        write_by_month(df, path, lay.month_of, lay.part_col, list(lay.cluster), lay.key)
         return read_table(spark, path, lay.part_col)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -160,7 +160,7 @@ def _incremental_fact(spark, source_dir, lookback_days: int) -> DataFrame:
     path = new_work_dir(spark, "fct_games")
     lay = daily.FACT
     first = _fct_games(spark, source_dir, T0)
-    write_by_month(first, path, F.col("game_date"), lay.part_col, list(lay.cluster), lay.key)
+    write_by_month(first, path, "game_date", lay.part_col, list(lay.cluster), lay.key)
     updates = _feed(spark, source_dir, feeds.UPDATES)
     batch = facts.fct_games(stg.stg_games(updates), _dim_teams(spark, source_dir), T1)
     upsert_months(spark, path, batch, "game_id", "game_date", lay.part_col, first.schema, list(lay.cluster),
@@ -275,7 +275,7 @@ def dash_game_analysis_incremental(spark: SparkSession, source_dir: str) -> Data
     lay = daily.GAME_DASHBOARD
     path = new_work_dir(spark, "dash_game_analysis")
     first = _dash_games(spark, source_dir, T0)
-    write_by_month(first, path, F.col("game_date"), lay.part_col, list(lay.cluster), lay.key)
+    write_by_month(first, path, "game_date", lay.part_col, list(lay.cluster), lay.key)
     updated_fact = fct_games_incremental(spark, source_dir)
     batch = dash.dash_game_analysis(updated_fact, dims.dim_dates(spark), T1)
     upsert_months(spark, path, batch, "game_id", "game_date", lay.part_col, first.schema, list(lay.cluster))
@@ -289,7 +289,7 @@ def dash_postseason_summary_incremental(spark: SparkSession, source_dir: str) ->
     raw_post = _feed(spark, source_dir, feeds.POSTSEASON)
     early = _fct_postseason(spark, source_dir, T0, raw_post.where(F.col("startTime") < F.lit(POSTSEASON_CUT)))
     first = dash.dash_postseason_summary(early, dims.dim_dates(spark), load_time=T0)
-    write_by_month(first, path, F.col("game_date"), lay.part_col, list(lay.cluster), lay.key)
+    write_by_month(first, path, "game_date", lay.part_col, list(lay.cluster), lay.key)
     merged_fact = fct_postseason_incremental(spark, source_dir)
     batch = dash.dash_postseason_summary(merged_fact, dims.dim_dates(spark), load_time=T1)
     upsert_months(spark, path, batch, "game_id", "game_date", lay.part_col, first.schema, list(lay.cluster))
@@ -486,7 +486,7 @@ def _fact_with_two_snapshots(spark, source_dir):
     live = new_work_dir(spark, "fct_games")
     root = new_work_dir(spark, "snapshots")
     first = _fct_games(spark, source_dir, T0)
-    write_by_month(first, live, F.col("game_date"), lay.part_col, list(lay.cluster), lay.key)
+    write_by_month(first, live, "game_date", lay.part_col, list(lay.cluster), lay.key)
     snap.snapshot_tables(spark, {"fct_games": live}, root, SNAPSHOT_DAY)
     batch = facts.fct_games(stg.stg_games(_feed(spark, source_dir, feeds.UPDATES)),
                             _dim_teams(spark, source_dir), T1)

@@ -25,7 +25,8 @@ from diamondmart.plans import facts
 from diamondmart.plans import quality
 from diamondmart.plans import staging as stg
 from diamondmart.sources import feeds
-from diamondmart.sources.tables import read_table, upsert_months, write_by_month
+from diamondmart.sources.tables import (high_water_mark, read_table, read_table_since, upsert_months,
+                                        write_by_month)
 
 
 @dataclass(frozen=True)
@@ -73,7 +74,7 @@ class Warehouse:
         """Replace a table in full and return it as read back."""
         lay = self.layout(name)
         if lay.part_col:
-            write_by_month(df, self.path(name), F.col(lay.month_of), lay.part_col, list(lay.cluster), lay.key)
+            write_by_month(df, self.path(name), lay.month_of, lay.part_col, list(lay.cluster), lay.key)
         else:
             df.write.mode("overwrite").parquet(self.path(name))
         return self.read(name)
@@ -84,16 +85,32 @@ class Warehouse:
             return read_table(self.spark, self.path(name), lay.part_col)
         return self.spark.read.parquet(self.path(name))
 
+    def high_water(self, name: str) -> object:
+        """Largest date of a stored month-partitioned table (None when missing or empty)."""
+        lay = self.layout(name)
+        if not table_exists(self.spark, self.path(name)):
+            return None
+        return high_water_mark(self.spark, self.path(name), lay.month_of, lay.part_col, self.read(name).schema)
+
+    def read_since(self, name: str, since) -> DataFrame:
+        """Rows of the months from ``since`` onward; other month folders are not read."""
+        return read_table_since(self.spark, self.path(name), self.layout(name).part_col, since)
+
     def upsert(self, name: str, batch: DataFrame, key: str = "game_id") -> dict:
         lay = self.layout(name)
         return upsert_months(self.spark, self.path(name), batch, key, lay.month_of, lay.part_col,
                              batch.schema, list(lay.cluster))
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    from diamondmart.sources.files import Files
+    return Files(spark).exists(path)
+
+
 def load_raw(df: DataFrame, feed: str, path: str) -> None:
     """Check the feed's required columns, then replace the raw table by month of start time."""
     feeds.require_columns(df, feed)
-    write_by_month(df, path, F.col("startTime"), RAW.part_col, list(RAW.cluster), RAW.key)
+    write_by_month(df, path, "startTime", RAW.part_col, list(RAW.cluster), RAW.key)
 
 
 def _check_sources(spark: SparkSession, sources: dict[str, DataFrame]) -> None:
@@ -180,13 +197,21 @@ def daily_incremental_run(spark: SparkSession, sources: dict[str, DataFrame], wa
     """
     wh = Warehouse(spark, warehouse_root)
     t = _raw_and_dimensions(spark, wh, sources)
-    wh.upsert("fct_games", facts.fct_games(t["stg_games"], t["dim_teams"], load_time))
-    wh.upsert("fct_postseason_games", facts.fct_postseason_games(t["stg_postseason"], t["dim_teams"], load_time))
+    # Each incremental batch reads only the months at or after its target's high-water mark.
+    for fact, raw, stage, build in [
+            ("fct_games", "raw_games_wide", stg.stg_games,
+             lambda g: facts.fct_games(g, t["dim_teams"], load_time)),
+            ("fct_postseason_games", "raw_games_post_wide", stg.stg_postseason,
+             lambda g: facts.fct_postseason_games(g, t["dim_teams"], load_time))]:
+        recent_raw = wh.read_since(raw, wh.high_water(fact))
+        wh.upsert(fact, build(stage(recent_raw)))
     t["fct_games"] = wh.read("fct_games")
     t["fct_postseason_games"] = wh.read("fct_postseason_games")
-    wh.upsert("dash_game_analysis", dash.dash_game_analysis(t["fct_games"], t["dim_dates"], load_time))
-    wh.upsert("dash_postseason_summary",
-              dash.dash_postseason_summary(t["fct_postseason_games"], t["dim_dates"], load_time=load_time))
+    wh.upsert("dash_game_analysis", dash.dash_game_analysis(
+        wh.read_since("fct_games", wh.high_water("dash_game_analysis")), t["dim_dates"], load_time))
+    wh.upsert("dash_postseason_summary", dash.dash_postseason_summary(
+        wh.read_since("fct_postseason_games", wh.high_water("dash_postseason_summary")), t["dim_dates"],
+        load_time=load_time))
     t["dash_game_analysis"] = wh.read("dash_game_analysis")
     t["dash_postseason_summary"] = wh.read("dash_postseason_summary")
     _build_after_facts(spark, wh, t, load_time)

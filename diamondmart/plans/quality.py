@@ -97,24 +97,34 @@ def assert_win_pct_valid_range(standings: DataFrame) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
-    """Failure count of all 39 assertions, one row each, failing or not."""
+    """Failure count of all 39 assertions, one row each, failing or not.
+
+    Each dataset is read once for all of its not-null, accepted-value and row
+    assertions (one global aggregate); each uniqueness check is one grouped
+    count.  The result is 39 small rows.
+    """
     frames = []
     for d, c in UNIQUE_CHECKS:
         n = unique_violations(tables[d], d, c).agg(F.count(F.lit(1)).alias("failures"))
         frames.append(n.select(F.lit("unique").alias("check"), F.lit(d).alias("dataset"),
                                F.lit(c).alias("column_name"), "failures"))
-    frames.append(_null_counts(tables).select(F.lit("not_null").alias("check"), "dataset", "column_name",
-                                              F.col("null_rows").alias("failures")))
-    for d, c, v in ACCEPTED_VALUES_CHECKS:
-        n = accepted_values_violations(tables[d], d, c, v).agg(F.count(F.lit(1)).alias("failures"))
-        frames.append(n.select(F.lit("accepted_values").alias("check"), F.lit(d).alias("dataset"),
-                               F.lit(c).alias("column_name"), "failures"))
-    for check, dataset, rows in [("no_negative_runs", "fct_games", assert_no_negative_runs(tables["fct_games"])),
-                                 ("win_pct_range", "agg_team_season_stats",
-                                  assert_win_pct_valid_range(tables["agg_team_season_stats"]))]:
-        frames.append(rows.agg(F.count(F.lit(1)).alias("failures"))
-                      .select(F.lit(check).alias("check"), F.lit(dataset).alias("dataset"),
-                              F.lit(None).cast("string").alias("column_name"), "failures"))
+    per_dataset: dict[str, list[tuple[str, str | None, object]]] = {}
+    for d, c in NOT_NULL_CHECKS:
+        per_dataset.setdefault(d, []).append(("not_null", c, F.count_if(F.col(c).isNull())))
+    for d, c, values in ACCEPTED_VALUES_CHECKS:
+        outside = F.when(F.col(c).isNotNull() & ~F.col(c).isin(values), F.col(c))
+        per_dataset.setdefault(d, []).append(("accepted_values", c, F.count_distinct(outside)))
+    per_dataset.setdefault("fct_games", []).append(
+        ("no_negative_runs", None, F.count_if((F.col("home_runs") < 0) | (F.col("away_runs") < 0))))
+    per_dataset.setdefault("agg_team_season_stats", []).append(
+        ("win_pct_range", None, F.count_if((F.col("win_pct") < 0) | (F.col("win_pct") > 1))))
+    for d, checks in per_dataset.items():
+        counts = tables[d].agg(*[expr.alias(f"_{i}") for i, (_, _, expr) in enumerate(checks)])
+        rows = F.array(*[F.struct(F.lit(check).alias("check"), F.lit(d).alias("dataset"),
+                                  F.lit(col).cast("string").alias("column_name"),
+                                  F.col(f"_{i}").cast("long").alias("failures"))
+                         for i, (check, col, _) in enumerate(checks)])
+        frames.append(counts.select(F.inline(rows)))
     return _union(frames).select("check", "dataset", "column_name", "failures",
                                  (F.col("failures") == 0).alias("passed"))
 

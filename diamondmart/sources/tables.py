@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from diamondmart.functions.dates import month_start
+from diamondmart.functions.dates import month_start, utc_date
 from diamondmart.operators.joins import broadcast_if, persist_small
 from diamondmart.session import new_work_dir
 from diamondmart.sources.files import Files
@@ -31,11 +31,15 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _JOURNAL = "_pending_upsert.json"
 
 
-def _partition_column(month_of: Column) -> Column:
-    return month_start(month_of)
+def _partition_column(df: DataFrame, month_of: str) -> Column:
+    """First day of the UTC month of a date or timestamp column."""
+    c = F.col(month_of)
+    if isinstance(df.schema[month_of].dataType, (T.TimestampType, T.TimestampNTZType)):
+        c = utc_date(c)
+    return month_start(c)
 
 
-def write_by_month(df: DataFrame, path: str, month_of: Column, part_col: str,
+def write_by_month(df: DataFrame, path: str, month_of: str, part_col: str,
                    cluster: list[str] | None = None, tiebreak: str | None = None) -> None:
     """Replace the table at ``path`` with ``df``, partitioned by month of ``month_of``.
 
@@ -47,7 +51,7 @@ def write_by_month(df: DataFrame, path: str, month_of: Column, part_col: str,
     null month goes to the default (null) partition.
     """
     keys = [part_col, *(cluster or []), *([tiebreak] if tiebreak and tiebreak in df.columns else [])]
-    out = df.withColumn(part_col, _partition_column(month_of))
+    out = df.withColumn(part_col, _partition_column(df, month_of))
     out = out.repartitionByRange(*[F.col(c) for c in keys])
     out = out.sortWithinPartitions(*keys)
     out.write.mode("overwrite").partitionBy(part_col).parquet(path)
@@ -74,6 +78,44 @@ def months_filter(part_col: str, months: list[date | None]) -> Column:
     return cond
 
 
+def stored_months(files: Files, path: str, part_col: str) -> list[date]:
+    """Months present in a table, from its folder names (no data is read)."""
+    out = []
+    for name in files.children(path):
+        if name.startswith(f"{part_col}=") and not name.endswith(NULL_PARTITION):
+            out.append(date.fromisoformat(name.split("=", 1)[1]))
+    return sorted(out)
+
+
+def high_water_mark(spark: SparkSession, path: str, date_col: str, part_col: str,
+                    schema: T.StructType) -> date | None:
+    """Largest ``date_col`` of a month-partitioned table, reading only its newest month.
+
+    Month folders exist only for months with rows, so the newest one holds the
+    maximum; the rest of the table is not scanned.
+    """
+    months = stored_months(Files(spark), path, part_col)
+    if not months:
+        return None
+    newest = read_table_months(spark, path, part_col, schema, [months[-1]])
+    return newest.agg(F.max(date_col)).first()[0]
+
+
+def read_table_months(spark: SparkSession, path: str, part_col: str, schema: T.StructType,
+                      months: list[date | None]) -> DataFrame:
+    """Rows of the listed months only; the predicate prunes month folders at planning time."""
+    full = T.StructType(list(schema.fields) + [T.StructField(part_col, T.DateType())])
+    return spark.read.schema(full).parquet(path).where(months_filter(part_col, months)).drop(part_col)
+
+
+def read_table_since(spark: SparkSession, path: str, part_col: str, since: date | None) -> DataFrame:
+    """Rows of months from the month of ``since`` onward (all rows when ``since`` is None)."""
+    df = spark.read.parquet(path)
+    if since is not None:
+        df = df.where(F.col(part_col) >= F.lit(since.replace(day=1)))
+    return df.drop(part_col)
+
+
 def _month_dir(part_col: str, month: date | None) -> str:
     return f"{part_col}={NULL_PARTITION if month is None else month.isoformat()}"
 
@@ -116,13 +158,12 @@ def upsert_months(spark: SparkSession, path: str, batch: DataFrame, key: str, da
     cluster = cluster or []
     if not files.exists(path):
         staging = new_work_dir(spark, "first-load")
-        write_by_month(batch, staging, F.col(date_col), part_col, cluster, key)
+        write_by_month(batch, staging, date_col, part_col, cluster, key)
         files.mkdirs(path.rsplit("/", 1)[0])
         files.rename(staging, path)
         return {"loaded": "all", "high_water": None}
 
-    target = read_table(spark, path, part_col, schema)
-    high_water = target.agg(F.max(date_col)).first()[0]
+    high_water = high_water_mark(spark, path, date_col, part_col, schema)
     if high_water is None:
         return {"loaded": "none", "high_water": None}
     floor = high_water - timedelta(days=lookback_days)
@@ -133,7 +174,7 @@ def upsert_months(spark: SparkSession, path: str, batch: DataFrame, key: str, da
         T.StructType(list(schema.fields) + [T.StructField(part_col, T.DateType())])).parquet(path)
     holding = (with_months.join(broadcast_if(keys, small), key, "left_semi")
                .select(part_col).distinct())
-    arriving = kept.select(_partition_column(F.col(date_col)).alias(part_col)).distinct()
+    arriving = kept.select(_partition_column(kept, date_col).alias(part_col)).distinct()
     touched = sorted({r[0] for r in holding.union(arriving).collect()},
                      key=lambda d: (d is None, d))
     if not touched:
@@ -142,7 +183,7 @@ def upsert_months(spark: SparkSession, path: str, batch: DataFrame, key: str, da
     current = with_months.where(months_filter(part_col, touched)).drop(part_col)
     merged = current.join(broadcast_if(keys, small), key, "left_anti").unionByName(kept)
     staging = new_work_dir(spark, "upsert")
-    write_by_month(merged, staging, F.col(date_col), part_col, cluster, key)
+    write_by_month(merged, staging, date_col, part_col, cluster, key)
 
     staged = set(files.children(staging))
     names = [_month_dir(part_col, m) for m in touched]
@@ -167,7 +208,7 @@ def replace_by_month(spark: SparkSession, path: str, df: DataFrame, date_col: st
     files = Files(spark)
     _roll_forward(files, path)
     staging = new_work_dir(spark, "replace")
-    write_by_month(df, staging, F.col(date_col), part_col, cluster, key)
+    write_by_month(df, staging, date_col, part_col, cluster, key)
     staged = [n for n in files.children(staging) if n.startswith(f"{part_col}=")]
     current = [n for n in files.children(path) if n.startswith(f"{part_col}=")]
     if not files.exists(path):

@@ -37,7 +37,7 @@ def table(spark):
     path = new_work_dir(spark, "test-table")
     rows = [("a", date(2019, 7, 3), 1), ("b", date(2019, 8, 10), 2), ("c", date(2019, 9, 20), 3),
             ("c", date(2019, 9, 20), 3)]
-    write_by_month(frame(spark, rows), path, F.col("game_date"), "m", [], "game_id")
+    write_by_month(frame(spark, rows), path, "game_date", "m", [], "game_id")
     return path
 
 
@@ -86,7 +86,7 @@ def test_interrupted_swap_is_rolled_forward(spark, table):
     """A run that wrote its staging folder and journal but stopped before moving months."""
     files = Files(spark)
     staging = new_work_dir(spark, "test-staging")
-    write_by_month(frame(spark, [("c", date(2019, 9, 21), 7)]), staging, F.col("game_date"), "m")
+    write_by_month(frame(spark, [("c", date(2019, 9, 21), 7)]), staging, "game_date", "m")
     files.write_text(f"{table}/_pending_upsert.json",
                      json.dumps({"staging": staging, "filled": ["m=2019-09-01"], "emptied": ["m=2019-08-01"]}))
     upsert_months(spark, table, frame(spark, []), "game_id", "game_date", "m", SCHEMA)
