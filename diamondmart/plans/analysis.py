@@ -419,31 +419,6 @@ SELECT s.game_id, s.game_date, s.home_team, s.away_team, s.home_runs, s.away_run
 FROM s JOIN l ON s.game_id = l.game_id AND s.arrival_date = l.arrival_date""")
 
 
-def team_streaks(fct_games: DataFrame) -> DataFrame:
-    """Per club and season: the longest run of consecutive wins and of consecutive non-wins.
-
-    Each game counts once for each named side, ordered by game date, then game
-    id, then non-wins before wins (so repeated deliveries of a game sit together
-    and the order is the same on every run).  Identical entries are first
-    collapsed into one counted block, so the window order is a unique key.  A
-    run starts wherever the result differs from the previous block's; a running
-    sum of those starts numbers the runs.  The windows are partitioned by club
-    and season: a few hundred rows each.
-    """
-    s = _team_sides(fct_games, ["season_year", "game_date", "game_id"])
-    won = F.coalesce(F.col("winning_team") == F.col("team"), F.lit(False))
-    blocks = (s.select("season_year", "team", "game_date", "game_id", won.alias("won"))
-              .groupBy("season_year", "team", "game_date", "game_id", "won").agg(F.count(F.lit(1)).alias("_n")))
-    w = Window.partitionBy("season_year", "team").orderBy("game_date", "game_id", "won")
-    starts = blocks.withColumn("_start", F.when(F.lag("won").over(w) == F.col("won"), 0).otherwise(1))
-    runs = starts.withColumn("_run", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    lengths = runs.groupBy("season_year", "team", "won", "_run").agg(F.sum("_n").alias("_len"))
-    return lengths.groupBy("season_year", "team").agg(
-        F.count(F.lit(1)).alias("streaks"),
-        F.coalesce(F.max(F.when(F.col("won"), F.col("_len"))), F.lit(0)).cast("long").alias("longest_win_streak"),
-        F.coalesce(F.max(F.when(~F.col("won"), F.col("_len"))), F.lit(0)).cast("long").alias("longest_losing_streak"))
-
-
 def venue_home_advantage(stg_games: DataFrame) -> DataFrame:
     """Per venue and season: games, home wins and the home win rate against the season's league-wide rate.
 
@@ -462,29 +437,6 @@ def venue_home_advantage(stg_games: DataFrame) -> DataFrame:
                     "league_home_win_rate", (rate - F.col("league_home_win_rate")).alias("home_advantage")))
 
 
-TEAM_STREAKS_SQL = with_ctes({"fct": FCT_GAMES_SQL}, """
-, sides AS (
-  SELECT season_year, home_team AS team, game_date, game_id, COALESCE(winning_team = home_team, FALSE) AS won
-  FROM fct WHERE home_team IS NOT NULL
-  UNION ALL
-  SELECT season_year, away_team, game_date, game_id, COALESCE(winning_team = away_team, FALSE)
-  FROM fct WHERE away_team IS NOT NULL),
-blocks AS (SELECT season_year, team, game_date, game_id, won, count(*) AS n_ FROM sides GROUP BY ALL),
-starts AS (
-  SELECT *, CASE WHEN lag(won) OVER (PARTITION BY season_year, team ORDER BY game_date, game_id, won) = won
-                 THEN 0 ELSE 1 END AS start_
-  FROM blocks),
-runs AS (
-  SELECT season_year, team, won, n_,
-         sum(start_) OVER (PARTITION BY season_year, team ORDER BY game_date, game_id, won
-                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run_
-  FROM starts),
-lengths AS (SELECT season_year, team, won, run_, sum(n_) AS len_ FROM runs GROUP BY ALL)
-SELECT season_year, team, count(*) AS streaks,
-       CAST(COALESCE(max(len_) FILTER (WHERE won), 0) AS BIGINT) AS longest_win_streak,
-       CAST(COALESCE(max(len_) FILTER (WHERE NOT won), 0) AS BIGINT) AS longest_losing_streak
-FROM lengths GROUP BY season_year, team""")
-
 VENUE_HOME_ADVANTAGE_SQL = with_ctes({"g": STG_GAMES_SQL}, """
 , v AS (SELECT season_year, venue_id, venue_name, count(*) AS games,
                count(*) FILTER (WHERE win_type = 'HOME') AS home_wins

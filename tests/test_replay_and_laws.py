@@ -130,28 +130,3 @@ def test_quality_checks_fail_on_dirty_tables(spark):
     assert report[("no_negative_runs", "fct_games", None)] > 0
     assert report[("accepted_values", "fct_games", "win_type")] == 0
 
-
-def test_streaks_match_a_loop_over_games(spark):
-    # Made-up games of two clubs, with a repeated delivery and a tie.
-    games = [("g1", date(2019, 4, 1), "Rays", "Mets", "Rays"), ("g2", date(2019, 4, 2), "Rays", "Mets", "Rays"),
-             ("g2", date(2019, 4, 2), "Rays", "Mets", "Rays"), ("g3", date(2019, 4, 3), "Mets", "Rays", "TIE"),
-             ("g4", date(2019, 4, 4), "Mets", "Rays", "Mets"), ("g5", date(2019, 4, 5), "Rays", "Mets", "Rays")]
-    fct = spark.createDataFrame([(g, d, 2019, h, a, w, "TIE" if w == "TIE" else "HOME") for g, d, h, a, w in games],
-                                "game_id string, game_date date, season_year long, home_team string, "
-                                "away_team string, winning_team string, win_type string") \
-        .withColumn("home_runs", F.lit(1).cast("long")).withColumn("away_runs", F.lit(0).cast("long"))
-    got = {r["team"]: (r["streaks"], r["longest_win_streak"], r["longest_losing_streak"])
-           for r in analysis.team_streaks(fct).collect()}
-    expected = {}
-    for team in ("Rays", "Mets"):
-        results = [w == team for _, _, h, a, w in sorted(games, key=lambda g: (g[1], g[0], g[4] == team))
-                   if team in (h, a)]
-        runs = []
-        for r in results:
-            if runs and runs[-1][0] == r:
-                runs[-1][1] += 1
-            else:
-                runs.append([r, 1])
-        expected[team] = (len(runs), max([n for r, n in runs if r], default=0),
-                          max([n for r, n in runs if not r], default=0))
-    assert got == expected
