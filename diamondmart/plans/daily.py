@@ -102,6 +102,11 @@ class Warehouse:
                              batch.schema, list(lay.cluster))
 
 
+def publish_view(df: DataFrame, name: str) -> None:
+    """Name a dataset for SQL users without storing rows (staging stays lazy)."""
+    df.createOrReplaceTempView(name)
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     from diamondmart.sources.files import Files
     return Files(spark).exists(path)
@@ -155,6 +160,8 @@ def _raw_and_dimensions(spark: SparkSession, wh: Warehouse, sources: dict[str, D
     t["stg_games"] = stg.stg_games(t["raw_games_wide"])
     t["stg_postseason"] = stg.stg_postseason(t["raw_games_post_wide"])
     t["stg_schedules"] = stg.stg_schedules(t["raw_schedules"])
+    for name in STAGING_VIEWS:
+        publish_view(t[name], name)
     t["stg_teams"] = wh.write("stg_teams", stg.stg_teams(t["raw_games_wide"]))
     t["dim_teams"] = wh.write("dim_teams", dims.dim_teams(t["stg_teams"]))
     t["dim_dates"] = wh.write("dim_dates", dims.dim_dates(spark))

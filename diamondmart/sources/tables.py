@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from diamondmart.functions.dates import month_start, utc_date
 from diamondmart.operators.joins import broadcast_if, persist_small
 from diamondmart.session import new_work_dir
+from diamondmart.sources.feeds import align_to
 from diamondmart.sources.files import Files
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -142,16 +143,22 @@ def _roll_forward(files: Files, path: str) -> None:
 
 def upsert_months(spark: SparkSession, path: str, batch: DataFrame, key: str, date_col: str, part_col: str,
                   schema: T.StructType, cluster: list[str] | None = None,
-                  lookback_days: int = 0) -> dict:
+                  lookback_days: int = 0, reload_if_empty: bool = False,
+                  append_new_columns: bool = False) -> dict:
     """Merge ``batch`` into the table at ``path`` by ``key`` above the high-water mark.
 
     M is the table's largest ``date_col``.  Batch rows dated after
     ``M - lookback_days`` replace every table row with the same key; the rest
     are inserted.  With no table, every batch row loads; an existing empty
-    table loads nothing.  Only the months the kept rows fall in, plus the
-    months that hold their keys, are rewritten; months the merge empties are
-    removed; other months keep their files.  Rerunning the same batch changes
-    nothing, and a stopped run is completed by the next one.
+    table loads nothing unless ``reload_if_empty``.  Only the months the kept
+    rows fall in, plus the months that hold their keys, are rewritten; months
+    the merge empties are removed; other months keep their files.  Rerunning
+    the same batch changes nothing, and a stopped run is completed by the next.
+
+    ``schema`` is the table's schema.  Batch columns beyond it are dropped, or
+    with ``append_new_columns`` added to the table (older rows read them as
+    null; readers pass the widened schema).  Table columns missing from the
+    batch are kept and read null on the new rows.
     """
     files = Files(spark)
     _roll_forward(files, path)
@@ -163,11 +170,16 @@ def upsert_months(spark: SparkSession, path: str, batch: DataFrame, key: str, da
         files.rename(staging, path)
         return {"loaded": "all", "high_water": None}
 
+    if append_new_columns:
+        known = set(schema.fieldNames())
+        schema = T.StructType(list(schema.fields) + [f for f in batch.schema.fields if f.name not in known])
     high_water = high_water_mark(spark, path, date_col, part_col, schema)
-    if high_water is None:
+    if high_water is None and not reload_if_empty:
         return {"loaded": "none", "high_water": None}
-    floor = high_water - timedelta(days=lookback_days)
-    kept = batch.where(F.col(date_col) > F.lit(floor)).select(*schema.fieldNames()).persist()
+    aligned = align_to(batch, schema)
+    if high_water is not None:
+        aligned = aligned.where(F.col(date_col) > F.lit(high_water - timedelta(days=lookback_days)))
+    kept = aligned.persist()
     keys, small = persist_small(kept.select(key).where(F.col(key).isNotNull()).distinct())
 
     with_months = spark.read.schema(
@@ -178,7 +190,7 @@ def upsert_months(spark: SparkSession, path: str, batch: DataFrame, key: str, da
     touched = sorted({r[0] for r in holding.union(arriving).collect()},
                      key=lambda d: (d is None, d))
     if not touched:
-        return {"loaded": "none", "high_water": high_water.isoformat()}
+        return {"loaded": "none", "high_water": high_water and high_water.isoformat()}
 
     current = with_months.where(months_filter(part_col, touched)).drop(part_col)
     merged = current.join(broadcast_if(keys, small), key, "left_anti").unionByName(kept)
@@ -194,7 +206,7 @@ def upsert_months(spark: SparkSession, path: str, batch: DataFrame, key: str, da
     _roll_forward(files, path)
     kept.unpersist()
     keys.unpersist()
-    return {"loaded": "kept", "high_water": high_water.isoformat(), "months": [n for n in names]}
+    return {"loaded": "kept", "high_water": high_water and high_water.isoformat(), "months": names}
 
 
 def replace_by_month(spark: SparkSession, path: str, df: DataFrame, date_col: str, part_col: str,

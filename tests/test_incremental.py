@@ -100,3 +100,24 @@ def test_replace_by_month_restores_contents(spark, table):
     replace_by_month(spark, table, copy, "game_date", "m", [], "game_id")
     assert stored(spark, table) == [("z", date(2018, 4, 1), 9)]
     assert sorted(month_files(table)) == ["m=2018-04-01"]
+
+
+def test_empty_target_reloads_when_asked(spark):
+    path = new_work_dir(spark, "test-empty-reload")
+    frame(spark, []).withColumn("m", F.lit(None).cast("date")).write.partitionBy("m").parquet(path)
+    upsert_months(spark, path, frame(spark, [("x", date(2019, 1, 1), 1)]), "game_id", "game_date", "m", SCHEMA,
+                  reload_if_empty=True)
+    assert stored(spark, path) == [("x", date(2019, 1, 1), 1)]
+
+
+def test_new_batch_columns_are_appended_and_old_rows_read_null(spark, table):
+    batch = frame(spark, [("d", date(2019, 9, 26), 4)]).withColumn("weather", F.lit("rain"))
+    upsert_months(spark, table, batch, "game_id", "game_date", "m", SCHEMA, append_new_columns=True)
+    wide = T.StructType(list(SCHEMA.fields) + [T.StructField("weather", T.StringType())])
+    rows = sorted(tuple(r) for r in read_table(spark, table, "m", wide).collect())
+    assert rows[-1] == ("d", date(2019, 9, 26), 4, "rain")
+    assert all(r[3] is None for r in rows[:-1])
+    # Without the option the extra column never reaches the table.
+    upsert_months(spark, table, batch.withColumn("game_id", F.lit("e")).withColumn("game_date", F.lit(date(2019, 9, 27))),
+                  "game_id", "game_date", "m", SCHEMA)
+    assert "weather" not in read_table(spark, table, "m", SCHEMA).columns
