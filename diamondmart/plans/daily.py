@@ -11,6 +11,8 @@ replaces a table or is an idempotent upsert, so a stopped run can be rerun.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
@@ -125,6 +127,17 @@ def _check_sources(spark: SparkSession, sources: dict[str, DataFrame]) -> None:
                          ", ".join(f"{r.source}.{r.column_name} {r.problem}" for r in problems))
 
 
+def in_parallel(steps: dict[str, Callable[[], object]]) -> dict[str, object]:
+    """Run independent steps as concurrent Spark jobs and return their results by name.
+
+    Each step writes its own table; submitting them together lets the
+    scheduler overlap small jobs instead of leaving executors idle between them.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(steps))) as pool:
+        futures = {name: pool.submit(step) for name, step in steps.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def _quality_tables(sources: dict[str, DataFrame], t: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return {"games_wide": sources[feeds.REGULAR], "schedules": sources[feeds.SCHEDULES],
             "games_post_wide": sources[feeds.POSTSEASON], **t}
@@ -132,16 +145,21 @@ def _quality_tables(sources: dict[str, DataFrame], t: dict[str, DataFrame]) -> d
 
 def _build_after_facts(spark: SparkSession, wh: Warehouse, t: dict[str, DataFrame], load_time: datetime) -> None:
     """Aggregates and season dashboards, fully rebuilt from the stored facts."""
-    t["agg_team_season_stats"] = wh.write("agg_team_season_stats", agg.agg_team_season_stats(t["fct_games"]))
-    t["agg_team_stats"] = wh.write("agg_team_stats", agg.agg_team_stats(t["raw_games_wide"]))
+    t.update(in_parallel({
+        "agg_team_season_stats": lambda: wh.write("agg_team_season_stats", agg.agg_team_season_stats(t["fct_games"])),
+        "agg_team_stats": lambda: wh.write("agg_team_stats", agg.agg_team_stats(t["raw_games_wide"])),
+    }))
     standings = t["agg_team_season_stats"]
-    t["agg_focus_team_performance"] = wh.write("agg_focus_team_performance",
-                                               agg.agg_focus_team_performance(standings))
-    t["dash_focus_overview"] = wh.write("dash_focus_overview", dash.dash_focus_overview(standings, load_time=load_time))
-    t["dash_league_comparison"] = wh.write("dash_league_comparison",
-                                           dash.dash_league_comparison(standings, load_time=load_time))
-    t["dash_team_analysis"] = wh.write("dash_team_analysis",
-                                       dash.dash_team_analysis(t["agg_team_stats"], load_time=load_time))
+    t.update(in_parallel({
+        "agg_focus_team_performance": lambda: wh.write("agg_focus_team_performance",
+                                                       agg.agg_focus_team_performance(standings)),
+        "dash_focus_overview": lambda: wh.write("dash_focus_overview",
+                                                dash.dash_focus_overview(standings, load_time=load_time)),
+        "dash_league_comparison": lambda: wh.write("dash_league_comparison",
+                                                   dash.dash_league_comparison(standings, load_time=load_time)),
+        "dash_team_analysis": lambda: wh.write("dash_team_analysis",
+                                               dash.dash_team_analysis(t["agg_team_stats"], load_time=load_time)),
+    }))
 
 
 def _row_counts(t: dict[str, DataFrame]) -> DataFrame:
@@ -153,10 +171,17 @@ def _row_counts(t: dict[str, DataFrame]) -> DataFrame:
 def _raw_and_dimensions(spark: SparkSession, wh: Warehouse, sources: dict[str, DataFrame]) -> dict[str, DataFrame]:
     _check_sources(spark, sources)
     t: dict[str, DataFrame] = {}
-    for name, feed in [("raw_games_wide", feeds.REGULAR), ("raw_games_post_wide", feeds.POSTSEASON),
-                       ("raw_schedules", feeds.SCHEDULES)]:
-        load_raw(sources[feed], feed, wh.path(name))
-        t[name] = wh.read(name)
+
+    def raw(name: str, feed: str) -> Callable[[], DataFrame]:
+        def step() -> DataFrame:
+            load_raw(sources[feed], feed, wh.path(name))
+            return wh.read(name)
+        return step
+
+    t.update(in_parallel({"raw_games_wide": raw("raw_games_wide", feeds.REGULAR),
+                          "raw_games_post_wide": raw("raw_games_post_wide", feeds.POSTSEASON),
+                          "raw_schedules": raw("raw_schedules", feeds.SCHEDULES),
+                          "dim_dates": lambda: wh.write("dim_dates", dims.dim_dates(spark))}))
     t["stg_games"] = stg.stg_games(t["raw_games_wide"])
     t["stg_postseason"] = stg.stg_postseason(t["raw_games_post_wide"])
     t["stg_schedules"] = stg.stg_schedules(t["raw_schedules"])
@@ -164,7 +189,6 @@ def _raw_and_dimensions(spark: SparkSession, wh: Warehouse, sources: dict[str, D
         publish_view(t[name], name)
     t["stg_teams"] = wh.write("stg_teams", stg.stg_teams(t["raw_games_wide"]))
     t["dim_teams"] = wh.write("dim_teams", dims.dim_teams(t["stg_teams"]))
-    t["dim_dates"] = wh.write("dim_dates", dims.dim_dates(spark))
     return t
 
 
@@ -173,15 +197,20 @@ def daily_full_build(spark: SparkSession, sources: dict[str, DataFrame], warehou
     """Build all nineteen datasets in lineage order and return (dataset, rows)."""
     wh = Warehouse(spark, warehouse_root)
     t = _raw_and_dimensions(spark, wh, sources)
-    t["fct_games"] = wh.write("fct_games", facts.fct_games(t["stg_games"], t["dim_teams"], load_time))
-    t["fct_postseason_games"] = wh.write("fct_postseason_games",
-                                         facts.fct_postseason_games(t["stg_postseason"], t["dim_teams"], load_time))
-    _build_after_facts(spark, wh, t, load_time)
-    t["dash_game_analysis"] = wh.write("dash_game_analysis",
-                                       dash.dash_game_analysis(t["fct_games"], t["dim_dates"], load_time))
-    t["dash_postseason_summary"] = wh.write(
-        "dash_postseason_summary", dash.dash_postseason_summary(t["fct_postseason_games"], t["dim_dates"],
-                                                                load_time=load_time))
+    t.update(in_parallel({
+        "fct_games": lambda: wh.write("fct_games", facts.fct_games(t["stg_games"], t["dim_teams"], load_time)),
+        "fct_postseason_games": lambda: wh.write(
+            "fct_postseason_games", facts.fct_postseason_games(t["stg_postseason"], t["dim_teams"], load_time)),
+    }))
+    t.update(in_parallel({
+        "dash_game_analysis": lambda: wh.write(
+            "dash_game_analysis", dash.dash_game_analysis(t["fct_games"], t["dim_dates"], load_time)),
+        "dash_postseason_summary": lambda: wh.write(
+            "dash_postseason_summary", dash.dash_postseason_summary(t["fct_postseason_games"], t["dim_dates"],
+                                                                    load_time=load_time)),
+        "_after_facts": lambda: _build_after_facts(spark, wh, t, load_time),
+    }))
+    t.pop("_after_facts")
     report = wh.write("quality_report", quality.quality_report(spark, _quality_tables(sources, t)))
     if stop_on_failure:
         quality.enforce(report)
