@@ -121,3 +121,20 @@ def test_new_batch_columns_are_appended_and_old_rows_read_null(spark, table):
     upsert_months(spark, table, batch.withColumn("game_id", F.lit("e")).withColumn("game_date", F.lit(date(2019, 9, 27))),
                   "game_id", "game_date", "m", SCHEMA)
     assert "weather" not in read_table(spark, table, "m", SCHEMA).columns
+
+
+def test_loading_days_in_order_equals_a_full_build(spark):
+    """Strict upserts of whole days, oldest first, rebuild the full fact (apart from load time)."""
+    from diamondmart import jobs
+    from tests.conftest import data_dir
+    fct = jobs._fct_games(spark, data_dir("sf0.001")).drop("loaded_at")
+    days = sorted(r[0] for r in fct.select("game_date").distinct().collect())
+    cuts = [days[0], days[len(days) // 3], days[2 * len(days) // 3], days[-1]]
+    path = new_work_dir(spark, "test-days")
+    chunks = [fct.where(F.col("game_date") <= cuts[1]),
+              fct.where((F.col("game_date") > cuts[1]) & (F.col("game_date") <= cuts[2])),
+              fct.where(F.col("game_date") > cuts[2])]
+    for chunk in chunks + chunks[-1:]:   # the last delivery twice: a rerun changes nothing
+        upsert_months(spark, path, chunk, "game_id", "game_date", "game_month", fct.schema, ["home_team"])
+    loaded = read_table(spark, path, "game_month", fct.schema)
+    assert loaded.exceptAll(fct).count() == 0 and fct.exceptAll(loaded).count() == 0
