@@ -205,7 +205,7 @@ def upsert_months(spark: SparkSession, path: str, batch: DataFrame, key: str, da
     files.write_text(f"{path}/{_JOURNAL}", json.dumps(plan))
     _roll_forward(files, path)
     kept.unpersist()
-    keys.unpersist()
+
     return {"loaded": "kept", "high_water": high_water and high_water.isoformat(), "months": names}
 
 
