@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from diamondmart.jobs import JOBS_SQL
 from diamondmart.plans import aggregates, analysis, dashboards, dimensions, facts, quality, reports, staging
+from diamondmart.sources.feeds import SOURCE_SCHEMA_CHECK_SQL
 
 ORACLE_SQL: dict[str, str] = {
     "stg_games": staging.STG_GAMES_SQL,
@@ -57,5 +58,6 @@ ORACLE_SQL: dict[str, str] = {
     "report_team_ranking": reports.REPORT_TEAM_RANKING_SQL,
     "report_head_to_head": reports.REPORT_HEAD_TO_HEAD_SQL,
     "report_game_results": reports.REPORT_GAME_RESULTS_SQL,
+    "source_schema_check": SOURCE_SCHEMA_CHECK_SQL,
     **JOBS_SQL,
 }

@@ -106,3 +106,37 @@ def align_to(df: DataFrame, schema: T.StructType) -> DataFrame:
         (F.col(f.name).cast(f.dataType) if f.name in have else F.lit(None).cast(f.dataType)).alias(f.name)
         for f in schema.fields
     ])
+
+
+# DuckDB statement of the schema check, over the feeds' column listings.
+
+_DUCKDB_KINDS = {
+    "string": ["VARCHAR"],
+    "timestamp": ["TIMESTAMP WITH TIME ZONE", "TIMESTAMP"],
+    "integer": ["TINYINT", "SMALLINT", "INTEGER", "BIGINT"],
+}
+_SPARK_NAMES = {"VARCHAR": "string", "BIGINT": "bigint", "INTEGER": "int", "SMALLINT": "smallint",
+                "TINYINT": "tinyint", "DOUBLE": "double", "FLOAT": "float", "BOOLEAN": "boolean", "DATE": "date",
+                "TIMESTAMP WITH TIME ZONE": "timestamp", "TIMESTAMP": "timestamp_ntz"}
+
+
+def _schema_check_sql() -> str:
+    required = ", ".join(f"('{feed}', '{col}', '{kind}')" for feed in (REGULAR, POSTSEASON, SCHEDULES)
+                         for col, kind in REQUIRED_COLUMNS[feed].items())
+    listing = "\nUNION ALL\n".join(f"SELECT '{feed}' AS source, column_name, column_type FROM (DESCRIBE {feed})"
+                                   for feed in (REGULAR, POSTSEASON, SCHEDULES))
+    accepted = " OR ".join(f"(r.kind = '{kind}' AND c.column_type IN ({', '.join(repr(t) for t in types)}))"
+                           for kind, types in _DUCKDB_KINDS.items())
+    names = " ".join(f"WHEN '{d}' THEN '{s}'" for d, s in _SPARK_NAMES.items())
+    return f"""
+WITH r(source, column_name, kind) AS (VALUES {required}),
+c AS ({listing})
+SELECT r.source, r.column_name,
+       CASE WHEN c.column_name IS NULL THEN 'missing' ELSE 'wrong type' END AS problem,
+       CASE WHEN c.column_name IS NULL THEN NULL ELSE CASE c.column_type {names} ELSE lower(c.column_type) END
+       END AS found_type
+FROM r LEFT JOIN c ON r.source = c.source AND r.column_name = c.column_name
+WHERE c.column_name IS NULL OR NOT ({accepted})"""
+
+
+SOURCE_SCHEMA_CHECK_SQL = _schema_check_sql()
