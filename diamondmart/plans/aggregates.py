@@ -100,8 +100,9 @@ def agg_team_stats(raw_games: DataFrame) -> DataFrame:
     hm, am = F.col("_home_mean"), F.col("_away_mean")
     n = hm.isNotNull().cast("int") + am.isNotNull().cast("int")
     mean = F.when(n > 0, (F.coalesce(hm, F.lit(0.0)) + F.coalesce(am, F.lit(0.0))) / n)
-    return g.select("season_year", "team", "total_games", "total_runs_scored",
-                    mean.alias("avg_runs_scored"), "total_wins")
+    return (g.select("season_year", "team", "total_games", "total_runs_scored",
+                     mean.alias("avg_runs_scored"), "total_wins")
+            .orderBy(F.col("season_year").desc_nulls_last(), F.col("total_wins").desc()))
 
 
 FOCUS_SEASON_COLUMNS = [

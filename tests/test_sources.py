@@ -38,3 +38,16 @@ def test_raw_load_keeps_the_multiset_of_rows(spark):
     original = feeds.read_feed(spark, src, "games_wide")
     assert loaded.columns == original.columns
     assert loaded.exceptAll(original).count() == 0 and original.exceptAll(loaded).count() == 0
+
+
+def test_postseason_dashboard_can_fill_venues(spark):
+    from diamondmart.plans import dashboards, dimensions
+    src = data_dir("sf0.01")
+    post = feeds.read_feed(spark, src, "games_post_wide")
+    fct = jobs._fct_postseason(spark, src)
+    plain = dashboards.dash_postseason_summary(fct, dimensions.dim_dates(spark))
+    filled = dashboards.dash_postseason_summary(fct, dimensions.dim_dates(spark),
+                                                venues=dashboards.latest_venues(post))
+    assert filled.columns == plain.columns and filled.count() == plain.count()
+    assert plain.where(F.col("venue_name").isNotNull()).count() == 0
+    assert filled.where(F.col("venue_name").isNotNull()).count() > 0
