@@ -312,6 +312,11 @@ def venue_season_attendance(spark: SparkSession, source_dir: str) -> DataFrame:
     return an.venue_season_attendance(stg.stg_games(_raw_games(spark, source_dir)))
 
 
+def team_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Number of streaks and the longest winning and losing runs of each club per season."""
+    return an.team_streaks(_fct_games(spark, source_dir))
+
+
 def venue_home_advantage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Home win rate per venue and season against the league-wide home win rate."""
     return an.venue_home_advantage(stg.stg_games(_raw_games(spark, source_dir)))
