@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from diamondmart.operators.joins import broadcast_if, persist_small
 from diamondmart.settings import FOCUS_TEAM
 
 
@@ -27,9 +28,9 @@ def report_overview(standings: DataFrame, focus_team: str = FOCUS_TEAM,
 def report_team_ranking(team_stats: DataFrame, dim_teams: DataFrame, division: str = "AL East",
                         season: int = 2016, min_games: int = 30) -> DataFrame:
     """Clubs of one division in one season ranked by mean runs, with games and win rate."""
-    divisions = F.broadcast(dim_teams.select(F.col("team_name").alias("team"), "division").distinct())
+    divisions, small = persist_small(dim_teams.select(F.col("team_name").alias("team"), "division").distinct())
     rows = (team_stats.where((F.col("season_year") == season) & (F.col("total_games") >= min_games))
-            .join(divisions, "team", "left")
+            .join(broadcast_if(divisions, small), "team", "left")
             .where(F.col("division") == F.lit(division)))
     w = Window.partitionBy("season_year", "division").orderBy(F.col("avg_runs_per_game").desc_nulls_last())
     return (rows.select("season_year", "team", "division", "total_games",
