@@ -233,21 +233,27 @@ def daily_incremental_run(spark: SparkSession, sources: dict[str, DataFrame], wa
     """
     wh = Warehouse(spark, warehouse_root)
     t = _raw_and_dimensions(spark, wh, sources)
-    # Each incremental batch reads only the months at or after its target's high-water mark.
-    for fact, raw, stage, build in [
-            ("fct_games", "raw_games_wide", stg.stg_games,
-             lambda g: facts.fct_games(g, t["dim_teams"], load_time)),
-            ("fct_postseason_games", "raw_games_post_wide", stg.stg_postseason,
-             lambda g: facts.fct_postseason_games(g, t["dim_teams"], load_time))]:
-        recent_raw = wh.read_since(raw, wh.high_water(fact))
-        wh.upsert(fact, build(stage(recent_raw)))
+    # Each incremental batch reads only the months at or after its target's high-water mark; the two facts,
+    # and then the two game dashboards, are independent tables and load concurrently.
+    def fact_step(fact: str, raw: str, build: Callable[[DataFrame], DataFrame]) -> Callable[[], dict]:
+        return lambda: wh.upsert(fact, build(wh.read_since(raw, wh.high_water(fact))))
+
+    in_parallel({
+        "fct_games": fact_step("fct_games", "raw_games_wide",
+                               lambda r: facts.fct_games(stg.stg_games(r), t["dim_teams"], load_time)),
+        "fct_postseason_games": fact_step(
+            "fct_postseason_games", "raw_games_post_wide",
+            lambda r: facts.fct_postseason_games(stg.stg_postseason(r), t["dim_teams"], load_time)),
+    })
     t["fct_games"] = wh.read("fct_games")
     t["fct_postseason_games"] = wh.read("fct_postseason_games")
-    wh.upsert("dash_game_analysis", dash.dash_game_analysis(
-        wh.read_since("fct_games", wh.high_water("dash_game_analysis")), t["dim_dates"], load_time))
-    wh.upsert("dash_postseason_summary", dash.dash_postseason_summary(
-        wh.read_since("fct_postseason_games", wh.high_water("dash_postseason_summary")), t["dim_dates"],
-        load_time=load_time))
+    in_parallel({
+        "dash_game_analysis": lambda: wh.upsert("dash_game_analysis", dash.dash_game_analysis(
+            wh.read_since("fct_games", wh.high_water("dash_game_analysis")), t["dim_dates"], load_time)),
+        "dash_postseason_summary": lambda: wh.upsert("dash_postseason_summary", dash.dash_postseason_summary(
+            wh.read_since("fct_postseason_games", wh.high_water("dash_postseason_summary")), t["dim_dates"],
+            load_time=load_time)),
+    })
     t["dash_game_analysis"] = wh.read("dash_game_analysis")
     t["dash_postseason_summary"] = wh.read("dash_postseason_summary")
     _build_after_facts(spark, wh, t, load_time)
