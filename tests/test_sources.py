@@ -51,3 +51,16 @@ def test_postseason_dashboard_can_fill_venues(spark):
     assert filled.columns == plain.columns and filled.count() == plain.count()
     assert plain.where(F.col("venue_name").isNotNull()).count() == 0
     assert filled.where(F.col("venue_name").isNotNull()).count() > 0
+
+
+def test_dates_are_utc_whatever_the_session_zone(spark):
+    from diamondmart.oracles import ORACLE_SQL
+    from tests.oracle import assert_same
+    src = data_dir("odd")
+    saved = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        for name in ("stg_games", "replay_daily_loads", "load_raw_games"):
+            assert_same(getattr(jobs, name)(spark, src), src, ORACLE_SQL[name])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", saved)
