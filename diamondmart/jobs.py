@@ -138,11 +138,6 @@ def dim_teams(spark: SparkSession, source_dir: str) -> DataFrame:
     return _dim_teams(spark, source_dir)
 
 
-def dim_dates(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The calendar dimension (fixed size; the feeds do not change it)."""
-    return dims.dim_dates(spark)
-
-
 # Facts.
 
 def fct_games(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -16,7 +16,6 @@ ORACLE_SQL: dict[str, str] = {
     "stg_schedules": staging.STG_SCHEDULES_SQL,
     "stg_teams": staging.STG_TEAMS_SQL,
     "dim_teams": dimensions.DIM_TEAMS_SQL,
-    "dim_dates": dimensions.DIM_DATES_SQL,
     "fct_games": facts.FCT_GAMES_SQL,
     "fct_postseason_games": facts.FCT_POSTSEASON_SQL,
     "agg_team_season_stats": aggregates.AGG_TEAM_SEASON_STATS_SQL,

@@ -64,3 +64,12 @@ def test_dates_are_utc_whatever_the_session_zone(spark):
             assert_same(getattr(jobs, name)(spark, src), src, ORACLE_SQL[name])
     finally:
         spark.conf.set("spark.sql.session.timeZone", saved)
+
+
+def test_calendar_matches_its_statement(spark):
+    from diamondmart.plans import dimensions
+    from tests.oracle import assert_same
+    cal = dimensions.dim_dates(spark)
+    assert cal.count() == 10951
+    assert cal.agg({"date": "max"}).first()[0].isoformat() == "2029-12-24"
+    assert_same(cal, data_dir("sf0.001"), dimensions.DIM_DATES_SQL)
