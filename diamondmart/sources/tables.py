@@ -121,6 +121,14 @@ def _month_dir(part_col: str, month: date | None) -> str:
     return f"{part_col}={NULL_PARTITION if month is None else month.isoformat()}"
 
 
+def _write_journal(files: Files, path: str, plan: dict) -> None:
+    """Publish the swap plan atomically: write it aside, then rename it into place."""
+    final = f"{path}/{_JOURNAL}"
+    aside = f"{path}/.{_JOURNAL}.writing"
+    files.write_text(aside, json.dumps(plan))
+    files.rename(aside, final)
+
+
 def _roll_forward(files: Files, path: str) -> None:
     """Finish a month swap that a stopped run left behind, then drop its journal and staging."""
     journal = f"{path}/{_JOURNAL}"
@@ -202,7 +210,7 @@ def upsert_months(spark: SparkSession, path: str, batch: DataFrame, key: str, da
     plan = {"staging": staging,
             "filled": [n for n in names if n in staged],
             "emptied": [n for n in names if n not in staged]}
-    files.write_text(f"{path}/{_JOURNAL}", json.dumps(plan))
+    _write_journal(files, path, plan)
     _roll_forward(files, path)
     kept.unpersist()
 
@@ -226,5 +234,5 @@ def replace_by_month(spark: SparkSession, path: str, df: DataFrame, date_col: st
     if not files.exists(path):
         files.mkdirs(path)
     plan = {"staging": staging, "filled": staged, "emptied": [n for n in current if n not in staged]}
-    files.write_text(f"{path}/{_JOURNAL}", json.dumps(plan))
+    _write_journal(files, path, plan)
     _roll_forward(files, path)
