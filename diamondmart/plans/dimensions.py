@@ -24,7 +24,7 @@ def dim_dates(spark: SparkSession, start: date = CALENDAR_START, days: int = CAL
 
     Its size is fixed by the parameters, never by the data, so joining it by
     broadcast is always safe.  The default spine of 10,951 days ends on
-    2029-12-24; the final range filter is kept as the original calendar has it.
+    2029-12-24; the range filter up to 2030-12-31 is part of the calendar definition.
     """
     d = F.date_add(F.lit(start), F.col("id").cast("int"))
     dow = F.dayofweek(F.col("date")).cast("long")

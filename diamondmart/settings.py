@@ -1,4 +1,4 @@
-"""Parameters of the mart, with the defaults the original dashboards use."""
+"""Parameters of the mart and their defaults."""
 
 from __future__ import annotations
 
