@@ -615,4 +615,19 @@ SELECT * FROM kept_""")
     }
 
 
-JOBS_SQL = _jobs_sql()
+_STATEMENTS = _jobs_sql()
+LOAD_RAW_GAMES_SQL = _STATEMENTS["load_raw_games"]
+LOAD_RAW_POSTSEASON_SQL = _STATEMENTS["load_raw_postseason"]
+LOAD_RAW_SCHEDULES_SQL = _STATEMENTS["load_raw_schedules"]
+FCT_GAMES_INCREMENTAL_SQL = _STATEMENTS["fct_games_incremental"]
+FCT_GAMES_INCREMENTAL_LOOKBACK_SQL = _STATEMENTS["fct_games_incremental_lookback"]
+FCT_POSTSEASON_INCREMENTAL_SQL = _STATEMENTS["fct_postseason_incremental"]
+DASH_GAME_ANALYSIS_INCREMENTAL_SQL = _STATEMENTS["dash_game_analysis_incremental"]
+DASH_POSTSEASON_SUMMARY_INCREMENTAL_SQL = _STATEMENTS["dash_postseason_summary_incremental"]
+STANDINGS_FROM_LATEST_VERSIONS_SQL = _STATEMENTS["standings_from_latest_versions"]
+READ_AS_OF_SQL = _STATEMENTS["read_as_of"]
+RESTORE_FROM_SNAPSHOT_SQL = _STATEMENTS["restore_from_snapshot"]
+SNAPSHOT_TABLES_SQL = _STATEMENTS["snapshot_tables"]
+EXPIRE_SNAPSHOTS_SQL = _STATEMENTS["expire_snapshots"]
+DAILY_FULL_BUILD_SQL = _STATEMENTS["daily_full_build"]
+DAILY_INCREMENTAL_RUN_SQL = _STATEMENTS["daily_incremental_run"]

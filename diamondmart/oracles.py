@@ -6,7 +6,7 @@ itself lives beside each query's code in the ``plans`` modules and ``jobs``.
 
 from __future__ import annotations
 
-from diamondmart.jobs import JOBS_SQL
+from diamondmart import jobs
 from diamondmart.plans import aggregates, analysis, dashboards, dimensions, facts, quality, reports, staging
 from diamondmart.sources.feeds import SOURCE_SCHEMA_CHECK_SQL
 
@@ -59,5 +59,19 @@ ORACLE_SQL: dict[str, str] = {
     "report_head_to_head": reports.REPORT_HEAD_TO_HEAD_SQL,
     "report_game_results": reports.REPORT_GAME_RESULTS_SQL,
     "source_schema_check": SOURCE_SCHEMA_CHECK_SQL,
-    **JOBS_SQL,
+    "load_raw_games": jobs.LOAD_RAW_GAMES_SQL,
+    "load_raw_postseason": jobs.LOAD_RAW_POSTSEASON_SQL,
+    "load_raw_schedules": jobs.LOAD_RAW_SCHEDULES_SQL,
+    "fct_games_incremental": jobs.FCT_GAMES_INCREMENTAL_SQL,
+    "fct_games_incremental_lookback": jobs.FCT_GAMES_INCREMENTAL_LOOKBACK_SQL,
+    "fct_postseason_incremental": jobs.FCT_POSTSEASON_INCREMENTAL_SQL,
+    "dash_game_analysis_incremental": jobs.DASH_GAME_ANALYSIS_INCREMENTAL_SQL,
+    "dash_postseason_summary_incremental": jobs.DASH_POSTSEASON_SUMMARY_INCREMENTAL_SQL,
+    "standings_from_latest_versions": jobs.STANDINGS_FROM_LATEST_VERSIONS_SQL,
+    "read_as_of": jobs.READ_AS_OF_SQL,
+    "restore_from_snapshot": jobs.RESTORE_FROM_SNAPSHOT_SQL,
+    "snapshot_tables": jobs.SNAPSHOT_TABLES_SQL,
+    "expire_snapshots": jobs.EXPIRE_SNAPSHOTS_SQL,
+    "daily_full_build": jobs.DAILY_FULL_BUILD_SQL,
+    "daily_incremental_run": jobs.DAILY_INCREMENTAL_RUN_SQL,
 }
