@@ -239,14 +239,15 @@ def ignored_late_rows(stg_old: DataFrame, stg_batch: DataFrame) -> DataFrame:
 
     ``stg_batch`` must carry ``ingestSeq``.  Only the batch's ids are looked up
     in the existing games, through a semi-join against the (size-checked)
-    batch keys, so the large side is never shuffled whole.
+    batch keys, and the matches (a subset of those keys) are joined back the same
+    way, so neither side is shuffled whole.
     """
     m = high_water_date(stg_old)
     late = stg_batch.where(F.col("game_date") <= F.lit(m)) if m is not None else stg_batch.where(F.lit(False))
     ids, small = persist_small(late.select("game_id").where(F.col("game_id").isNotNull()).distinct())
     known = (stg_old.select("game_id").join(broadcast_if(ids, small), "game_id", "left_semi")
              .distinct().withColumn("_known", F.lit(True)))
-    out = late.join(known, "game_id", "left")
+    out = late.join(broadcast_if(known, small), "game_id", "left")
     return out.select("game_id", "game_date", "home_runs", "away_runs", "ingestSeq",
                       L.classify([(F.col("_known"), "known game")], "new game").alias("kind"))
 
