@@ -31,3 +31,24 @@ def test_full_build_can_stop_on_failure(spark):
     with pytest.raises(quality.QualityGateError):
         daily.daily_full_build(spark, sources, new_work_dir(spark, "gate-warehouse"),
                                datetime(2019, 9, 23, tzinfo=timezone.utc), stop_on_failure=True)
+
+
+def test_daily_runs_are_repeatable(spark):
+    """Rerunning the full build, and the next day's run, over the same warehouse changes nothing."""
+    from datetime import datetime, timezone
+    src = data_dir("sf0.001")
+    sources = {n: feeds.read_feed(spark, src, n) for n in (feeds.REGULAR, feeds.POSTSEASON, feeds.SCHEDULES)}
+    root = new_work_dir(spark, "rerun-warehouse")
+    t0, t1 = datetime(2019, 9, 23, 6, tzinfo=timezone.utc), datetime(2019, 9, 24, 6, tzinfo=timezone.utc)
+    counts = lambda df: sorted(tuple(r) for r in df.collect())
+    first = counts(daily.daily_full_build(spark, sources, root, t0))
+    assert counts(daily.daily_full_build(spark, sources, root, t0)) == first
+    day2 = dict(sources)
+    day2[feeds.REGULAR] = daily.game_feed_with_updates(sources[feeds.REGULAR],
+                                                       feeds.read_feed(spark, src, feeds.UPDATES))
+    after = counts(daily.daily_incremental_run(spark, day2, root, t1))
+    fact = spark.read.parquet(f"{root}/fct_games").drop("game_month")
+    before_rerun = sorted(tuple(r) for r in fact.collect())
+    assert counts(daily.daily_incremental_run(spark, day2, root, t1)) == after
+    assert sorted(tuple(r) for r in spark.read.parquet(f"{root}/fct_games").drop("game_month").collect()) \
+        == before_rerun
