@@ -50,3 +50,20 @@ def test_latest_version_is_partially_aggregated(spark):
     raw = read_feed(spark, data_dir("sf0.001"), "games_wide")
     p = raw.transform(analysis.dedup_latest_games)._jdf.queryExecution().executedPlan().toString()
     assert "partial_max_by" in p
+
+
+def test_incremental_reads_prune_month_folders(spark):
+    from datetime import date
+
+    from diamondmart.session import new_work_dir
+    from diamondmart.sources.tables import read_table_months, read_table_since, write_by_month
+    fct = jobs._fct_games(spark, data_dir("sf0.001"))
+    path = new_work_dir(spark, "pruning")
+    write_by_month(fct, path, "game_date", "game_month", ["home_team", "season_year"], "game_id")
+    for df, expected in [(read_table_months(spark, path, "game_month", fct.schema, [date(2019, 9, 1)]),
+                          "(game_month#"),
+                         (read_table_since(spark, path, "game_month", date(2019, 9, 14)), ">= 2019-09-01")]:
+        scan = [line for line in df._jdf.queryExecution().executedPlan().toString().splitlines()
+                if "FileScan parquet" in line][0]
+        assert "PartitionFilters: [isnotnull(game_month" in scan
+        assert expected in scan
