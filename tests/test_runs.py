@@ -44,3 +44,8 @@ def test_unweighted_runs_count_rows(spark):
     df = spark.createDataFrame(rows, "grp string, pos long, val string")
     got = sorted(tuple(r) for r in run_lengths(df, ["grp"], ["pos"], "val").collect())
     assert got == [("a", "x", 2), ("a", "y", 1), ("b", "y", 2)]
+
+
+def test_empty_input_has_no_runs(spark):
+    df = spark.createDataFrame([], "grp string, pos long, val boolean")
+    assert run_lengths(df, ["grp"], ["pos"], "val").count() == 0
