@@ -119,22 +119,27 @@ def source_schema_check(spark: SparkSession, source_dir: str) -> DataFrame:
 # Staging and dimensions.
 
 def stg_games(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged regular-season rows: typed, renamed, with winner, total and margin."""
     return stg.stg_games(_raw_games(spark, source_dir))
 
 
 def stg_postseason(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged postseason rows, scored like the regular season and tagged POSTSEASON."""
     return stg.stg_postseason(_feed(spark, source_dir, feeds.POSTSEASON))
 
 
 def stg_schedules(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Schedule entries with an id, keeping null dates and repeated ids."""
     return stg.stg_schedules(_feed(spark, source_dir, feeds.SCHEDULES))
 
 
 def stg_teams(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct (id, name) club pairs from both sides of every raw row, with the focus flag."""
     return stg.stg_teams(_raw_games(spark, source_dir))
 
 
 def dim_teams(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The club pairs with division and league."""
     return _dim_teams(spark, source_dir)
 
 
@@ -201,22 +206,27 @@ def agg_team_stats(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def agg_focus_team_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The focus club's seasons with win-rate change and trailing mean."""
     return agg.agg_focus_team_performance(_standings(spark, source_dir))
 
 
 def team_season_trends(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Season-over-season changes and trailing means for every club."""
     return an.team_season_trends(_standings(spark, source_dir))
 
 
 def league_season_baseline(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-season club count, means and sample deviations of win rate and runs."""
     return an.league_season_baseline(_standings(spark, source_dir))
 
 
 def team_home_away_splits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Home and away records of each club and season side by side."""
     return an.team_home_away_splits(_fct_games(spark, source_dir))
 
 
 def team_monthly_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Games, wins, losses, ties and runs per club, season and month."""
     return an.team_monthly_records(_fct_games(spark, source_dir))
 
 
@@ -231,24 +241,29 @@ def standings_from_latest_versions(spark: SparkSession, source_dir: str) -> Data
 # Dashboards.
 
 def dash_focus_overview(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The focus club's season dashboard, stored and read back."""
     return _written(spark, "dash_focus_overview", dash.dash_focus_overview(_standings(spark, source_dir),
                                                                            load_time=T0))
 
 
 def dash_league_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every standings row against its season, stored and read back."""
     return _written(spark, "dash_league_comparison",
                     dash.dash_league_comparison(_standings(spark, source_dir), load_time=T0))
 
 
 def dash_league_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Division and league labels of the league comparison."""
     return dash.dash_league_labels(_standings(spark, source_dir))
 
 
 def league_comparison_corrected_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """League comparison with short-name labels and best-is-100 percentiles."""
     return dash.league_comparison_corrected_labels(_standings(spark, source_dir))
 
 
 def dash_team_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Club-season offense report against season baselines, stored and read back."""
     return _written(spark, "dash_team_analysis", dash.dash_team_analysis(_team_stats(spark, source_dir),
                                                                          load_time=T0))
 
@@ -292,18 +307,22 @@ def dash_postseason_summary_incremental(spark: SparkSession, source_dir: str) ->
 
 
 def postseason_round_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The focus club's postseason record per season and round code."""
     return an.postseason_round_records(_feed(spark, source_dir, feeds.POSTSEASON))
 
 
 def focus_opponent_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The focus club's record against each opponent per season."""
     return an.focus_opponent_records(_dash_games(spark, source_dir))
 
 
 def calendar_attendance_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Games, mean attendance and mean runs per season and weekday."""
     return an.calendar_attendance_profile(_fct_games(spark, source_dir), dims.dim_dates(spark))
 
 
 def venue_season_attendance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Games and attendance totals, means and maxima per venue and season."""
     return an.venue_season_attendance(stg.stg_games(_raw_games(spark, source_dir)))
 
 
@@ -318,54 +337,66 @@ def venue_home_advantage(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def pairwise_game_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Games and wins of each pair of clubs per season."""
     return an.pairwise_game_records(stg.stg_games(_raw_games(spark, source_dir)))
 
 
 # Reports.
 
 def report_overview(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Overview page: the focus club's seasons 2012-2018 against the league mean."""
     return rep.report_overview(_standings(spark, source_dir))
 
 
 def report_team_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Team page: AL East clubs of 2016 ranked by mean runs."""
     return rep.report_team_ranking(_team_stats(spark, source_dir), _dim_teams(spark, source_dir))
 
 
 def report_head_to_head(spark: SparkSession, source_dir: str) -> DataFrame:
+    """League page: chosen clubs of 2016 beside the focus club and the league."""
     return rep.report_head_to_head(dash.dash_league_comparison(_standings(spark, source_dir), load_time=T0))
 
 
 def report_game_results(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Game page: the focus club's regular and postseason results in date order."""
     return rep.report_game_results(_dash_games(spark, source_dir), _dash_postseason(spark, source_dir))
 
 
 # Feed reconciliation.
 
 def dedup_latest_games(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The latest delivered version of each regular-season game."""
     return an.dedup_latest_games(_raw_games(spark, source_dir))
 
 
 def duplicate_game_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Game ids delivered more than once and how their copies differ."""
     return an.duplicate_game_report(_raw_games(spark, source_dir))
 
 
 def team_identity_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Club names with several ids and ids with several names."""
     return an.team_identity_conflicts(stg.stg_teams(_raw_games(spark, source_dir)))
 
 
 def current_vs_final_runs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged rows whose current runs differ from final runs."""
     return an.current_vs_final_runs(_raw_games(spark, source_dir))
 
 
 def schedule_vs_results(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Schedule entries reconciled with played games per game id."""
     return an.schedule_vs_results(_feed(spark, source_dir, feeds.SCHEDULES), _raw_games(spark, source_dir))
 
 
 def schedule_status_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Schedule entries and distinct games per season and status."""
     return an.schedule_status_summary(stg.stg_schedules(_feed(spark, source_dir, feeds.SCHEDULES)))
 
 
 def approx_games_per_season(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged rows and an approximate distinct-game count per season."""
     return an.approx_games_per_season(stg.stg_games(_raw_games(spark, source_dir)))
 
 
@@ -377,12 +408,14 @@ def rejected_source_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def ignored_late_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows of the next delivery that a strict high-water load would ignore."""
     old = stg.stg_games(_raw_games(spark, source_dir))
     batch = stg.stg_games(_feed(spark, source_dir, feeds.UPDATES), keep=("ingestSeq",))
     return an.ignored_late_rows(old, batch)
 
 
 def replay_daily_loads(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact a daily strict upsert would hold, replayed by arrival day."""
     return an.replay_daily_loads(stg.stg_games(_raw_games(spark, source_dir), keep=("updatedAt",)))
 
 
@@ -408,26 +441,32 @@ def _quality_tables(spark, source_dir) -> dict[str, DataFrame]:
 
 
 def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Values that repeat in the nine uniqueness-checked columns."""
     return qa.check_unique(_quality_tables(spark, source_dir))
 
 
 def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Null counts of the 23 not-null-checked columns that have nulls."""
     return qa.check_not_null(_quality_tables(spark, source_dir))
 
 
 def check_accepted_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Values outside the accepted lists of the five checked columns."""
     return qa.check_accepted_values(_quality_tables(spark, source_dir))
 
 
 def assert_no_negative_runs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows with negative runs."""
     return qa.assert_no_negative_runs(_fct_games(spark, source_dir))
 
 
 def assert_win_pct_valid_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Standings rows with a win rate outside 0 to 1."""
     return qa.assert_win_pct_valid_range(_standings(spark, source_dir))
 
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Failure counts of all 39 assertions."""
     return qa.quality_report(spark, _quality_tables(spark, source_dir))
 
 
