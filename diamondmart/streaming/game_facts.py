@@ -18,6 +18,7 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from diamondmart.plans import facts
 from diamondmart.plans import staging as stg
@@ -39,6 +40,29 @@ def fact_upsert_batch(fact_path: str, dim_teams_path: str):
     return handle
 
 
+def _fact_stream_writer(spark: SparkSession, landing_dir: str, checkpoint_dir: str, fact_path: str,
+                        dim_teams_path: str, max_files_per_trigger: int | None):
+    reader = spark.readStream.schema(GAME_FEED_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return (reader.parquet(landing_dir).writeStream
+            .foreachBatch(fact_upsert_batch(fact_path, dim_teams_path))
+            .option("checkpointLocation", checkpoint_dir))
+
+
+def start_game_fact_stream(spark: SparkSession, landing_dir: str, checkpoint_dir: str, fact_path: str,
+                           dim_teams_path: str, interval: str = "10 minutes",
+                           max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Keep the fact up to date continuously: one micro-batch of newly landed files every ``interval``.
+
+    Returns the running query; stop it with ``query.stop()``.  Restarting with
+    the same checkpoint resumes after the last committed delivery.
+    """
+    writer = _fact_stream_writer(spark, landing_dir, checkpoint_dir, fact_path, dim_teams_path,
+                                 max_files_per_trigger)
+    return writer.trigger(processingTime=interval).start()
+
+
 def run_game_fact_stream(spark: SparkSession, landing_dir: str, checkpoint_dir: str, fact_path: str,
                          dim_teams_path: str, max_files_per_trigger: int | None = None) -> int:
     """Process every file that has landed and not been processed yet, then stop.
@@ -47,15 +71,9 @@ def run_game_fact_stream(spark: SparkSession, landing_dir: str, checkpoint_dir:
     delivery; the checkpoint carries the progress between runs.  Returns the
     number of micro-batches run.
     """
-    reader = spark.readStream.schema(GAME_FEED_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(landing_dir)
-    query = (stream.writeStream
-             .foreachBatch(fact_upsert_batch(fact_path, dim_teams_path))
-             .option("checkpointLocation", checkpoint_dir)
-             .trigger(availableNow=True)
-             .start())
+    writer = _fact_stream_writer(spark, landing_dir, checkpoint_dir, fact_path, dim_teams_path,
+                                 max_files_per_trigger)
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     return len(query.recentProgress)
 
@@ -67,7 +85,5 @@ def read_fact(spark: SparkSession, fact_path: str, schema=None) -> DataFrame:
 
 
 def stream_input_columns() -> list[str]:
+    """Columns a delivery is read with; other columns in the files are ignored."""
     return [f.name for f in GAME_FEED_SCHEMA.fields]
-
-
-__all__ = ["fact_upsert_batch", "run_game_fact_stream", "read_fact", "stream_input_columns"]

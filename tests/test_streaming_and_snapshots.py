@@ -79,3 +79,22 @@ def test_snapshot_expire_read_and_restore(spark):
     as_of = snapshots.read_as_of(spark, root, "fct_games", datetime(2019, 9, 20, 8, tzinfo=timezone.utc))
     assert as_of.count() == expected
     assert as_of.where(F.col("game_id").isNull()).count() == 0
+
+
+def test_continuous_stream_picks_up_new_deliveries(spark):
+    from diamondmart.streaming.game_facts import start_game_fact_stream
+    root = new_work_dir(spark, "stream-continuous")
+    landing, checkpoint, fact, teams = (f"{root}/in", f"{root}/cp", f"{root}/fact", f"{root}/teams")
+    # Made-up deliveries of two days.
+    first = _delivery(spark, [_game("a", 1, "Red Sox", "Rays", 3, 1, 1)])
+    second = _delivery(spark, [_game("c", 5, "Rays", "Red Sox", 2, 1, 2)])
+    dimensions.dim_teams(staging.stg_teams(first.unionByName(second))).write.parquet(teams)
+    _land(spark, first, landing, "d1")
+    query = start_game_fact_stream(spark, landing, checkpoint, fact, teams, interval="1 second")
+    try:
+        query.processAllAvailable()
+        _land(spark, second, landing, "d2")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert sorted(r["game_id"] for r in read_fact(spark, fact).collect()) == ["a", "c"]
