@@ -187,7 +187,10 @@ def upsert_months(spark: SparkSession, path: str, batch: DataFrame, key: str, da
     aligned = align_to(batch, schema)
     if high_water is not None:
         aligned = aligned.where(F.col(date_col) > F.lit(high_water - timedelta(days=lookback_days)))
-    kept = aligned.persist()
+    # The kept rows are read three times below; write them once so every read sees the same rows.
+    kept_path = new_work_dir(spark, "upsert-batch")
+    aligned.write.parquet(kept_path)
+    kept = spark.read.schema(schema).parquet(kept_path)
     keys, small = persist_small(kept.select(key).where(F.col(key).isNotNull()).distinct())
 
     with_months = spark.read.schema(
@@ -212,7 +215,6 @@ def upsert_months(spark: SparkSession, path: str, batch: DataFrame, key: str, da
             "emptied": [n for n in names if n not in staged]}
     _write_journal(files, path, plan)
     _roll_forward(files, path)
-    kept.unpersist()
 
     return {"loaded": "kept", "high_water": high_water and high_water.isoformat(), "months": names}
 
