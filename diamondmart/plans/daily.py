@@ -12,7 +12,6 @@ replaces a table or is an idempotent upsert, so a stopped run can be rerun.
 from __future__ import annotations
 
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
@@ -26,6 +25,7 @@ from diamondmart.plans import dimensions as dims
 from diamondmart.plans import facts
 from diamondmart.plans import quality
 from diamondmart.plans import staging as stg
+from diamondmart.session import in_parallel
 from diamondmart.sources import feeds
 from diamondmart.sources.files import Files
 from diamondmart.sources.tables import (high_water_mark, read_table, read_table_since, upsert_months,
@@ -127,17 +127,6 @@ def _check_sources(spark: SparkSession, sources: dict[str, DataFrame]) -> None:
                          ", ".join(f"{r.source}.{r.column_name} {r.problem}" for r in problems))
 
 
-def in_parallel(steps: dict[str, Callable[[], object]]) -> dict[str, object]:
-    """Run independent steps as concurrent Spark jobs and return their results by name.
-
-    Each step writes its own table; submitting them together lets the
-    scheduler overlap small jobs instead of leaving executors idle between them.
-    """
-    with ThreadPoolExecutor(max_workers=max(1, len(steps))) as pool:
-        futures = {name: pool.submit(step) for name, step in steps.items()}
-        return {name: f.result() for name, f in futures.items()}
-
-
 def _quality_tables(sources: dict[str, DataFrame], t: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return {"games_wide": sources[feeds.REGULAR], "schedules": sources[feeds.SCHEDULES],
             "games_post_wide": sources[feeds.POSTSEASON], **t}
