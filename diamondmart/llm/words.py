@@ -22,6 +22,7 @@ _FOLDED_VALUES = _BYTE_VALUES.copy()
 _FOLDED_VALUES[65:91] = _BYTE_VALUES[97:123]
 _IS_BLANK = np.zeros(256, dtype=bool)
 _IS_BLANK[[32, 9, 10, 11, 12, 13]] = True
+_NOT_ALPHANUMERIC = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -87,9 +88,12 @@ def blocks(offsets: np.ndarray, size: int = BLOCK_BYTES) -> Iterator[tuple[int,
         at = to
 
 
-def words_of(data: np.ndarray, offsets: np.ndarray, fold_case: bool = False) -> Words:
-    """Split consecutive documents into words; ``fold_case`` hashes A-Z like a-z."""
-    solid = ~_IS_BLANK[data]
+def words_of(data: np.ndarray, offsets: np.ndarray, fold_case: bool = False, alphanumeric: bool = False) -> Words:
+    """Split consecutive documents into words.
+
+    ``fold_case`` hashes A-Z like a-z; ``alphanumeric`` ends words at ASCII punctuation too.
+    """
+    solid = ~(_NOT_ALPHANUMERIC if alphanumeric else _IS_BLANK)[data]
     begins, finishes = solid.copy(), solid.copy()
     if len(data):
         begins[1:] &= ~solid[:-1]
@@ -103,9 +107,9 @@ def words_of(data: np.ndarray, offsets: np.ndarray, fold_case: bool = False) ->
     return Words(data, starts, ends, slice_hashes(values, starts, ends), np.searchsorted(starts, offsets))
 
 
-def word_blocks(texts: pa.Array, fold_case: bool = False) -> Iterator[tuple[int, Words]]:
+def word_blocks(texts: pa.Array, fold_case: bool = False, alphanumeric: bool = False) -> Iterator[tuple[int, Words]]:
     """Words of a batch in blocks of documents, each with the index of its first document."""
     data, offsets = text_buffer(texts)
     for at, to in blocks(offsets):
         lo, hi = offsets[at], offsets[to]
-        yield at, words_of(data[lo:hi], offsets[at:to + 1] - lo, fold_case)
+        yield at, words_of(data[lo:hi], offsets[at:to + 1] - lo, fold_case, alphanumeric)
