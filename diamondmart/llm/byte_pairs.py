@@ -155,10 +155,10 @@ class EncodedWords(dict):
         self.automaton = automaton
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
         ids = self.automaton.encode_word(word.encode())
-        packed = self[word] = struct.pack(f"<{len(ids)}i", *ids)
+        packed = struct.pack(f"<{len(ids)}i", *ids)
+        if len(self) < CACHED_WORDS:
+            self[word] = packed
         return packed
 
 
