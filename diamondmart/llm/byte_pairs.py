@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 TEXT_BLOCK = 1 << 20
-CACHED_ARCS = 400_000
-CACHED_WORDS = 600_000
+CACHED_ARCS = 300_000
+CACHED_WORDS = 500_000
 
 _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _WORD_END = regex.compile(r"(?<=\S)(?=\s)")
@@ -219,9 +219,9 @@ def decode(ids: Column, specification: str) -> Column:
         spelled = [labels.get(i, b"") for i in range(size)]
         for lists in batches:
             values = lists.values.to_numpy(zero_copy_only=False)
-            known = np.where((values >= 0) & (values < size), values, size - 1).tolist()
+            known = np.where((values >= 0) & (values < size), values, size - 1)
             ends = lists.offsets.to_pylist()
-            yield pa.array([b"".join(map(spelled.__getitem__, known[a:b])).decode("utf-8", "replace")
+            yield pa.array([b"".join(map(spelled.__getitem__, known[a:b].tolist())).decode("utf-8", "replace")
                             for a, b in zip(ends, ends[1:])], pa.string())
 
     return run(ids)

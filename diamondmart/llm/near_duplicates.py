@@ -9,9 +9,11 @@ registers, corrected for chance collisions, comes near the threshold, and become
 a link if the full sets reach it.  At similarity 0.8 all forty bands miss a pair
 about once in ten million.
 
-Equal sets are one candidate, however many documents have them.  In a band
-members are first compared with its smallest set only; what is then still
-apart is compared across the components that the band holds.
+Equal sets are one candidate, however many documents have them.  The members of a
+band are first compared with its most central set only, the one that shares the
+most bands with others.  What is then still apart is compared across the components that the
+band holds: first with its likeliest partners, then with all.  Large bands
+do this in blocks inside tasks, which give out likely pairs only.
 
 Texts without words (or null) have an empty set and are linked with nothing;
 texts shorter than a shingle are one shingle.
@@ -34,8 +36,11 @@ from diamondmart.session import new_work_dir
 BANDS, ROWS = 40, 5
 REGISTERS = BANDS * ROWS
 MANTISSA_BITS = 10
-#: Estimates this far below the threshold are six standard deviations off.
-ESTIMATE_MARGIN = 0.17
+#: Estimates this far below the threshold are four standard deviations off.
+ESTIMATE_MARGIN = 0.113
+#: Bands up to the first size are compared by a join, larger ones in blocks of the second size.
+SMALL_BAND, BLOCK = 16, 2048
+LIKELIEST = 4
 
 _RANDOM = np.random.Generator(np.random.PCG64(7))
 _FACTORS = (_RANDOM.integers(0, 2**31, REGISTERS, dtype=np.uint32) * np.uint32(2) + np.uint32(1))[:, None]
@@ -130,6 +135,47 @@ def _beside(pairs: DataFrame, table: DataFrame, *columns: str) -> DataFrame:
     return pairs
 
 
+def _across(banded: DataFrame, components: DataFrame, sets: DataFrame, percent: int, likeliest: int | None) -> DataFrame:
+    """Pairs of sets that share a band but no component.
+
+    From bands of more than ``SMALL_BAND`` sets come only pairs whose estimate is near the threshold,
+    and of those the ``likeliest`` partners of each set if that is given.
+    """
+    labelled = banded.join(components.withColumnRenamed("node", "set_id"), "set_id", "left").select(
+        "band", "n", "set_id", F.coalesce("component", "set_id").alias("component"))
+    split = labelled.groupBy("band").agg(F.min("component").alias("first"), F.max("component").alias("last")).where("first < last")
+    apart = labelled.join(split.select("band", "first"), "band")
+    small, large = apart.where(F.col("n") <= SMALL_BAND), apart.where(F.col("n") > SMALL_BAND)
+    pairs = small.alias("x").join(small.alias("y"), "band").where("x.component <> y.component and x.set_id > y.set_id").select(
+        F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"))
+
+    large = large.join(sets.select("set_id", "size", "registers"), "set_id").withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int"))
+    own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
+    spread = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    columns = ["band", "set_id", "component", "size", "registers"]
+    left = large.where("component <> first").select(*columns, own.alias("i"), spread.alias("j"))
+    right = large.select(*columns, own.alias("j"), spread.alias("i")).toDF(*columns, "j", "i")
+
+    def compare(ones: pa.Table, others: pa.Table) -> pa.Table:
+        a, b = (t["set_id"].to_numpy() for t in (ones, others))
+        found = [np.zeros((0, 2), np.int64)]
+        if len(a) and len(b):
+            marks = np.frombuffer(b"".join(others["registers"].to_pylist()), "<u2").reshape(-1, REGISTERS)
+            of_b, size_b = others["component"].to_numpy(), others["size"].to_numpy()
+            for one, component, size, packed in zip(a, ones["component"].to_numpy(), ones["size"].to_numpy(), ones["registers"].to_pylist()):
+                likely = np.flatnonzero((of_b != component) & (100 * np.minimum(size, size_b) >= percent * np.maximum(size, size_b)))
+                same = (marks[likely] == np.frombuffer(packed, "<u2")).mean(axis=1)
+                likely, same = likely[same >= percent / 100 - ESTIMATE_MARGIN], same[same >= percent / 100 - ESTIMATE_MARGIN]
+                if likeliest:
+                    likely = likely[np.argsort(-same, kind="stable")[:likeliest]]
+                found.append(np.stack([np.maximum(one, b[likely]), np.minimum(one, b[likely])], axis=1))
+        pairs = np.unique(np.concatenate(found), axis=0)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+    key = ["band", "i", "j"]
+    return pairs.union(left.groupBy(key).cogroup(right.groupBy(key)).applyInArrow(compare, "a long, b long")).distinct()
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: n_shingles, component_id (smallest doc_id reachable over links) and kept.
 
@@ -146,10 +192,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
                   .select(*key, F.col("least.doc_id").alias("set_id"), "least.registers"), f"{folder}/sets")
 
     members = sets.select("set_id", F.explode(band_keys("registers")).alias("band"))
-    shared = members.groupBy("band").agg(F.min("set_id").alias("least"), F.max("set_id").alias("most")).where("least < most")
-    banded = stored(members.join(shared.select("band", "least"), "band"), f"{folder}/banded")
-    stars = stored(banded.where("set_id <> least").select(F.col("set_id").alias("a"), F.col("least").alias("b")).distinct(),
-                   f"{folder}/stars")
+    shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    banded = stored(members.join(shared, "band"), f"{folder}/banded")
+    weights = banded.groupBy("set_id").agg(F.sum("n").alias("weight"))
+    centres = banded.join(weights, "set_id").groupBy("band").agg(F.min(F.struct(-F.col("weight"), "set_id"))["set_id"].alias("centre"))
+    stars = stored(banded.join(centres, "band").where("set_id <> centre").select(
+        F.greatest("set_id", "centre").alias("a"), F.least("set_id", "centre").alias("b")).distinct(), f"{folder}/stars")
     wanted = banded.select(F.col("set_id").alias("doc_id")).distinct()
     full = stored(docs.join(wanted, "doc_id", "left_semi")
                   .select(F.col("doc_id").alias("set_id"), _members(F.col("text"), shingle_words).alias("members")),
@@ -164,18 +212,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         both = both.select("a", "b", "size_a", "size_b", shared_members("members_a", "members_b").alias("common"))
         return both.where(f"100 * common >= {percent} * (size_a + size_b - common)").select("a", "b")
 
-    links = stored(confirmed(stars), f"{folder}/star-links")
-    found = stored(connected_components(spark, links, f"{folder}/first"), f"{folder}/first-components")
-    labelled = banded.join(found.withColumnRenamed("node", "set_id"), "set_id", "left").select(
-        "band", "set_id", F.coalesce("component", "set_id").alias("component"))
-    split = labelled.groupBy("band").agg(F.min("component").alias("first"), F.max("component").alias("last")).where("first < last")
-    apart = labelled.join(split.select("band", "first"), "band")
-    across = apart.alias("x").where("component <> first").join(apart.alias("y"), "band").where(
-        "x.component <> y.component and (y.component = y.first or x.set_id < y.set_id)")
-    rest = across.select(F.greatest("x.set_id", "y.set_id").alias("a"), F.least("x.set_id", "y.set_id").alias("b")).distinct()
-    rest = stored(rest.join(stars, ["a", "b"], "left_anti"), f"{folder}/rest")
-    links = links.union(confirmed(rest))
-    components = stored(connected_components(spark, links, f"{folder}/second"), f"{folder}/components")
+    links = stored(confirmed(stars), f"{folder}/links-stars")
+    components = stored(connected_components(spark, links, f"{folder}/stars-joined"), f"{folder}/components-stars")
+    for step, likeliest in (("likely", LIKELIEST), ("all", None)):
+        pairs = stored(_across(banded, components, sets, percent, likeliest).join(stars, ["a", "b"], "left_anti"), f"{folder}/pairs-{step}")
+        links = links.union(stored(confirmed(pairs), f"{folder}/links-{step}"))
+        components = stored(connected_components(spark, links, f"{folder}/{step}-joined"), f"{folder}/components-{step}")
 
     named = sets.select(*key, "set_id").join(components.withColumnRenamed("node", "set_id"), "set_id", "left").select(
         *key, F.coalesce("component", "set_id").alias("component"))
