@@ -27,10 +27,12 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from diamondmart.llm.words import in_slices
+
 TOKENIZER_FILE = "byte_bpe_50k.json"
 TEXT_BLOCK = 1 << 20
-CACHED_ARCS = 300_000
-CACHED_WORDS = 500_000
+CACHED_ARCS = 200_000
+CACHED_WORDS = 250_000
 
 _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _WORD_END = regex.compile(r"(?<=\S)(?=\s)")
@@ -201,7 +203,7 @@ def encode(text: Column, specification: str) -> Column:
     @F.arrow_udf("array<int>")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         words = _encoder(specification)
-        for texts in batches:
+        for texts in in_slices(batches):
             packed = [encode_text(t.as_py() or "", words) for t in texts]
             ends = np.cumsum([0, *map(len, packed)], dtype=np.int64) // 4
             yield pa.ListArray.from_arrays(ends.astype(np.int32), np.frombuffer(b"".join(packed), "<i4"))
@@ -217,10 +219,10 @@ def decode(ids: Column, specification: str) -> Column:
         labels = _encoder(specification).automaton.labels
         size = max(labels) + 2
         spelled = [labels.get(i, b"") for i in range(size)]
-        for lists in batches:
-            values = lists.values.to_numpy(zero_copy_only=False)
+        for lists in in_slices(batches):
+            values = lists.flatten().to_numpy(zero_copy_only=False)
             known = np.where((values >= 0) & (values < size), values, size - 1)
-            ends = lists.offsets.to_pylist()
+            ends = np.concatenate([[0], np.cumsum(lists.value_lengths().fill_null(0))]).tolist()
             yield pa.array([b"".join(map(spelled.__getitem__, known[a:b].tolist())).decode("utf-8", "replace")
                             for a, b in zip(ends, ends[1:])], pa.string())
 

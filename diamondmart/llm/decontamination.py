@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from diamondmart.llm.words import Words, mix, word_blocks
+from diamondmart.llm.words import Words, in_slices, mix, word_blocks
 
 STRIDE, STEPS, REPETITIONS = 4, 14, 3
 MIN_ITEM_WORDS = 8
@@ -139,7 +139,7 @@ def find_items(text: Column, items: Items) -> Column:
     @F.arrow_udf("array<struct<item_id: long, edits: int>>")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kind = pa.list_(pa.struct([("item_id", pa.int64()), ("edits", pa.int32())]))
-        for texts in batches:
+        for texts in in_slices(batches):
             rows: list[list[dict]] = [[] for _ in range(len(texts))]
             for at, words in word_blocks(texts, fold_case=True, alphanumeric=True):
                 for (d, i), edits in leaks_in(words, items).items():

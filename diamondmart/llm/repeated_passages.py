@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from diamondmart.llm.anchors import anchored_spans
 from diamondmart.llm.components import stored
-from diamondmart.llm.words import slice_hashes, word_blocks
+from diamondmart.llm.words import in_slices, slice_hashes, word_blocks
 from diamondmart.session import new_work_dir
 
 WINDOW, SEED = 50, 10
@@ -43,7 +43,7 @@ def spans_of(text: Column, window: int) -> Column:
     @F.arrow_udf(f"array<struct<{_SPAN.replace(' ', ':').replace(',:', ', ')}>>")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kind = {"seed": pa.int64(), "around": pa.int64(), "left": pa.int32(), "start": pa.int32(), "size": pa.int32()}
-        for texts in batches:
+        for texts in in_slices(batches):
             parts, counts = [], [np.zeros(0, np.int64)]
             for _, words in word_blocks(texts):
                 s = anchored_spans(words.hashes, words.first, window, min(SEED, window))
@@ -61,8 +61,8 @@ def windows_of(text: Column, spans: Column, window: int) -> Column:
     @F.arrow_udf("array<struct<key: long, start: int>>")
     def run(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         kind = {"key": pa.int64(), "start": pa.int32()}
-        for texts, wanted in batches:
-            bounds, ends = wanted.flatten(), wanted.offsets.to_numpy() - wanted.offsets[0].as_py()
+        for texts, wanted in in_slices(batches):
+            bounds, ends = wanted.flatten(), np.concatenate([[0], np.cumsum(wanted.value_lengths())])
             from_, size = (bounds.field(i).to_numpy().astype(np.int64) for i in (0, 1))
             parts, counts = [], [np.zeros(0, np.int64)]
             for at, words in word_blocks(texts):
@@ -86,7 +86,7 @@ def without_marks(text: Column, marks: Column) -> Column:
 
     @F.arrow_udf("n_words long, n_removed long, kept string")
     def run(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, marked in batches:
+        for texts, marked in in_slices(batches):
             rows = []
             bounds, ends = marked.flatten(), (marked.value_lengths().fill_null(0).to_numpy()).cumsum()
             from_, size = (bounds.field(i).to_numpy() for i in (0, 1))

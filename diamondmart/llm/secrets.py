@@ -24,6 +24,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from diamondmart.llm.words import in_slices
+
 KINDS = ("assign", "access", "hex")
 #: A compressed layer may unfold to this many bytes; a larger one is left closed, as a decompression bomb would be.
 MAX_UNPACKED = 64 << 20
@@ -151,7 +153,7 @@ def secret_spans(text: Column) -> Column:
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("layer", pa.int32())]))
         names = ("kind", "start", "end", "layer")
-        for texts in batches:
+        for texts in in_slices(batches):
             yield pa.array([[dict(zip(names, s)) for s in scan(t.as_py() or "")] for t in texts], kind)
 
     return run(text)
@@ -162,7 +164,7 @@ def without_secrets(text: Column) -> Column:
 
     @F.arrow_udf("string")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in in_slices(batches):
             yield pa.array([redact(t.as_py()) if t.is_valid else None for t in texts], pa.string())
 
     return run(text)
@@ -172,10 +174,11 @@ def secret_report(docs: DataFrame) -> DataFrame:
     """Per document: counts of the secrets in plain sight by kind, a digest of their places, and all spans as text."""
     spans = docs.select("doc_id", secret_spans(F.col("text")).alias("found"))
     plain = F.filter("found", lambda s: s["layer"] == 0)
+    count = lambda kind: F.size(F.filter(plain, lambda s: s["kind"] == kind)).cast("long")
     listed = lambda found: F.concat_ws(",", F.transform(found, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
     return spans.select(
         "doc_id",
-        *[F.size(F.filter(plain, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS],
+        *[count(kind).alias(f"n_{kind}") for kind in KINDS],
         F.sha2(listed(plain), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
 
 

@@ -39,8 +39,8 @@ from diamondmart.session import new_work_dir
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 SHARD_TOKENS = 1 << 20
-ROUNDS, PAIRS_PER_ROUND, LEAST_REPEATS = 4, 512, 64
-CACHED_WORDS = 600_000
+ROUNDS, PAIRS_PER_ROUND, LEAST_REPEATS = 4, 512, 8
+CACHED_WORDS = 300_000
 _BUCKETS = 1 << 16
 _WORDS = re.compile(r"[^ \t-\r]+")
 _SCHEMA = ("part int, shard int, n_tokens long, doc_ids array<long>, symbol_ends array<int>, "

@@ -21,10 +21,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from diamondmart.llm.words import Words, mix, word_blocks
+from diamondmart.llm.words import Words, in_slices, mix, word_blocks
 
 BINS = 1 << 20
-SAMPLE_ROWS = 12_000
+SAMPLE_ROWS = 10_000
 EPOCHS = 4
 RATE, SMOOTHING, L1, L2 = 1.0, 1.0, 6.0, 0.1
 
@@ -78,7 +78,7 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", sample_rows: i
                 order = np.argsort(owners, kind="stable")
                 ends = np.searchsorted(owners[order], np.arange(len(words.first)))
                 for d, (a, b) in enumerate(zip(ends, ends[1:])):
-                    examples.append((np.append(np.unique(bins[order[a:b]]), BINS), label_of[at + d]))
+                    examples.append((np.append(np.unique(bins[order[a:b]]), BINS).astype(np.int32), label_of[at + d]))
         bins, values = train(examples)
         yield pa.RecordBatch.from_arrays([pa.array(bins, pa.int64()), pa.array(values, pa.float64())], names=["bin", "weight"])
 
@@ -95,7 +95,7 @@ def score(text: Column, weights: dict[int, float]) -> Column:
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = np.zeros(BINS + 1, np.float32)
         table[bins] = values
-        for texts in batches:
+        for texts in in_slices(batches):
             total = np.full(len(texts), float(table[BINS]))
             for at, words in word_blocks(texts, fold_case=True, alphanumeric=True):
                 found, owners = features(words)

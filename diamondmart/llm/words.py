@@ -14,7 +14,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
+SLICE_ROWS = 500
 _BASE = 0x9E3779B97F4A7C15
 _RANDOM = np.random.Generator(np.random.PCG64(20_11))
 _BYTE_VALUES = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -113,3 +114,11 @@ def word_blocks(texts: pa.Array, fold_case: bool = False, alphanumeric: bool = F
     for at, to in blocks(offsets):
         lo, hi = offsets[at], offsets[to]
         yield at, words_of(data[lo:hi], offsets[at:to + 1] - lo, fold_case, alphanumeric)
+
+
+def in_slices(batches: Iterator) -> Iterator:
+    """The rows of Arrow arrays, or of tuples of them, a few at a time, so that results stay small in memory."""
+    for batch in batches:
+        many = isinstance(batch, tuple)
+        for at in range(0, len(batch[0] if many else batch), SLICE_ROWS):
+            yield tuple(a.slice(at, SLICE_ROWS) for a in batch) if many else batch.slice(at, SLICE_ROWS)
