@@ -27,7 +27,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from diamondmart.llm.words import in_slices
+from diamondmart.llm.words import in_slices, text_udf
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 TEXT_BLOCK = 1 << 20
@@ -38,6 +38,13 @@ _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 _WORD_END = regex.compile(r"(?<=\S)(?=\s)")
 
 
+def spelled_tokens(spec: dict) -> dict[int, bytes]:
+    """The bytes that each id stands for, special tokens included."""
+    letters = byte_letters()
+    plain = {i: bytes(letters[c] for c in token) for token, i in spec["model"]["vocab"].items()}
+    return plain | {t["id"]: t["content"].encode() for t in spec["added_tokens"]}
+
+
 def byte_letters() -> dict[str, int]:
     """The printable letter that byte-level vocabularies write for each byte."""
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -56,7 +63,6 @@ class TokenAutomaton:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         marks = sorted(self.special, key=len, reverse=True)
         self.border = regex.compile("(" + "|".join(map(regex.escape, marks)) + ")" if marks else "(?!)")
-        self.labels = {i: as_bytes(t) for t, i in vocabulary.items()} | {i: t.encode() for t, i in self.special.items()}
         # Symbols number the tokens in the order in which gadgets made them; bytes come first.
         self.symbols: dict[bytes, int] = {bytes([b]): b for b in range(256)}
         self.halves: list[tuple[int, int]] = [(b, b) for b in range(256)]
@@ -200,7 +206,7 @@ def read_tokenizer(path: str | None = None) -> str:
 def encode(text: Column, specification: str) -> Column:
     """Token ids (array<int>) of a text column."""
 
-    @F.arrow_udf("array<int>")
+    @text_udf("array<int>")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         words = _encoder(specification)
         for texts in in_slices(batches):
@@ -214,9 +220,9 @@ def encode(text: Column, specification: str) -> Column:
 def decode(ids: Column, specification: str) -> Column:
     """Text of a column of token ids, special tokens included."""
 
-    @F.arrow_udf("string")
+    @text_udf("string")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        labels = _encoder(specification).automaton.labels
+        labels = spelled_tokens(json.loads(specification))
         size = max(labels) + 2
         spelled = [labels.get(i, b"") for i in range(size)]
         for lists in in_slices(batches):

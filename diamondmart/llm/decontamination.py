@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from diamondmart.llm.words import Words, in_slices, mix, word_blocks
+from diamondmart.llm.words import Words, in_slices, mix, text_udf, word_blocks
 
 STRIDE, STEPS, REPETITIONS = 4, 14, 3
 MIN_ITEM_WORDS = 8
@@ -136,7 +136,7 @@ def leaks_in(words: Words, items: Items) -> dict[tuple[int, int], int]:
 def find_items(text: Column, items: Items) -> Column:
     """Array of (item_id, edits) for the items that occur in each text."""
 
-    @F.arrow_udf("array<struct<item_id: long, edits: int>>")
+    @text_udf("array<struct<item_id: long, edits: int>>")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kind = pa.list_(pa.struct([("item_id", pa.int64()), ("edits", pa.int32())]))
         for texts in in_slices(batches):

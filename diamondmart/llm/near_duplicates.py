@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType
 
 from diamondmart.llm.components import connected_components, stored
-from diamondmart.llm.words import Words, in_slices, mix, slice_hashes, word_blocks
+from diamondmart.llm.words import Words, in_slices, mix, slice_hashes, text_udf, word_blocks
 from diamondmart.session import new_work_dir
 
 BANDS, ROWS = 40, 5
@@ -78,7 +78,7 @@ def registers(members: np.ndarray) -> np.ndarray:
 def sketch(text: Column, shingle_words: int) -> Column:
     """Set size, a 128-bit hash of the set and its registers (null for an empty set)."""
 
-    @F.arrow_udf("size long, hash_a long, hash_b long, registers binary")
+    @text_udf("size long, hash_a long, hash_b long, registers binary")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in in_slices(batches):
             rows = [(len(s), int(s.sum(dtype=np.uint64).view(np.int64)), int(mix(s).sum(dtype=np.uint64).view(np.int64)),
@@ -118,7 +118,7 @@ def shared_members(a: pa.Array, b: pa.Array) -> pa.Array:
 
 
 def _members(text: Column, shingle_words: int) -> Column:
-    @F.arrow_udf("array<long>")
+    @text_udf("array<long>")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in in_slices(batches):
             sets = [s.view(np.int64) for s in shingle_sets(texts, shingle_words)]

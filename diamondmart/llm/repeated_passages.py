@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from diamondmart.llm.anchors import anchored_spans
 from diamondmart.llm.components import stored
-from diamondmart.llm.words import in_slices, slice_hashes, word_blocks
+from diamondmart.llm.words import in_slices, slice_hashes, text_udf, word_blocks
 from diamondmart.session import new_work_dir
 
 WINDOW, SEED = 50, 10
@@ -40,7 +40,7 @@ def _lists(kind: dict[str, pa.DataType], columns: list[np.ndarray], counts: np.n
 def spans_of(text: Column, window: int) -> Column:
     """Array of anchored spans of each text, with word positions."""
 
-    @F.arrow_udf(f"array<struct<{_SPAN.replace(' ', ':').replace(',:', ', ')}>>")
+    @text_udf(f"array<struct<{_SPAN.replace(' ', ':').replace(',:', ', ')}>>")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kind = {"seed": pa.int64(), "around": pa.int64(), "left": pa.int32(), "start": pa.int32(), "size": pa.int32()}
         for texts in in_slices(batches):
@@ -58,7 +58,7 @@ def spans_of(text: Column, window: int) -> Column:
 def windows_of(text: Column, spans: Column, window: int) -> Column:
     """Array of (key, start) for every run of words inside the given spans of each text."""
 
-    @F.arrow_udf("array<struct<key: long, start: int>>")
+    @text_udf("array<struct<key: long, start: int>>")
     def run(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         kind = {"key": pa.int64(), "start": pa.int32()}
         for texts, wanted in in_slices(batches):
@@ -84,7 +84,7 @@ def windows_of(text: Column, spans: Column, window: int) -> Column:
 def without_marks(text: Column, marks: Column) -> Column:
     """Numbers of words and of removed words, and the words that no mark (start, size) covers, joined by one space."""
 
-    @F.arrow_udf("n_words long, n_removed long, kept string")
+    @text_udf("n_words long, n_removed long, kept string")
     def run(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, marked in in_slices(batches):
             rows = []

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from diamondmart.llm.words import in_slices
+from diamondmart.llm.words import in_slices, text_udf
 
 KINDS = ("assign", "access", "hex")
 #: A compressed layer may unfold to this many bytes; a larger one is left closed, as a decompression bomb would be.
@@ -149,7 +149,7 @@ def redact(text: str, mark: str = "[secret]") -> str:
 def secret_spans(text: Column) -> Column:
     """Array of (kind, start, end, layer) in code points, ordered by start and kind."""
 
-    @F.arrow_udf("array<struct<kind: string, start: int, end: int, layer: int>>")
+    @text_udf("array<struct<kind: string, start: int, end: int, layer: int>>")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("layer", pa.int32())]))
         names = ("kind", "start", "end", "layer")
@@ -162,7 +162,7 @@ def secret_spans(text: Column) -> Column:
 def without_secrets(text: Column) -> Column:
     """The texts with their secrets replaced; null stays null."""
 
-    @F.arrow_udf("string")
+    @text_udf("string")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in in_slices(batches):
             yield pa.array([redact(t.as_py()) if t.is_valid else None for t in texts], pa.string())

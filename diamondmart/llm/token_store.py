@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 from tokenizers import Tokenizer
 
+from diamondmart.llm.words import bound_batches
 from diamondmart.session import new_work_dir
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -173,6 +174,7 @@ def write_tokens(docs: DataFrame, specification: str, path: str) -> None:
         for row in rows():
             yield pa.RecordBatch.from_arrays([pa.array([value], kind) for value, kind in zip(row, kinds)], names=names)
 
+    bound_batches()
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     ordered.withColumn("part", F.spark_partition_id()).mapInArrow(run, _SCHEMA).write.parquet(path)
 

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from diamondmart.llm.words import Words, in_slices, mix, word_blocks
+from diamondmart.llm.words import Words, in_slices, mix, text_udf, word_blocks
 
 BINS = 1 << 20
 SAMPLE_ROWS = 10_000
@@ -91,7 +91,7 @@ def score(text: Column, weights: dict[int, float]) -> Column:
     bins = np.fromiter(weights.keys(), np.int64, len(weights))
     values = np.fromiter(weights.values(), np.float32, len(weights))
 
-    @F.arrow_udf("double")
+    @text_udf("double")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = np.zeros(BINS + 1, np.float32)
         table[bins] = values

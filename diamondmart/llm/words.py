@@ -8,14 +8,18 @@ Python object is made per word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 BLOCK_BYTES = 1 << 19
 SLICE_ROWS = 500
+#: Bytes that go to a Python worker at once; texts are long, so a row count alone would not bound them.
+BATCH_BYTES = 8 << 20
 _BASE = 0x9E3779B97F4A7C15
 _RANDOM = np.random.Generator(np.random.PCG64(20_11))
 _BYTE_VALUES = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -122,3 +126,14 @@ def in_slices(batches: Iterator) -> Iterator:
         many = isinstance(batch, tuple)
         for at in range(0, len(batch[0] if many else batch), SLICE_ROWS):
             yield tuple(a.slice(at, SLICE_ROWS) for a in batch) if many else batch.slice(at, SLICE_ROWS)
+
+
+def bound_batches() -> None:
+    """Let the session send texts to Python in batches of bounded size."""
+    SparkSession.active().conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
+def text_udf(returns: str) -> Callable:
+    """An Arrow UDF over long texts."""
+    bound_batches()
+    return F.arrow_udf(returns)
