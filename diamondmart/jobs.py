@@ -13,6 +13,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from diamondmart.operators.latest import latest_version
 from diamondmart.plans import aggregates as agg
 from diamondmart.plans import analysis as an
 from diamondmart.plans import daily
@@ -164,7 +165,7 @@ def _incremental_fact(spark, source_dir, lookback_days: int) -> DataFrame:
     updates = _feed(spark, source_dir, feeds.UPDATES)
     batch = facts.fct_games(stg.stg_games(updates), _dim_teams(spark, source_dir), T1)
     upsert_months(spark, path, batch, "game_id", "game_date", lay.part_col, first.schema, list(lay.cluster),
-                  lookback_days=lookback_days)
+                  lookback_days=lookback_days, load_id=feeds.UPDATES)
     return read_table(spark, path, lay.part_col, first.schema)
 
 
@@ -328,7 +329,8 @@ def venue_season_attendance(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def team_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Number of streaks and the longest winning and losing runs of each club per season."""
-    return an.team_streaks(_fct_games(spark, source_dir))
+    latest = latest_version(_feed(spark, source_dir, feeds.REGULAR), "gameId", ["updatedAt", "ingestSeq"])
+    return an.team_streaks(stg.stg_games(latest.where("gameStatus = 'closed'")))
 
 
 def venue_home_advantage(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -562,8 +564,6 @@ def _jobs_sql() -> dict[str, str]:
                                               AGG_TEAM_STATS_SQL, agg_team_stats_sql, focus_performance_sql,
                                               standings_sql)
     from diamondmart.plans.analysis import DEDUP_LATEST_GAMES_SQL
-    from diamondmart.plans.dashboards import (DASH_GAME_ANALYSIS_SQL, DASH_POSTSEASON_SUMMARY_SQL,
-                                              game_dashboard_sql, postseason_dashboard_sql)
     from diamondmart.plans.dimensions import DIM_TEAMS_SQL, dim_teams_sql
     from diamondmart.plans.facts import FCT_GAMES_SQL, FCT_POSTSEASON_SQL, fct_games_sql, fct_postseason_sql
     from diamondmart.plans.sqltext import T1_SQL, with_ctes
@@ -586,6 +586,9 @@ SELECT * FROM kept_""")
     first_post = fct_postseason_sql(early_post, T0_SQL)
     post_incremental = upsert(first_post, fct_postseason_sql("games_post_wide", T1_SQL))
 
+    def focus_games(fact: str) -> str:
+        return f"SELECT game_id, game_date FROM ({fact}) WHERE home_is_redsox OR away_is_redsox"
+
     def count_of(sql: str) -> str:
         return f"(SELECT count(*) FROM ({sql}))"
 
@@ -615,7 +618,7 @@ SELECT * FROM kept_""")
         "agg_focus_team_performance": AGG_FOCUS_TEAM_PERFORMANCE_SQL,
         "dash_focus_overview": AGG_FOCUS_TEAM_PERFORMANCE_SQL, "dash_league_comparison": AGG_TEAM_SEASON_STATS_SQL,
         "dash_team_analysis": f"SELECT * FROM ({AGG_TEAM_STATS_SQL}) WHERE total_games >= 30",
-        "dash_game_analysis": DASH_GAME_ANALYSIS_SQL, "dash_postseason_summary": DASH_POSTSEASON_SUMMARY_SQL,
+        "dash_game_analysis": focus_games(FCT_GAMES_SQL), "dash_postseason_summary": focus_games(FCT_POSTSEASON_SQL),
     }
     union = "(SELECT * FROM games_wide UNION ALL BY NAME SELECT * FROM game_updates)"
     fct2 = upsert(FCT_GAMES_SQL, fct_games_sql(stg_games_sql(union), T1_SQL, union))
@@ -630,8 +633,8 @@ SELECT * FROM kept_""")
         "agg_focus_team_performance": focus_performance_sql(standings2),
         "dash_focus_overview": focus_performance_sql(standings2), "dash_league_comparison": standings2,
         "dash_team_analysis": f"SELECT * FROM ({team_stats2}) WHERE total_games >= 30",
-        "dash_game_analysis": upsert(DASH_GAME_ANALYSIS_SQL, game_dashboard_sql(fct2, T1_SQL)),
-        "dash_postseason_summary": upsert(DASH_POSTSEASON_SUMMARY_SQL, postseason_dashboard_sql(post2, T1_SQL)),
+        "dash_game_analysis": upsert(focus_games(FCT_GAMES_SQL), focus_games(fct2)),
+        "dash_postseason_summary": upsert(focus_games(FCT_POSTSEASON_SQL), focus_games(post2)),
     })
     return {
         "load_raw_games": "SELECT * FROM games_wide",
@@ -640,9 +643,6 @@ SELECT * FROM kept_""")
         "fct_games_incremental": fct_incremental,
         "fct_games_incremental_lookback": upsert(FCT_GAMES_SQL, update_batch, 3),
         "fct_postseason_incremental": post_incremental,
-        "dash_game_analysis_incremental": upsert(DASH_GAME_ANALYSIS_SQL, game_dashboard_sql(fct_incremental, T1_SQL)),
-        "dash_postseason_summary_incremental": upsert(postseason_dashboard_sql(first_post),
-                                                      postseason_dashboard_sql(post_incremental, T1_SQL)),
         "standings_from_latest_versions": standings_sql(
             fct_games_sql(stg_games_sql(f"({DEDUP_LATEST_GAMES_SQL})"), T0_SQL)),
         "read_as_of": FCT_GAMES_SQL,
@@ -661,8 +661,6 @@ LOAD_RAW_SCHEDULES_SQL = _STATEMENTS["load_raw_schedules"]
 FCT_GAMES_INCREMENTAL_SQL = _STATEMENTS["fct_games_incremental"]
 FCT_GAMES_INCREMENTAL_LOOKBACK_SQL = _STATEMENTS["fct_games_incremental_lookback"]
 FCT_POSTSEASON_INCREMENTAL_SQL = _STATEMENTS["fct_postseason_incremental"]
-DASH_GAME_ANALYSIS_INCREMENTAL_SQL = _STATEMENTS["dash_game_analysis_incremental"]
-DASH_POSTSEASON_SUMMARY_INCREMENTAL_SQL = _STATEMENTS["dash_postseason_summary_incremental"]
 STANDINGS_FROM_LATEST_VERSIONS_SQL = _STATEMENTS["standings_from_latest_versions"]
 READ_AS_OF_SQL = _STATEMENTS["read_as_of"]
 RESTORE_FROM_SNAPSHOT_SQL = _STATEMENTS["restore_from_snapshot"]

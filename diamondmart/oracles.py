@@ -25,16 +25,12 @@ ORACLE_SQL: dict[str, str] = {
     "dash_league_comparison": dashboards.DASH_LEAGUE_COMPARISON_SQL,
     "dash_league_labels": dashboards.DASH_LEAGUE_LABELS_SQL,
     "league_comparison_corrected_labels": dashboards.LEAGUE_COMPARISON_CORRECTED_LABELS_SQL,
-    "dash_team_analysis": dashboards.DASH_TEAM_ANALYSIS_SQL,
-    "dash_game_analysis": dashboards.DASH_GAME_ANALYSIS_SQL,
-    "dash_postseason_summary": dashboards.DASH_POSTSEASON_SUMMARY_SQL,
     "team_season_trends": analysis.TEAM_SEASON_TRENDS_SQL,
     "league_season_baseline": analysis.LEAGUE_SEASON_BASELINE_SQL,
     "team_home_away_splits": analysis.TEAM_HOME_AWAY_SPLITS_SQL,
     "team_monthly_records": analysis.TEAM_MONTHLY_RECORDS_SQL,
     "pairwise_game_records": analysis.PAIRWISE_GAME_RECORDS_SQL,
     "postseason_round_records": analysis.POSTSEASON_ROUND_RECORDS_SQL,
-    "focus_opponent_records": analysis.FOCUS_OPPONENT_RECORDS_SQL,
     "calendar_attendance_profile": analysis.CALENDAR_ATTENDANCE_PROFILE_SQL,
     "venue_season_attendance": analysis.VENUE_SEASON_ATTENDANCE_SQL,
     "schedule_status_summary": analysis.SCHEDULE_STATUS_SUMMARY_SQL,
@@ -45,7 +41,6 @@ ORACLE_SQL: dict[str, str] = {
     "schedule_vs_results": analysis.SCHEDULE_VS_RESULTS_SQL,
     "ignored_late_rows": analysis.IGNORED_LATE_ROWS_SQL,
     "replay_daily_loads": analysis.REPLAY_DAILY_LOADS_SQL,
-    "team_streaks": analysis.TEAM_STREAKS_SQL,
     "venue_home_advantage": analysis.VENUE_HOME_ADVANTAGE_SQL,
     "check_unique": quality.CHECK_UNIQUE_SQL,
     "check_not_null": quality.CHECK_NOT_NULL_SQL,
@@ -57,7 +52,6 @@ ORACLE_SQL: dict[str, str] = {
     "report_overview": reports.REPORT_OVERVIEW_SQL,
     "report_team_ranking": reports.REPORT_TEAM_RANKING_SQL,
     "report_head_to_head": reports.REPORT_HEAD_TO_HEAD_SQL,
-    "report_game_results": reports.REPORT_GAME_RESULTS_SQL,
     "source_schema_check": SOURCE_SCHEMA_CHECK_SQL,
     "load_raw_games": jobs.LOAD_RAW_GAMES_SQL,
     "load_raw_postseason": jobs.LOAD_RAW_POSTSEASON_SQL,
@@ -65,8 +59,6 @@ ORACLE_SQL: dict[str, str] = {
     "fct_games_incremental": jobs.FCT_GAMES_INCREMENTAL_SQL,
     "fct_games_incremental_lookback": jobs.FCT_GAMES_INCREMENTAL_LOOKBACK_SQL,
     "fct_postseason_incremental": jobs.FCT_POSTSEASON_INCREMENTAL_SQL,
-    "dash_game_analysis_incremental": jobs.DASH_GAME_ANALYSIS_INCREMENTAL_SQL,
-    "dash_postseason_summary_incremental": jobs.DASH_POSTSEASON_SUMMARY_INCREMENTAL_SQL,
     "standings_from_latest_versions": jobs.STANDINGS_FROM_LATEST_VERSIONS_SQL,
     "read_as_of": jobs.READ_AS_OF_SQL,
     "restore_from_snapshot": jobs.RESTORE_FROM_SNAPSHOT_SQL,

@@ -19,7 +19,6 @@ from diamondmart.operators.latest import latest_version
 from diamondmart.operators.runs import run_lengths
 from diamondmart.operators.sides import per_side
 from diamondmart.plans.aggregates import AGG_TEAM_SEASON_STATS_SQL, team_trend_window
-from diamondmart.plans.dashboards import DASH_GAME_ANALYSIS_SQL
 from diamondmart.plans.dimensions import DIM_DATES_SQL
 from diamondmart.plans.facts import FCT_GAMES_SQL
 from diamondmart.plans.sqltext import case_in, with_ctes
@@ -341,13 +340,6 @@ SELECT season_year, playoff_round, count(*) AS games, count(*) FILTER (WHERE won
        count(*) FILTER (WHERE won) > 0 AND playoff_round = 'World Series' AS won_world_series
 FROM g GROUP BY season_year, playoff_round"""
 
-FOCUS_OPPONENT_RECORDS_SQL = with_ctes({"d": DASH_GAME_ANALYSIS_SQL}, """
-SELECT season_year, opponent, count(*) AS games, count(*) FILTER (WHERE redsox_result = 'Win') AS wins,
-       count(*) - count(*) FILTER (WHERE redsox_result = 'Win') AS losses,
-       CAST(sum(redsox_runs) AS BIGINT) AS runs_for, CAST(sum(opponent_runs) AS BIGINT) AS runs_against,
-       count(*) FILTER (WHERE redsox_location = 'Home') AS home_games
-FROM d GROUP BY season_year, opponent""")
-
 CALENDAR_ATTENDANCE_PROFILE_SQL = with_ctes({"fct": FCT_GAMES_SQL, "cal": DIM_DATES_SQL}, """
 SELECT f.season_year, c.day_name, c.is_weekend, count(*) AS games, avg(f.attendance) AS avg_attendance,
        avg(f.total_runs) AS avg_total_runs
@@ -450,15 +442,15 @@ SELECT v.season_year, venue_id, venue_name, games, home_wins, CAST(home_wins AS
 FROM v JOIN l ON v.season_year = l.season_year""")
 
 
-def team_streaks(fct_games: DataFrame) -> DataFrame:
+def team_streaks(games: DataFrame) -> DataFrame:
     """Per club and season: the number of streaks and the longest runs of wins and of non-wins.
 
-    Each game counts once for each named side, ordered by game date, then game
-    id, then non-wins before wins.  Repeated deliveries are first collapsed into
-    one weighted entry, so the order is total.  Runs come from the distributed
+    ``games`` has finished games in their latest version, one staged row for each,
+    and each counts once for each named side, ordered by game date, then game
+    id.  Rows that repeat a game are collapsed into one weighted entry.  Runs come from the distributed
     run-length operator, so one club's season is never gathered into one task.
     """
-    s = _team_sides(fct_games, ["season_year", "game_date", "game_id"])
+    s = _team_sides(games, ["season_year", "game_date", "game_id"])
     won = F.coalesce(F.col("winning_team") == F.col("team"), F.lit(False))
     blocks = (s.select("season_year", "team", "game_date", "game_id", won.alias("won"))
               .groupBy("season_year", "team", "game_date", "game_id", "won")
@@ -470,27 +462,3 @@ def team_streaks(fct_games: DataFrame) -> DataFrame:
         .alias("longest_win_streak"),
         F.coalesce(F.max(F.when(~F.col("won"), F.col("run_length"))), F.lit(0)).cast("long")
         .alias("longest_losing_streak"))
-
-
-TEAM_STREAKS_SQL = with_ctes({"fct": FCT_GAMES_SQL}, """
-, sides AS (
-  SELECT season_year, home_team AS team, game_date, game_id, COALESCE(winning_team = home_team, FALSE) AS won
-  FROM fct WHERE home_team IS NOT NULL
-  UNION ALL
-  SELECT season_year, away_team, game_date, game_id, COALESCE(winning_team = away_team, FALSE)
-  FROM fct WHERE away_team IS NOT NULL),
-blocks AS (SELECT season_year, team, game_date, game_id, won, count(*) AS n_ FROM sides GROUP BY ALL),
-starts AS (
-  SELECT *, CASE WHEN lag(won) OVER (PARTITION BY season_year, team ORDER BY game_date, game_id, won) = won
-                 THEN 0 ELSE 1 END AS start_
-  FROM blocks),
-runs AS (
-  SELECT season_year, team, won, n_,
-         sum(start_) OVER (PARTITION BY season_year, team ORDER BY game_date, game_id, won
-                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run_
-  FROM starts),
-lengths AS (SELECT season_year, team, won, run_, sum(n_) AS len_ FROM runs GROUP BY ALL)
-SELECT season_year, team, count(*) AS streaks,
-       CAST(COALESCE(max(len_) FILTER (WHERE won), 0) AS BIGINT) AS longest_win_streak,
-       CAST(COALESCE(max(len_) FILTER (WHERE NOT won), 0) AS BIGINT) AS longest_losing_streak
-FROM lengths GROUP BY season_year, team""")

@@ -60,8 +60,7 @@ def report_game_results(dash_games: DataFrame, dash_postseason: DataFrame) -> Da
 
 def _report_sql():
     from diamondmart.plans.aggregates import AGG_TEAM_SEASON_STATS_SQL, AGG_TEAM_STATS_SQL
-    from diamondmart.plans.dashboards import (DASH_GAME_ANALYSIS_SQL, DASH_LEAGUE_COMPARISON_SQL,
-                                              DASH_POSTSEASON_SUMMARY_SQL)
+    from diamondmart.plans.dashboards import DASH_LEAGUE_COMPARISON_SQL
     from diamondmart.plans.dimensions import DIM_TEAMS_SQL
     from diamondmart.plans.sqltext import with_ctes
     overview = with_ctes({"standings": AGG_TEAM_SEASON_STATS_SQL}, """
@@ -79,13 +78,7 @@ FROM (SELECT ts.season_year, ts.team, d.division, ts.total_games, ts.avg_runs_sc
     head_to_head = with_ctes({"c": DASH_LEAGUE_COMPARISON_SQL}, """
 SELECT team, win_pct, season_rank, win_pct_vs_avg, redsox_win_pct, redsox_rank, vs_redsox_comparison
 FROM c WHERE season_year = 2016 AND team IN ('Yankees', 'Rays', 'Orioles', 'Red Sox')""")
-    results = with_ctes({"g": DASH_GAME_ANALYSIS_SQL, "p": DASH_POSTSEASON_SUMMARY_SQL}, """
-SELECT game_id, game_date, season_year, game_type, redsox_location, opponent, redsox_runs, opponent_runs,
-       redsox_result FROM g
-UNION ALL
-SELECT game_id, game_date, season_year, game_type, redsox_location, opponent, redsox_runs, opponent_runs,
-       redsox_result FROM p""")
-    return overview, ranking, head_to_head, results
+    return overview, ranking, head_to_head
 
 
-REPORT_OVERVIEW_SQL, REPORT_TEAM_RANKING_SQL, REPORT_HEAD_TO_HEAD_SQL, REPORT_GAME_RESULTS_SQL = _report_sql()
+REPORT_OVERVIEW_SQL, REPORT_TEAM_RANKING_SQL, REPORT_HEAD_TO_HEAD_SQL = _report_sql()

@@ -30,6 +30,8 @@ from diamondmart.sources.files import Files
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _JOURNAL = "_pending_upsert.json"
+#: Columns that upserts added to the table, and the high-water mark that each named load started from.
+_ADDED, _MARKS = "_added_columns.json", "_load_marks.json"
 
 
 def _partition_column(df: DataFrame, month_of: str) -> Column:
@@ -117,6 +119,26 @@ def read_table_since(spark: SparkSession, path: str, part_col: str, since: date
     return df.drop(part_col)
 
 
+def _read_notes(files: Files, path: str, name: str) -> dict:
+    return json.loads(files.read_text(f"{path}/{name}")) if files.exists(f"{path}/{name}") else {}
+
+
+def _write_notes(files: Files, path: str, name: str, notes: dict) -> None:
+    """Replace a small file beside the data; it is complete before it gets its name."""
+    aside = f"{path}/.{name}.writing"
+    files.write_text(aside, json.dumps(notes))
+    if files.exists(f"{path}/{name}"):
+        files.delete(f"{path}/{name}")
+    files.rename(aside, f"{path}/{name}")
+
+
+def table_schema(spark: SparkSession, path: str, schema: T.StructType) -> T.StructType:
+    """``schema`` with the columns that earlier upserts added to the table at ``path``."""
+    added = T.StructType.fromJson(_read_notes(Files(spark), path, _ADDED) or {"type": "struct", "fields": []})
+    known = set(schema.fieldNames())
+    return T.StructType(list(schema.fields) + [f for f in added.fields if f.name not in known])
+
+
 def _month_dir(part_col: str, month: date | None) -> str:
     return f"{part_col}={NULL_PARTITION if month is None else month.isoformat()}"
 
@@ -152,36 +174,48 @@ def _roll_forward(files: Files, path: str) -> None:
 def upsert_months(spark: SparkSession, path: str, batch: DataFrame, key: str, date_col: str, part_col: str,
                   schema: T.StructType, cluster: list[str] | None = None,
                   lookback_days: int = 0, reload_if_empty: bool = False,
-                  append_new_columns: bool = False) -> dict:
+                  append_new_columns: bool = False, load_id: str | None = None) -> dict:
     """Merge ``batch`` into the table at ``path`` by ``key`` above the high-water mark.
 
     M is the table's largest ``date_col``.  Batch rows dated after
     ``M - lookback_days`` replace every table row with the same key; the rest
-    are inserted.  With no table, every batch row loads; an existing empty
-    table loads nothing unless ``reload_if_empty``.  Only the months the kept
+    are inserted.  With no table, every batch row loads, and no rows make no table; an existing
+    empty table loads nothing unless ``reload_if_empty``.  Only the months the kept
     rows fall in, plus the months that hold their keys, are rewritten; months
-    the merge empties are removed; other months keep their files.  Rerunning
-    the same batch changes nothing, and a stopped run is completed by the next.
-
-    ``schema`` is the table's schema.  Batch columns beyond it are dropped, or
-    with ``append_new_columns`` added to the table (older rows read them as
-    null; readers pass the widened schema).  Table columns missing from the
-    batch are kept and read null on the new rows.
+    the merge empties are removed; other months keep their files.  A stopped run
+    is completed by the next.  A load with a ``load_id`` keeps the mark it started
+    from, so that running it again accepts the same rows and changes nothing.
+
+    ``schema`` is the schema the table began with; columns added since are known to the
+    table (``table_schema``).  Other batch columns are dropped, or with ``append_new_columns``
+    added, null on older rows.  Table columns missing from the batch keep
+    their values on stored rows and are null on new ones.
     """
     files = Files(spark)
     _roll_forward(files, path)
     cluster = cluster or []
     if not files.exists(path):
+        if batch.isEmpty():
+            return {"loaded": "none", "high_water": None}
         staging = new_work_dir(spark, "first-load")
         write_by_month(batch, staging, date_col, part_col, cluster, key)
         files.mkdirs(path.rsplit("/", 1)[0])
         files.rename(staging, path)
         return {"loaded": "all", "high_water": None}
 
+    given, schema = set(schema.fieldNames()), table_schema(spark, path, schema)
     if append_new_columns:
         known = set(schema.fieldNames())
-        schema = T.StructType(list(schema.fields) + [f for f in batch.schema.fields if f.name not in known])
-    high_water = high_water_mark(spark, path, date_col, part_col, schema)
+        new = [T.StructField(f.name, f.dataType) for f in batch.schema.fields if f.name not in known]
+        schema = T.StructType(list(schema.fields) + new)
+        _write_notes(files, path, _ADDED, T.StructType([f for f in schema.fields if f.name not in given]).jsonValue())
+    marks = _read_notes(files, path, _MARKS) if load_id else {}
+    if load_id in marks:
+        high_water = marks[load_id] and date.fromisoformat(marks[load_id])
+    else:
+        high_water = high_water_mark(spark, path, date_col, part_col, schema)
+        if load_id:
+            _write_notes(files, path, _MARKS, marks | {load_id: high_water and high_water.isoformat()})
     if high_water is None and not reload_if_empty:
         return {"loaded": "none", "high_water": None}
     aligned = align_to(batch, schema)

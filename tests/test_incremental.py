@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from diamondmart.session import new_work_dir
 from diamondmart.sources.files import Files
-from diamondmart.sources.tables import read_table, replace_by_month, upsert_months, write_by_month
+from diamondmart.sources.tables import read_table, replace_by_month, table_schema, upsert_months, write_by_month
 
 SCHEMA = T.StructType([T.StructField("game_id", T.StringType()), T.StructField("game_date", T.DateType()),
                        T.StructField("runs", T.LongType())])
@@ -117,10 +117,27 @@ def test_new_batch_columns_are_appended_and_old_rows_read_null(spark, table):
     rows = sorted(tuple(r) for r in read_table(spark, table, "m", wide).collect())
     assert rows[-1] == ("d", date(2019, 9, 26), 4, "rain")
     assert all(r[3] is None for r in rows[:-1])
-    # Without the option the extra column never reaches the table.
-    upsert_months(spark, table, batch.withColumn("game_id", F.lit("e")).withColumn("game_date", F.lit(date(2019, 9, 27))),
-                  "game_id", "game_date", "m", SCHEMA)
-    assert "weather" not in read_table(spark, table, "m", SCHEMA).columns
+    # A later plain load keeps the column and its values, also in a month that it rewrites.
+    later = frame(spark, [("e", date(2019, 9, 27), 5)])
+    upsert_months(spark, table, later, "game_id", "game_date", "m", SCHEMA)
+    assert table_schema(spark, table, SCHEMA) == wide
+    rows = {r[0]: r[3] for r in read_table(spark, table, "m", wide).collect()}
+    assert rows["d"] == "rain" and rows["e"] is None
+
+
+def test_named_load_with_lookback_is_repeatable(spark, table):
+    # A made-up game delivered with two dates, one of which lifts the mark.
+    batch = frame(spark, [("x", date(2019, 9, 19), 1), ("x", date(2019, 9, 29), 2)])
+    for _ in range(2):
+        upsert_months(spark, table, batch, "game_id", "game_date", "m", SCHEMA, lookback_days=3, load_id="next")
+        assert [r for r in stored(spark, table) if r[0] == "x"] == [("x", date(2019, 9, 19), 1), ("x", date(2019, 9, 29), 2)]
+
+
+def test_empty_first_batch_makes_no_table(spark):
+    path = new_work_dir(spark, "test-first")
+    upsert_months(spark, path, frame(spark, []), "game_id", "game_date", "m", SCHEMA)
+    upsert_months(spark, path, frame(spark, [("x", date(2019, 1, 1), 1)]), "game_id", "game_date", "m", SCHEMA)
+    assert stored(spark, path) == [("x", date(2019, 1, 1), 1)]
 
 
 def test_loading_days_in_order_equals_a_full_build(spark):

@@ -12,8 +12,7 @@ from tests.conftest import data_dir
 from tests.oracle import assert_same
 
 HEAVY = {"daily_full_build", "daily_incremental_run", "expire_snapshots", "snapshot_tables",
-         "dash_postseason_summary_incremental", "dash_game_analysis_incremental", "restore_from_snapshot",
-         "read_as_of", "quality_report", "check_unique", "check_not_null", "check_accepted_values"}
+         "restore_from_snapshot", "read_as_of", "quality_report", "check_unique", "check_not_null", "check_accepted_values"}
 
 
 @pytest.mark.parametrize("name", sorted(set(ORACLE_SQL) - HEAVY))

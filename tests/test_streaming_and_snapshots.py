@@ -8,7 +8,7 @@ from diamondmart.plans import dimensions, facts, snapshots, staging
 from diamondmart.session import new_work_dir
 from diamondmart.sources.feeds import GAME_FEED_SCHEMA, read_feed
 from diamondmart.sources.files import Files
-from diamondmart.streaming.game_facts import fact_upsert_batch, read_fact, run_game_fact_stream
+from diamondmart.streaming.game_facts import DELIVERY, fact_upsert_batch, read_fact, run_game_fact_stream
 from tests.conftest import data_dir
 
 
@@ -30,9 +30,7 @@ def _land(spark, df, landing, name):
     tmp = new_work_dir(spark, "delivery")
     df.write.parquet(tmp)
     files.mkdirs(landing)
-    for f in files.children(tmp):
-        if f.endswith(".parquet"):
-            files.rename(f"{tmp}/{f}", f"{landing}/{name}-{f}")
+    files.rename(tmp, f"{landing}/{name}")
 
 
 def test_stream_restart_and_replay_apply_each_delivery_once(spark):
@@ -54,7 +52,7 @@ def test_stream_restart_and_replay_apply_each_delivery_once(spark):
     assert rows == [("a", 3, True), ("b", 0, False), ("c", 1, False)]
 
     # A micro-batch replayed after a stop (processed, not committed) changes nothing.
-    fact_upsert_batch(fact, teams)(second, 1)
+    fact_upsert_batch(fact, teams)(second.withColumn(DELIVERY, F.lit("d2")), 1)
     again = sorted((r["game_id"], r["home_runs"], r["home_is_redsox"]) for r in read_fact(spark, fact).collect())
     assert again == rows
 
@@ -98,3 +96,31 @@ def test_continuous_stream_picks_up_new_deliveries(spark):
     finally:
         query.stop()
     assert sorted(r["game_id"] for r in read_fact(spark, fact).collect()) == ["a", "c"]
+
+
+def test_waiting_deliveries_load_one_by_one(spark):
+    root = new_work_dir(spark, "stream-waiting")
+    landing, teams = f"{root}/in", f"{root}/teams"
+    # Made-up deliveries: an empty one, one in several files, and a correction that comes too late to count.
+    deliveries = {"d0": _delivery(spark, []),
+                  "d1": _delivery(spark, [_game(g, day, "Red Sox", "Rays", 3, 1, day) for day, g in enumerate("abcd", 1)]).repartition(4),
+                  "d2": _delivery(spark, [_game("a", 1, "Red Sox", "Rays", 9, 1, 8), _game("e", 6, "Rays", "Mets", 2, 0, 9)])}
+    dimensions.dim_teams(staging.stg_teams(deliveries["d1"].unionByName(deliveries["d2"]))).write.parquet(teams)
+    for name, rows in deliveries.items():
+        _land(spark, rows, landing, name)
+    run_game_fact_stream(spark, landing, f"{root}/together-cp", f"{root}/together", teams)
+    for name, rows in deliveries.items():
+        _land(spark, rows, f"{root}/in-turn", name)
+        run_game_fact_stream(spark, f"{root}/in-turn", f"{root}/in-turn-cp", f"{root}/in-turn-fact", teams)
+    for fact in ("together", "in-turn-fact"):
+        rows = sorted((r["game_id"], r["home_runs"]) for r in read_fact(spark, f"{root}/{fact}").collect())
+        assert rows == [("a", 3), ("b", 3), ("c", 3), ("d", 3), ("e", 2)]
+
+
+def test_expired_copies_are_not_read(spark):
+    live, root = new_work_dir(spark, "live"), new_work_dir(spark, "snaps")
+    spark.createDataFrame([("a", 1)], "game_id string, month int").write.parquet(live)
+    snapshots.snapshot_tables(spark, {"t": live}, root, date(2019, 1, 1)).collect()
+    schema = spark.createDataFrame([], "game_id string").schema
+    assert [tuple(r) for r in snapshots.read_as_of(spark, root, "t", date(2019, 1, 7), schema).collect()] == [("a",)]
+    assert snapshots.read_as_of(spark, root, "t", date(2019, 1, 8), schema).count() == 0
