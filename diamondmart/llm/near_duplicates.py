@@ -13,7 +13,8 @@ Equal sets are one candidate, however many documents have them.  The members of
 band are first compared with its most central set only, the one that shares the
 most bands with others.  What is then still apart is compared across the components that the
 band holds: first with its likeliest partners, then with all.  Large bands
-do this in blocks inside tasks, which give out likely pairs only.
+do this in blocks inside tasks, which give out likely pairs only: there the smallest
+hashes of both sets sharpen the estimate, and decide alone for short texts.
 
 Texts without words (or null) have an empty set and are linked with nothing;
 texts shorter than a shingle are one shingle.
@@ -41,6 +42,8 @@ ESTIMATE_MARGIN = 0.113
 #: Bands up to the first size are compared by a join, larger ones in blocks of the second size.
 SMALL_BAND, BLOCK = 16, 2048
 LIKELIEST = 4
+#: Smallest hashes of a set that go into large bands, and four standard deviations of their estimate averaged with the registers'.
+LEAST_HASHES, SHARP_MARGIN = 256, 0.075
 
 _RANDOM = np.random.Generator(np.random.PCG64(7))
 _FACTORS = (_RANDOM.integers(0, 2**31, REGISTERS, dtype=np.uint32) * np.uint32(2) + np.uint32(1))[:, None]
@@ -117,6 +120,24 @@ def shared_members(a: pa.Array, b: pa.Array) -> pa.Array:
                      for i, j, k, l in zip(to_left, to_left[1:], to_right, to_right[1:])], pa.int64())
 
 
+def least_hashes(lists: pa.Array) -> np.ndarray:
+    """The smallest hashes of each set, one row each, filled up with the largest number."""
+    sizes = lists.value_lengths().to_numpy(zero_copy_only=False)
+    rows = np.full((len(sizes), LEAST_HASHES), 2**32 - 1, np.uint32)
+    rows[np.arange(LEAST_HASHES) < sizes[:, None]] = lists.flatten().to_numpy(zero_copy_only=False).view(np.uint32)
+    return rows
+
+
+def similarity_of_least(one: np.ndarray, others: np.ndarray, one_whole: bool, whole: np.ndarray) -> np.ndarray:
+    """Similarity of a set to others from their smallest hashes, up to where both sides are known; exact for whole sets."""
+    top = np.uint32(2**32 - 2)
+    known = np.minimum(top if one_whole else one[-1], np.where(whole, top, others[:, -1]))
+    inside = others <= known[:, None]
+    at = np.searchsorted(one, others).clip(max=LEAST_HASHES - 1)
+    common = ((one[at] == others) & inside).sum(axis=1)
+    return common / np.maximum(np.searchsorted(one, known, side="right") + inside.sum(axis=1) - common, 1)
+
+
 def _members(text: Column, shingle_words: int) -> Column:
     @text_udf("array<long>")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -135,7 +156,7 @@ def _beside(pairs: DataFrame, table: DataFrame, *columns: str) -> DataFrame:
     return pairs
 
 
-def _across(banded: DataFrame, components: DataFrame, sets: DataFrame, percent: int, likeliest: int | None) -> DataFrame:
+def _across(banded: DataFrame, components: DataFrame, sets: DataFrame, full: DataFrame, percent: int, likeliest: int | None) -> DataFrame:
     """Pairs of sets that share a band but no component.
 
     From bands of more than ``SMALL_BAND`` sets come only pairs whose estimate is near the threshold,
@@ -149,10 +170,12 @@ def _across(banded: DataFrame, components: DataFrame, sets: DataFrame, percent:
     pairs = small.alias("x").join(small.alias("y"), "band").where("x.component <> y.component and x.set_id > y.set_id").select(
         F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"))
 
-    large = large.join(sets.select("set_id", "size", "registers"), "set_id").withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int"))
+    least = F.transform(F.slice("members", 1, LEAST_HASHES), lambda h: F.shiftright(h, 32).cast("int"))
+    known = sets.select("set_id", "size", "registers").join(full.select("set_id", least.alias("least")), "set_id")
+    large = large.join(known, "set_id").withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int"))
     own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
     spread = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    columns = ["band", "set_id", "component", "size", "registers"]
+    columns = ["band", "set_id", "component", "size", "registers", "least"]
     left = large.where("component <> first").select(*columns, own.alias("i"), spread.alias("j"))
     right = large.select(*columns, own.alias("j"), spread.alias("i")).toDF(*columns, "j", "i")
 
@@ -162,10 +185,16 @@ def _across(banded: DataFrame, components: DataFrame, sets: DataFrame, percent:
         if len(a) and len(b):
             marks = np.frombuffer(b"".join(others["registers"].to_pylist()), "<u2").reshape(-1, REGISTERS)
             of_b, size_b = others["component"].to_numpy(), others["size"].to_numpy()
-            for one, component, size, packed in zip(a, ones["component"].to_numpy(), ones["size"].to_numpy(), ones["registers"].to_pylist()):
+            least_a, least_b = (least_hashes(t["least"].combine_chunks()) for t in (ones, others))
+            for one, component, size, packed, least in zip(a, ones["component"].to_numpy(), ones["size"].to_numpy(),
+                                                           ones["registers"].to_pylist(), least_a):
                 likely = np.flatnonzero((of_b != component) & (100 * np.minimum(size, size_b) >= percent * np.maximum(size, size_b)))
                 same = (marks[likely] == np.frombuffer(packed, "<u2")).mean(axis=1)
                 likely, same = likely[same >= percent / 100 - ESTIMATE_MARGIN], same[same >= percent / 100 - ESTIMATE_MARGIN]
+                whole = size_b[likely] <= LEAST_HASHES
+                sharp = similarity_of_least(least, least_b[likely], size <= LEAST_HASHES, whole)
+                near = np.where(whole & (size <= LEAST_HASHES), sharp >= percent / 100 - 0.01, (same + sharp) / 2 >= percent / 100 - SHARP_MARGIN)
+                likely, same = likely[near], same[near]
                 if likeliest:
                     likely = likely[np.argsort(-same, kind="stable")[:likeliest]]
                 found.append(np.stack([np.maximum(one, b[likely]), np.minimum(one, b[likely])], axis=1))
@@ -215,7 +244,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     links = stored(confirmed(stars), f"{folder}/links-stars")
     components = stored(connected_components(spark, links, f"{folder}/stars-joined"), f"{folder}/components-stars")
     for step, likeliest in (("likely", LIKELIEST), ("all", None)):
-        pairs = stored(_across(banded, components, sets, percent, likeliest).join(stars, ["a", "b"], "left_anti"), f"{folder}/pairs-{step}")
+        pairs = stored(_across(banded, components, sets, full, percent, likeliest).join(stars, ["a", "b"], "left_anti"), f"{folder}/pairs-{step}")
         links = links.union(stored(confirmed(pairs), f"{folder}/links-{step}"))
         components = stored(connected_components(spark, links, f"{folder}/{step}-joined"), f"{folder}/components-{step}")
 
