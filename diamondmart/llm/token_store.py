@@ -21,14 +21,18 @@ Null texts are empty, as are texts without any token: such documents hold the en
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
@@ -49,20 +53,37 @@ _SCHEMA = ("part int, shard int, n_tokens long, doc_ids array<long>, symbol_ends
 
 
 class _EncodedWords(dict):
-    """Packed ids of words without blanks; no token of this vocabulary kind spans a blank."""
+    """Packed ids of words without blanks; no token of this vocabulary kind spans a blank.
+
+    Words of printable ASCII are cut where the tokenizer cuts them, in lower case, so that each piece is encoded
+    once for all the words that hold it.
+    """
 
     def __init__(self, specification: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(specification)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        spec = json.loads(specification)
+        self.cut = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        self.special = regex.compile("|".join(regex.escape(t["content"]) for t in spec["added_tokens"]) or "(?!)").search
+        self.pieces: dict[str, bytes] = {}
         self.rare: dict[str, bytes] = {}
 
+    def _encode(self, words: list[str]) -> dict[str, bytes]:
+        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return {word: array("I", f.ids).tobytes() for word, f in zip(words, found)}
+
     def learn(self, words: set[str]) -> None:
-        """Encode the words not met before in one call; once the table is full they are kept for this call only."""
-        new = [w for w in words if w not in self]
-        packed = [np.array(found.ids, "<u4").tobytes() for found in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-        self.rare = dict(zip(new, packed))
+        """Encode the words not met before; once the tables are full they are kept for this call only."""
+        new = words.difference(self)
+        plain = {w: self.cut(w.lower()) for w in new if w.isascii() and w.isprintable() and not self.special(w)}
+        self.rare = self._encode([w for w in new if w not in plain])
+        if len(self.pieces) > CACHED_WORDS:
+            self.pieces = {}
+        self.pieces.update(self._encode(list(set(chain.from_iterable(plain.values())).difference(self.pieces))))
+        of_piece = self.pieces.__getitem__
+        self.rare.update((w, b"".join(map(of_piece, cut))) for w, cut in plain.items())
         if len(self) < CACHED_WORDS:
             self.update(self.rare)
 
