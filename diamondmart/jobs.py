@@ -24,6 +24,7 @@ from diamondmart.plans import quality as qa
 from diamondmart.plans import reports as rep
 from diamondmart.plans import snapshots as snap
 from diamondmart.plans import staging as stg
+from diamondmart.plans.snapshots import SNAPSHOT_TABLES
 from diamondmart.session import new_work_dir
 from diamondmart.settings import FIRST_LOAD_TIME, NEXT_LOAD_TIME
 from diamondmart.sources import feeds
@@ -424,13 +425,19 @@ def replay_daily_loads(spark: SparkSession, source_dir: str) -> DataFrame:
 # Data quality.
 
 def _quality_tables(spark, source_dir) -> dict[str, DataFrame]:
+    """All checked datasets; those that many checks read are stored once."""
+    def once(name: str, df: DataFrame) -> DataFrame:
+        path = new_work_dir(spark, f"checked-{name}")
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
     s = _sources(spark, source_dir)
     raw = s[feeds.REGULAR]
-    st = stg.stg_teams(raw)
+    st = once("stg_teams", stg.stg_teams(raw))
     dt = dims.dim_teams(st)
     staged = stg.stg_games(raw)
-    fct = facts.fct_games(staged, dt, T0)
-    standings = agg.agg_team_season_stats(fct)
+    fct = once("fct_games", facts.fct_games(staged, dt, T0))
+    standings = once("agg_team_season_stats", agg.agg_team_season_stats(fct))
     return {
         "games_wide": raw, "schedules": s[feeds.SCHEDULES], "games_post_wide": s[feeds.POSTSEASON],
         "stg_games": staged, "stg_postseason": stg.stg_postseason(s[feeds.POSTSEASON]),
@@ -493,8 +500,6 @@ def daily_incremental_run(spark: SparkSession, source_dir: str) -> DataFrame:
 # Snapshots.
 
 SNAPSHOT_DAY = date(2019, 9, 23)
-SNAPSHOT_TABLES = ["fct_games", "fct_postseason_games", "agg_team_season_stats", "agg_focus_team_performance",
-                   "dim_teams", "dim_dates"]
 
 
 def _mart_for_snapshots(spark, source_dir) -> dict[str, str]:

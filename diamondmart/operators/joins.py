@@ -9,17 +9,17 @@ from diamondmart.session import new_work_dir
 from diamondmart.settings import BROADCAST_MAX_ROWS
 
 
-def persist_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
+def persist_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, path: str | None = None) -> tuple[DataFrame, bool]:
     """Materialise a side that is expected to be small and report whether it fits a broadcast.
 
-    The side is written once as a Parquet table in the session's shared folder
-    and read back, so it is computed once, survives the loss of an executor,
+    The side is written once as a Parquet table at ``path`` (by default a new folder under the
+    session's shared one) and read back, so it is computed once, survives the loss of an executor,
     holds no cache memory and cuts the lineage; the count reads the file
     footers.  Callers broadcast it only when the count is within ``max_rows``;
     otherwise Spark plans a shuffle join, with AQE splitting skewed partitions.
     """
     spark = df.sparkSession
-    path = new_work_dir(spark, "small-side")
+    path = path or new_work_dir(spark, "small-side")
     df.write.parquet(path)
     stored = spark.read.schema(df.schema).parquet(path)
     return stored, stored.count() <= max_rows

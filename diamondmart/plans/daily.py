@@ -2,8 +2,8 @@
 
 ``daily_full_build`` checks the feed schemas, writes the raw tables by month,
 builds every dataset in lineage order (dimensions, facts, aggregates,
-dashboards), runs the 39 assertions into a quality report and returns each
-dataset's row count.  ``daily_incremental_run`` refreshes raw tables in full,
+dashboards) and returns each dataset's row count.  The 39 assertions run between
+the layers, so a run told to stop on failures leaves all later tables as they were.  ``daily_incremental_run`` refreshes raw tables in full,
 merges new games into the facts and game dashboards above their high-water
 marks, and rebuilds the aggregates and season dashboards.  Every step either
 replaces a table or is an idempotent upsert, so a stopped run can be rerun.
@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,12 +24,13 @@ from diamondmart.plans import dashboards as dash
 from diamondmart.plans import dimensions as dims
 from diamondmart.plans import facts
 from diamondmart.plans import quality
+from diamondmart.plans import snapshots
 from diamondmart.plans import staging as stg
-from diamondmart.session import in_parallel
+from diamondmart.session import in_parallel, new_work_dir
 from diamondmart.sources import feeds
 from diamondmart.sources.files import Files
-from diamondmart.sources.tables import (high_water_mark, read_table, read_table_since, upsert_months,
-                                        write_by_month)
+from diamondmart.sources.tables import (high_water_mark, read_table, read_table_since, replace_by_month,
+                                        upsert_months, write_by_month)
 
 
 @dataclass(frozen=True)
@@ -74,12 +75,23 @@ class Warehouse:
         return LAYOUTS.get(name, PLAIN)
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
-        """Replace a table in full and return it as read back."""
-        lay = self.layout(name)
-        if lay.part_col:
-            write_by_month(df, self.path(name), lay.month_of, lay.part_col, list(lay.cluster), lay.key)
+        """Replace a table in full and return it as read back.
+
+        The new contents are computed beside a table that exists, which stays readable until they are complete.
+        """
+        lay, path = self.layout(name), self.path(name)
+        exists = table_exists(self.spark, path)
+        if lay.part_col and exists:
+            replace_by_month(self.spark, path, df, lay.month_of, lay.part_col, list(lay.cluster), lay.key)
+        elif lay.part_col:
+            write_by_month(df, path, lay.month_of, lay.part_col, list(lay.cluster), lay.key)
+        elif exists:
+            staged = new_work_dir(self.spark, "replace")
+            df.write.parquet(staged)
+            self.spark.read.schema(df.schema).parquet(staged).write.mode("overwrite").parquet(path)
+            Files(self.spark).delete(staged)
         else:
-            df.write.mode("overwrite").parquet(self.path(name))
+            df.write.parquet(path)
         return self.read(name)
 
     def read(self, name: str) -> DataFrame:
@@ -127,21 +139,50 @@ def _check_sources(spark: SparkSession, sources: dict[str, DataFrame]) -> None:
                          ", ".join(f"{r.source}.{r.column_name} {r.problem}" for r in problems))
 
 
-def _quality_tables(sources: dict[str, DataFrame], t: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    return {"games_wide": sources[feeds.REGULAR], "schedules": sources[feeds.SCHEDULES],
-            "games_post_wide": sources[feeds.POSTSEASON], **t}
+def _with_feed_names(t: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The stored tables, the raw ones also under the names of their feeds, as the assertions call them."""
+    return t | {name: t[f"raw_{name}"] for name in (feeds.REGULAR, feeds.POSTSEASON, feeds.SCHEDULES)}
+
+
+def _check_layer(spark: SparkSession, wh: Warehouse, t: dict[str, DataFrame], layer: str, stop: bool) -> None:
+    """Store the failure counts of one layer, and stop the run there if asked and any is above zero."""
+    tables = _with_feed_names(t)
+    report = wh.write(f"quality_{layer}", quality.quality_report(spark, {n: tables[n] for n in quality.LAYERS[layer]}))
+    if stop:
+        quality.enforce(report)
 
 
-def _build_after_facts(spark: SparkSession, wh: Warehouse, t: dict[str, DataFrame], load_time: datetime) -> None:
+def _store_report(wh: Warehouse) -> None:
+    wh.write("quality_report", reduce(DataFrame.unionByName, [wh.read(f"quality_{layer}") for layer in quality.LAYERS]))
+
+
+def restore_tables(spark: SparkSession, warehouse_root: str, snapshot_root: str, names: list[str], day: date) -> None:
+    """Replace stored tables with their newest unexpired copies dated on or before ``day``; all must have one."""
+    wh = Warehouse(spark, warehouse_root)
+    missing = [name for name in names if snapshots.copy_date(spark, snapshot_root, name, day) is None]
+    if missing:
+        raise ValueError(f"no snapshot to restore by {day}: {', '.join(missing)}")
+    for name in names:
+        wh.write(name, snapshots.read_as_of(spark, snapshot_root, name, day).drop(wh.layout(name).part_col or ""))
+
+
+def check_warehouse(spark: SparkSession, warehouse_root: str) -> DataFrame:
+    """Failure counts of all 39 assertions on the tables as they are stored now."""
+    wh = Warehouse(spark, warehouse_root)
+    t = {name: wh.read(name) for name in DATASETS if name not in STAGING_VIEWS}
+    return quality.quality_report(spark, _with_feed_names(t | _staging(t)))
+
+
+def _build_after_facts(spark: SparkSession, wh: Warehouse, t: dict[str, DataFrame], load_time: datetime, stop: bool) -> None:
     """Aggregates and season dashboards, fully rebuilt from the stored facts."""
     t.update(in_parallel({
         "agg_team_season_stats": lambda: wh.write("agg_team_season_stats", agg.agg_team_season_stats(t["fct_games"])),
         "agg_team_stats": lambda: wh.write("agg_team_stats", agg.agg_team_stats(t["raw_games_wide"])),
     }))
     standings = t["agg_team_season_stats"]
+    t["agg_focus_team_performance"] = wh.write("agg_focus_team_performance", agg.agg_focus_team_performance(standings))
+    _check_layer(spark, wh, t, "aggregates", stop)
     t.update(in_parallel({
-        "agg_focus_team_performance": lambda: wh.write("agg_focus_team_performance",
-                                                       agg.agg_focus_team_performance(standings)),
         "dash_focus_overview": lambda: wh.write("dash_focus_overview",
                                                 dash.dash_focus_overview(standings, load_time=load_time)),
         "dash_league_comparison": lambda: wh.write("dash_league_comparison",
@@ -157,27 +198,33 @@ def _row_counts(t: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def _raw_and_dimensions(spark: SparkSession, wh: Warehouse, sources: dict[str, DataFrame]) -> dict[str, DataFrame]:
+def _staging(t: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    return {"stg_games": stg.stg_games(t["raw_games_wide"]), "stg_postseason": stg.stg_postseason(t["raw_games_post_wide"]),
+            "stg_schedules": stg.stg_schedules(t["raw_schedules"])}
+
+
+def _raw_and_dimensions(spark: SparkSession, wh: Warehouse, sources: dict[str, DataFrame], stop: bool) -> dict[str, DataFrame]:
+    """Raw tables, the rows that staging rejects, staging views and dimensions, checked before anything builds on them."""
     _check_sources(spark, sources)
     t: dict[str, DataFrame] = {}
 
     def raw(name: str, feed: str) -> Callable[[], DataFrame]:
         def step() -> DataFrame:
-            load_raw(sources[feed], feed, wh.path(name))
-            return wh.read(name)
+            feeds.require_columns(sources[feed], feed)
+            return wh.write(name, sources[feed])
         return step
 
     t.update(in_parallel({"raw_games_wide": raw("raw_games_wide", feeds.REGULAR),
                           "raw_games_post_wide": raw("raw_games_post_wide", feeds.POSTSEASON),
                           "raw_schedules": raw("raw_schedules", feeds.SCHEDULES),
                           "dim_dates": lambda: wh.write("dim_dates", dims.dim_dates(spark))}))
-    t["stg_games"] = stg.stg_games(t["raw_games_wide"])
-    t["stg_postseason"] = stg.stg_postseason(t["raw_games_post_wide"])
-    t["stg_schedules"] = stg.stg_schedules(t["raw_schedules"])
+    t.update(_staging(t))
     for name in STAGING_VIEWS:
         publish_view(t[name], name)
+    wh.write("rejected_source_rows", quality.rejected_source_rows(t["raw_games_wide"], t["raw_games_post_wide"], t["raw_schedules"]))
     t["stg_teams"] = wh.write("stg_teams", stg.stg_teams(t["raw_games_wide"]))
     t["dim_teams"] = wh.write("dim_teams", dims.dim_teams(t["stg_teams"]))
+    _check_layer(spark, wh, t, "sources", stop)
     return t
 
 
@@ -185,24 +232,23 @@ def daily_full_build(spark: SparkSession, sources: dict[str, DataFrame], warehou
                      load_time: datetime, stop_on_failure: bool = False) -> DataFrame:
     """Build all nineteen datasets in lineage order and return (dataset, rows)."""
     wh = Warehouse(spark, warehouse_root)
-    t = _raw_and_dimensions(spark, wh, sources)
+    t = _raw_and_dimensions(spark, wh, sources, stop_on_failure)
     t.update(in_parallel({
         "fct_games": lambda: wh.write("fct_games", facts.fct_games(t["stg_games"], t["dim_teams"], load_time)),
         "fct_postseason_games": lambda: wh.write(
             "fct_postseason_games", facts.fct_postseason_games(t["stg_postseason"], t["dim_teams"], load_time)),
     }))
+    _check_layer(spark, wh, t, "facts", stop_on_failure)
     t.update(in_parallel({
         "dash_game_analysis": lambda: wh.write(
             "dash_game_analysis", dash.dash_game_analysis(t["fct_games"], t["dim_dates"], load_time)),
         "dash_postseason_summary": lambda: wh.write(
             "dash_postseason_summary", dash.dash_postseason_summary(t["fct_postseason_games"], t["dim_dates"],
                                                                     load_time=load_time)),
-        "_after_facts": lambda: _build_after_facts(spark, wh, t, load_time),
+        "_after_facts": lambda: _build_after_facts(spark, wh, t, load_time, stop_on_failure),
     }))
     t.pop("_after_facts")
-    report = wh.write("quality_report", quality.quality_report(spark, _quality_tables(sources, t)))
-    if stop_on_failure:
-        quality.enforce(report)
+    _store_report(wh)
     return _row_counts(t)
 
 
@@ -221,7 +267,7 @@ def daily_incremental_run(spark: SparkSession, sources: dict[str, DataFrame], wa
     dashboards are rebuilt from the updated tables.
     """
     wh = Warehouse(spark, warehouse_root)
-    t = _raw_and_dimensions(spark, wh, sources)
+    t = _raw_and_dimensions(spark, wh, sources, stop_on_failure)
     # Each incremental batch reads only the months at or after its target's high-water mark; the two facts,
     # and then the two game dashboards, are independent tables and load concurrently.
     def fact_step(fact: str, raw: str, build: Callable[[DataFrame], DataFrame]) -> Callable[[], dict]:
@@ -236,6 +282,7 @@ def daily_incremental_run(spark: SparkSession, sources: dict[str, DataFrame], wa
     })
     t["fct_games"] = wh.read("fct_games")
     t["fct_postseason_games"] = wh.read("fct_postseason_games")
+    _check_layer(spark, wh, t, "facts", stop_on_failure)
     in_parallel({
         "dash_game_analysis": lambda: wh.upsert("dash_game_analysis", dash.dash_game_analysis(
             wh.read_since("fct_games", wh.high_water("dash_game_analysis")), t["dim_dates"], load_time)),
@@ -245,8 +292,6 @@ def daily_incremental_run(spark: SparkSession, sources: dict[str, DataFrame], wa
     })
     t["dash_game_analysis"] = wh.read("dash_game_analysis")
     t["dash_postseason_summary"] = wh.read("dash_postseason_summary")
-    _build_after_facts(spark, wh, t, load_time)
-    report = wh.write("quality_report", quality.quality_report(spark, _quality_tables(sources, t)))
-    if stop_on_failure:
-        quality.enforce(report)
+    _build_after_facts(spark, wh, t, load_time, stop_on_failure)
+    _store_report(wh)
     return _row_counts(t)

@@ -37,6 +37,13 @@ ACCEPTED_VALUES_CHECKS = [
     ("fct_games", "game_type", ["REGULAR"]),
     ("fct_postseason_games", "game_type", ["POSTSEASON"]),
 ]
+#: Datasets in the order in which a run builds them; each layer is checked before the next is written.
+LAYERS = {
+    "sources": ("games_wide", "schedules", "games_post_wide", "stg_games", "stg_postseason", "stg_schedules", "stg_teams",
+                "dim_teams", "dim_dates"),
+    "facts": ("fct_games", "fct_postseason_games"),
+    "aggregates": ("agg_team_season_stats", "agg_focus_team_performance"),
+}
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -97,14 +104,14 @@ def assert_win_pct_valid_range(standings: DataFrame) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
-    """Failure count of all 39 assertions, one row each, failing or not.
+    """Failure count of each assertion on the given datasets, failing or not; all 39 if every dataset is given.
 
     Each dataset is read once for all of its not-null, accepted-value and row
     assertions (one global aggregate); each uniqueness check is one grouped
-    count.  The result is 39 small rows.
+    count.
     """
     frames = []
-    for d, c in UNIQUE_CHECKS:
+    for d, c in (check for check in UNIQUE_CHECKS if check[0] in tables):
         n = unique_violations(tables[d], d, c).agg(F.count(F.lit(1)).alias("failures"))
         frames.append(n.select(F.lit("unique").alias("check"), F.lit(d).alias("dataset"),
                                F.lit(c).alias("column_name"), "failures"))
@@ -118,7 +125,7 @@ def quality_report(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFra
         ("no_negative_runs", None, F.count_if((F.col("home_runs") < 0) | (F.col("away_runs") < 0))))
     per_dataset.setdefault("agg_team_season_stats", []).append(
         ("win_pct_range", None, F.count_if((F.col("win_pct") < 0) | (F.col("win_pct") > 1))))
-    for d, checks in per_dataset.items():
+    for d, checks in ((d, checks) for d, checks in per_dataset.items() if d in tables):
         counts = tables[d].agg(*[expr.alias(f"_{i}") for i, (_, _, expr) in enumerate(checks)])
         rows = F.array(*[F.struct(F.lit(check).alias("check"), F.lit(d).alias("dataset"),
                                   F.lit(col).cast("string").alias("column_name"),

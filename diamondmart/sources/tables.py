@@ -221,11 +221,23 @@ def upsert_months(spark: SparkSession, path: str, batch: DataFrame, key: str, da
     aligned = align_to(batch, schema)
     if high_water is not None:
         aligned = aligned.where(F.col(date_col) > F.lit(high_water - timedelta(days=lookback_days)))
+    scratch = new_work_dir(spark, "upsert-batch")
+    try:
+        names = _merge(spark, path, aligned, schema, key, date_col, part_col, cluster, scratch)
+    finally:
+        files.delete(scratch)
+    mark = high_water and high_water.isoformat()
+    return {"loaded": "kept", "high_water": mark, "months": names} if names else {"loaded": "none", "high_water": mark}
+
+
+def _merge(spark: SparkSession, path: str, batch: DataFrame, schema: T.StructType, key: str, date_col: str, part_col: str,
+           cluster: list[str], scratch: str) -> list[str]:
+    """Replace the stored rows that have a key of ``batch`` and add its rows; returns the month folders rewritten."""
+    files = Files(spark)
     # The kept rows are read three times below; write them once so every read sees the same rows.
-    kept_path = new_work_dir(spark, "upsert-batch")
-    aligned.write.parquet(kept_path)
-    kept = spark.read.schema(schema).parquet(kept_path)
-    keys, small = persist_small(kept.select(key).where(F.col(key).isNotNull()).distinct())
+    batch.write.parquet(f"{scratch}/rows")
+    kept = spark.read.schema(schema).parquet(f"{scratch}/rows")
+    keys, small = persist_small(kept.select(key).where(F.col(key).isNotNull()).distinct(), path=f"{scratch}/keys")
 
     with_months = spark.read.schema(
         T.StructType(list(schema.fields) + [T.StructField(part_col, T.DateType())])).parquet(path)
@@ -235,7 +247,7 @@ def upsert_months(spark: SparkSession, path: str, batch: DataFrame, key: str, da
     touched = sorted({r[0] for r in holding.union(arriving).collect()},
                      key=lambda d: (d is None, d))
     if not touched:
-        return {"loaded": "none", "high_water": high_water and high_water.isoformat()}
+        return []
 
     current = with_months.where(months_filter(part_col, touched)).drop(part_col)
     merged = current.join(broadcast_if(keys, small), key, "left_anti").unionByName(kept)
@@ -249,8 +261,7 @@ def upsert_months(spark: SparkSession, path: str, batch: DataFrame, key: str, da
             "emptied": [n for n in names if n not in staged]}
     _write_journal(files, path, plan)
     _roll_forward(files, path)
-
-    return {"loaded": "kept", "high_water": high_water and high_water.isoformat(), "months": names}
+    return names
 
 
 def replace_by_month(spark: SparkSession, path: str, df: DataFrame, date_col: str, part_col: str,
@@ -259,7 +270,7 @@ def replace_by_month(spark: SparkSession, path: str, df: DataFrame, date_col: st
 
     The new contents are written in full first; every current month is then
     swapped or removed through the same journal as an upsert, so a stopped
-    restore is completed by the next run.
+    restore is completed by the next run.  Named loads start afresh from the new contents.
     """
     files = Files(spark)
     _roll_forward(files, path)
@@ -269,6 +280,8 @@ def replace_by_month(spark: SparkSession, path: str, df: DataFrame, date_col: st
     current = [n for n in files.children(path) if n.startswith(f"{part_col}=")]
     if not files.exists(path):
         files.mkdirs(path)
+    if files.exists(f"{path}/{_MARKS}"):
+        _write_notes(files, path, _MARKS, {})
     plan = {"staging": staging, "filled": staged, "emptied": [n for n in current if n not in staged]}
     _write_journal(files, path, plan)
     _roll_forward(files, path)
