@@ -8,8 +8,8 @@ Every window is anchored at a winnowed seed inside it, so its repeats have equal
 whole stretch around a seed repeats, all but its first place go at once.  The stretches
 that share a seed but differ around it are cut out and sent to the tasks by seed.  A task sorts them in
 shards and merges the transforms of the shards two by two: the interleaving of two shards starts
-out arbitrary and is refined once per byte of the window, each time moving every row to
-the place that the byte before it demands.  Rows that no refinement has parted share a
+out arbitrary and is refined once per two bytes of the window, each time moving every row to
+the place that the two bytes before it demand.  Rows that no refinement has parted share a
 prefix as long as the window; they are the repeated intervals, found without sorting all suffixes again.
 
 Null texts are empty; texts shorter than a window stay whole.  The kept bytes may no longer be valid UTF-8.
@@ -30,8 +30,8 @@ from diamondmart.llm.components import stored
 from diamondmart.llm.words import blocks, bound_batches, in_slices, text_buffer, text_udf
 from diamondmart.session import new_work_dir
 
-WINDOW, SEED = 100, 32
-SHARD_BYTES, TASK_BYTES = 1 << 18, 1 << 19
+WINDOW, SEED = 100, 48
+SHARD_BYTES, TASK_BYTES = 1 << 19, 1 << 19
 _BYTE_VALUES = np.random.Generator(np.random.PCG64(100)).integers(1, 2**63, 256, dtype=np.uint64)
 _SPANS = pa.list_(pa.struct([("seed", pa.int64()), ("around", pa.int64()), ("left", pa.int32()), ("start", pa.int32()), ("size", pa.int32())]))
 
@@ -58,7 +58,7 @@ def spans_of(text: Column) -> Column:
 
 @dataclass
 class Transform:
-    """A Burrows-Wheeler transform: for each suffix in order the byte before it, and where it starts."""
+    """A Burrows-Wheeler transform: for each suffix in order the two bytes before it as one number, and where it starts."""
 
     before: np.ndarray
     starts: np.ndarray
@@ -69,18 +69,20 @@ def transform(text: np.ndarray, base: int) -> Transform:
     around = np.resize(text, len(text) + WINDOW - 1)
     rows = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(around, WINDOW)).view(f"S{WINDOW}").ravel()
     order = np.argsort(rows, kind="stable")
-    return Transform(text[order - 1], order + base)
+    pairs = np.roll(text, 2).astype(np.uint16) << 8 | np.roll(text, 1)
+    return Transform(pairs[order], order + base)
 
 
 def merge(a: Transform, b: Transform) -> tuple[Transform, np.ndarray]:
     """The transform of both shards, and the number of the repeated interval that each row is in."""
     from_b = np.repeat([False, True], [len(a.before), len(b.before)])
-    interval, before = np.zeros(len(from_b), np.int32), np.empty(len(from_b), np.uint8)
-    for _ in range(WINDOW):
+    interval, before = np.zeros(len(from_b), np.int32), np.concatenate([a.before, b.before])
+    other_bytes = np.diff(np.sort(before)) != 0
+    for _ in range(WINDOW // 2):
         before[~from_b], before[from_b] = a.before, b.before
         order = np.argsort(before, kind="stable")
-        from_b, interval, first = from_b[order], interval[order], before[order]
-        parted = (first[1:] != first[:-1]) | (interval[1:] != interval[:-1])
+        from_b, interval = from_b[order], interval[order]
+        parted = other_bytes | (interval[1:] != interval[:-1])
         interval[0] = 0
         np.cumsum(parted, out=interval[1:])
     starts = np.empty(len(from_b), np.int64)
