@@ -243,10 +243,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
     links = stored(confirmed(stars), f"{folder}/links-stars")
     components = stored(connected_components(spark, links, f"{folder}/stars-joined"), f"{folder}/components-stars")
+    tried = stars
     for step, likeliest in (("likely", LIKELIEST), ("all", None)):
-        pairs = stored(_across(banded, components, sets, full, percent, likeliest).join(stars, ["a", "b"], "left_anti"), f"{folder}/pairs-{step}")
-        links = links.union(stored(confirmed(pairs), f"{folder}/links-{step}"))
-        components = stored(connected_components(spark, links, f"{folder}/{step}-joined"), f"{folder}/components-{step}")
+        pairs = stored(_across(banded, components, sets, full, percent, likeliest).join(tried, ["a", "b"], "left_anti"), f"{folder}/pairs-{step}")
+        found = stored(confirmed(pairs), f"{folder}/links-{step}")
+        tried, links = tried.union(pairs), links.union(found)
+        if not found.isEmpty():
+            components = stored(connected_components(spark, links, f"{folder}/{step}-joined"), f"{folder}/components-{step}")
 
     named = sets.select(*key, "set_id").join(components.withColumnRenamed("node", "set_id"), "set_id", "left").select(
         *key, F.coalesce("component", "set_id").alias("component"))
