@@ -328,15 +328,20 @@ def venue_season_attendance(spark: SparkSession, source_dir: str) -> DataFrame:
     return an.venue_season_attendance(stg.stg_games(_raw_games(spark, source_dir)))
 
 
+def _finished_games(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Finished games in their latest version, one staged row for each."""
+    latest = latest_version(_feed(spark, source_dir, feeds.REGULAR), "gameId", ["updatedAt", "ingestSeq"])
+    return stg.stg_games(latest.where("gameStatus = 'closed'"))
+
+
 def team_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Number of streaks and the longest winning and losing runs of each club per season."""
-    latest = latest_version(_feed(spark, source_dir, feeds.REGULAR), "gameId", ["updatedAt", "ingestSeq"])
-    return an.team_streaks(stg.stg_games(latest.where("gameStatus = 'closed'")))
+    return an.team_streaks(_finished_games(spark, source_dir))
 
 
 def venue_home_advantage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Home win rate per venue and season against the league-wide home win rate."""
-    return an.venue_home_advantage(stg.stg_games(_raw_games(spark, source_dir)))
+    return an.venue_home_advantage(_finished_games(spark, source_dir))
 
 
 def pairwise_game_records(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -41,7 +41,6 @@ ORACLE_SQL: dict[str, str] = {
     "schedule_vs_results": analysis.SCHEDULE_VS_RESULTS_SQL,
     "ignored_late_rows": analysis.IGNORED_LATE_ROWS_SQL,
     "replay_daily_loads": analysis.REPLAY_DAILY_LOADS_SQL,
-    "venue_home_advantage": analysis.VENUE_HOME_ADVANTAGE_SQL,
     "check_unique": quality.CHECK_UNIQUE_SQL,
     "check_not_null": quality.CHECK_NOT_NULL_SQL,
     "check_accepted_values": quality.CHECK_ACCEPTED_VALUES_SQL,

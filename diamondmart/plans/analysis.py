@@ -413,33 +413,20 @@ SELECT s.game_id, s.game_date, s.home_team, s.away_team, s.home_runs, s.away_run
 FROM s JOIN l ON s.game_id = l.game_id AND s.arrival_date = l.arrival_date""")
 
 
-def venue_home_advantage(stg_games: DataFrame) -> DataFrame:
+def venue_home_advantage(games: DataFrame) -> DataFrame:
     """Per venue and season: games, home wins and the home win rate against the season's league-wide rate.
 
-    Ties count as games but not wins.  The league rate is the share of home wins
-    over every staged game of the season, joined back from a one-row-per-season
-    aggregate.
+    ``games`` has finished games in their latest version, one staged row for each.
+    Ties count as games but not wins.  The league rate adds up the season's venue
+    rows, a few dozen, so the games are read once.
     """
-    home_won = (F.col("win_type") == "HOME")
-    venues = stg_games.groupBy("season_year", "venue_id", "venue_name").agg(
-        F.count(F.lit(1)).alias("games"), F.count_if(home_won).alias("home_wins"))
-    league = stg_games.groupBy("season_year").agg(
-        (F.count_if(home_won) / F.count(F.lit(1))).alias("league_home_win_rate"))
+    season = Window.partitionBy("season_year")
+    venues = games.groupBy("season_year", "venue_id", "venue_name").agg(
+        F.count(F.lit(1)).alias("games"), F.count_if(F.col("win_type") == "HOME").alias("home_wins"))
     rate = F.col("home_wins") / F.col("games")
-    return (venues.join(F.broadcast(league), "season_year")
-            .select("season_year", "venue_id", "venue_name", "games", "home_wins", rate.alias("home_win_rate"),
-                    "league_home_win_rate", (rate - F.col("league_home_win_rate")).alias("home_advantage")))
-
-
-VENUE_HOME_ADVANTAGE_SQL = with_ctes({"g": STG_GAMES_SQL}, """
-, v AS (SELECT season_year, venue_id, venue_name, count(*) AS games,
-               count(*) FILTER (WHERE win_type = 'HOME') AS home_wins
-        FROM g GROUP BY season_year, venue_id, venue_name),
-l AS (SELECT season_year, CAST(count(*) FILTER (WHERE win_type = 'HOME') AS DOUBLE) / count(*) AS league_home_win_rate
-      FROM g GROUP BY season_year)
-SELECT v.season_year, venue_id, venue_name, games, home_wins, CAST(home_wins AS DOUBLE) / games AS home_win_rate,
-       league_home_win_rate, CAST(home_wins AS DOUBLE) / games - league_home_win_rate AS home_advantage
-FROM v JOIN l ON v.season_year = l.season_year""")
+    league = F.sum("home_wins").over(season) / F.sum("games").over(season)
+    return (venues.withColumn("home_win_rate", rate).withColumn("league_home_win_rate", league)
+            .withColumn("home_advantage", F.col("home_win_rate") - F.col("league_home_win_rate")))
 
 
 def team_streaks(games: DataFrame) -> DataFrame:
