@@ -4,8 +4,8 @@ Three kinds are looked for: assignments to names such as ``password`` or ``api_k
 cloud access keys, and long hexadecimal strings.  A worklist starts with the text
 itself.  Each layer is scanned, then its percent escapes, backslash escapes, base64 runs
 and compressed base64 runs are decoded into further layers, until nothing new
-comes up; a layer that was seen before is not opened again.  Findings are given as spans of the original
-text: exact where a layer kept its characters, and the whole escape or base64 run otherwise.
+comes up.  A run that stands at several places of a layer is opened once, for all of them; none is opened
+twice for the same place.  Findings are given as spans of the original text: exact where a layer kept its characters, and the whole escape or base64 run otherwise.
 
 Null texts count as empty and have no secrets.
 """
@@ -17,6 +17,7 @@ import binascii
 import re
 import zlib
 from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from urllib.parse import unquote_to_bytes
 
@@ -40,6 +41,8 @@ _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 _NOT_TEXT = re.compile(r"[\x00-\x08\x0e-\x1f\x7f]")
 
 Span = tuple[int, int]
+#: From a span of a layer to all places of the original text that it stands for.
+Places = Callable[[int, int], set[Span]]
 
 
 def find(text: str) -> Iterator[tuple[str, int, int]]:
@@ -112,28 +115,30 @@ def _from_base64(run: str) -> str | None:
 
 def scan(text: str) -> list[tuple[str, int, int, int]]:
     """(kind, start, end, layer) of every secret; layer 0 is the text as it stands."""
-    base = [(*found, 0) for found in find(text)]
-    known, seen = {found[:3] for found in base}, {text}
-    work: list[tuple[str, Callable[[int, int], Span], int]] = [(text, lambda a, b: (a, b), 0)]
-    hidden = []
+    found: dict[tuple[str, int, int], int] = {}
+    #: Places of the original text at which a layer was read, and at which a base64 run was opened.
+    read: dict[str, set[Span]] = defaultdict(set)
+    opened: dict[str, set[Span]] = defaultdict(set)
+    work: list[tuple[str, Places, int]] = [(text, lambda a, b: {(a, b)}, 0)]
     while work:
-        layer, origin, depth = work.pop()
-        if depth:
-            for kind, a, b in find(layer):
-                if (placed := (kind, *origin(a, b))) not in known:
-                    known.add(placed)
-                    hidden.append((*placed, depth))
-        inner = []
-        if "%" in layer:
-            inner.append(_unescape(layer, _PERCENT, _from_percent))
-        if "\\" in layer:
-            inner.append(_unescape(layer, _BACKSLASH, _from_backslash))
-        inner += [(decoded, lambda a, b, span=m.span(): span) for m in _BASE64.finditer(layer) if (decoded := _from_base64(m[0]))]
-        for decoded, place in filter(None, inner):
-            if decoded not in seen:
-                seen.add(decoded)
-                work.append((decoded, lambda a, b, place=place, origin=origin: origin(*place(a, b)), depth + 1))
-    return sorted(base + hidden, key=lambda x: (x[1], KINDS.index(x[0]), x[2]))
+        layer, places, depth = work.pop()
+        for kind, a, b in find(layer):
+            for span in places(a, b):
+                found[kind, *span] = min(depth, found.get((kind, *span), depth))
+        whole = places(0, len(layer))
+        read[layer] |= whole
+        for sign, pattern, decode in (("%", _PERCENT, _from_percent), ("\\", _BACKSLASH, _from_backslash)):
+            if sign in layer and (inner := _unescape(layer, pattern, decode)) and not whole <= read[inner[0]]:
+                read[inner[0]] |= whole
+                work.append((inner[0], lambda a, b, place=inner[1], places=places: places(*place(a, b)), depth + 1))
+        runs = defaultdict(set)
+        for m in _BASE64.finditer(layer):
+            runs[m[0]] |= places(*m.span())
+        for run, spans in runs.items():
+            if (new := spans - opened[run]) and (decoded := _from_base64(run)):
+                opened[run] |= new
+                work.append((decoded, lambda a, b, new=new: new, depth + 1))
+    return sorted(((*place, depth) for place, depth in found.items()), key=lambda x: (x[1], KINDS.index(x[0]), x[2]))
 
 
 def redact(text: str, mark: str = "[secret]") -> str:

@@ -86,6 +86,15 @@ def test_nested_secrets_are_found_where_they_lie():
         assert secrets.redact(f"é {text} end") == "é [secret] end"
 
 
+def test_every_copy_of_a_hidden_secret_is_found():
+    run = base64.b64encode(SECRET.encode()).decode()
+    packed = base64.b64encode(zlib.compress(run.encode())).decode()
+    for copy in (run, packed, quote(run)):
+        assert secrets.redact(f"{copy} and {copy}, {copy}") == "[secret] and [secret], [secret]"
+    escaped = quote(f"{run} {SECRET}", safe="")
+    assert secrets.redact(f"{escaped} {run}\n{escaped}") == "[secret][secret] [secret]\n[secret][secret]"
+
+
 def test_secret_report_keeps_every_document(documents, odd_texts):
     rows = {r.doc_id: r for r in secrets.secret_report(documents([*odd_texts, f"{SECRET} token: short", "a" * 40])).collect()}
     n = len(odd_texts)
