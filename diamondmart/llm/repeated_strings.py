@@ -12,6 +12,10 @@ out arbitrary and is refined once per two bytes of the window, each time moving
 the place that the two bytes before it demand.  Rows that no refinement has parted share a
 prefix as long as the window; they are the repeated intervals, found without sorting all suffixes again.
 
+A seed with more text around it than one task may merge is split: a window over it has at least half of
+its other bytes on one side, so the stretches are grouped anew by the seed with that many bytes
+to its left, and once more with those to its right, until every group is small enough.
+
 Null texts are empty; texts shorter than a window stay whole.  The kept bytes may no longer be valid UTF-8.
 """
 
@@ -19,6 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +37,8 @@ from diamondmart.session import new_work_dir
 
 WINDOW, SEED = 100, 48
 SHARD_BYTES, TASK_BYTES = 1 << 19, 1 << 19
+#: Text around one seed that is merged in one task; seeds with more are split.
+SEED_BYTES = 1 << 22
 _BYTE_VALUES = np.random.Generator(np.random.PCG64(100)).integers(1, 2**63, 256, dtype=np.uint64)
 _SPANS = pa.list_(pa.struct([("seed", pa.int64()), ("around", pa.int64()), ("left", pa.int32()), ("start", pa.int32()), ("size", pa.int32())]))
 
@@ -122,18 +129,57 @@ def later_repeats(pieces: list[bytes], places: list[tuple[int, int]]) -> Iterato
 
 
 def _cut_out(text: Column, spans: Column) -> Column:
-    """The bytes of the given (seed, start, size) spans of each text."""
+    """The bytes of the given (seed, left, start, size) spans of each text."""
 
-    @text_udf("array<struct<seed: long, start: int, piece: binary>>")
+    @text_udf("array<struct<seed: long, left: int, start: int, piece: binary>>")
     def run(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        kind = pa.list_(pa.struct([("seed", pa.int64()), ("start", pa.int32()), ("piece", pa.binary())]))
+        kind = pa.list_(pa.struct([("seed", pa.int64()), ("left", pa.int32()), ("start", pa.int32()), ("piece", pa.binary())]))
         for texts, wanted in in_slices(batches):
-            yield pa.array([[{"seed": s["seed"], "start": s["start"], "piece": data[s["start"]:s["start"] + s["size"]]} for s in spans]
+            yield pa.array([[{"seed": s["seed"], "left": s["left"], "start": s["start"], "piece": data[s["start"]:s["start"] + s["size"]]} for s in spans]
                             for data, spans in zip((t.as_py().encode() for t in texts), wanted.to_pylist())], kind)
 
     return run(text, spans)
 
 
+def _longer_seeds(pieces: DataFrame, width: int, more: int) -> DataFrame:
+    """The pieces by seeds that have ``more`` bytes to the left, and by seeds that have them to the right.
+
+    Each piece is cut down to its windows over the longer seed.
+    """
+    end = width + more - WINDOW
+    sides = [f"struct(left - {more} as seed_at, greatest(left - {more} + {end}, 0) as cut)", f"struct(left as seed_at, greatest(left + {end}, 0) as cut)"]
+    longer = pieces.select("doc_id", "start", "piece", F.explode(F.array(*map(F.expr, sides))).alias("s")).select("doc_id", "start", "piece", "s.*")
+    longer = longer.where(f"seed_at >= 0 and seed_at + {width + more} <= length(piece)").selectExpr(
+        f"xxhash64(substring(piece, seed_at + 1, {width + more})) as seed", "seed_at - cut as left", "doc_id", "start + cut as start",
+        f"substring(piece, cut + 1, seed_at + {WINDOW} - cut) as piece")
+    return longer.where(f"length(piece) >= {WINDOW}")
+
+
+def split_seeds(pieces: DataFrame, folder: str, most: int) -> tuple[DataFrame, DataFrame]:
+    """Pieces (seed, left, doc_id, start, piece) grouped anew until no seed has more than ``most`` bytes.
+
+    Also gives the (doc_id, start, size) of pieces that repeat whole on the way; only their first places stay.
+    """
+    width, small, copied = SEED, [], []
+    place, key = F.struct("doc_id", "start"), ["seed", "left", "piece"]
+    while width < WINDOW:
+        more = (WINDOW - width + 1) // 2
+        longer = stored(_longer_seeds(pieces, width, more), f"{folder}/{width}-longer")
+        width += more
+        firsts = stored(longer.groupBy(key).agg(F.min(place).alias("first"), F.count("*").alias("n")), f"{folder}/{width}-firsts")
+        copied.append(longer.join(firsts.where("n > 1").select(*key, "first"), key).where(place > F.col("first"))
+                      .select("doc_id", "start", F.length("piece").alias("size")))
+        sizes = stored(firsts.groupBy("seed").agg(F.count("*").alias("ways"), F.sum(F.length("piece")).alias("bytes")).where("ways > 1"),
+                       f"{folder}/{width}-sizes")
+        pieces = firsts.select(*key, "first.*")
+        large = sizes.where(F.col("bytes") > most) if width < WINDOW else sizes.limit(0)
+        small.append(pieces.join(sizes.join(large, "seed", "left_anti"), "seed", "left_semi"))
+        if large.isEmpty():
+            break
+        pieces = pieces.join(large, "seed", "left_semi")
+    return reduce(DataFrame.unionByName, small), reduce(DataFrame.union, copied)
+
+
 def _merge_by_seed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Repeats among the pieces of each seed; whole seeds are taken together until a task's share is full."""
     pieces, places, size, last = [], [], 0, None
@@ -174,10 +220,11 @@ def _without_marks(text: Column, marks: Column) -> Column:
     return run(text, marks)
 
 
-def without_repeated_strings(docs: DataFrame) -> DataFrame:
+def without_repeated_strings(docs: DataFrame, seed_bytes: int = SEED_BYTES) -> DataFrame:
     """Per document: n_bytes, n_removed, n_spans (removed runs) and the kept bytes.
 
-    ``docs`` needs doc_id and text; other columns are ignored.
+    ``docs`` needs doc_id and text; other columns are ignored.  Seeds with more than
+    ``seed_bytes`` of text around them are split.
     """
     folder = new_work_dir(docs.sparkSession, "repeated-strings")
     docs = docs.select("doc_id", "text")
@@ -190,11 +237,19 @@ def without_repeated_strings(docs: DataFrame) -> DataFrame:
     stretches = stored(shared.groupBy(key).agg(F.min(place).alias("first"), F.count("*").alias("n")), f"{folder}/stretches")
     copied = shared.join(stretches.where("n > 1").select(*key, "first"), key).where(place > F.col("first")).select("doc_id", "start", "size")
 
-    branching = stretches.groupBy("seed").agg(F.count("*").alias("ways")).where("ways > 1").select("seed")
-    open_ = stretches.join(branching, "seed").groupBy("first.doc_id").agg(F.collect_list(F.struct("seed", "first.start", "size")).alias("open"))
-    pieces = docs.join(open_, "doc_id").select("doc_id", F.explode(_cut_out(F.col("text"), F.col("open"))).alias("p")).select("doc_id", "p.*")
+    branching = stored(stretches.groupBy("seed").agg(F.count("*").alias("ways"), F.sum("size").alias("bytes")).where("ways > 1"), f"{folder}/branching")
+
+    def pieces(seeds: DataFrame) -> DataFrame:
+        span = F.struct("seed", "left", "first.start", "size")
+        open_ = stretches.join(seeds.select("seed"), "seed").groupBy("first.doc_id").agg(F.collect_list(span).alias("open"))
+        return docs.join(open_, "doc_id").select("doc_id", F.explode(_cut_out(F.col("text"), F.col("open"))).alias("p")).select("doc_id", "p.*")
+
     bound_batches()
-    merged = pieces.repartition("seed").sortWithinPartitions("seed").mapInArrow(_merge_by_seed, "doc_id long, start int, size int")
+    to_merge, large = pieces(branching.where(F.col("bytes") <= seed_bytes)), branching.where(F.col("bytes") > seed_bytes)
+    if not large.isEmpty():
+        split, copied_parts = split_seeds(pieces(large), f"{folder}/split", seed_bytes)
+        to_merge, copied = to_merge.unionByName(split), copied.union(copied_parts)
+    merged = to_merge.repartition("seed").sortWithinPartitions("seed").mapInArrow(_merge_by_seed, "doc_id long, start int, size int")
 
     marks = copied.union(stored(merged, f"{folder}/merged")).groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("marks"))
     return docs.join(marks, "doc_id", "left").select("doc_id", _without_marks(F.col("text"), F.col("marks")).alias("r")).select("doc_id", "r.*")

@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from diamondmart.llm import repeated_strings
 
@@ -30,6 +31,20 @@ def test_equals_a_loop_over_windows(documents, odd_texts):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in rows} == loop(texts)
 
 
+def test_a_seed_in_most_documents_is_split(spark, documents, tmp_path):
+    pick = random.Random(6)
+    letters = lambda n: "".join(pick.choice("abcdefgh") for _ in range(n))
+    phrase, sides = letters(60), [letters(45) for _ in range(4)]
+    texts = [letters(70) + pick.choice(sides)[pick.randrange(45):] + phrase + pick.choice(sides)[:pick.randrange(45)] + letters(70) for _ in range(150)]
+    rows = repeated_strings.without_repeated_strings(documents(texts), seed_bytes=2000).collect()
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in rows} == loop(texts)
+
+    pieces = [(1, 52, i, 18, (letters(52) + phrase[:48] + letters(52)).encode()) for i in range(150)]
+    table = spark.createDataFrame(pieces, "seed long, left int, doc_id long, start int, piece binary")
+    split, _ = repeated_strings.split_seeds(table, str(tmp_path), 2000)
+    assert all(r.bytes <= 2000 for r in split.groupBy("seed").agg(F.sum(F.length("piece")).alias("bytes")).collect())
+
+
 def test_merged_transforms_are_sorted():
     pick = np.random.default_rng(2)
     texts = [pick.integers(1, 4, n).astype(np.uint8) for n in (700, 900)]
