@@ -1,6 +1,7 @@
 """Benchmark items inside documents, exact or edited.
 
-Texts are sequences of words (ended by blanks or punctuation, A-Z as a-z).  A random
+Texts are sequences of words (ended by blanks or punctuation, A-Z as a-z); in scripts
+without blanks each character counts as a word.  A random
 walk over a window of words copies one word per step and moves on or stays as a
 random bit of that word says; edits then change only a few steps, so edit distance
 becomes Hamming distance.  Windows start at every fourth word of a document and at
@@ -9,8 +10,12 @@ holds several windows, so an item copied with a few edits is hit almost surely.
 Every hit is verified: the item must occur at the place with at most one edited
 word in five.
 
-Items go to the tasks in blocks of bounded size; documents are never shuffled.  Items of
-fewer than eight words say too little to tell a leak and are ignored, as are null texts.
+Walks would often leave a short item before they end.  Items of fewer than ``WALKED_WORDS`` words are therefore cut
+into one part more than they may have edits, so that some part is always copied word for word; the parts
+are looked up at every word of a document.  Below five words the whole item must occur as it is.
+
+Items go to the tasks in blocks of bounded size; documents are never shuffled.  Items without
+words and null texts are ignored.
 """
 
 from __future__ import annotations
@@ -23,14 +28,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from diamondmart.llm.words import Words, in_slices, mix, text_udf, word_blocks
+from diamondmart.llm.words import Words, in_slices, mix, slice_hashes, text_udf, word_blocks
 
 STRIDE, STEPS, REPETITIONS = 4, 14, 3
-MIN_ITEM_WORDS = 8
+WALKED_WORDS = 15
 EDITED_SHARE = 0.2
 #: Items sent to the tasks at once, and the bytes of text that they may have together.
 ITEM_BLOCK, ITEM_BLOCK_BYTES = 20_000, 16 << 20
 _FILTER_BITS = 22
+#: Places at which parts of short items are compared at once.
+_PLACES = 1 << 20
 
 _RANDOM = np.random.Generator(np.random.PCG64(5))
 _SEEDS = _RANDOM.integers(1, 2**63, REPETITIONS, dtype=np.uint64)
@@ -63,13 +70,13 @@ class Items:
 
     @cached_property
     def words(self) -> list[np.ndarray]:
-        return [words.hashes[a:b] for _, words in word_blocks(pa.array(self.texts, pa.string()), True, True)
+        return [words.hashes[a:b] for _, words in word_blocks(pa.array(self.texts, pa.string()), True, True, True)
                 for a, b in zip(words.first, words.first[1:])]
 
     @cached_property
     def index(self) -> list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
         """For each repetition: a quick filter, sorted keys, and the item and word of each."""
-        long = [i for i, w in enumerate(self.words) if len(w) >= MIN_ITEM_WORDS]
+        long = [i for i, w in enumerate(self.words) if len(w) >= WALKED_WORDS]
         sizes = np.array([len(self.words[i]) for i in long], np.int64)
         hashes = np.concatenate([self.words[i] for i in long]) if long else np.zeros(0, np.uint64)
         item, begin = np.repeat(np.array(long, np.int64), sizes), np.repeat(np.cumsum(sizes) - sizes, sizes)
@@ -82,6 +89,32 @@ class Items:
             found.append((quick, keys[order], item[order], (starts - begin)[order]))
         return found
 
+    @cached_property
+    def parts(self) -> dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Parts of the short items by their number of words: sorted keys, and the item and first word of each."""
+        rows: dict[int, list[tuple[np.ndarray, int, np.ndarray]]] = {}
+        for i, w in enumerate(self.words):
+            if 0 < len(w) < WALKED_WORDS:
+                count = int(len(w) * EDITED_SHARE) + 1
+                size = len(w) // count
+                at = np.arange(count) * size
+                rows.setdefault(size, []).append((slice_hashes(w, at, at + size), np.full(count, i), at))
+        found = {}
+        for size, parts in rows.items():
+            keys, item, place = map(np.concatenate, zip(*parts))
+            order = np.argsort(keys, kind="stable")
+            found[size] = keys[order], item[order], place[order]
+        return found
+
+    @cached_property
+    def short_words(self) -> tuple[np.ndarray, np.ndarray]:
+        """The words of the short items, one row each, and their numbers."""
+        rows, sizes = np.zeros((len(self.words), WALKED_WORDS - 1), np.uint64), np.zeros(len(self.words), np.int64)
+        for i, w in enumerate(self.words):
+            if len(w) < WALKED_WORDS:
+                rows[i, :len(w)], sizes[i] = w, len(w)
+        return rows, sizes
+
     @cached_property
     def masks(self) -> dict[int, dict[int, int]]:
         return {}
@@ -107,13 +140,53 @@ class Items:
         return best
 
 
+def short_leaks_in(words: Words, items: Items) -> dict[tuple[int, int], int]:
+    """(document, item) with the number of edited words, for each short item found in a block of documents."""
+    found: dict[tuple[int, int], int] = {}
+    for size, (keys, item, place) in items.parts.items():
+        starts = np.arange(max(len(words.hashes) - size + 1, 0))
+        runs = slice_hashes(words.hashes, starts, starts + size)
+        low = np.searchsorted(keys, runs)
+        hits = np.flatnonzero(keys[low.clip(max=len(keys) - 1)] == runs)
+        low, many = low[hits], np.searchsorted(keys, runs[hits], "right") - low[hits]
+        for some in np.split(np.arange(len(hits)), np.flatnonzero(np.diff(np.cumsum(many) // _PLACES)) + 1):
+            rows = np.repeat(low[some] - np.cumsum(many[some]) + many[some], many[some]) + np.arange(many[some].sum())
+            at, i = np.repeat(hits[some], many[some]), item[rows]
+            document, begin = np.searchsorted(words.first, at, side="right") - 1, at - place[rows]
+            for d, i, begin in zip(*(x.tolist() for x in _likely(words, items, document, i, begin))):
+                length = len(items.words[i])
+                allowed = int(length * EDITED_SHARE)
+                if found.get((d, i)) == 0:
+                    continue
+                near = words.hashes[max(begin - allowed, int(words.first[d])):min(begin + length + allowed, int(words.first[d + 1]))]
+                if (edits := items.edits(i, near.tolist())) <= allowed:
+                    found[d, i] = min(edits, found.get((d, i), edits))
+    return found
+
+
+def _likely(words: Words, items: Items, document: np.ndarray, item: np.ndarray, begin: np.ndarray) -> np.ndarray:
+    """The distinct (document, item, begin) at which enough words of the item lie no further off than edits can move them."""
+    rows, sizes = items.short_words
+    sizes, first, end = sizes[item], words.first[document], words.first[document + 1]
+    allowed, equal = (sizes * EDITED_SHARE).astype(np.int64), np.zeros(len(item), np.int64)
+    for word in range(WALKED_WORDS - 1):
+        there = np.zeros(len(item), bool)
+        for shift in range(-int(allowed.max(initial=0)), int(allowed.max(initial=0)) + 1):
+            at = begin + word + shift
+            inside = (word < sizes) & (abs(shift) <= allowed) & (at >= first) & (at < end)
+            there |= inside & (words.hashes[at.clip(0, len(words.hashes) - 1)] == rows[item, word])
+        equal += there
+    near = equal >= sizes - allowed
+    return np.unique(np.stack([document[near], item[near], begin[near]]), axis=1)
+
+
 def leaks_in(words: Words, items: Items) -> dict[tuple[int, int], int]:
     """(document, item) with the number of edited words, for each item found in a block of documents."""
     counts = np.diff(words.first)
     offset = np.arange(len(words.hashes)) - np.repeat(words.first[:-1], counts)
     starts = np.flatnonzero(offset % STRIDE == 0)
     document = np.repeat(np.arange(len(counts)), counts)[starts]
-    ends, found, tried = words.first[1:][document], {}, set()
+    ends, found, tried = words.first[1:][document], short_leaks_in(words, items), set()
     for r, (quick, keys, item, place) in enumerate(items.index):
         walked, inside = walk_keys(words.hashes, starts, ends, r)
         hits = np.flatnonzero(inside & quick[walked >> np.uint64(64 - _FILTER_BITS)])
@@ -141,7 +214,7 @@ def find_items(text: Column, items: Items) -> Column:
         kind = pa.list_(pa.struct([("item_id", pa.int64()), ("edits", pa.int32())]))
         for texts in in_slices(batches):
             rows: list[list[dict]] = [[] for _ in range(len(texts))]
-            for at, words in word_blocks(texts, fold_case=True, alphanumeric=True):
+            for at, words in word_blocks(texts, fold_case=True, alphanumeric=True, characters=True):
                 for (d, i), edits in leaks_in(words, items).items():
                     rows[at + d].append({"item_id": items.ids[i], "edits": edits})
             yield pa.array(rows, kind)

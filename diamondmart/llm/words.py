@@ -93,10 +93,21 @@ def blocks(offsets: np.ndarray, size: int = BLOCK_BYTES) -> Iterator[tuple[int,
         at = to
 
 
-def words_of(data: np.ndarray, offsets: np.ndarray, fold_case: bool = False, alphanumeric: bool = False) -> Words:
+def unspaced(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the characters of scripts without blanks begin and end: Thai to Tibetan, Burmese, Khmer, kana and Han."""
+    lead = np.flatnonzero(data >= 0xE0)
+    first, second = data[lead], data[np.minimum(lead + 1, max(len(data) - 1, 0))]
+    three = ((first == 0xE0) & (second >= 0xB8) | (first == 0xE1) & np.isin(second, (0x80, 0x81, 0x9E, 0x9F))
+             | (first >= 0xE3) & (first <= 0xE9) | (first == 0xEF) & (second >= 0xA4) & (second <= 0xAB))
+    four = (first == 0xF0) & (second >= 0xA0)
+    return lead[three | four], (lead + 3 + four)[three | four]
+
+
+def words_of(data: np.ndarray, offsets: np.ndarray, fold_case: bool = False, alphanumeric: bool = False, characters: bool = False) -> Words:
     """Split consecutive documents into words.
 
-    ``fold_case`` hashes A-Z like a-z; ``alphanumeric`` ends words at ASCII punctuation too.
+    ``fold_case`` hashes A-Z like a-z; ``alphanumeric`` ends words at ASCII punctuation too;
+    ``characters`` takes each character of a script without blanks as a word.
     """
     solid = ~(_NOT_ALPHANUMERIC if alphanumeric else _IS_BLANK)[data]
     begins, finishes = solid.copy(), solid.copy()
@@ -107,17 +118,22 @@ def words_of(data: np.ndarray, offsets: np.ndarray, fold_case: bool = False, alp
         begins[edges] = solid[edges]
         lasts = offsets[1:][offsets[:-1] < offsets[1:]] - 1
         finishes[lasts] = solid[lasts]
+    if characters:
+        from_, to = unspaced(data)
+        begins[from_] = finishes[to - 1] = True
+        before, after = from_[from_ > 0] - 1, to[to < len(data)]
+        finishes[before], begins[after] = solid[before], solid[after]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(finishes) + 1
     values = (_FOLDED_VALUES if fold_case else _BYTE_VALUES)[data]
     return Words(data, starts, ends, slice_hashes(values, starts, ends), np.searchsorted(starts, offsets))
 
 
-def word_blocks(texts: pa.Array, fold_case: bool = False, alphanumeric: bool = False) -> Iterator[tuple[int, Words]]:
+def word_blocks(texts: pa.Array, fold_case: bool = False, alphanumeric: bool = False, characters: bool = False) -> Iterator[tuple[int, Words]]:
     """Words of a batch in blocks of documents, each with the index of its first document."""
     data, offsets = text_buffer(texts)
     for at, to in blocks(offsets):
         lo, hi = offsets[at], offsets[to]
-        yield at, words_of(data[lo:hi], offsets[at:to + 1] - lo, fold_case, alphanumeric)
+        yield at, words_of(data[lo:hi], offsets[at:to + 1] - lo, fold_case, alphanumeric, characters)
 
 
 def in_slices(batches: Iterator) -> Iterator:

@@ -6,9 +6,11 @@ import re
 import zlib
 from urllib.parse import quote
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from diamondmart.llm import decontamination, near_duplicates, repeated_passages, secrets, toxicity
+from diamondmart.llm.words import word_blocks
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SECRET = "password=hunter2hunter2"  # made up for the tests
@@ -77,6 +79,25 @@ def test_edited_items_are_found_and_clean_documents_left_alone(spark, documents,
     assert kept.count() == len(texts) - len({d for d, _ in found}) and kept.columns == documents([]).columns
 
 
+def test_short_items_are_found_at_every_place():
+    items = [[f"s{size}w{i}" for i in range(size)] for size in range(1, 17)]
+    unspaced = "\u65e5\u672c\u8a9e\u306e\u554f\u984c\u3067\u3059"
+    index = decontamination.Items(list(range(17)), [*map(" ".join, items), unspaced])
+    texts, expected = [], set()
+    for size, item in enumerate(items, 1):
+        copies = [item]
+        if 5 <= size < decontamination.WALKED_WORDS:
+            copies += [item[:i] + new + item[i + 1:] for i in range(size) for new in ([], ["new"], [item[i], "new"])]
+        for copy in copies:
+            for before in range(5):
+                expected.add((len(texts), size - 1))
+                texts.append(" ".join(["other"] * before + copy + ["end"]))
+    expected |= {(len(texts), 16), (len(texts) + 1, 16)}
+    texts += [f"\u4eca\u65e5{unspaced}\u304b", f"see{unspaced}now", unspaced[:5], "s2w0 s2w2", "s3w0 s3w1 other s3w2", ""]
+    (_, words), = word_blocks(pa.array(texts), True, True, True)
+    assert set(decontamination.leaks_in(words, index)) == expected
+
+
 def test_nested_secrets_are_found_where_they_lie():
     packed = base64.b64encode(zlib.compress(SECRET.encode() * 3)).decode()
     for text, layer in ((SECRET, 0), (quote(SECRET, safe=""), 1), (quote(quote(SECRET, safe="")), 2),
