@@ -5,7 +5,7 @@ cloud access keys, and long hexadecimal strings.  A worklist starts with the tex
 itself.  Each layer is scanned, then its percent escapes, backslash escapes, base64 runs
 and compressed base64 runs are decoded into further layers, until nothing new
 comes up.  A run that stands at several places of a layer is opened once, for all of them; none is opened
-twice for the same place.  Findings are given as spans of the original text: exact where a layer kept its characters, and the whole escape or base64 run otherwise.
+twice for the same place.  Base64 that is wrapped into lines is read as one run, besides each line by itself.  Findings are given as spans of the original text: exact where a layer kept its characters, and the whole escape or base64 run otherwise.
 
 Null texts count as empty and have no secrets.
 """
@@ -17,8 +17,11 @@ import binascii
 import re
 import zlib
 from bisect import bisect_right
+from codecs import utf_8_decode
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from hashlib import blake2b
+from itertools import chain
 from urllib.parse import unquote_to_bytes
 
 import pyarrow as pa
@@ -28,8 +31,9 @@ from pyspark.sql import functions as F
 from diamondmart.llm.words import in_slices, text_udf
 
 KINDS = ("assign", "access", "hex")
-#: A compressed layer may unfold to this many bytes; a larger one is left closed, as a decompression bomb would be.
-MAX_UNPACKED = 64 << 20
+#: A compressed layer that unfolds to more bytes is read in overlapping pieces of about this size.
+PIECE_BYTES = 64 << 20
+OVERLAP_BYTES = 4096
 
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 _ASSIGNED_NAMES = ("passw", "secret", "token", "api")
@@ -38,6 +42,9 @@ _HEX = re.compile(r"[0-9a-f]{32,}")
 _PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _BACKSLASH = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})+")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+#: The next line of wrapped base64: a line that holds nothing else before it, and no armour.
+_NEXT_LINE = re.compile(r"[ \t]*\r?\n[ \t>]*((?!-----)[A-Za-z0-9+/_-]++={0,2})(?![ \t]*\w)")
+_RUN_BYTES = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-=%\\\r\n"
 _NOT_TEXT = re.compile(r"[\x00-\x08\x0e-\x1f\x7f]")
 
 Span = tuple[int, int]
@@ -85,59 +92,127 @@ def _from_backslash(escapes: str) -> str:
     return units.decode("utf-16-le", "replace")
 
 
+def _inflate(chunks: Iterable[bytes]) -> Iterator[bytes]:
+    """Contents of gzip or zlib data, a bounded part at a time, up to where the data breaks off."""
+    stream = zlib.decompressobj(wbits=47)
+    try:
+        for chunk in chunks:
+            while chunk:
+                yield stream.decompress(chunk, 1 << 20)
+                chunk = stream.unconsumed_tail
+        yield stream.flush()
+    except zlib.error:
+        return
+
+
+def _is_packed(data: bytes) -> bool:
+    return data[:2] == b"\x1f\x8b" or len(data) > 2 and data[0] & 15 == 8 and int.from_bytes(data[:2], "big") % 31 == 0
+
+
 def _unpack(data: bytes) -> bytes | None:
-    """Contents of gzip or zlib data, or None."""
-    if not (data[:2] == b"\x1f\x8b" or len(data) > 2 and data[0] & 15 == 8 and int.from_bytes(data[:2], "big") % 31 == 0):
+    """Contents of gzip or zlib data, or None; of large contents a little more than one piece."""
+    if not _is_packed(data):
         return None
     try:
-        stream = zlib.decompressobj(wbits=47)
-        unpacked = stream.decompress(data, MAX_UNPACKED)
-        return None if stream.unconsumed_tail else unpacked
+        return zlib.decompressobj(wbits=47).decompress(data, PIECE_BYTES + 1)
     except zlib.error:
         return None
 
 
-def _from_base64(run: str) -> str | None:
-    """Text inside a base64 run, through compression if there is any; None if it holds no text."""
+def _pieces(chunks: Iterator[bytes]) -> Iterator[bytes]:
+    """Large contents in pieces, through further compression; a run that meets the end of a piece is whole in the next.
+
+    A run longer than half a piece is continued at a multiple of four characters, where base64 can be read on.
+    """
+    while _is_packed(first := next(filter(None, chunks), b"")):
+        chunks = _inflate(chain([first], chunks))
+    held = bytearray(first)
+    for chunk in chunks:
+        held += chunk
+        if len(held) >= PIECE_BYTES:
+            yield bytes(held)
+            run = len(held.rstrip(_RUN_BYTES))
+            start = min(run, len(held) - OVERLAP_BYTES)
+            if len(held) - start > PIECE_BYTES // 2:
+                start = run + (len(held) - OVERLAP_BYTES - run) // 4 * 4
+            while held[start] & 0xC0 == 0x80:
+                start += 1
+            del held[:start]
+    yield bytes(held)
+
+
+def _texts_in(run: str) -> Iterator[str]:
+    """Text inside a base64 run, through compression if there is any; nothing if it holds no text."""
     body = run.rstrip("=").translate({45: 43, 95: 47})
     try:
         data = base64.b64decode(body[:len(body) - (len(body) % 4 == 1)] + "=" * (-len(body) % 4 % 3))
     except (binascii.Error, ValueError):
-        return None
-    while (inner := _unpack(data)) is not None:
+        return
+    pieces = None
+    while pieces is None and (inner := _unpack(data)) not in (None, data):
+        if len(inner) > PIECE_BYTES:
+            pieces = _pieces(_inflate([data]))
         data = inner
-    try:
-        text = data.decode("utf-8")
-    except UnicodeDecodeError:
-        return None
-    return None if _NOT_TEXT.search(text) else text
+    for piece in pieces or [data]:
+        try:
+            text = utf_8_decode(piece, "strict", pieces is None)[0]
+        except UnicodeDecodeError:
+            continue
+        if not _NOT_TEXT.search(text):
+            yield text
+
+
+def _runs(layer: str) -> Iterator[tuple[str, int, int]]:
+    """Base64 runs and where they lie: each line by itself, and lines of equal width with a shorter last one as a whole."""
+    joined = 0
+    for m in _BASE64.finditer(layer):
+        yield m[0], *m.span()
+        if m.start() < joined:
+            continue
+        lines, ends, width = [m[0]], [m.end()], len(m[0])
+        while len(lines[-1]) == width and lines[-1][-1] != "=" and (line := _NEXT_LINE.match(layer, ends[-1])) and len(line[1]) <= width:
+            joined = line.start(1)
+            lines.append(line[1]), ends.append(line.end())
+        if len(lines[-1]) < width and next(_texts_in("".join(lines)), None) is None:
+            lines.pop(), ends.pop()
+        if len(lines) > 1:
+            yield "".join(lines), m.start(), ends[-1]
+
+
+def _key(text: str) -> bytes:
+    """Stands for a text that may be too long to keep."""
+    return blake2b(text.encode("utf-8", "surrogatepass"), digest_size=16).digest()
 
 
 def scan(text: str) -> list[tuple[str, int, int, int]]:
     """(kind, start, end, layer) of every secret; layer 0 is the text as it stands."""
     found: dict[tuple[str, int, int], int] = {}
-    #: Places of the original text at which a layer was read, and at which a base64 run was opened.
-    read: dict[str, set[Span]] = defaultdict(set)
-    opened: dict[str, set[Span]] = defaultdict(set)
-    work: list[tuple[str, Places, int]] = [(text, lambda a, b: {(a, b)}, 0)]
+    #: Places of the original text at which an unescaped layer was read, and at which a base64 run was opened.
+    read: dict[bytes, set[Span]] = defaultdict(set)
+    opened: dict[bytes, set[Span]] = defaultdict(set)
+    work: list[tuple[Iterator[str], Places, int]] = [(iter([text]), lambda a, b: {(a, b)}, 0)]
     while work:
-        layer, places, depth = work.pop()
+        layers, places, depth = work[-1]
+        if (layer := next(layers, None)) is None:
+            work.pop()
+            continue
         for kind, a, b in find(layer):
             for span in places(a, b):
                 found[kind, *span] = min(depth, found.get((kind, *span), depth))
-        whole = places(0, len(layer))
-        read[layer] |= whole
         for sign, pattern, decode in (("%", _PERCENT, _from_percent), ("\\", _BACKSLASH, _from_backslash)):
-            if sign in layer and (inner := _unescape(layer, pattern, decode)) and not whole <= read[inner[0]]:
-                read[inner[0]] |= whole
-                work.append((inner[0], lambda a, b, place=inner[1], places=places: places(*place(a, b)), depth + 1))
+            if sign in layer and (inner := _unescape(layer, pattern, decode)):
+                whole, key = places(0, len(layer)), _key(inner[0])
+                if not whole <= read[key]:
+                    read[key] |= whole
+                    work.append((iter([inner[0]]), lambda a, b, place=inner[1], places=places: places(*place(a, b)), depth + 1))
         runs = defaultdict(set)
-        for m in _BASE64.finditer(layer):
-            runs[m[0]] |= places(*m.span())
+        for run, a, b in _runs(layer):
+            runs[run] |= places(a, b)
         for run, spans in runs.items():
-            if (new := spans - opened[run]) and (decoded := _from_base64(run)):
-                opened[run] |= new
-                work.append((decoded, lambda a, b, new=new: new, depth + 1))
+            key = _key(run)
+            if new := spans - opened[key]:
+                opened[key] |= new
+                work.append((_texts_in(run), lambda a, b, new=new: new, depth + 1))
     return sorted(((*place, depth) for place, depth in found.items()), key=lambda x: (x[1], KINDS.index(x[0]), x[2]))
 
 

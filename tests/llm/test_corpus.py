@@ -116,6 +116,25 @@ def test_every_copy_of_a_hidden_secret_is_found():
     assert secrets.redact(f"{escaped} {run}\n{escaped}") == "[secret][secret] [secret]\n[secret][secret]"
 
 
+def test_secrets_across_lines_of_base64_are_found():
+    for before in range(40, 60):
+        for pack in (bytes, zlib.compress):
+            run = base64.b64encode(pack(f"{'x y ' * before}{SECRET} {random.Random(before).random()}".encode())).decode()
+            for width in (64, 76):
+                lines = "\n".join(run[i:i + width] for i in range(0, len(run), width))
+                assert secrets.redact(f"-----BEGIN-----\n{lines}\n-----END-----\nof it") == "-----BEGIN-----\n[secret]\n-----END-----\nof it"
+
+
+def test_large_compressed_layers_are_read_in_pieces(monkeypatch):
+    monkeypatch.setattr(secrets, "PIECE_BYTES", 1 << 20)
+    hidden = base64.b64encode(SECRET.encode()).decode()
+    for at in ((1 << 20) - 10, 3 << 20):
+        for secret in (SECRET, hidden):
+            text = "\u00e9 no " * (at // 6) + secret + " end" * (1 << 18)
+            run = base64.b64encode(zlib.compress(zlib.compress(text.encode()))).decode()
+            assert secrets.redact(f"a {run} b") == "a [secret] b"
+
+
 def test_secret_report_keeps_every_document(documents, odd_texts):
     rows = {r.doc_id: r for r in secrets.secret_report(documents([*odd_texts, f"{SECRET} token: short", "a" * 40])).collect()}
     n = len(odd_texts)
