@@ -6,8 +6,8 @@ smallest hash of the set under its own hash function, so that small sets fill
 every register too.  Five registers make a band, and sets that agree in a band
 are candidates.  A candidate pair goes on if the similarity estimated from its
 registers, corrected for chance collisions, comes near the threshold, and becomes
-a link if the full sets reach it.  At similarity 0.8 all forty bands miss a pair
-about once in ten million.
+a link if the full sets reach it.  At similarity 0.8 the forty bands miss a pair about
+once in eight million, and bands and estimates together about once in six million.
 
 Equal sets are one candidate, however many documents have them.  The members of a
 band are first compared with its most central set only, the one that shares the
@@ -37,13 +37,13 @@ from diamondmart.session import new_work_dir
 BANDS, ROWS = 40, 5
 REGISTERS = BANDS * ROWS
 MANTISSA_BITS = 10
-#: Estimates this far below the threshold are four standard deviations off.
-ESTIMATE_MARGIN = 0.113
+#: Estimates this far below the threshold are six standard deviations off.
+ESTIMATE_MARGIN = 0.17
 #: Bands up to the first size are compared by a join, larger ones in blocks of the second size.
 SMALL_BAND, BLOCK = 16, 2048
 LIKELIEST = 4
-#: Smallest hashes of a set that go into large bands, and four standard deviations of their estimate averaged with the registers'.
-LEAST_HASHES, SHARP_MARGIN = 256, 0.075
+#: Smallest hashes of a set that go into large bands, and six standard deviations of their estimate averaged with the registers'.
+LEAST_HASHES, SHARP_MARGIN = 256, 0.113
 
 _RANDOM = np.random.Generator(np.random.PCG64(7))
 _FACTORS = (_RANDOM.integers(0, 2**31, REGISTERS, dtype=np.uint32) * np.uint32(2) + np.uint32(1))[:, None]

@@ -43,6 +43,12 @@ def test_components_equal_all_pairs(documents, odd_texts):
         i: (len(s), component[i], component[i] == i) for i, s in enumerate(sets)}
 
 
+def test_a_pair_at_the_threshold_with_a_low_estimate_is_linked(documents):
+    # These two sets share 40 of 50 words, but only 135 of their 200 registers.
+    texts = [" ".join([f"12053c{i}" for i in range(40)] + [f"12053{side}{i}" for i in range(5)]) for side in "ab"]
+    assert {r.component_id for r in near_duplicates.near_duplicates(documents(texts), shingle_words=1).collect()} == {0}
+
+
 def test_repeats_equal_a_loop_over_windows(documents, odd_texts):
     pick = random.Random(5)
     passage = [f"p{i}" for i in range(70)]
