@@ -44,7 +44,7 @@ from diamondmart.session import new_work_dir
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 SHARD_TOKENS = 1 << 20
-ROUNDS, PAIRS_PER_ROUND, LEAST_REPEATS = 4, 512, 8
+PAIRS_PER_ROUND, LEAST_REPEATS = 512, 8
 CACHED_WORDS = 300_000
 _BUCKETS = 1 << 16
 _WORDS = re.compile(r"[^ \t-\r]+")
@@ -108,24 +108,30 @@ def encode_texts(texts: list[str | None], specification: str) -> list[bytes]:
 def compress(ids: np.ndarray, border: int = END_ID) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
     """Replace frequent pairs by new symbols: (first new symbol, rules, their lengths, remaining symbols).
 
-    Each round replaces the most frequent pairs together, from the left where they overlap.
-    Pairs with ``border`` are left alone.
+    Each round replaces the most frequent pairs together, from the left where they overlap,
+    until no pair has ``LEAST_REPEATS`` places.  Pairs with ``border`` are left alone.
     """
     base = int(ids.max(initial=border)) + 1
     symbols, rules = ids.astype(np.uint32), []
     lengths = np.ones(base, np.int64)
-    for _ in range(ROUNDS):
+    while True:
         left, right = symbols[:-1], symbols[1:]
         bucket = ((left * np.uint32(0x9E3779B1)) ^ (right * np.uint32(0x85EBCA77))) >> np.uint32(16)
+        np.maximum(bucket, 1, out=bucket)
         bucket[(left == border) | (right == border)] = 0
         counts = np.bincount(bucket, minlength=_BUCKETS)
         counts[0] = 0
-        busy = np.zeros(_BUCKETS, bool)
-        busy[np.argsort(-counts)[:PAIRS_PER_ROUND]] = True
-        at = np.flatnonzero(busy[bucket])
-        pairs, pair_of, repeats = np.unique(left[at].astype(np.uint64) << np.uint64(32) | right[at], return_inverse=True, return_counts=True)
-        frequent = repeats >= LEAST_REPEATS
-        if not frequent.any():
+        order = np.argsort(-counts)[:np.count_nonzero(counts >= LEAST_REPEATS)]
+        # Rare pairs may fill the largest buckets together; then the others are searched too.
+        for some in (order[:PAIRS_PER_ROUND], order[PAIRS_PER_ROUND:]):
+            busy = np.zeros(_BUCKETS, bool)
+            busy[some] = True
+            at = np.flatnonzero(busy[bucket])
+            pairs, pair_of, repeats = np.unique(left[at].astype(np.uint64) << np.uint64(32) | right[at], return_inverse=True, return_counts=True)
+            frequent = repeats >= LEAST_REPEATS
+            if frequent.any():
+                break
+        else:
             break
         name = np.cumsum(frequent) - 1 + base + len(rules)
         chosen = frequent[pair_of]

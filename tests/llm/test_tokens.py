@@ -61,3 +61,10 @@ def test_compression_is_lossless_and_smaller(symbols):
     base, rules, lengths, rest = token_store.compress(ids)
     assert len(rest) < len(ids) and len(rules) == len(lengths)
     assert (token_store.expand(rest, base, rules) == ids).all()
+
+
+def test_long_repeats_are_compressed_to_the_end():
+    ids = np.tile(np.random.default_rng(1).integers(2, 5000, 1000), 40).astype("<u4")
+    base, rules, lengths, rest = token_store.compress(ids)
+    assert (token_store.expand(rest, base, rules) == ids).all() and lengths.max() > 16
+    assert np.unique(np.stack([rest[:-1], rest[1:]]), axis=1, return_counts=True)[1].max(initial=0) < token_store.LEAST_REPEATS
