@@ -120,5 +120,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS) -
 
 
 def similar_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Nearest neighbours of every twentieth vector of ``embeddings`` among all of them."""
+    """Nearest neighbours, by their 64-bit codes, of every twentieth vector of ``embeddings`` among all of them.
+
+    The codes only approximate the angles between vectors, so the nearest vectors themselves may be others.
+    """
     return nearest_vectors(spark.read.parquet(f"{source_dir}/embeddings.parquet"), F.col("vec_id") % QUERY_STEP == 0)
