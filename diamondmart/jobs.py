@@ -12,6 +12,7 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from diamondmart.operators.latest import latest_version
 from diamondmart.plans import aggregates as agg
@@ -21,6 +22,7 @@ from diamondmart.plans import dashboards as dash
 from diamondmart.plans import dimensions as dims
 from diamondmart.plans import facts
 from diamondmart.plans import quality as qa
+from diamondmart.plans import races
 from diamondmart.plans import reports as rep
 from diamondmart.plans import snapshots as snap
 from diamondmart.plans import staging as stg
@@ -28,7 +30,7 @@ from diamondmart.plans.snapshots import SNAPSHOT_TABLES
 from diamondmart.session import new_work_dir
 from diamondmart.settings import FIRST_LOAD_TIME, NEXT_LOAD_TIME
 from diamondmart.sources import feeds
-from diamondmart.sources.tables import read_table, replace_by_month, upsert_months, write_by_month
+from diamondmart.sources.tables import month_index, read_table, replace_by_month, upsert_months, write_by_month
 
 T0, T1 = FIRST_LOAD_TIME, NEXT_LOAD_TIME
 
@@ -158,26 +160,65 @@ def fct_postseason_games(spark: SparkSession, source_dir: str) -> DataFrame:
             .select(*facts.FCT_POSTSEASON_COLUMNS))
 
 
-def _incremental_fact(spark, source_dir, lookback_days: int) -> DataFrame:
+def _stored_fact(spark, source_dir) -> tuple[str, T.StructType]:
+    """A new stored fact built from the regular-season feed at T0: its path and columns."""
     path = new_work_dir(spark, "fct_games")
     lay = daily.FACT
     first = _fct_games(spark, source_dir, T0)
     write_by_month(first, path, "game_date", lay.part_col, list(lay.cluster), lay.key)
+    return path, first.schema
+
+
+def _incremental_fact(spark, source_dir, lookback_days: int) -> str:
+    """Path of a fact that was built from the feed and then loaded with the next delivery."""
+    path, schema = _stored_fact(spark, source_dir)
     updates = _feed(spark, source_dir, feeds.UPDATES)
     batch = facts.fct_games(stg.stg_games(updates), _dim_teams(spark, source_dir), T1)
-    upsert_months(spark, path, batch, "game_id", "game_date", lay.part_col, first.schema, list(lay.cluster),
+    upsert_months(spark, path, batch, "game_id", "game_date", daily.FACT.part_col, schema, list(daily.FACT.cluster),
                   lookback_days=lookback_days, load_id=feeds.UPDATES)
-    return read_table(spark, path, lay.part_col, first.schema)
+    return path
 
 
 def fct_games_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the next delivery into the fact: rows dated after its latest date, upserted by game id."""
-    return _incremental_fact(spark, source_dir, 0)
+    return read_table(spark, _incremental_fact(spark, source_dir, 0), daily.FACT.part_col)
 
 
 def fct_games_incremental_lookback(spark: SparkSession, source_dir: str) -> DataFrame:
     """The incremental load that also accepts rows up to three days before the latest date."""
-    return _incremental_fact(spark, source_dir, 3)
+    return read_table(spark, _incremental_fact(spark, source_dir, 3), daily.FACT.part_col)
+
+
+def fact_month_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact's stored index of games by month, as the next delivery leaves it."""
+    return month_index(spark, _incremental_fact(spark, source_dir, 0), "game_id", daily.FACT.part_col)
+
+
+#: The column that a delivery brings first, and when the two parts of that delivery are cut and loaded.
+WEATHER = "weatherCondition"
+WEATHER_UNTIL, WEATHER_LOAD, PLAIN_LOAD = (datetime(2019, 9, 26, tzinfo=timezone.utc), datetime(2019, 9, 26, 6, tzinfo=timezone.utc),
+                                           datetime(2019, 10, 1, 6, tzinfo=timezone.utc))
+
+
+def fct_games_new_column(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Add the weather to the stored fact with one load and keep it when the next load lacks it."""
+    path, schema = _stored_fact(spark, source_dir)
+    updates, teams = _feed(spark, source_dir, feeds.UPDATES), _dim_teams(spark, source_dir)
+    early = F.col("startTime") < F.lit(WEATHER_UNTIL)
+    for rows, load_time, keep in ((updates.where(early), WEATHER_LOAD, (WEATHER,)), (updates.where(~early), PLAIN_LOAD, ())):
+        batch = facts.fct_games(stg.stg_games(rows, keep), teams, load_time, keep)
+        upsert_months(spark, path, batch, "game_id", "game_date", daily.FACT.part_col, schema, list(daily.FACT.cluster), append_new_columns=True)
+    return read_table(spark, path, daily.FACT.part_col)
+
+
+REPAIR_TIME = datetime(2019, 9, 25, 6, tzinfo=timezone.utc)
+
+
+def repair_game_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The incrementally loaded fact after a repair from the latest version of every game in both deliveries."""
+    path = _incremental_fact(spark, source_dir, 0)
+    return daily.repair_game_fact(spark, path, _raw_games(spark, source_dir), _feed(spark, source_dir, feeds.UPDATES),
+                                  _dim_teams(spark, source_dir), REPAIR_TIME)
 
 
 POSTSEASON_CUT = datetime(2015, 1, 1, tzinfo=timezone.utc)
@@ -328,6 +369,38 @@ def venue_season_attendance(spark: SparkSession, source_dir: str) -> DataFrame:
     return an.venue_season_attendance(stg.stg_games(_raw_games(spark, source_dir)))
 
 
+def game_version_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every state of each game over both deliveries, with the time for which it held."""
+    return an.game_version_history(_raw_games(spark, source_dir), _feed(spark, source_dir, feeds.UPDATES))
+
+
+# Season races.
+
+def club_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every spelling of a club name in the four feeds, with its club."""
+    return races.club_names([_feed(spark, source_dir, n) for n in (feeds.REGULAR, feeds.UPDATES, feeds.POSTSEASON, feeds.SCHEDULES)])
+
+
+def division_race(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Division standings after every day with games."""
+    return races.division_race(_raw_games(spark, source_dir))
+
+
+def scheduled_games_preview(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Coming games with both clubs' records so far."""
+    return races.scheduled_games_preview(_feed(spark, source_dir, feeds.SCHEDULES), _raw_games(spark, source_dir))
+
+
+def club_strength(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Strength of every club in each season, given whom it met."""
+    return races.club_strength(_raw_games(spark, source_dir))
+
+
+def division_title_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """When each club had won its division for certain, or could no longer win it."""
+    return races.division_title_dates(_raw_games(spark, source_dir), _feed(spark, source_dir, feeds.SCHEDULES))
+
+
 def _finished_games(spark: SparkSession, source_dir: str) -> DataFrame:
     """Finished games in their latest version, one staged row for each."""
     latest = latest_version(_feed(spark, source_dir, feeds.REGULAR), "gameId", ["updatedAt", "ingestSeq"])

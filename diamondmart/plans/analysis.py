@@ -8,6 +8,7 @@ attendance profiles, and where the feeds repeat, conflict or arrive late.
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -173,6 +174,26 @@ def dedup_latest_games(raw_games: DataFrame) -> DataFrame:
     return latest_version(raw_games, "gameId", ["updatedAt", "ingestSeq"])
 
 
+def game_version_history(raw_games: DataFrame, updates: DataFrame) -> DataFrame:
+    """Every state in which the feed has shown a game, and from when until when it held.
+
+    Of a game's rows with equal ``updatedAt`` the one of ``updates`` counts, then the one delivered last.  Neighbouring
+    rows with the same state are one version; a state that returns later is a new one.
+    """
+    state = F.struct(F.col("startTime").alias("start_time"), F.col("gameStatus").alias("game_status"),
+                     F.col("homeCurrentTotalRuns").alias("home_runs"), F.col("awayCurrentTotalRuns").alias("away_runs"), "attendance")
+    rows = reduce(DataFrame.unionByName, [
+        df.where("gameId is not null").select(F.col("gameId").alias("game_id"), F.col("updatedAt").alias("valid_from"), state.alias("state"),
+                                              F.struct(F.lit(later), "ingestSeq").alias("delivered"))
+        for later, df in ((0, raw_games), (1, updates))])
+    shown = rows.groupBy("game_id", "valid_from").agg(F.max_by("state", "delivered").alias("state"))
+    in_time = Window.partitionBy("game_id").orderBy("valid_from")
+    versions = shown.withColumn("before", F.lag("state").over(in_time)).where(~F.col("state").eqNullSafe(F.col("before")))
+    return (versions.withColumn("version", F.row_number().over(in_time).cast("long"))
+            .withColumn("valid_to", F.lead("valid_from").over(in_time))
+            .select("game_id", "version", "state.*", "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current")))
+
+
 def duplicate_game_report(raw_games: DataFrame) -> DataFrame:
     """Every game id delivered more than once, and how its copies differ."""
     g = raw_games.where(F.col("gameId").isNotNull()).groupBy("gameId").agg(

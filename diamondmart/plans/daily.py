@@ -1,17 +1,17 @@
 """The daily build and the next day's incremental run over a warehouse folder.
 
-``daily_full_build`` checks the feed schemas, writes the raw tables by month,
-builds every dataset in lineage order (dimensions, facts, aggregates,
-dashboards) and returns each dataset's row count.  The 39 assertions run between
-the layers, so a run told to stop on failures leaves all later tables as they were.  ``daily_incremental_run`` refreshes raw tables in full,
-merges new games into the facts and game dashboards above their high-water
-marks, and rebuilds the aggregates and season dashboards.  Every step either
+``LINEAGE`` names what each dataset reads.  A run builds every dataset as soon as its inputs are there and checks each
+with the data-quality assertions on it.  Told to stop on failures, it waits for the checks instead and skips every dataset
+behind a failed one, whose stored table stays as it was.  ``daily_full_build`` builds all tables from the feeds;
+``daily_incremental_run`` merges new games into the facts and game dashboards above their high-water
+marks and rebuilds the rest.  Every step either
 replaces a table or is an idempotent upsert, so a stopped run can be rerun.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date, datetime
 from functools import reduce
@@ -19,6 +19,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from diamondmart.operators.latest import latest_version
 from diamondmart.plans import aggregates as agg
 from diamondmart.plans import dashboards as dash
 from diamondmart.plans import dimensions as dims
@@ -26,11 +27,10 @@ from diamondmart.plans import facts
 from diamondmart.plans import quality
 from diamondmart.plans import snapshots
 from diamondmart.plans import staging as stg
-from diamondmart.session import in_parallel, new_work_dir
 from diamondmart.sources import feeds
 from diamondmart.sources.files import Files
-from diamondmart.sources.tables import (high_water_mark, read_table, read_table_since, replace_by_month,
-                                        upsert_months, write_by_month)
+from diamondmart.sources.tables import (finish_replacing, high_water_mark, read_table, read_table_since, repair_months,
+                                        replace_by_month, replace_table, upsert_months, write_by_month)
 
 
 @dataclass(frozen=True)
@@ -52,13 +52,25 @@ LAYOUTS = {
     "fct_games": FACT, "fct_postseason_games": FACT,
     "dash_game_analysis": GAME_DASHBOARD, "dash_postseason_summary": GAME_DASHBOARD,
 }
-DATASETS = [
-    "raw_games_wide", "raw_games_post_wide", "raw_schedules", "stg_games", "stg_postseason", "stg_schedules",
-    "stg_teams", "dim_teams", "dim_dates", "fct_games", "fct_postseason_games", "agg_team_season_stats",
-    "agg_team_stats", "agg_focus_team_performance", "dash_focus_overview", "dash_league_comparison",
-    "dash_team_analysis", "dash_game_analysis", "dash_postseason_summary",
-]
+#: What each dataset reads, in an order in which they can be built.
+LINEAGE: dict[str, tuple[str, ...]] = {
+    "raw_games_wide": (feeds.REGULAR,), "raw_games_post_wide": (feeds.POSTSEASON,), "raw_schedules": (feeds.SCHEDULES,),
+    "stg_games": ("raw_games_wide",), "stg_postseason": ("raw_games_post_wide",), "stg_schedules": ("raw_schedules",),
+    "stg_teams": ("raw_games_wide",), "dim_teams": ("stg_teams",), "dim_dates": (),
+    "fct_games": ("stg_games", "dim_teams"), "fct_postseason_games": ("stg_postseason", "dim_teams"),
+    "agg_team_season_stats": ("fct_games",), "agg_team_stats": ("raw_games_wide",),
+    "agg_focus_team_performance": ("agg_team_season_stats",),
+    "dash_focus_overview": ("agg_team_season_stats",), "dash_league_comparison": ("agg_team_season_stats",),
+    "dash_team_analysis": ("agg_team_stats",), "dash_game_analysis": ("fct_games", "dim_dates"),
+    "dash_postseason_summary": ("fct_postseason_games", "dim_dates"),
+}
+DATASETS = list(LINEAGE)
 STAGING_VIEWS = {"stg_games", "stg_postseason", "stg_schedules"}
+#: Datasets that grow by upserts after the first build, each with the table it needs only the recent months of.
+INCREMENTAL = {"fct_games": "raw_games_wide", "fct_postseason_games": "raw_games_post_wide",
+               "dash_game_analysis": "fct_games", "dash_postseason_summary": "fct_postseason_games"}
+
+Tables = dict[str, DataFrame]
 
 
 class Warehouse:
@@ -85,19 +97,15 @@ class Warehouse:
             replace_by_month(self.spark, path, df, lay.month_of, lay.part_col, list(lay.cluster), lay.key)
         elif lay.part_col:
             write_by_month(df, path, lay.month_of, lay.part_col, list(lay.cluster), lay.key)
-        elif exists:
-            staged = new_work_dir(self.spark, "replace")
-            df.write.parquet(staged)
-            self.spark.read.schema(df.schema).parquet(staged).write.mode("overwrite").parquet(path)
-            Files(self.spark).delete(staged)
         else:
-            df.write.parquet(path)
+            replace_table(self.spark, path, df)
         return self.read(name)
 
     def read(self, name: str) -> DataFrame:
         lay = self.layout(name)
         if lay.part_col:
             return read_table(self.spark, self.path(name), lay.part_col)
+        finish_replacing(self.spark, self.path(name))
         return self.spark.read.parquet(self.path(name))
 
     def high_water(self, name: str) -> object:
@@ -144,18 +152,6 @@ def _with_feed_names(t: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return t | {name: t[f"raw_{name}"] for name in (feeds.REGULAR, feeds.POSTSEASON, feeds.SCHEDULES)}
 
 
-def _check_layer(spark: SparkSession, wh: Warehouse, t: dict[str, DataFrame], layer: str, stop: bool) -> None:
-    """Store the failure counts of one layer, and stop the run there if asked and any is above zero."""
-    tables = _with_feed_names(t)
-    report = wh.write(f"quality_{layer}", quality.quality_report(spark, {n: tables[n] for n in quality.LAYERS[layer]}))
-    if stop:
-        quality.enforce(report)
-
-
-def _store_report(wh: Warehouse) -> None:
-    wh.write("quality_report", reduce(DataFrame.unionByName, [wh.read(f"quality_{layer}") for layer in quality.LAYERS]))
-
-
 def restore_tables(spark: SparkSession, warehouse_root: str, snapshot_root: str, names: list[str], day: date) -> None:
     """Replace stored tables with their newest unexpired copies dated on or before ``day``; all must have one."""
     wh = Warehouse(spark, warehouse_root)
@@ -166,90 +162,147 @@ def restore_tables(spark: SparkSession, warehouse_root: str, snapshot_root: str,
         wh.write(name, snapshots.read_as_of(spark, snapshot_root, name, day).drop(wh.layout(name).part_col or ""))
 
 
+def repair_game_fact(spark: SparkSession, path: str, games: DataFrame, updates: DataFrame, dim_teams: DataFrame,
+                     load_time: datetime) -> DataFrame:
+    """Bring the stored game fact up to date with both deliveries, one row for each game from its latest version.
+
+    Late games and corrections that the high-water mark kept out are added, repeats go, and only months that differ are
+    rewritten.  Of versions updated at the same time the one of ``updates`` counts, then the one delivered last.
+    """
+    rows = games.withColumn("_later", F.lit(0)).unionByName(updates.withColumn("_later", F.lit(1)), allowMissingColumns=True)
+    latest = latest_version(rows.where("startTime is not null"), "gameId", ["updatedAt", "_later", "ingestSeq"])
+    # Flag and division depend on the name alone, so a name under several ids still gives one row.
+    source = facts.fct_games(stg.stg_games(latest), dim_teams.dropDuplicates(["team_name"]), load_time)
+    repair_months(spark, path, source, FACT.key, FACT.month_of, FACT.part_col, list(FACT.cluster))
+    return read_table(spark, path, FACT.part_col)
+
+
 def check_warehouse(spark: SparkSession, warehouse_root: str) -> DataFrame:
     """Failure counts of all 39 assertions on the tables as they are stored now."""
     wh = Warehouse(spark, warehouse_root)
     t = {name: wh.read(name) for name in DATASETS if name not in STAGING_VIEWS}
-    return quality.quality_report(spark, _with_feed_names(t | _staging(t)))
-
-
-def _build_after_facts(spark: SparkSession, wh: Warehouse, t: dict[str, DataFrame], load_time: datetime, stop: bool) -> None:
-    """Aggregates and season dashboards, fully rebuilt from the stored facts."""
-    t.update(in_parallel({
-        "agg_team_season_stats": lambda: wh.write("agg_team_season_stats", agg.agg_team_season_stats(t["fct_games"])),
-        "agg_team_stats": lambda: wh.write("agg_team_stats", agg.agg_team_stats(t["raw_games_wide"])),
-    }))
-    standings = t["agg_team_season_stats"]
-    t["agg_focus_team_performance"] = wh.write("agg_focus_team_performance", agg.agg_focus_team_performance(standings))
-    _check_layer(spark, wh, t, "aggregates", stop)
-    t.update(in_parallel({
-        "dash_focus_overview": lambda: wh.write("dash_focus_overview",
-                                                dash.dash_focus_overview(standings, load_time=load_time)),
-        "dash_league_comparison": lambda: wh.write("dash_league_comparison",
-                                                   dash.dash_league_comparison(standings, load_time=load_time)),
-        "dash_team_analysis": lambda: wh.write("dash_team_analysis",
-                                               dash.dash_team_analysis(t["agg_team_stats"], load_time=load_time)),
-    }))
-
-
-def _row_counts(t: dict[str, DataFrame]) -> DataFrame:
-    frames = [t[name].agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("dataset"), "rows")
-              for name in DATASETS]
-    return reduce(DataFrame.unionByName, frames)
+    return quality.quality_report(spark, _with_feed_names(t | {name: STAGING[name](t) for name in STAGING_VIEWS}))
 
 
-def _staging(t: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    return {"stg_games": stg.stg_games(t["raw_games_wide"]), "stg_postseason": stg.stg_postseason(t["raw_games_post_wide"]),
-            "stg_schedules": stg.stg_schedules(t["raw_schedules"])}
+STAGING: dict[str, Callable[[Tables], DataFrame]] = {
+    "stg_games": lambda t: stg.stg_games(t["raw_games_wide"]),
+    "stg_postseason": lambda t: stg.stg_postseason(t["raw_games_post_wide"]),
+    "stg_schedules": lambda t: stg.stg_schedules(t["raw_schedules"]),
+}
 
 
-def _raw_and_dimensions(spark: SparkSession, wh: Warehouse, sources: dict[str, DataFrame], stop: bool) -> dict[str, DataFrame]:
-    """Raw tables, the rows that staging rejects, staging views and dimensions, checked before anything builds on them."""
+def _steps(spark: SparkSession, load_time: datetime) -> dict[str, Callable[[Tables], DataFrame]]:
+    """How each dataset follows from the tables it reads."""
+    return STAGING | {
+        "raw_games_wide": lambda t: t[feeds.REGULAR],
+        "raw_games_post_wide": lambda t: t[feeds.POSTSEASON],
+        "raw_schedules": lambda t: t[feeds.SCHEDULES],
+        "stg_teams": lambda t: stg.stg_teams(t["raw_games_wide"]),
+        "dim_teams": lambda t: dims.dim_teams(t["stg_teams"]),
+        "dim_dates": lambda t: dims.dim_dates(spark),
+        "fct_games": lambda t: facts.fct_games(t["stg_games"], t["dim_teams"], load_time),
+        "fct_postseason_games": lambda t: facts.fct_postseason_games(t["stg_postseason"], t["dim_teams"], load_time),
+        "agg_team_season_stats": lambda t: agg.agg_team_season_stats(t["fct_games"]),
+        "agg_team_stats": lambda t: agg.agg_team_stats(t["raw_games_wide"]),
+        "agg_focus_team_performance": lambda t: agg.agg_focus_team_performance(t["agg_team_season_stats"]),
+        "dash_focus_overview": lambda t: dash.dash_focus_overview(t["agg_team_season_stats"], load_time=load_time),
+        "dash_league_comparison": lambda t: dash.dash_league_comparison(t["agg_team_season_stats"], load_time=load_time),
+        "dash_team_analysis": lambda t: dash.dash_team_analysis(t["agg_team_stats"], load_time=load_time),
+        "dash_game_analysis": lambda t: dash.dash_game_analysis(t["fct_games"], t["dim_dates"], load_time),
+        "dash_postseason_summary": lambda t: dash.dash_postseason_summary(t["fct_postseason_games"], t["dim_dates"], load_time=load_time),
+    }
+
+
+@dataclass
+class Run:
+    """The tables that a run built, and the failure counts of the assertions on each and on the feeds."""
+    tables: Tables
+    checks: dict[str, list]
+
+    def failed(self, name: str) -> int:
+        return sum(not check["passed"] for check in self.checks[name])
+
+
+def _run(spark: SparkSession, sources: Tables, warehouse_root: str, load_time: datetime, gate: bool, incremental: bool = False) -> Run:
+    """Build and check all datasets, each as soon as its inputs allow; with ``gate`` those behind a failed check are skipped."""
     _check_sources(spark, sources)
-    t: dict[str, DataFrame] = {}
-
-    def raw(name: str, feed: str) -> Callable[[], DataFrame]:
-        def step() -> DataFrame:
-            feeds.require_columns(sources[feed], feed)
-            return wh.write(name, sources[feed])
-        return step
-
-    t.update(in_parallel({"raw_games_wide": raw("raw_games_wide", feeds.REGULAR),
-                          "raw_games_post_wide": raw("raw_games_post_wide", feeds.POSTSEASON),
-                          "raw_schedules": raw("raw_schedules", feeds.SCHEDULES),
-                          "dim_dates": lambda: wh.write("dim_dates", dims.dim_dates(spark))}))
-    t.update(_staging(t))
-    for name in STAGING_VIEWS:
-        publish_view(t[name], name)
-    wh.write("rejected_source_rows", quality.rejected_source_rows(t["raw_games_wide"], t["raw_games_post_wide"], t["raw_schedules"]))
-    t["stg_teams"] = wh.write("stg_teams", stg.stg_teams(t["raw_games_wide"]))
-    t["dim_teams"] = wh.write("dim_teams", dims.dim_teams(t["stg_teams"]))
-    _check_layer(spark, wh, t, "sources", stop)
-    return t
-
-
-def daily_full_build(spark: SparkSession, sources: dict[str, DataFrame], warehouse_root: str,
+    wh, steps = Warehouse(spark, warehouse_root), _steps(spark, load_time)
+    run = Run(dict(sources), {})
+    built: dict[str, Future] = {}
+    checked: dict[str, Future] = {}
+
+    def upsert(name: str) -> None:
+        """Merge into a stored table what follows from the recent months of its largest input."""
+        source = INCREMENTAL[name]
+        recent = run.tables | {source: wh.read_since(source, wh.high_water(name))}
+        recent |= {view: STAGING[view](recent) for view in LINEAGE[name] if view in STAGING}
+        wh.upsert(name, steps[name](recent))
+
+    def build(name: str) -> bool:
+        ready = [(checked if gate else built)[source].result() for source in LINEAGE.get(name, ())]
+        if not all(ready):
+            return False
+        if name in STAGING_VIEWS:
+            run.tables[name] = steps[name](run.tables)
+            publish_view(run.tables[name], name)
+        elif incremental and name in INCREMENTAL:
+            upsert(name)
+            run.tables[name] = wh.read(name)
+        elif name in steps:
+            run.tables[name] = wh.write(name, steps[name](run.tables))
+        return True
+
+    def check(name: str) -> bool:
+        if not built[name].result():
+            return False
+        report = quality.quality_report(spark, {name: run.tables[name]})
+        run.checks[name] = report.collect() if report is not None else []
+        return run.failed(name) == 0
+
+    with ThreadPoolExecutor(2 * len(sources) + 2 * len(LINEAGE) + 1) as pool:
+        rejected = pool.submit(lambda: wh.write("rejected_source_rows", quality.rejected_source_rows(
+            *(sources[name] for name in (feeds.REGULAR, feeds.POSTSEASON, feeds.SCHEDULES)))))
+        for name in [*sources, *LINEAGE]:
+            built[name] = pool.submit(build, name)
+            checked[name] = pool.submit(check, name)
+        for step in (rejected, *built.values(), *checked.values()):
+            step.result()
+    wh.write("quality_report", spark.createDataFrame([tuple(row) for rows in run.checks.values() for row in rows], quality.REPORT))
+    return run
+
+
+def _row_counts(spark: SparkSession, run: Run) -> DataFrame:
+    frames = [run.tables[name].agg(F.count("*").alias("rows")).select(F.lit(name).alias("dataset"), "rows")
+              for name in DATASETS if name in run.tables]
+    return reduce(DataFrame.unionByName, frames) if frames else spark.createDataFrame([], "dataset string, rows long")
+
+
+def _finished(spark: SparkSession, run: Run, stop_on_failure: bool) -> DataFrame:
+    if stop_on_failure:
+        quality.enforce_rows([row for rows in run.checks.values() for row in rows])
+    return _row_counts(spark, run)
+
+
+def daily_full_build(spark: SparkSession, sources: Tables, warehouse_root: str,
                      load_time: datetime, stop_on_failure: bool = False) -> DataFrame:
-    """Build all nineteen datasets in lineage order and return (dataset, rows)."""
-    wh = Warehouse(spark, warehouse_root)
-    t = _raw_and_dimensions(spark, wh, sources, stop_on_failure)
-    t.update(in_parallel({
-        "fct_games": lambda: wh.write("fct_games", facts.fct_games(t["stg_games"], t["dim_teams"], load_time)),
-        "fct_postseason_games": lambda: wh.write(
-            "fct_postseason_games", facts.fct_postseason_games(t["stg_postseason"], t["dim_teams"], load_time)),
-    }))
-    _check_layer(spark, wh, t, "facts", stop_on_failure)
-    t.update(in_parallel({
-        "dash_game_analysis": lambda: wh.write(
-            "dash_game_analysis", dash.dash_game_analysis(t["fct_games"], t["dim_dates"], load_time)),
-        "dash_postseason_summary": lambda: wh.write(
-            "dash_postseason_summary", dash.dash_postseason_summary(t["fct_postseason_games"], t["dim_dates"],
-                                                                    load_time=load_time)),
-        "_after_facts": lambda: _build_after_facts(spark, wh, t, load_time, stop_on_failure),
-    }))
-    t.pop("_after_facts")
-    _store_report(wh)
-    return _row_counts(t)
+    """Build all nineteen datasets in lineage order and return (dataset, rows).
+
+    With ``stop_on_failure`` every dataset behind a failed assertion is left as it was, and the run then ends with an error.
+    """
+    return _finished(spark, _run(spark, sources, warehouse_root, load_time, stop_on_failure), stop_on_failure)
+
+
+def gated_full_build(spark: SparkSession, sources: Tables, warehouse_root: str, load_time: datetime) -> DataFrame:
+    """``daily_full_build`` that stops on failures but reports them: (dataset, status, rows, failed_checks).
+
+    A dataset is ``passed``, ``failed`` (built, but an assertion on it does not hold) or ``skipped`` (something that it reads,
+    directly or through others, failed).
+    """
+    run = _run(spark, sources, warehouse_root, load_time, gate=True)
+    states = [(name, "skipped", None) if name not in run.tables else (name, "failed" if run.failed(name) else "passed", run.failed(name))
+              for name in DATASETS]
+    states = spark.createDataFrame(states, "dataset string, status string, failed_checks long")
+    return states.join(_row_counts(spark, run), "dataset", "left").select("dataset", "status", "rows", "failed_checks")
 
 
 def game_feed_with_updates(games: DataFrame, updates: DataFrame) -> DataFrame:
@@ -257,7 +310,7 @@ def game_feed_with_updates(games: DataFrame, updates: DataFrame) -> DataFrame:
     return games.unionByName(updates, allowMissingColumns=True)
 
 
-def daily_incremental_run(spark: SparkSession, sources: dict[str, DataFrame], warehouse_root: str,
+def daily_incremental_run(spark: SparkSession, sources: Tables, warehouse_root: str,
                           load_time: datetime, stop_on_failure: bool = False) -> DataFrame:
     """The next day's run over an existing warehouse; returns (dataset, rows) after the run.
 
@@ -266,32 +319,20 @@ def daily_incremental_run(spark: SparkSession, sources: dict[str, DataFrame], wa
     mark, merged by game id into the touched months.  Aggregates and season
     dashboards are rebuilt from the updated tables.
     """
+    return _finished(spark, _run(spark, sources, warehouse_root, load_time, stop_on_failure, incremental=True), stop_on_failure)
+
+
+def run_with_backup(spark: SparkSession, sources: Tables, warehouse_root: str, snapshot_root: str, load_time: datetime) -> DataFrame:
+    """The incremental run, then a copy of the mart tables under the day of ``load_time``, then the end of expired copies.
+
+    Returns (table_name, snapshot_date, rows) of the copies that remain.
+    """
+    daily_incremental_run(spark, sources, warehouse_root, load_time)
+    return back_up(spark, warehouse_root, snapshot_root, load_time.date())
+
+
+def back_up(spark: SparkSession, warehouse_root: str, snapshot_root: str, day: date) -> DataFrame:
+    """Copy the mart tables under ``day``, remove expired copies and list those that remain."""
     wh = Warehouse(spark, warehouse_root)
-    t = _raw_and_dimensions(spark, wh, sources, stop_on_failure)
-    # Each incremental batch reads only the months at or after its target's high-water mark; the two facts,
-    # and then the two game dashboards, are independent tables and load concurrently.
-    def fact_step(fact: str, raw: str, build: Callable[[DataFrame], DataFrame]) -> Callable[[], dict]:
-        return lambda: wh.upsert(fact, build(wh.read_since(raw, wh.high_water(fact))))
-
-    in_parallel({
-        "fct_games": fact_step("fct_games", "raw_games_wide",
-                               lambda r: facts.fct_games(stg.stg_games(r), t["dim_teams"], load_time)),
-        "fct_postseason_games": fact_step(
-            "fct_postseason_games", "raw_games_post_wide",
-            lambda r: facts.fct_postseason_games(stg.stg_postseason(r), t["dim_teams"], load_time)),
-    })
-    t["fct_games"] = wh.read("fct_games")
-    t["fct_postseason_games"] = wh.read("fct_postseason_games")
-    _check_layer(spark, wh, t, "facts", stop_on_failure)
-    in_parallel({
-        "dash_game_analysis": lambda: wh.upsert("dash_game_analysis", dash.dash_game_analysis(
-            wh.read_since("fct_games", wh.high_water("dash_game_analysis")), t["dim_dates"], load_time)),
-        "dash_postseason_summary": lambda: wh.upsert("dash_postseason_summary", dash.dash_postseason_summary(
-            wh.read_since("fct_postseason_games", wh.high_water("dash_postseason_summary")), t["dim_dates"],
-            load_time=load_time)),
-    })
-    t["dash_game_analysis"] = wh.read("dash_game_analysis")
-    t["dash_postseason_summary"] = wh.read("dash_postseason_summary")
-    _build_after_facts(spark, wh, t, load_time, stop_on_failure)
-    _store_report(wh)
-    return _row_counts(t)
+    snapshots.snapshot_tables(spark, {name: wh.path(name) for name in snapshots.SNAPSHOT_TABLES}, snapshot_root, day)
+    return snapshots.expire_snapshots(spark, snapshot_root, snapshots.SNAPSHOT_TABLES, day)

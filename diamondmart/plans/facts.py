@@ -51,14 +51,14 @@ def with_teams(games: DataFrame, dim_teams: DataFrame) -> DataFrame:
             .drop("_home_name", "_away_name"))
 
 
-def fct_games(stg_games: DataFrame, dim_teams: DataFrame, load_time: datetime | None = None) -> DataFrame:
-    """Regular-season fact: one row per staged row and team match, tagged REGULAR."""
+def fct_games(stg_games: DataFrame, dim_teams: DataFrame, load_time: datetime | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Regular-season fact: one row per staged row and team match, tagged REGULAR; ``keep`` names staged columns to carry along."""
     enriched = with_teams(stg_games, dim_teams)
     return enriched.select(*[
         F.lit("REGULAR").alias(c) if c == "game_type"
         else load_time_literal(load_time).alias(c) if c == "loaded_at"
         else F.col(c)
-        for c in FCT_GAMES_COLUMNS])
+        for c in FCT_GAMES_COLUMNS], *keep)
 
 
 def fct_postseason_games(stg_postseason: DataFrame, dim_teams: DataFrame,

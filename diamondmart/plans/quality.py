@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 UNIQUE_CHECKS = [
@@ -37,13 +37,7 @@ ACCEPTED_VALUES_CHECKS = [
     ("fct_games", "game_type", ["REGULAR"]),
     ("fct_postseason_games", "game_type", ["POSTSEASON"]),
 ]
-#: Datasets in the order in which a run builds them; each layer is checked before the next is written.
-LAYERS = {
-    "sources": ("games_wide", "schedules", "games_post_wide", "stg_games", "stg_postseason", "stg_schedules", "stg_teams",
-                "dim_teams", "dim_dates"),
-    "facts": ("fct_games", "fct_postseason_games"),
-    "aggregates": ("agg_team_season_stats", "agg_focus_team_performance"),
-}
+REPORT = "check string, dataset string, column_name string, failures long, passed boolean"
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -103,8 +97,8 @@ def assert_win_pct_valid_range(standings: DataFrame) -> DataFrame:
             .select("team", "season_year", "win_pct"))
 
 
-def quality_report(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
-    """Failure count of each assertion on the given datasets, failing or not; all 39 if every dataset is given.
+def quality_report(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame | None:
+    """Failure count of each assertion on the given datasets, failing or not; all 39 if every dataset is given, None if none has any.
 
     Each dataset is read once for all of its not-null, accepted-value and row
     assertions (one global aggregate); each uniqueness check is one grouped
@@ -132,6 +126,8 @@ def quality_report(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFra
                                   F.col(f"_{i}").cast("long").alias("failures"))
                          for i, (check, col, _) in enumerate(checks)])
         frames.append(counts.select(F.inline(rows)))
+    if not frames:
+        return None
     return _union(frames).select("check", "dataset", "column_name", "failures",
                                  (F.col("failures") == 0).alias("passed"))
 
@@ -142,7 +138,12 @@ class QualityGateError(RuntimeError):
 
 def enforce(report: DataFrame) -> None:
     """Stop dependent loads when any assertion fails (only the failing rows reach the driver)."""
-    failing = report.where(~F.col("passed")).select("check", "dataset", "column_name", "failures").collect()
+    enforce_rows(report.where(~F.col("passed")).collect())
+
+
+def enforce_rows(report: list[Row]) -> None:
+    """``enforce`` for the collected rows of a report."""
+    failing = [r for r in report if not r["passed"]]
     if failing:
         detail = "; ".join(f"{r['check']} {r['dataset']}.{r['column_name']}: {r['failures']}" for r in failing)
         raise QualityGateError(f"{len(failing)} assertions failed: {detail}")
