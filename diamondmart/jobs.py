@@ -638,116 +638,3 @@ def restore_from_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     lay = daily.FACT
     replace_by_month(spark, live, copy, "game_date", lay.part_col, list(lay.cluster), lay.key)
     return read_table(spark, live, lay.part_col, schema).select(*facts.FCT_GAMES_COLUMNS)
-
-
-# DuckDB statements of the jobs' results that compose several datasets.
-
-def _jobs_sql() -> dict[str, str]:
-    from diamondmart.plans.aggregates import (AGG_FOCUS_TEAM_PERFORMANCE_SQL, AGG_TEAM_SEASON_STATS_SQL,
-                                              AGG_TEAM_STATS_SQL, agg_team_stats_sql, focus_performance_sql,
-                                              standings_sql)
-    from diamondmart.plans.analysis import DEDUP_LATEST_GAMES_SQL
-    from diamondmart.plans.dimensions import DIM_TEAMS_SQL, dim_teams_sql
-    from diamondmart.plans.facts import FCT_GAMES_SQL, FCT_POSTSEASON_SQL, fct_games_sql, fct_postseason_sql
-    from diamondmart.plans.sqltext import T1_SQL, with_ctes
-    from diamondmart.plans.staging import (STG_GAMES_SQL, STG_POSTSEASON_SQL, STG_SCHEDULES_SQL, STG_TEAMS_SQL,
-                                           stg_games_sql, stg_teams_sql)
-
-    def upsert(target: str, batch: str, lookback_days: int = 0) -> str:
-        return with_ctes({"target_": target, "batch_": batch,
-                          "kept_": f"SELECT * FROM batch_ WHERE game_date > "
-                                   f"(SELECT max(game_date) FROM target_) - {lookback_days}"}, """
-SELECT * FROM target_ t WHERE NOT EXISTS (SELECT 1 FROM kept_ k WHERE k.game_id = t.game_id)
-UNION ALL
-SELECT * FROM kept_""")
-
-    update_batch = fct_games_sql(stg_games_sql("game_updates"), T1_SQL, "games_wide")
-    fct_incremental = upsert(FCT_GAMES_SQL, update_batch)
-    early_post = ("(SELECT * FROM games_post_wide "
-                  f"WHERE startTime < TIMESTAMPTZ '{POSTSEASON_CUT.strftime('%Y-%m-%d %H:%M:%S')}+00')")
-    from diamondmart.plans.sqltext import T0_SQL
-    first_post = fct_postseason_sql(early_post, T0_SQL)
-    post_incremental = upsert(first_post, fct_postseason_sql("games_post_wide", T1_SQL))
-
-    def focus_games(fact: str) -> str:
-        return f"SELECT game_id, game_date FROM ({fact}) WHERE home_is_redsox OR away_is_redsox"
-
-    def count_of(sql: str) -> str:
-        return f"(SELECT count(*) FROM ({sql}))"
-
-    snapshot_rows = {
-        "fct_games": FCT_GAMES_SQL, "fct_postseason_games": FCT_POSTSEASON_SQL,
-        "agg_team_season_stats": AGG_TEAM_SEASON_STATS_SQL,
-        "agg_focus_team_performance": AGG_FOCUS_TEAM_PERFORMANCE_SQL, "dim_teams": DIM_TEAMS_SQL,
-        "dim_dates": "SELECT * FROM range(10951)",
-    }
-    day = SNAPSHOT_DAY.isoformat()
-    snapshots = "\nUNION ALL\n".join(
-        f"SELECT '{n}' AS table_name, DATE '{day}' AS snapshot_date, {count_of(s)} AS rows, "
-        f"DATE '{day}' + 7 AS expires_on" for n, s in snapshot_rows.items())
-    expired = "\nUNION ALL\n".join(
-        f"SELECT '{n}' AS table_name, CAST(d AS DATE) AS snapshot_date, {count_of(s)} AS rows "
-        f"FROM range(DATE '{day}' - 6, DATE '{day}' + 1, INTERVAL 1 DAY) AS t(d)" for n, s in snapshot_rows.items())
-
-    def build_counts(q: dict[str, str]) -> str:
-        return "\nUNION ALL\n".join(f"SELECT '{n}' AS dataset, {count_of(q[n])} AS rows" for n in daily.DATASETS)
-
-    full = {
-        "raw_games_wide": "SELECT * FROM games_wide", "raw_games_post_wide": "SELECT * FROM games_post_wide",
-        "raw_schedules": "SELECT * FROM schedules", "stg_games": STG_GAMES_SQL, "stg_postseason": STG_POSTSEASON_SQL,
-        "stg_schedules": STG_SCHEDULES_SQL, "stg_teams": STG_TEAMS_SQL, "dim_teams": DIM_TEAMS_SQL,
-        "dim_dates": "SELECT * FROM range(10951)", "fct_games": FCT_GAMES_SQL, "fct_postseason_games": FCT_POSTSEASON_SQL,
-        "agg_team_season_stats": AGG_TEAM_SEASON_STATS_SQL, "agg_team_stats": AGG_TEAM_STATS_SQL,
-        "agg_focus_team_performance": AGG_FOCUS_TEAM_PERFORMANCE_SQL,
-        "dash_focus_overview": AGG_FOCUS_TEAM_PERFORMANCE_SQL, "dash_league_comparison": AGG_TEAM_SEASON_STATS_SQL,
-        "dash_team_analysis": f"SELECT * FROM ({AGG_TEAM_STATS_SQL}) WHERE total_games >= 30",
-        "dash_game_analysis": focus_games(FCT_GAMES_SQL), "dash_postseason_summary": focus_games(FCT_POSTSEASON_SQL),
-    }
-    union = "(SELECT * FROM games_wide UNION ALL BY NAME SELECT * FROM game_updates)"
-    fct2 = upsert(FCT_GAMES_SQL, fct_games_sql(stg_games_sql(union), T1_SQL, union))
-    post2 = upsert(FCT_POSTSEASON_SQL, fct_postseason_sql("games_post_wide", T1_SQL, union))
-    standings2 = standings_sql(fct2)
-    team_stats2 = agg_team_stats_sql(union)
-    nxt = dict(full)
-    nxt.update({
-        "raw_games_wide": f"SELECT * FROM {union}", "stg_games": stg_games_sql(union),
-        "stg_teams": stg_teams_sql(union), "dim_teams": dim_teams_sql(union), "fct_games": fct2,
-        "fct_postseason_games": post2, "agg_team_season_stats": standings2, "agg_team_stats": team_stats2,
-        "agg_focus_team_performance": focus_performance_sql(standings2),
-        "dash_focus_overview": focus_performance_sql(standings2), "dash_league_comparison": standings2,
-        "dash_team_analysis": f"SELECT * FROM ({team_stats2}) WHERE total_games >= 30",
-        "dash_game_analysis": upsert(focus_games(FCT_GAMES_SQL), focus_games(fct2)),
-        "dash_postseason_summary": upsert(focus_games(FCT_POSTSEASON_SQL), focus_games(post2)),
-    })
-    return {
-        "load_raw_games": "SELECT * FROM games_wide",
-        "load_raw_postseason": "SELECT * FROM games_post_wide",
-        "load_raw_schedules": "SELECT * FROM schedules",
-        "fct_games_incremental": fct_incremental,
-        "fct_games_incremental_lookback": upsert(FCT_GAMES_SQL, update_batch, 3),
-        "fct_postseason_incremental": post_incremental,
-        "standings_from_latest_versions": standings_sql(
-            fct_games_sql(stg_games_sql(f"({DEDUP_LATEST_GAMES_SQL})"), T0_SQL)),
-        "read_as_of": FCT_GAMES_SQL,
-        "restore_from_snapshot": FCT_GAMES_SQL,
-        "snapshot_tables": snapshots,
-        "expire_snapshots": expired,
-        "daily_full_build": build_counts(full),
-        "daily_incremental_run": build_counts(nxt),
-    }
-
-
-_STATEMENTS = _jobs_sql()
-LOAD_RAW_GAMES_SQL = _STATEMENTS["load_raw_games"]
-LOAD_RAW_POSTSEASON_SQL = _STATEMENTS["load_raw_postseason"]
-LOAD_RAW_SCHEDULES_SQL = _STATEMENTS["load_raw_schedules"]
-FCT_GAMES_INCREMENTAL_SQL = _STATEMENTS["fct_games_incremental"]
-FCT_GAMES_INCREMENTAL_LOOKBACK_SQL = _STATEMENTS["fct_games_incremental_lookback"]
-FCT_POSTSEASON_INCREMENTAL_SQL = _STATEMENTS["fct_postseason_incremental"]
-STANDINGS_FROM_LATEST_VERSIONS_SQL = _STATEMENTS["standings_from_latest_versions"]
-READ_AS_OF_SQL = _STATEMENTS["read_as_of"]
-RESTORE_FROM_SNAPSHOT_SQL = _STATEMENTS["restore_from_snapshot"]
-SNAPSHOT_TABLES_SQL = _STATEMENTS["snapshot_tables"]
-EXPIRE_SNAPSHOTS_SQL = _STATEMENTS["expire_snapshots"]
-DAILY_FULL_BUILD_SQL = _STATEMENTS["daily_full_build"]
-DAILY_INCREMENTAL_RUN_SQL = _STATEMENTS["daily_incremental_run"]

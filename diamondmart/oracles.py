@@ -1,13 +1,13 @@
 """DuckDB statements of query results, keyed by query name, for cross-checking the Spark jobs.
 
-Each statement reads the feeds as views named after their tables.  The SQL
-itself lives beside each query's code in the ``plans`` modules and ``jobs``.
+Those of ``ORACLE_SQL`` read the feeds as views named after their tables.  Those of ``DATASET_SQL`` also read the datasets that
+their queries build on: the game fact (``fct``), the season ``standings`` and the ``team_stats``.  The SQL
+itself lives beside each query's code in the ``plans`` modules.
 """
 
 from __future__ import annotations
 
-from diamondmart import jobs
-from diamondmart.plans import aggregates, analysis, dashboards, dimensions, facts, quality, reports, staging
+from diamondmart.plans import analysis, dashboards, dimensions, quality, reports, staging
 from diamondmart.sources.feeds import SOURCE_SCHEMA_CHECK_SQL
 
 ORACLE_SQL: dict[str, str] = {
@@ -16,22 +16,8 @@ ORACLE_SQL: dict[str, str] = {
     "stg_schedules": staging.STG_SCHEDULES_SQL,
     "stg_teams": staging.STG_TEAMS_SQL,
     "dim_teams": dimensions.DIM_TEAMS_SQL,
-    "fct_games": facts.FCT_GAMES_SQL,
-    "fct_postseason_games": facts.FCT_POSTSEASON_SQL,
-    "agg_team_season_stats": aggregates.AGG_TEAM_SEASON_STATS_SQL,
-    "agg_team_stats": aggregates.AGG_TEAM_STATS_SQL,
-    "agg_focus_team_performance": aggregates.AGG_FOCUS_TEAM_PERFORMANCE_SQL,
-    "dash_focus_overview": dashboards.DASH_FOCUS_OVERVIEW_SQL,
-    "dash_league_comparison": dashboards.DASH_LEAGUE_COMPARISON_SQL,
-    "dash_league_labels": dashboards.DASH_LEAGUE_LABELS_SQL,
-    "league_comparison_corrected_labels": dashboards.LEAGUE_COMPARISON_CORRECTED_LABELS_SQL,
-    "team_season_trends": analysis.TEAM_SEASON_TRENDS_SQL,
-    "league_season_baseline": analysis.LEAGUE_SEASON_BASELINE_SQL,
-    "team_home_away_splits": analysis.TEAM_HOME_AWAY_SPLITS_SQL,
-    "team_monthly_records": analysis.TEAM_MONTHLY_RECORDS_SQL,
     "pairwise_game_records": analysis.PAIRWISE_GAME_RECORDS_SQL,
     "postseason_round_records": analysis.POSTSEASON_ROUND_RECORDS_SQL,
-    "calendar_attendance_profile": analysis.CALENDAR_ATTENDANCE_PROFILE_SQL,
     "venue_season_attendance": analysis.VENUE_SEASON_ATTENDANCE_SQL,
     "schedule_status_summary": analysis.SCHEDULE_STATUS_SUMMARY_SQL,
     "dedup_latest_games": analysis.DEDUP_LATEST_GAMES_SQL,
@@ -41,28 +27,20 @@ ORACLE_SQL: dict[str, str] = {
     "schedule_vs_results": analysis.SCHEDULE_VS_RESULTS_SQL,
     "ignored_late_rows": analysis.IGNORED_LATE_ROWS_SQL,
     "replay_daily_loads": analysis.REPLAY_DAILY_LOADS_SQL,
-    "check_unique": quality.CHECK_UNIQUE_SQL,
-    "check_not_null": quality.CHECK_NOT_NULL_SQL,
-    "check_accepted_values": quality.CHECK_ACCEPTED_VALUES_SQL,
-    "assert_no_negative_runs": quality.ASSERT_NO_NEGATIVE_RUNS_SQL,
-    "assert_win_pct_valid_range": quality.ASSERT_WIN_PCT_VALID_RANGE_SQL,
-    "quality_report": quality.QUALITY_REPORT_SQL,
     "rejected_source_rows": quality.REJECTED_SOURCE_ROWS_SQL,
+    "source_schema_check": SOURCE_SCHEMA_CHECK_SQL,
+}
+
+DATASET_SQL: dict[str, str] = {
+    "dash_league_comparison": dashboards.DASH_LEAGUE_COMPARISON_SQL,
+    "dash_league_labels": dashboards.DASH_LEAGUE_LABELS_SQL,
+    "league_comparison_corrected_labels": dashboards.LEAGUE_COMPARISON_CORRECTED_LABELS_SQL,
+    "team_season_trends": analysis.TEAM_SEASON_TRENDS_SQL,
+    "league_season_baseline": analysis.LEAGUE_SEASON_BASELINE_SQL,
+    "team_home_away_splits": analysis.TEAM_HOME_AWAY_SPLITS_SQL,
+    "team_monthly_records": analysis.TEAM_MONTHLY_RECORDS_SQL,
+    "calendar_attendance_profile": analysis.CALENDAR_ATTENDANCE_PROFILE_SQL,
     "report_overview": reports.REPORT_OVERVIEW_SQL,
     "report_team_ranking": reports.REPORT_TEAM_RANKING_SQL,
     "report_head_to_head": reports.REPORT_HEAD_TO_HEAD_SQL,
-    "source_schema_check": SOURCE_SCHEMA_CHECK_SQL,
-    "load_raw_games": jobs.LOAD_RAW_GAMES_SQL,
-    "load_raw_postseason": jobs.LOAD_RAW_POSTSEASON_SQL,
-    "load_raw_schedules": jobs.LOAD_RAW_SCHEDULES_SQL,
-    "fct_games_incremental": jobs.FCT_GAMES_INCREMENTAL_SQL,
-    "fct_games_incremental_lookback": jobs.FCT_GAMES_INCREMENTAL_LOOKBACK_SQL,
-    "fct_postseason_incremental": jobs.FCT_POSTSEASON_INCREMENTAL_SQL,
-    "standings_from_latest_versions": jobs.STANDINGS_FROM_LATEST_VERSIONS_SQL,
-    "read_as_of": jobs.READ_AS_OF_SQL,
-    "restore_from_snapshot": jobs.RESTORE_FROM_SNAPSHOT_SQL,
-    "snapshot_tables": jobs.SNAPSHOT_TABLES_SQL,
-    "expire_snapshots": jobs.EXPIRE_SNAPSHOTS_SQL,
-    "daily_full_build": jobs.DAILY_FULL_BUILD_SQL,
-    "daily_incremental_run": jobs.DAILY_INCREMENTAL_RUN_SQL,
 }

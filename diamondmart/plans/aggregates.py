@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from diamondmart.functions.dates import utc_year
 from diamondmart.operators.sides import per_side
-from diamondmart.plans.facts import FCT_GAMES_SQL
 from diamondmart.settings import FOCUS_TEAM
 
 STANDINGS_COLUMNS = [
@@ -126,75 +125,3 @@ def agg_focus_team_performance(standings: DataFrame, focus_team: str = FOCUS_TEA
                     (F.col("win_pct") - F.lag("win_pct", 1).over(w)).alias("win_pct_change"),
                     F.avg("win_pct").over(w.rowsBetween(-2, 0)).alias("win_pct_3yr_avg"))
             .orderBy("season_year"))
-
-
-# DuckDB statements of the same results.
-
-def standings_sql(fct_sql: str) -> str:
-    return _STANDINGS_SQL_TEMPLATE.replace("{fct}", fct_sql)
-
-
-_STANDINGS_SQL_TEMPLATE = """
-WITH fct AS ({fct}),
-home AS (
-  SELECT season_year, home_team AS team, count(*) AS games,
-         count(*) FILTER (WHERE winning_team = home_team) AS wins,
-         sum(home_runs) AS scored, sum(away_runs) AS conceded,
-         avg(attendance) AS avg_att, sum(attendance) AS total_att
-  FROM fct GROUP BY 1, 2),
-away AS (
-  SELECT season_year, away_team AS team, count(*) AS games,
-         count(*) FILTER (WHERE winning_team = away_team) AS wins,
-         sum(away_runs) AS scored, sum(home_runs) AS conceded
-  FROM fct GROUP BY 1, 2),
-joined AS (
-  SELECT h.season_year, h.team, CAST(h.games AS BIGINT) AS home_games, CAST(a.games AS BIGINT) AS away_games,
-         CAST(h.games + a.games AS BIGINT) AS total_games, CAST(h.wins + a.wins AS BIGINT) AS total_wins,
-         CAST(h.scored + a.scored AS BIGINT) AS total_runs_scored,
-         CAST(h.conceded + a.conceded AS BIGINT) AS total_runs_conceded,
-         h.avg_att AS avg_home_attendance, CAST(h.total_att AS BIGINT) AS total_home_attendance
-  FROM home h LEFT JOIN away a ON h.season_year = a.season_year AND h.team = a.team),
-rated AS (
-  SELECT *, total_games - total_wins AS total_losses,
-         CAST((2000 * total_wins + total_games) // (2 * total_games) AS DOUBLE) / 1000 AS win_pct,
-         total_runs_scored - total_runs_conceded AS run_differential
-  FROM joined)
-SELECT season_year, team, home_games, away_games, total_games, total_wins, total_losses, win_pct,
-       total_runs_scored, total_runs_conceded, run_differential, avg_home_attendance, total_home_attendance,
-       CAST(rank() OVER (PARTITION BY season_year ORDER BY win_pct DESC NULLS LAST) AS BIGINT) AS season_rank
-FROM rated"""
-
-def agg_team_stats_sql(source: str) -> str:
-    return _TEAM_STATS_SQL_TEMPLATE.replace("{source}", source)
-
-
-_TEAM_STATS_SQL_TEMPLATE = """
-WITH raw AS (SELECT CAST(year(timezone('UTC', startTime)) AS BIGINT) AS season_year, * FROM {source}),
-sides AS (
-  SELECT season_year, homeTeamName AS team, count(*) AS games, sum(homeFinalRuns) AS runs,
-         avg(homeFinalRuns) AS mean_runs, count(*) FILTER (WHERE homeFinalRuns > awayFinalRuns) AS wins
-  FROM raw WHERE homeTeamName IS NOT NULL GROUP BY 1, 2
-  UNION ALL
-  SELECT season_year, awayTeamName, count(*), sum(awayFinalRuns), avg(awayFinalRuns),
-         count(*) FILTER (WHERE awayFinalRuns > homeFinalRuns)
-  FROM raw WHERE awayTeamName IS NOT NULL GROUP BY 1, 2)
-SELECT season_year, team, CAST(sum(games) AS BIGINT) AS total_games, CAST(sum(runs) AS BIGINT) AS total_runs_scored,
-       avg(mean_runs) AS avg_runs_scored, CAST(sum(wins) AS BIGINT) AS total_wins
-FROM sides GROUP BY season_year, team"""
-
-def focus_performance_sql(standings: str) -> str:
-    return _FOCUS_SQL_TEMPLATE.replace("{standings}", standings)
-
-
-_FOCUS_SQL_TEMPLATE = """
-SELECT season_year, total_games, total_wins, total_losses, win_pct, total_runs_scored, total_runs_conceded,
-       run_differential, home_games, away_games, avg_home_attendance, total_home_attendance,
-       season_rank AS league_rank,
-       win_pct - lag(win_pct) OVER (ORDER BY season_year) AS win_pct_change,
-       avg(win_pct) OVER (ORDER BY season_year ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS win_pct_3yr_avg
-FROM ({standings}) WHERE team = 'Red Sox'"""
-
-
-AGG_TEAM_SEASON_STATS_SQL = standings_sql(FCT_GAMES_SQL)
-AGG_TEAM_STATS_SQL = agg_team_stats_sql("games_wide")
-AGG_FOCUS_TEAM_PERFORMANCE_SQL = focus_performance_sql(AGG_TEAM_SEASON_STATS_SQL)

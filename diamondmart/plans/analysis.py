@@ -19,9 +19,8 @@ from diamondmart.operators.joins import broadcast_if, persist_small
 from diamondmart.operators.latest import latest_version
 from diamondmart.operators.runs import run_lengths
 from diamondmart.operators.sides import per_side
-from diamondmart.plans.aggregates import AGG_TEAM_SEASON_STATS_SQL, team_trend_window
+from diamondmart.plans.aggregates import team_trend_window
 from diamondmart.plans.dimensions import DIM_DATES_SQL
-from diamondmart.plans.facts import FCT_GAMES_SQL
 from diamondmart.plans.sqltext import case_in, with_ctes
 from diamondmart.plans.staging import STG_GAMES_SQL, STG_SCHEDULES_SQL, STG_TEAMS_SQL, stg_games_sql
 from diamondmart.settings import FOCUS_TEAM
@@ -302,7 +301,7 @@ SELECT season_year, season_month, home_team AS team, TRUE AS is_home, winning_te
 UNION ALL
 SELECT season_year, season_month, away_team, FALSE, winning_team, win_type, away_runs, home_runs FROM fct"""
 
-TEAM_SEASON_TRENDS_SQL = with_ctes({"standings": AGG_TEAM_SEASON_STATS_SQL}, """
+TEAM_SEASON_TRENDS_SQL = """
 SELECT team, season_year, win_pct, total_runs_scored,
        win_pct - lag(win_pct, 1) OVER (PARTITION BY team ORDER BY season_year) AS win_pct_change,
        win_pct - lag(win_pct, 2) OVER (PARTITION BY team ORDER BY season_year) AS win_pct_2yr_change,
@@ -311,14 +310,14 @@ SELECT team, season_year, win_pct, total_runs_scored,
          AS win_pct_3yr_avg,
        avg(total_runs_scored) OVER (PARTITION BY team ORDER BY season_year
                                     ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS runs_scored_3yr_avg
-FROM standings""")
+FROM standings"""
 
-LEAGUE_SEASON_BASELINE_SQL = with_ctes({"standings": AGG_TEAM_SEASON_STATS_SQL}, """
+LEAGUE_SEASON_BASELINE_SQL = """
 SELECT season_year, count(*) AS teams, avg(win_pct) AS mean_win_pct, stddev_samp(win_pct) AS sd_win_pct,
        avg(total_runs_scored) AS mean_runs_scored, stddev_samp(total_runs_scored) AS sd_runs_scored
-FROM standings GROUP BY season_year""")
+FROM standings GROUP BY season_year"""
 
-TEAM_HOME_AWAY_SPLITS_SQL = with_ctes({"fct": FCT_GAMES_SQL, "sides": _SIDES}, """
+TEAM_HOME_AWAY_SPLITS_SQL = with_ctes({"sides": _SIDES}, """
 SELECT season_year, team,
        count(*) FILTER (WHERE is_home) AS home_games,
        count(*) FILTER (WHERE is_home AND winning_team = team) AS home_wins,
@@ -330,7 +329,7 @@ SELECT season_year, team,
        CAST(sum(conceded) FILTER (WHERE NOT is_home) AS BIGINT) AS away_conceded
 FROM sides WHERE team IS NOT NULL GROUP BY season_year, team""")
 
-TEAM_MONTHLY_RECORDS_SQL = with_ctes({"fct": FCT_GAMES_SQL, "sides": _SIDES}, """
+TEAM_MONTHLY_RECORDS_SQL = with_ctes({"sides": _SIDES}, """
 SELECT season_year, season_month, team, count(*) AS games,
        count(*) FILTER (WHERE winning_team = team) AS wins,
        count(*) - count(*) FILTER (WHERE winning_team = team) - count(*) FILTER (WHERE win_type = 'TIE') AS losses,
@@ -361,7 +360,7 @@ SELECT season_year, playoff_round, count(*) AS games, count(*) FILTER (WHERE won
        count(*) FILTER (WHERE won) > 0 AND playoff_round = 'World Series' AS won_world_series
 FROM g GROUP BY season_year, playoff_round"""
 
-CALENDAR_ATTENDANCE_PROFILE_SQL = with_ctes({"fct": FCT_GAMES_SQL, "cal": DIM_DATES_SQL}, """
+CALENDAR_ATTENDANCE_PROFILE_SQL = with_ctes({"cal": DIM_DATES_SQL}, """
 SELECT f.season_year, c.day_name, c.is_weekend, count(*) AS games, avg(f.attendance) AS avg_attendance,
        avg(f.total_runs) AS avg_total_runs
 FROM fct f LEFT JOIN cal c ON f.game_date = c.date

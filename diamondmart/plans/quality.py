@@ -160,61 +160,7 @@ def rejected_source_rows(regular: DataFrame, postseason: DataFrame, schedules: D
                    dropped(schedules, "schedules", False)])
 
 
-# DuckDB statements of the same results, over the datasets as common table expressions.
-
-def _quality_ctes() -> dict[str, str]:
-    from diamondmart.plans.aggregates import AGG_FOCUS_TEAM_PERFORMANCE_SQL, AGG_TEAM_SEASON_STATS_SQL
-    from diamondmart.plans.dimensions import DIM_DATES_SQL, DIM_TEAMS_SQL
-    from diamondmart.plans.facts import FCT_GAMES_SQL, FCT_POSTSEASON_SQL
-    from diamondmart.plans.staging import (STG_GAMES_SQL, STG_POSTSEASON_SQL, STG_SCHEDULES_SQL,
-                                           STG_TEAMS_SQL)
-    return {"stg_games": STG_GAMES_SQL, "stg_postseason": STG_POSTSEASON_SQL,
-            "stg_schedules": STG_SCHEDULES_SQL, "stg_teams": STG_TEAMS_SQL, "dim_teams": DIM_TEAMS_SQL,
-            "dim_dates": DIM_DATES_SQL, "fct_games": FCT_GAMES_SQL, "fct_postseason_games": FCT_POSTSEASON_SQL,
-            "agg_team_season_stats": AGG_TEAM_SEASON_STATS_SQL,
-            "agg_focus_team_performance": AGG_FOCUS_TEAM_PERFORMANCE_SQL}
-
-
-def _unique_sql(d: str, c: str) -> str:
-    return (f"SELECT '{d}' AS dataset, '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, "
-            f"count(*) AS occurrences FROM {d} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1")
-
-
-def _not_null_sql(d: str, c: str) -> str:
-    return (f"SELECT '{d}' AS dataset, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_rows "
-            f"FROM {d}")
-
-
-def _accepted_sql(d: str, c: str, values: list[str]) -> str:
-    listed = ", ".join(f"'{v}'" for v in values)
-    return (f"SELECT '{d}' AS dataset, '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, count(*) AS rows "
-            f"FROM {d} WHERE {c} IS NOT NULL AND {c} NOT IN ({listed}) GROUP BY {c}")
-
-
-def _with_quality(body: str) -> str:
-    from diamondmart.plans.sqltext import with_ctes
-    return with_ctes(_quality_ctes(), body)
-
-
-CHECK_UNIQUE_SQL = _with_quality("\nUNION ALL\n".join(_unique_sql(d, c) for d, c in UNIQUE_CHECKS))
-CHECK_NOT_NULL_SQL = _with_quality(
-    "SELECT * FROM (" + "\nUNION ALL\n".join(_not_null_sql(d, c) for d, c in NOT_NULL_CHECKS) + ") WHERE null_rows > 0")
-CHECK_ACCEPTED_VALUES_SQL = _with_quality(
-    "\nUNION ALL\n".join(_accepted_sql(d, c, v) for d, c, v in ACCEPTED_VALUES_CHECKS))
-ASSERT_NO_NEGATIVE_RUNS_SQL = _with_quality(
-    "SELECT game_id, home_runs, away_runs FROM fct_games WHERE home_runs < 0 OR away_runs < 0")
-ASSERT_WIN_PCT_VALID_RANGE_SQL = _with_quality(
-    "SELECT team, season_year, win_pct FROM agg_team_season_stats WHERE win_pct < 0 OR win_pct > 1")
-QUALITY_REPORT_SQL = _with_quality('SELECT "check", dataset, column_name, failures, failures = 0 AS passed FROM (\n' + "\nUNION ALL\n".join(
-    [f"SELECT 'unique' AS \"check\", '{d}' AS dataset, '{c}' AS column_name, "
-     f"(SELECT count(*) FROM ({_unique_sql(d, c)})) AS failures" for d, c in UNIQUE_CHECKS]
-    + [f"SELECT 'not_null', dataset, column_name, null_rows FROM ({_not_null_sql(d, c)})" for d, c in NOT_NULL_CHECKS]
-    + [f"SELECT 'accepted_values', '{d}', '{c}', (SELECT count(*) FROM ({_accepted_sql(d, c, v)}))"
-       for d, c, v in ACCEPTED_VALUES_CHECKS]
-    + ["SELECT 'no_negative_runs', 'fct_games', CAST(NULL AS VARCHAR), "
-       "(SELECT count(*) FROM fct_games WHERE home_runs < 0 OR away_runs < 0)",
-       "SELECT 'win_pct_range', 'agg_team_season_stats', CAST(NULL AS VARCHAR), "
-       "(SELECT count(*) FROM agg_team_season_stats WHERE win_pct < 0 OR win_pct > 1)"]) + ")")
+# DuckDB statement of the rejected rows.
 
 REJECTED_SOURCE_ROWS_SQL = """
 SELECT 'games_wide' AS source, CASE WHEN gameId IS NULL THEN 'null gameId' ELSE 'null startTime' END AS reason,

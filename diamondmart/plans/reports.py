@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from diamondmart.operators.joins import broadcast_if, persist_small
+from diamondmart.plans.dashboards import DASH_LEAGUE_COMPARISON_SQL
+from diamondmart.plans.dimensions import DIM_TEAMS_SQL
+from diamondmart.plans.sqltext import with_ctes
 from diamondmart.settings import FOCUS_TEAM
 
 
@@ -56,29 +59,22 @@ def report_game_results(dash_games: DataFrame, dash_postseason: DataFrame) -> Da
             .orderBy("game_date", "game_id"))
 
 
-# DuckDB statements of the same results.
+# DuckDB statements of the same results, over the season standings and the team stats as views of those names.
 
-def _report_sql():
-    from diamondmart.plans.aggregates import AGG_TEAM_SEASON_STATS_SQL, AGG_TEAM_STATS_SQL
-    from diamondmart.plans.dashboards import DASH_LEAGUE_COMPARISON_SQL
-    from diamondmart.plans.dimensions import DIM_TEAMS_SQL
-    from diamondmart.plans.sqltext import with_ctes
-    overview = with_ctes({"standings": AGG_TEAM_SEASON_STATS_SQL}, """
+REPORT_OVERVIEW_SQL = """
 SELECT season_year, total_games, total_wins, win_pct, season_rank, total_runs_scored, league_avg_runs,
        total_runs_scored - league_avg_runs AS runs_vs_league_avg
 FROM (SELECT *, avg(total_runs_scored) OVER (PARTITION BY season_year) AS league_avg_runs FROM standings)
-WHERE team = 'Red Sox' AND season_year BETWEEN 2012 AND 2018""")
-    ranking = with_ctes({"ts": AGG_TEAM_STATS_SQL, "dt": DIM_TEAMS_SQL}, """
+WHERE team = 'Red Sox' AND season_year BETWEEN 2012 AND 2018"""
+
+REPORT_TEAM_RANKING_SQL = with_ctes({"dt": DIM_TEAMS_SQL}, """
 SELECT season_year, team, division, total_games, avg_runs_per_game, win_pct,
        rank() OVER (ORDER BY avg_runs_per_game DESC NULLS LAST) AS runs_rank
 FROM (SELECT ts.season_year, ts.team, d.division, ts.total_games, ts.avg_runs_scored AS avg_runs_per_game,
              CAST(ts.total_wins AS DOUBLE) / ts.total_games AS win_pct
-      FROM ts LEFT JOIN (SELECT DISTINCT team_name, division FROM dt) d ON ts.team = d.team_name
+      FROM team_stats ts LEFT JOIN (SELECT DISTINCT team_name, division FROM dt) d ON ts.team = d.team_name
       WHERE ts.season_year = 2016 AND ts.total_games >= 30 AND d.division = 'AL East')""")
-    head_to_head = with_ctes({"c": DASH_LEAGUE_COMPARISON_SQL}, """
+
+REPORT_HEAD_TO_HEAD_SQL = with_ctes({"c": DASH_LEAGUE_COMPARISON_SQL}, """
 SELECT team, win_pct, season_rank, win_pct_vs_avg, redsox_win_pct, redsox_rank, vs_redsox_comparison
 FROM c WHERE season_year = 2016 AND team IN ('Yankees', 'Rays', 'Orioles', 'Red Sox')""")
-    return overview, ranking, head_to_head
-
-
-REPORT_OVERVIEW_SQL, REPORT_TEAM_RANKING_SQL, REPORT_HEAD_TO_HEAD_SQL = _report_sql()

@@ -117,7 +117,6 @@ WHERE gameId IS NOT NULL AND startTime IS NOT NULL"""
 
 
 STG_GAMES_SQL = stg_games_sql("games_wide")
-STG_GAME_UPDATES_SQL = stg_games_sql("game_updates")
 
 STG_POSTSEASON_SQL = """
 SELECT gameId AS game_id,

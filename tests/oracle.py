@@ -11,12 +11,14 @@ import duckdb
 FEEDS = ["games_wide", "game_updates", "games_post_wide", "schedules"]
 
 
-def duckdb_rows(source_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+def duckdb_rows(source_dir: str, sql: str, datasets: dict[str, str]) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in FEEDS:
         path = os.path.join(source_dir, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    for name, path in datasets.items():
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}/*.parquet')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
@@ -61,9 +63,10 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
     return df.columns, [tuple(r) for r in df.collect()]
 
 
-def assert_same(df, source_dir: str, sql: str) -> None:
+def assert_same(df, source_dir: str, sql: str, datasets: dict[str, str] | None = None) -> None:
+    """``datasets`` names folders of stored tables that the statement reads besides the feeds."""
     cols, srows = spark_rows(df)
-    dcols, drows = duckdb_rows(source_dir, sql)
+    dcols, drows = duckdb_rows(source_dir, sql, datasets or {})
     assert dcols == cols, (dcols, cols)
     a, b = normalized(srows), normalized(drows)
     assert len(a) == len(b), f"row counts differ: spark {len(a)} duckdb {len(b)}"

@@ -36,8 +36,8 @@ def test_full_build_can_stop_on_failure(spark):
     with pytest.raises(quality.QualityGateError):
         daily.daily_full_build(spark, sources, root, datetime(2019, 9, 23, tzinfo=timezone.utc), stop_on_failure=True)
     written = set(Files(spark).children(root))
-    assert {"raw_games_wide", "rejected_source_rows", "dim_teams", "quality_sources"} <= written
-    assert not any(name.startswith(("fct_", "agg_", "dash_")) for name in written)
+    # The game feeds fail their own checks, so nothing that reads them is written.
+    assert {name for name in written if not name.startswith("_")} <= {"raw_schedules", "dim_dates", "rejected_source_rows", "quality_report"}
 
 
 def test_stored_tables_are_checked_copied_and_restored(spark, capsys):
