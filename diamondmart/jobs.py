@@ -43,6 +43,13 @@ def _sources(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     return {n: _feed(spark, source_dir, n) for n in (feeds.REGULAR, feeds.POSTSEASON, feeds.SCHEDULES)}
 
 
+def _once(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    """Store what several steps read, so that it is computed once."""
+    path = new_work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def _written(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
     """Store a table in a fresh folder (replacing it) and return it as read back."""
     path = new_work_dir(spark, name)
@@ -69,9 +76,10 @@ def _fct_games(spark, source_dir, load_time=T0):
     return facts.fct_games(stg.stg_games(raw), dims.dim_teams(stg.stg_teams(raw)), load_time)
 
 
-def _fct_postseason(spark, source_dir, load_time=T0, raw_post=None):
+def _fct_postseason(spark, source_dir, load_time=T0, raw_post=None, teams=None):
     raw_post = raw_post if raw_post is not None else _feed(spark, source_dir, feeds.POSTSEASON)
-    return facts.fct_postseason_games(stg.stg_postseason(raw_post), _dim_teams(spark, source_dir), load_time)
+    teams = teams if teams is not None else _dim_teams(spark, source_dir)
+    return facts.fct_postseason_games(stg.stg_postseason(raw_post), teams, load_time)
 
 
 def _standings(spark, source_dir):
@@ -229,9 +237,10 @@ def fct_postseason_incremental(spark: SparkSession, source_dir: str) -> DataFram
     path = new_work_dir(spark, "fct_postseason_games")
     lay = daily.FACT
     raw_post = _feed(spark, source_dir, feeds.POSTSEASON)
-    first = _fct_postseason(spark, source_dir, T0, raw_post.where(F.col("startTime") < F.lit(POSTSEASON_CUT)))
+    teams = _once(spark, "teams", _dim_teams(spark, source_dir))
+    first = _fct_postseason(spark, source_dir, T0, raw_post.where(F.col("startTime") < F.lit(POSTSEASON_CUT)), teams)
     upsert_months(spark, path, first, "game_id", "game_date", lay.part_col, first.schema, list(lay.cluster))
-    second = _fct_postseason(spark, source_dir, T1, raw_post)
+    second = _fct_postseason(spark, source_dir, T1, raw_post, teams)
     upsert_months(spark, path, second, "game_id", "game_date", lay.part_col, first.schema, list(lay.cluster))
     return read_table(spark, path, lay.part_col, first.schema)
 
@@ -307,8 +316,7 @@ def league_comparison_corrected_labels(spark: SparkSession, source_dir: str) ->
 
 def dash_team_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
     """Club-season offense report against season baselines, stored and read back."""
-    return _written(spark, "dash_team_analysis", dash.dash_team_analysis(_team_stats(spark, source_dir),
-                                                                         load_time=T0))
+    return _written(spark, "dash_team_analysis", dash.dash_team_analysis(agg_team_stats(spark, source_dir), load_time=T0))
 
 
 def dash_game_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -497,33 +505,31 @@ def ignored_late_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def replay_daily_loads(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fact a daily strict upsert would hold, replayed by arrival day."""
-    return an.replay_daily_loads(stg.stg_games(_raw_games(spark, source_dir), keep=("updatedAt",)))
+    rows = stg.stg_games(_raw_games(spark, source_dir), keep=("updatedAt",))
+    needed = ["game_id", "game_date", "home_team", "away_team", "home_runs", "away_runs", "updatedAt"]
+    return an.replay_daily_loads(_once(spark, "replayed-games", rows.select(needed)))
 
 
 # Data quality.
 
-def _quality_tables(spark, source_dir) -> dict[str, DataFrame]:
-    """All checked datasets; those that many checks read are stored once."""
-    def once(name: str, df: DataFrame) -> DataFrame:
-        path = new_work_dir(spark, f"checked-{name}")
-        df.write.parquet(path)
-        return spark.read.schema(df.schema).parquet(path)
-
+def _quality_tables(spark, source_dir, with_standings: bool = True) -> dict[str, DataFrame]:
+    """The checked datasets; those that many checks read are stored once."""
     s = _sources(spark, source_dir)
     raw = s[feeds.REGULAR]
-    st = once("stg_teams", stg.stg_teams(raw))
+    st = _once(spark, "checked-teams", stg.stg_teams(raw))
     dt = dims.dim_teams(st)
     staged = stg.stg_games(raw)
-    fct = once("fct_games", facts.fct_games(staged, dt, T0))
-    standings = once("agg_team_season_stats", agg.agg_team_season_stats(fct))
-    return {
+    fct = _once(spark, "checked-games", facts.fct_games(staged, dt, T0))
+    tables = {}
+    if with_standings:
+        standings = _once(spark, "checked-standings", agg.agg_team_season_stats(fct))
+        tables = {"agg_team_season_stats": standings, "agg_focus_team_performance": agg.agg_focus_team_performance(standings)}
+    return tables | {
         "games_wide": raw, "schedules": s[feeds.SCHEDULES], "games_post_wide": s[feeds.POSTSEASON],
         "stg_games": staged, "stg_postseason": stg.stg_postseason(s[feeds.POSTSEASON]),
         "stg_schedules": stg.stg_schedules(s[feeds.SCHEDULES]), "stg_teams": st, "dim_teams": dt,
         "dim_dates": dims.dim_dates(spark), "fct_games": fct,
         "fct_postseason_games": facts.fct_postseason_games(stg.stg_postseason(s[feeds.POSTSEASON]), dt, T0),
-        "agg_team_season_stats": standings,
-        "agg_focus_team_performance": agg.agg_focus_team_performance(standings),
     }
 
 
@@ -539,7 +545,7 @@ def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_accepted_values(spark: SparkSession, source_dir: str) -> DataFrame:
     """Values outside the accepted lists of the five checked columns."""
-    return qa.check_accepted_values(_quality_tables(spark, source_dir))
+    return qa.check_accepted_values(_quality_tables(spark, source_dir, with_standings=False))
 
 
 def assert_no_negative_runs(spark: SparkSession, source_dir: str) -> DataFrame:

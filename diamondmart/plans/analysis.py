@@ -194,8 +194,13 @@ def game_version_history(raw_games: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def duplicate_game_report(raw_games: DataFrame) -> DataFrame:
-    """Every game id delivered more than once, and how its copies differ."""
-    g = raw_games.where(F.col("gameId").isNotNull()).groupBy("gameId").agg(
+    """Every game id delivered more than once, and how its copies differ.
+
+    Repeated ids are found first, from the id column alone, so only their rows are counted by value.
+    """
+    repeated = raw_games.where(F.col("gameId").isNotNull()).groupBy("gameId").count().where("count >= 2").select("gameId")
+    repeated, small = persist_small(repeated)
+    return raw_games.join(broadcast_if(repeated, small), "gameId", "left_semi").groupBy("gameId").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("ingestSeq").alias("versions"),
         # A struct is never null, so a null score or date counts as a value of its own.
@@ -203,7 +208,6 @@ def duplicate_game_report(raw_games: DataFrame) -> DataFrame:
         F.count_distinct(F.struct(utc_date(F.col("startTime")).alias("d"))).alias("date_variants"),
         F.min("updatedAt").alias("first_update"),
         F.max("updatedAt").alias("last_update"))
-    return g.where(F.col("rows") >= 2)
 
 
 def team_identity_conflicts(stg_teams: DataFrame) -> DataFrame:
