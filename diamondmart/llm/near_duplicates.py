@@ -12,9 +12,8 @@ once in eight million, and bands and estimates together about once in six millio
 Equal sets are one candidate, however many documents have them.  The members of a
 band are first compared with its most central set only, the one that shares the
 most bands with others.  What is then still apart is compared across the components that the
-band holds: first with its likeliest partners, then with all.  Large bands
-do this in blocks inside tasks, which give out likely pairs only: there the smallest
-hashes of both sets sharpen the estimate, and decide alone for short texts.
+band holds.  Large bands do this in blocks of full sets inside tasks, which give out links only, and of those no more
+than it takes to join the components.  Sets that share several bands are compared in the first of them.
 
 Texts without words (or null) have an empty set and are linked with nothing;
 texts shorter than a shingle are one shingle.
@@ -39,11 +38,8 @@ REGISTERS = BANDS * ROWS
 MANTISSA_BITS = 10
 #: Estimates this far below the threshold are six standard deviations off.
 ESTIMATE_MARGIN = 0.17
-#: Bands up to the first size are compared by a join, larger ones in blocks of the second size.
-SMALL_BAND, BLOCK = 16, 2048
-LIKELIEST = 4
-#: Smallest hashes of a set that go into large bands, and six standard deviations of their estimate averaged with the registers'.
-LEAST_HASHES, SHARP_MARGIN = 256, 0.113
+#: Bands up to this size are compared by a join, larger ones in blocks of so many sets and shingles at most on average.
+SMALL_BAND, BLOCK_SETS, BLOCK_SHINGLES = 16, 2048, 1 << 20
 
 _RANDOM = np.random.Generator(np.random.PCG64(7))
 _FACTORS = (_RANDOM.integers(0, 2**31, REGISTERS, dtype=np.uint32) * np.uint32(2) + np.uint32(1))[:, None]
@@ -120,24 +116,6 @@ def shared_members(a: pa.Array, b: pa.Array) -> pa.Array:
                      for i, j, k, l in zip(to_left, to_left[1:], to_right, to_right[1:])], pa.int64())
 
 
-def least_hashes(lists: pa.Array) -> np.ndarray:
-    """The smallest hashes of each set, one row each, filled up with the largest number."""
-    sizes = lists.value_lengths().to_numpy(zero_copy_only=False)
-    rows = np.full((len(sizes), LEAST_HASHES), 2**32 - 1, np.uint32)
-    rows[np.arange(LEAST_HASHES) < sizes[:, None]] = lists.flatten().to_numpy(zero_copy_only=False).view(np.uint32)
-    return rows
-
-
-def similarity_of_least(one: np.ndarray, others: np.ndarray, one_whole: bool, whole: np.ndarray) -> np.ndarray:
-    """Similarity of a set to others from their smallest hashes, up to where both sides are known; exact for whole sets."""
-    top = np.uint32(2**32 - 2)
-    known = np.minimum(top if one_whole else one[-1], np.where(whole, top, others[:, -1]))
-    inside = others <= known[:, None]
-    at = np.searchsorted(one, others).clip(max=LEAST_HASHES - 1)
-    common = ((one[at] == others) & inside).sum(axis=1)
-    return common / np.maximum(np.searchsorted(one, known, side="right") + inside.sum(axis=1) - common, 1)
-
-
 def _members(text: Column, shingle_words: int) -> Column:
     @text_udf("array<long>")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -156,53 +134,59 @@ def _beside(pairs: DataFrame, table: DataFrame, *columns: str) -> DataFrame:
     return pairs
 
 
-def _across(banded: DataFrame, components: DataFrame, sets: DataFrame, full: DataFrame, percent: int, likeliest: int | None) -> DataFrame:
-    """Pairs of sets that share a band but no component.
-
-    From bands of more than ``SMALL_BAND`` sets come only pairs whose estimate is near the threshold,
-    and of those the ``likeliest`` partners of each set if that is given.
-    """
+def _joining_links(percent: int):
+    """Links between the components of one block of a band, enough to join all that belong together."""
+
+    def links(table: pa.Table) -> pa.Table:
+        ids, components, sizes, band, side = (table[c].to_numpy() for c in ("set_id", "component", "size", "at", "side"))
+        marks = np.frombuffer(b"".join(table["registers"].to_pylist()), "<u2").reshape(-1, REGISTERS)
+        lists = table["members"].combine_chunks()
+        members, ends = lists.flatten().to_numpy(zero_copy_only=False), np.append(0, np.cumsum(lists.value_lengths().to_numpy()))
+        names, component, counts = np.unique(components, return_inverse=True, return_counts=True)
+        joined, found = np.arange(len(names)), []
+        # Of two components at least one is not the largest, so its sets are compared with all others.
+        outside = component != counts.argmax()
+        split = side.min() != side.max()
+        for one in np.flatnonzero(outside):
+            others = (joined[component] != joined[component[one]]) & (~outside | (np.arange(len(ids)) > one))
+            others &= 100 * np.minimum(sizes, sizes[one]) >= percent * np.maximum(sizes, sizes[one])
+            others = np.flatnonzero(others & (side != side[one]) if split else others)
+            same = marks[others] == marks[one]
+            near = same.mean(axis=1) >= percent / 100 - ESTIMATE_MARGIN
+            near &= same.reshape(-1, BANDS, ROWS).all(axis=2).argmax(axis=1) == band[one]
+            own = members[ends[one]:ends[one + 1]]
+            for other in others[near][np.argsort(-same[near].mean(axis=1), kind="stable")]:
+                if joined[component[other]] == joined[component[one]]:
+                    continue
+                its = members[ends[other]:ends[other + 1]]
+                common = int((own[np.searchsorted(own, its).clip(max=len(own) - 1)] == its).sum())
+                if 100 * common >= percent * (len(own) + len(its) - common):
+                    found.append((max(ids[one], ids[other]), min(ids[one], ids[other])))
+                    joined[joined == joined[component[other]]] = joined[component[one]]
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+    return links
+
+
+def _across(banded: DataFrame, components: DataFrame, sets: DataFrame, full: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """For sets that share a band but no component: all pairs from small bands, and joining links from large ones."""
     labelled = banded.join(components.withColumnRenamed("node", "set_id"), "set_id", "left").select(
-        "band", "n", "set_id", F.coalesce("component", "set_id").alias("component"))
+        "band", "at", "n", "set_id", F.coalesce("component", "set_id").alias("component"))
     split = labelled.groupBy("band").agg(F.min("component").alias("first"), F.max("component").alias("last")).where("first < last")
-    apart = labelled.join(split.select("band", "first"), "band")
+    apart = labelled.join(split.select("band"), "band")
     small, large = apart.where(F.col("n") <= SMALL_BAND), apart.where(F.col("n") > SMALL_BAND)
     pairs = small.alias("x").join(small.alias("y"), "band").where("x.component <> y.component and x.set_id > y.set_id").select(
-        F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"))
-
-    least = F.transform(F.slice("members", 1, LEAST_HASHES), lambda h: F.shiftright(h, 32).cast("int"))
-    known = sets.select("set_id", "size", "registers").join(full.select("set_id", least.alias("least")), "set_id")
-    large = large.join(known, "set_id").withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int"))
-    own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
-    spread = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    columns = ["band", "set_id", "component", "size", "registers", "least"]
-    left = large.where("component <> first").select(*columns, own.alias("i"), spread.alias("j"))
-    right = large.select(*columns, own.alias("j"), spread.alias("i")).toDF(*columns, "j", "i")
-
-    def compare(ones: pa.Table, others: pa.Table) -> pa.Table:
-        a, b = (t["set_id"].to_numpy() for t in (ones, others))
-        found = [np.zeros((0, 2), np.int64)]
-        if len(a) and len(b):
-            marks = np.frombuffer(b"".join(others["registers"].to_pylist()), "<u2").reshape(-1, REGISTERS)
-            of_b, size_b = others["component"].to_numpy(), others["size"].to_numpy()
-            least_a, least_b = (least_hashes(t["least"].combine_chunks()) for t in (ones, others))
-            for one, component, size, packed, least in zip(a, ones["component"].to_numpy(), ones["size"].to_numpy(),
-                                                           ones["registers"].to_pylist(), least_a):
-                likely = np.flatnonzero((of_b != component) & (100 * np.minimum(size, size_b) >= percent * np.maximum(size, size_b)))
-                same = (marks[likely] == np.frombuffer(packed, "<u2")).mean(axis=1)
-                likely, same = likely[same >= percent / 100 - ESTIMATE_MARGIN], same[same >= percent / 100 - ESTIMATE_MARGIN]
-                whole = size_b[likely] <= LEAST_HASHES
-                sharp = similarity_of_least(least, least_b[likely], size <= LEAST_HASHES, whole)
-                near = np.where(whole & (size <= LEAST_HASHES), sharp >= percent / 100 - 0.01, (same + sharp) / 2 >= percent / 100 - SHARP_MARGIN)
-                likely, same = likely[near], same[near]
-                if likeliest:
-                    likely = likely[np.argsort(-same, kind="stable")[:likeliest]]
-                found.append(np.stack([np.maximum(one, b[likely]), np.minimum(one, b[likely])], axis=1))
-        pairs = np.unique(np.concatenate(found), axis=0)
-        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
-
-    key = ["band", "i", "j"]
-    return pairs.union(left.groupBy(key).cogroup(right.groupBy(key)).applyInArrow(compare, "a long, b long")).distinct()
+        F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct()
+
+    # Each set goes to its own block and, beside every other one, to the blocks of pairs.
+    large = large.join(sets.select("set_id", "size", "registers"), "set_id")
+    blocks = large.groupBy("band").agg(F.greatest(F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("size") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
+    large = large.join(blocks, "band").join(full, "set_id")
+    side = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
+    large = large.select("band", "at", "set_id", "component", "size", "registers", "members", side.alias("side"),
+                         F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    block = F.least("side", "other").alias("i"), F.greatest("side", "other").alias("j")
+    return pairs, large.groupBy("band", *block).applyInArrow(_joining_links(percent), "a long, b long").distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -220,7 +204,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     sets = stored(sketches.where("size > 0").groupBy(key).agg(F.min(F.struct("doc_id", "registers")).alias("least"))
                   .select(*key, F.col("least.doc_id").alias("set_id"), "least.registers"), f"{folder}/sets")
 
-    members = sets.select("set_id", F.explode(band_keys("registers")).alias("band"))
+    members = sets.select("set_id", F.posexplode(band_keys("registers")).alias("at", "band"))
     shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     banded = stored(members.join(shared, "band"), f"{folder}/banded")
     weights = banded.groupBy("set_id").agg(F.sum("n").alias("weight"))
@@ -243,13 +227,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
     links = stored(confirmed(stars), f"{folder}/links-stars")
     components = stored(connected_components(spark, links, f"{folder}/stars-joined"), f"{folder}/components-stars")
-    tried = stars
-    for step, likeliest in (("likely", LIKELIEST), ("all", None)):
-        pairs = stored(_across(banded, components, sets, full, percent, likeliest).join(tried, ["a", "b"], "left_anti"), f"{folder}/pairs-{step}")
-        found = stored(confirmed(pairs), f"{folder}/links-{step}")
-        tried, links = tried.union(pairs), links.union(found)
-        if not found.isEmpty():
-            components = stored(connected_components(spark, links, f"{folder}/{step}-joined"), f"{folder}/components-{step}")
+    pairs, joining = _across(banded, components, sets, full, percent)
+    links = links.union(stored(confirmed(pairs.join(stars, ["a", "b"], "left_anti")), f"{folder}/links-small")).union(
+        stored(joining, f"{folder}/links-large"))
+    components = connected_components(spark, links, f"{folder}/joined")
 
     named = sets.select(*key, "set_id").join(components.withColumnRenamed("node", "set_id"), "set_id", "left").select(
         *key, F.coalesce("component", "set_id").alias("component"))
