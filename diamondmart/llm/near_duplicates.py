@@ -141,7 +141,7 @@ def _joining_links(percent: int):
         ids, components, sizes, band, side = (table[c].to_numpy() for c in ("set_id", "component", "size", "at", "side"))
         marks = np.frombuffer(b"".join(table["registers"].to_pylist()), "<u2").reshape(-1, REGISTERS)
         lists = table["members"].combine_chunks()
-        members, ends = lists.flatten().to_numpy(zero_copy_only=False), np.append(0, np.cumsum(lists.value_lengths().to_numpy()))
+        members, ends = lists.flatten().to_numpy(zero_copy_only=False).view(np.uint64), np.append(0, np.cumsum(lists.value_lengths().to_numpy()))
         names, component, counts = np.unique(components, return_inverse=True, return_counts=True)
         joined, found = np.arange(len(names)), []
         # Of two components at least one is not the largest, so its sets are compared with all others.

@@ -7,6 +7,7 @@ import zlib
 from urllib.parse import quote
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from diamondmart.llm import decontamination, near_duplicates, repeated_passages, secrets, toxicity
@@ -28,7 +29,10 @@ def near_copies():
     return texts
 
 
-def test_components_equal_all_pairs(documents, odd_texts):
+@pytest.mark.parametrize("small_band, block_sets", [(near_duplicates.SMALL_BAND, near_duplicates.BLOCK_SETS), (1, 2048), (1, 20)])
+def test_components_equal_all_pairs(documents, odd_texts, monkeypatch, small_band, block_sets):
+    monkeypatch.setattr(near_duplicates, "SMALL_BAND", small_band)
+    monkeypatch.setattr(near_duplicates, "BLOCK_SETS", block_sets)
     texts = odd_texts + near_copies() + ["One two", "short text here", "short text HERE"]
     sets = [frozenset(zip(w, w[1:])) if len(w) > 1 else frozenset([tuple(w)] if w else [])
             for w in (WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) for t in texts)]
