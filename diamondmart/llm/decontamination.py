@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from diamondmart.llm.words import Words, in_slices, mix, slice_hashes, text_udf, word_blocks
 
 STRIDE, STEPS, REPETITIONS = 4, 14, 3
-WALKED_WORDS = 15
+WALKED_WORDS = 26
 EDITED_SHARE = 0.2
 #: Items sent to the tasks at once, and the bytes of text that they may have together.
 ITEM_BLOCK, ITEM_BLOCK_BYTES = 20_000, 16 << 20

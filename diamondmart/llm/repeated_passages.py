@@ -122,29 +122,30 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """Per document: n_words, n_removed and the kept text.
 
     A word goes if some run of ``window`` words over it also starts in a document with a
-    smaller doc_id.  ``docs`` needs doc_id and text; other columns are ignored.
+    smaller doc_id.  Rows with the same doc_id are versions of one document and take nothing from each other.
+    ``docs`` needs doc_id and text; other columns are ignored.
     """
     folder = new_work_dir(docs.sparkSession, "repeated-passages")
-    docs = docs.select("doc_id", "text")
-    key = ["seed", "around", "left", "size"]
-    spans = stored(docs.select("doc_id", F.explode(spans_of(F.col("text"), window)).alias("s")).select("doc_id", "s.*"), f"{folder}/spans")
+    docs = docs.select("doc_id", F.xxhash64("text").alias("version"), "text")
+    row, key = ["doc_id", "version"], ["seed", "around", "left", "size"]
+    spans = stored(docs.select(*row, F.explode(spans_of(F.col("text"), window)).alias("s")).select(*row, "s.*"), f"{folder}/spans")
     stretches = spans.groupBy(key).agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("last"))
     stretches = stored(stretches, f"{folder}/stretches")
     branching = stretches.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1").select("seed", F.lit(True).alias("branches"))
     known = stretches.join(branching, "seed", "left").where("branches or earliest < last").select(*key, "earliest", "branches")
-    matched = stored(spans.join(known, key).select("doc_id", "start", "size", "earliest", "branches"), f"{folder}/matched")
-    copied = matched.where("doc_id > earliest").select("doc_id", "start", "size")
+    matched = stored(spans.join(known, key).select(*row, "start", "size", "earliest", "branches"), f"{folder}/matched")
+    copied = matched.where("doc_id > earliest").select(*row, "start", "size")
 
-    open_ = matched.where("branches and doc_id = earliest").groupBy("doc_id").agg(
+    open_ = matched.where("branches and doc_id = earliest").groupBy(*row).agg(
         F.collect_list(F.struct("start", "size")).alias("open"))
-    windows = stored(docs.join(open_, "doc_id").select("doc_id", F.explode(windows_of(F.col("text"), F.col("open"), window)).alias("w"))
-                     .select("doc_id", "w.*"), f"{folder}/windows")
+    windows = stored(docs.join(open_, row).select(*row, F.explode(windows_of(F.col("text"), F.col("open"), window)).alias("w"))
+                     .select(*row, "w.*"), f"{folder}/windows")
     repeated = windows.groupBy("key").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("last")).where("earliest < last")
     extended = windows.join(repeated.select("key", "earliest"), "key").where("doc_id > earliest").select(
-        "doc_id", "start", F.lit(window).alias("size"))
+        *row, "start", F.lit(window).alias("size"))
 
-    marks = copied.union(extended).groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("marks"))
-    return docs.join(marks, "doc_id", "left").select(
+    marks = copied.union(extended).groupBy(*row).agg(F.collect_list(F.struct("start", "size")).alias("marks"))
+    return docs.join(marks, row, "left").select(
         "doc_id", without_marks(F.col("text"), F.coalesce("marks", F.array().cast("array<struct<start:int,size:int>>"))).alias("r")).select(
         "doc_id", "r.*")
 

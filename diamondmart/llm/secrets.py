@@ -93,13 +93,15 @@ def _from_backslash(escapes: str) -> str:
 
 
 def _inflate(chunks: Iterable[bytes]) -> Iterator[bytes]:
-    """Contents of gzip or zlib data, a bounded part at a time, up to where the data breaks off."""
+    """Contents of gzip or zlib data, all members, a bounded part at a time, up to where the data breaks off."""
     stream = zlib.decompressobj(wbits=47)
     try:
         for chunk in chunks:
             while chunk:
+                if stream.eof:
+                    stream = zlib.decompressobj(wbits=47)
                 yield stream.decompress(chunk, 1 << 20)
-                chunk = stream.unconsumed_tail
+                chunk = stream.unused_data or stream.unconsumed_tail
         yield stream.flush()
     except zlib.error:
         return
@@ -110,13 +112,16 @@ def _is_packed(data: bytes) -> bool:
 
 
 def _unpack(data: bytes) -> bytes | None:
-    """Contents of gzip or zlib data, or None; of large contents a little more than one piece."""
-    if not _is_packed(data):
-        return None
-    try:
-        return zlib.decompressobj(wbits=47).decompress(data, PIECE_BYTES + 1)
-    except zlib.error:
-        return None
+    """Contents of gzip or zlib data, all members, or None; of large contents a little more than one piece."""
+    contents, rest = b"", data
+    while _is_packed(rest) and len(contents) <= PIECE_BYTES:
+        stream = zlib.decompressobj(wbits=47)
+        try:
+            contents += stream.decompress(rest, PIECE_BYTES + 1 - len(contents))
+        except zlib.error:
+            break
+        rest = stream.unused_data
+    return None if rest is data else contents
 
 
 def _pieces(chunks: Iterator[bytes]) -> Iterator[bytes]:

@@ -1,6 +1,7 @@
 """Operators on documents against plain loops over small made-up tables."""
 
 import base64
+import gzip
 import random
 import re
 import zlib
@@ -117,6 +118,54 @@ def test_nested_secrets_are_found_where_they_lie():
         assert secrets.redact(f"é {text} end") == "é [secret] end"
 
 
+def fewest_edits(item, words):
+    """Edits that turn the item into some run of the words, by the plain table of all beginnings."""
+    row = [0] * (len(words) + 1)
+    for i, word in enumerate(item, 1):
+        last, row = row, [i]
+        for j, other in enumerate(words, 1):
+            row.append(min(last[j - 1] + (word != other), last[j] + 1, row[-1] + 1))
+    return min(row)
+
+
+@pytest.mark.parametrize("size", [15, 20, 26, 27, 40])
+def test_items_with_the_most_edits_allowed_are_found(size):
+    pick = random.Random(size)
+    items = [[f"i{pick.randrange(5000)}" for _ in range(size)] for _ in range(150)]
+    texts = []
+    for item in items:
+        copy = list(item)
+        for _ in range(int(size * decontamination.EDITED_SHARE)):
+            at = pick.randrange(len(copy))
+            copy[at:at + pick.randrange(2)] = pick.choice([[], ["new"], ["new"]])
+        texts.append([f"o{pick.randrange(5000)}" for _ in range(pick.randrange(30))] + copy + ["end"] * pick.randrange(9))
+    index = decontamination.Items(list(range(len(items))), [*map(" ".join, items)])
+    found = {}
+    for at, words in word_blocks(pa.array([*map(" ".join, texts)]), True, True, True):
+        found |= {(at + d, i): edits for (d, i), edits in decontamination.leaks_in(words, index).items()}
+    within = {(i, i) for i in range(len(items)) if fewest_edits(items[i], texts[i]) <= size * decontamination.EDITED_SHARE}
+    assert set(found) <= within and len(found) >= 0.95 * len(within) and len(within) == len(items)
+    assert all(fewest_edits(items[i], texts[i]) <= edits for (i, _), edits in found.items())
+
+
+def test_passages_of_versions_of_one_document_stay(spark):
+    passage = " ".join(f"p{i}" for i in range(60))
+    rows = [(1, f"{passage} one"), (1, "short"), (1, f"two {passage}"), (2, f"{passage} three"), (2, f"{passage} three"), (2, None), (2, passage)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted((r.doc_id, r.kept) for r in repeated_passages.without_repeats(docs).collect())
+    assert got == sorted([(1, f"{passage} one"), (1, "short"), (1, f"two {passage}"), (2, "three"), (2, "three"), (2, ""), (2, "")])
+
+
+def test_all_members_of_compressed_layers_are_read(monkeypatch):
+    filler = "".join(random.Random(2).choices("abcdefgh ", k=3000))
+    for size in (secrets.PIECE_BYTES, 5000):
+        monkeypatch.setattr(secrets, "PIECE_BYTES", size)
+        for parts in (["plain text first", SECRET], [filler, filler, SECRET], [SECRET, filler, filler]):
+            packed = base64.b64encode(b"".join(gzip.compress(part.encode()) for part in parts)).decode()
+            assert secrets.redact(f"see {packed} end") == "see [secret] end"
+    assert secrets.redact(base64.b64encode(b"x^ is no header, " + SECRET.encode()).decode()) == "[secret]"
+
+
 def test_every_copy_of_a_hidden_secret_is_found():
     run = base64.b64encode(SECRET.encode()).decode()
     packed = base64.b64encode(zlib.compress(run.encode())).decode()
