@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,22 +26,26 @@ from pyspark.sql.types import LongType
 SEGMENTS, SEGMENT_BITS = 4, 16
 NEIGHBOURS, QUERY_STEP = 10, 20
 INDEX_BLOCK, QUERY_BLOCK = 1 << 18, 1 << 10
-_MAX_DIMENSIONS = 4096
 _MASKS = [np.array([sum(1 << b for b in bits) for bits in itertools.combinations(range(SEGMENT_BITS), r)], np.int64)
           for r in range(SEGMENT_BITS + 1)]
 
 
+@lru_cache(1)
+def _planes(dimensions: int) -> np.ndarray:
+    """Normals of 64 random planes, one column each; the first rows are the same for any number of dimensions."""
+    return np.random.Generator(np.random.PCG64(11)).standard_normal((dimensions, 64)).astype(np.float32)
+
+
 @F.arrow_udf(LongType())
 def binary_code(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """64 sides of random planes as one number; null for null and empty vectors."""
-    planes = np.random.Generator(np.random.PCG64(11)).standard_normal((_MAX_DIMENSIONS, 64)).astype(np.float32)
     for vectors in batches:
         sizes = vectors.value_lengths().fill_null(0).to_numpy().astype(np.int64)
         values = np.nan_to_num(vectors.flatten().fill_null(0).to_numpy().astype(np.float32), posinf=0, neginf=0)
         place = np.arange(len(values)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         dense = np.zeros((len(sizes), int(sizes.max(initial=1))), np.float32)
         dense[np.repeat(np.arange(len(sizes)), sizes), place] = values
-        bits = (dense @ planes[:dense.shape[1]]) > 0
+        bits = (dense @ _planes(1 << (dense.shape[1] - 1).bit_length())[:dense.shape[1]]) > 0
         yield pa.array(np.packbits(bits, axis=1).view("<i8").ravel(), pa.int64(), mask=sizes == 0)
 
 

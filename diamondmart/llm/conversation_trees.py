@@ -19,7 +19,10 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import chain
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -65,7 +68,7 @@ class _Pack:
         del self.path[shared:]
         for role, text in turns[shared:]:
             head, body = f"<turn {escape(role)}>", escape(text)
-            ancestors = [{k: self.turns[i][k] for k in ("start", "end")} for _, i in self.path]
+            ancestors = self._through(self.path[-1][1]) if self.path else []
             start, written = self.size, f"{head}{body}</turn>\n"
             begin = start + len(head)
             self.parts.append(written)
@@ -76,6 +79,13 @@ class _Pack:
                 "learned": {"start": begin, "end": begin + len(body)} if role == LEARNED_ROLE else None, "ancestors": ancestors})
         self.conversations.append({"conv_id": conv_id, "turn": self.path[-1][1]})
 
+    def _through(self, turn: int) -> list[dict]:
+        """The stretches of a turn and its ancestors; those that adjoin are one, so a long chat has few."""
+        *before, last = [*self.turns[turn]["ancestors"], {k: self.turns[turn][k] for k in ("start", "end")}]
+        if before and before[-1]["end"] == last["start"]:
+            last = {"start": before.pop()["start"], "end": last["end"]}
+        return [*before, last]
+
     def row(self) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
             [pa.array(["".join(self.parts)]), pa.array([self.turns], _TURNS), pa.array([self.conversations], _MEMBERS)],
@@ -114,9 +124,10 @@ def conversation_digests(packs: DataFrame) -> DataFrame:
 
     def digests(text: str, turns: list[dict], at: int) -> tuple:
         found, size = read_conversation(text, turns[at])
-        path = {(a["start"], a["end"]) for a in turns[at]["ancestors"]} | {(turns[at]["start"], turns[at]["end"])}
-        learned = "".join(unescape(text[t["learned"]["start"]:t["learned"]["end"]]) for t in turns[:at + 1]
-                          if t["learned"] and (t["start"], t["end"]) in path)
+        begin = itemgetter("start")
+        path = chain(*(turns[bisect_left(turns, s["start"], key=begin):bisect_left(turns, s["end"], key=begin)]
+                       for s in (*turns[at]["ancestors"], turns[at])))
+        learned = "".join(unescape(text[t["learned"]["start"]:t["learned"]["end"]]) for t in path if t["learned"])
         spoken = "".join(f"{role}\n{said}\n" for role, said in found)
         return len(found), hashlib.sha256(spoken.encode()).hexdigest(), len(learned), hashlib.sha256(learned.encode()).hexdigest(), size
 

@@ -39,6 +39,8 @@ WINDOW, SEED = 100, 48
 SHARD_BYTES, TASK_BYTES = 1 << 19, 1 << 19
 #: Text around one seed that is merged in one task; seeds with more are split.
 SEED_BYTES = 1 << 22
+#: What tells the rows of a table apart: the document, and a hash of its text.
+ROW = ["doc_id", "version"]
 _BYTE_VALUES = np.random.Generator(np.random.PCG64(100)).integers(1, 2**63, 256, dtype=np.uint64)
 _SPANS = pa.list_(pa.struct([("seed", pa.int64()), ("around", pa.int64()), ("left", pa.int32()), ("start", pa.int32()), ("size", pa.int32())]))
 
@@ -148,27 +150,27 @@ def _longer_seeds(pieces: DataFrame, width: int, more: int) -> DataFrame:
     """
     end = width + more - WINDOW
     sides = [f"struct(left - {more} as seed_at, greatest(left - {more} + {end}, 0) as cut)", f"struct(left as seed_at, greatest(left + {end}, 0) as cut)"]
-    longer = pieces.select("doc_id", "start", "piece", F.explode(F.array(*map(F.expr, sides))).alias("s")).select("doc_id", "start", "piece", "s.*")
+    longer = pieces.select(*ROW, "start", "piece", F.explode(F.array(*map(F.expr, sides))).alias("s")).select(*ROW, "start", "piece", "s.*")
     longer = longer.where(f"seed_at >= 0 and seed_at + {width + more} <= length(piece)").selectExpr(
-        f"xxhash64(substring(piece, seed_at + 1, {width + more})) as seed", "seed_at - cut as left", "doc_id", "start + cut as start",
+        f"xxhash64(substring(piece, seed_at + 1, {width + more})) as seed", "seed_at - cut as left", *ROW, "start + cut as start",
         f"substring(piece, cut + 1, seed_at + {WINDOW} - cut) as piece")
     return longer.where(f"length(piece) >= {WINDOW}")
 
 
 def split_seeds(pieces: DataFrame, folder: str, most: int) -> tuple[DataFrame, DataFrame]:
-    """Pieces (seed, left, doc_id, start, piece) grouped anew until no seed has more than ``most`` bytes.
+    """Pieces (seed, left, doc_id, version, start, piece) grouped anew until no seed has more than ``most`` bytes.
 
-    Also gives the (doc_id, start, size) of pieces that repeat whole on the way; only their first places stay.
+    Also gives the (doc_id, version, start, size) of pieces that repeat whole on the way; only their first places stay.
     """
     width, small, copied = SEED, [], []
-    place, key = F.struct("doc_id", "start"), ["seed", "left", "piece"]
+    place, key = F.struct(*ROW, "start"), ["seed", "left", "piece"]
     while width < WINDOW:
         more = (WINDOW - width + 1) // 2
         longer = stored(_longer_seeds(pieces, width, more), f"{folder}/{width}-longer")
         width += more
         firsts = stored(longer.groupBy(key).agg(F.min(place).alias("first"), F.count("*").alias("n")), f"{folder}/{width}-firsts")
         copied.append(longer.join(firsts.where("n > 1").select(*key, "first"), key).where(place > F.col("first"))
-                      .select("doc_id", "start", F.length("piece").alias("size")))
+                      .select(*ROW, "start", F.length("piece").alias("size")))
         sizes = stored(firsts.groupBy("seed").agg(F.count("*").alias("ways"), F.sum(F.length("piece")).alias("bytes")).where("ways > 1"),
                        f"{folder}/{width}-sizes")
         pieces = firsts.select(*key, "first.*")
@@ -185,17 +187,20 @@ def _merge_by_seed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     pieces, places, size, last = [], [], 0, None
 
     def done() -> pa.RecordBatch:
-        rows = list(zip(*later_repeats(pieces, places))) or [(), (), ()]
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(rows, (pa.int64(), pa.int32(), pa.int32()))],
-                                          names=["doc_id", "start", "size"])
+        documents = sorted({document for document, _ in places})
+        number = {document: i for i, document in enumerate(documents)}
+        found = later_repeats(pieces, [(number[document], start) for document, start in places])
+        rows = list(zip(*((*documents[i], start, size) for i, start, size in found))) or [()] * 4
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(rows, (pa.int64(), pa.int64(), pa.int32(), pa.int32()))],
+                                          names=[*ROW, "start", "size"])
 
     for batch in batches:
-        for seed, doc_id, start, piece in zip(*(batch.column(c).to_pylist() for c in ("seed", "doc_id", "start", "piece"))):
+        for seed, doc_id, version, start, piece in zip(*(batch.column(c).to_pylist() for c in ("seed", *ROW, "start", "piece"))):
             if seed != last and size >= TASK_BYTES:
                 yield done()
                 pieces, places, size = [], [], 0
             pieces.append(piece)
-            places.append((doc_id, start))
+            places.append(((doc_id, version), start))
             size, last = size + len(piece), seed
     if pieces:
         yield done()
@@ -223,36 +228,37 @@ def _without_marks(text: Column, marks: Column) -> Column:
 def without_repeated_strings(docs: DataFrame, seed_bytes: int = SEED_BYTES) -> DataFrame:
     """Per document: n_bytes, n_removed, n_spans (removed runs) and the kept bytes.
 
-    ``docs`` needs doc_id and text; other columns are ignored.  Seeds with more than
+    ``docs`` needs doc_id and text; other columns are ignored.  Rows with the same doc_id are documents of their own, in the
+    order of a hash of their texts; exact repeats of a row count as one.  Seeds with more than
     ``seed_bytes`` of text around them are split.
     """
     folder = new_work_dir(docs.sparkSession, "repeated-strings")
-    docs = docs.select("doc_id", "text")
+    docs = docs.select("doc_id", F.xxhash64("text").alias("version"), "text")
     key = ["seed", "around", "left", "size"]
-    spans = docs.select("doc_id", F.explode(spans_of(F.col("text"))).alias("s")).select("doc_id", "s.*")
-    place = F.struct("doc_id", "start")
+    spans = docs.select(*ROW, F.explode(spans_of(F.col("text"))).alias("s")).select(*ROW, "s.*")
+    place = F.struct(*ROW, "start")
     # Most seeds occur once; they end here.
     common = spans.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1").select("seed")
     shared = stored(spans.join(common, "seed"), f"{folder}/shared")
     stretches = stored(shared.groupBy(key).agg(F.min(place).alias("first"), F.count("*").alias("n")), f"{folder}/stretches")
-    copied = shared.join(stretches.where("n > 1").select(*key, "first"), key).where(place > F.col("first")).select("doc_id", "start", "size")
+    copied = shared.join(stretches.where("n > 1").select(*key, "first"), key).where(place > F.col("first")).select(*ROW, "start", "size")
 
     branching = stored(stretches.groupBy("seed").agg(F.count("*").alias("ways"), F.sum("size").alias("bytes")).where("ways > 1"), f"{folder}/branching")
 
     def pieces(seeds: DataFrame) -> DataFrame:
         span = F.struct("seed", "left", "first.start", "size")
-        open_ = stretches.join(seeds.select("seed"), "seed").groupBy("first.doc_id").agg(F.collect_list(span).alias("open"))
-        return docs.join(open_, "doc_id").select("doc_id", F.explode(_cut_out(F.col("text"), F.col("open"))).alias("p")).select("doc_id", "p.*")
+        open_ = stretches.join(seeds.select("seed"), "seed").groupBy("first.doc_id", "first.version").agg(F.collect_list(span).alias("open"))
+        return docs.join(open_, ROW).select(*ROW, F.explode(_cut_out(F.col("text"), F.col("open"))).alias("p")).select(*ROW, "p.*")
 
     bound_batches()
     to_merge, large = pieces(branching.where(F.col("bytes") <= seed_bytes)), branching.where(F.col("bytes") > seed_bytes)
     if not large.isEmpty():
         split, copied_parts = split_seeds(pieces(large), f"{folder}/split", seed_bytes)
         to_merge, copied = to_merge.unionByName(split), copied.union(copied_parts)
-    merged = to_merge.repartition("seed").sortWithinPartitions("seed").mapInArrow(_merge_by_seed, "doc_id long, start int, size int")
+    merged = to_merge.repartition("seed").sortWithinPartitions("seed").mapInArrow(_merge_by_seed, "doc_id long, version long, start int, size int")
 
-    marks = copied.union(stored(merged, f"{folder}/merged")).groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("marks"))
-    return docs.join(marks, "doc_id", "left").select("doc_id", _without_marks(F.col("text"), F.col("marks")).alias("r")).select("doc_id", "r.*")
+    marks = copied.union(stored(merged, f"{folder}/merged")).groupBy(*ROW).agg(F.collect_list(F.struct("start", "size")).alias("marks"))
+    return docs.join(marks, ROW, "left").select("doc_id", _without_marks(F.col("text"), F.col("marks")).alias("r")).select("doc_id", "r.*")
 
 
 def documents_without_repeated_strings(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -44,9 +44,9 @@ from diamondmart.session import new_work_dir
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 SHARD_TOKENS = 1 << 20
-PAIRS_PER_ROUND, LEAST_REPEATS = 512, 8
+LEAST_REPEATS = 8
 CACHED_WORDS = 300_000
-_BUCKETS = 1 << 16
+_BUCKET_BITS = 20
 _WORDS = re.compile(r"[^ \t-\r]+")
 _SCHEMA = ("part int, shard int, n_tokens long, doc_ids array<long>, symbol_ends array<int>, "
            "base int, rules binary, lengths binary, symbols binary")
@@ -108,30 +108,22 @@ def encode_texts(texts: list[str | None], specification: str) -> list[bytes]:
 def compress(ids: np.ndarray, border: int = END_ID) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
     """Replace frequent pairs by new symbols: (first new symbol, rules, their lengths, remaining symbols).
 
-    Each round replaces the most frequent pairs together, from the left where they overlap,
-    until no pair has ``LEAST_REPEATS`` places.  Pairs with ``border`` are left alone.
+    Each round replaces all pairs that have ``LEAST_REPEATS`` places, from the left where they overlap, until there are none.
+    What it leaves of such a pair has lost a symbol to a neighbour, so old pairs can't become frequent again and the next
+    round counts only the pairs beside a replacement.  Pairs with ``border`` are left alone.
     """
     base = int(ids.max(initial=border)) + 1
     symbols, rules = ids.astype(np.uint32), []
     lengths = np.ones(base, np.int64)
+    at = np.arange(max(len(ids) - 1, 0))
     while True:
-        left, right = symbols[:-1], symbols[1:]
-        bucket = ((left * np.uint32(0x9E3779B1)) ^ (right * np.uint32(0x85EBCA77))) >> np.uint32(16)
-        np.maximum(bucket, 1, out=bucket)
-        bucket[(left == border) | (right == border)] = 0
-        counts = np.bincount(bucket, minlength=_BUCKETS)
-        counts[0] = 0
-        order = np.argsort(-counts)[:np.count_nonzero(counts >= LEAST_REPEATS)]
-        # Rare pairs may fill the largest buckets together; then the others are searched too.
-        for some in (order[:PAIRS_PER_ROUND], order[PAIRS_PER_ROUND:]):
-            busy = np.zeros(_BUCKETS, bool)
-            busy[some] = True
-            at = np.flatnonzero(busy[bucket])
-            pairs, pair_of, repeats = np.unique(left[at].astype(np.uint64) << np.uint64(32) | right[at], return_inverse=True, return_counts=True)
-            frequent = repeats >= LEAST_REPEATS
-            if frequent.any():
-                break
-        else:
+        at = at[(symbols[at] != border) & (symbols[at + 1] != border)]
+        # Hashes of pairs are counted first; most pairs are rare and end here, before the exact count.
+        bucket = (symbols[at] * np.uint32(0x9E3779B1) ^ symbols[at + 1] * np.uint32(0x85EBCA77)) >> np.uint32(32 - _BUCKET_BITS)
+        at = at[np.bincount(bucket, minlength=1 << _BUCKET_BITS)[bucket] >= LEAST_REPEATS]
+        pairs, pair_of, repeats = np.unique(symbols[at].astype(np.uint64) << np.uint64(32) | symbols[at + 1], return_inverse=True, return_counts=True)
+        frequent = repeats >= LEAST_REPEATS
+        if not frequent.any():
             break
         name = np.cumsum(frequent) - 1 + base + len(rules)
         chosen = frequent[pair_of]
@@ -141,11 +133,13 @@ def compress(ids: np.ndarray, border: int = END_ID) -> tuple[int, np.ndarray, np
         run_start = np.maximum.accumulate(np.where(fresh, np.arange(len(at)), 0))
         alternate = (np.arange(len(at)) - run_start) % 2 == 0
         at, made = at[alternate], made[alternate]
-        symbols = symbols.copy()
         symbols[at] = made
         keep = np.ones(len(symbols), bool)
         keep[at + 1] = False
         symbols = symbols[keep]
+        at -= np.arange(len(at))
+        at = np.union1d(at, at - 1)
+        at = at[(at >= 0) & (at < len(symbols) - 1)]
         new = np.stack([pairs[frequent] >> np.uint64(32), pairs[frequent] & np.uint64(0xFFFFFFFF)], axis=1).astype(np.int64)
         rules.extend(new.tolist())
         lengths = np.concatenate([lengths, lengths[new].sum(axis=1)])

@@ -39,8 +39,8 @@ def test_a_seed_in_most_documents_is_split(spark, documents, tmp_path):
     rows = repeated_strings.without_repeated_strings(documents(texts), seed_bytes=2000).collect()
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in rows} == loop(texts)
 
-    pieces = [(1, 52, i, 18, (letters(52) + phrase[:48] + letters(52)).encode()) for i in range(150)]
-    table = spark.createDataFrame(pieces, "seed long, left int, doc_id long, start int, piece binary")
+    pieces = [(1, 52, i, 0, 18, (letters(52) + phrase[:48] + letters(52)).encode()) for i in range(150)]
+    table = spark.createDataFrame(pieces, "seed long, left int, doc_id long, version long, start int, piece binary")
     split, _ = repeated_strings.split_seeds(table, str(tmp_path), 2000)
     assert all(r.bytes <= 2000 for r in split.groupBy("seed").agg(F.sum(F.length("piece")).alias("bytes")).collect())
 
@@ -53,3 +53,11 @@ def test_merged_transforms_are_sorted():
     windows = [(around[0][p:p + 100] if p < 700 else around[1][p - 700:p - 600]).tobytes() for p in merged.starts]
     assert windows == sorted(windows)
     assert [a == b for a, b in zip(windows, windows[1:])] == (np.diff(interval) == 0).tolist()
+
+
+def test_versions_of_one_document_are_documents_of_their_own(spark):
+    passage = "".join(chr(97 + i * i % 23) for i in range(150))
+    rows = [(1, passage + " one"), (1, "short"), (1, "two " + passage), (2, None), (2, passage), (2, passage)]
+    got = repeated_strings.without_repeated_strings(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.n_bytes, r.n_removed) for r in got if r.doc_id == 2) == [(2, 0, 0), (2, 150, 150), (2, 150, 150)]
+    assert sorted(r.n_removed for r in got if r.doc_id == 1) == [0, 0, 150]

@@ -34,3 +34,23 @@ def test_shared_turns_are_written_once_and_read_back(spark):
     assert seen == {c: [t or "" for t in texts] for c, texts in said.items()}
     if len(packs) == 1:
         assert packs[0].text.count(">hi<") == 1
+
+
+def test_long_chats_keep_few_stretches():
+    # Turns made up for the test: one chat of many turns, and others that leave it halfway.
+    turns = [("assistant" if i % 2 else "user", f"turn {i}") for i in range(10_000)]
+    pack = conversation_trees._Pack()
+    for conv_id, cut in enumerate((10_000, 5_000, 2_500)):
+        pack.add(conv_id, turns[:cut] + [("user", f"end {conv_id}")])
+    assert max(len(t["ancestors"]) for t in pack.turns) == 1
+    text = "".join(pack.parts)
+    for member, cut in zip(pack.conversations, (10_000, 5_000, 2_500)):
+        found, size = conversation_trees.read_conversation(text, pack.turns[member["turn"]])
+        assert found == turns[:cut] + [("user", f"end {member['conv_id']}")]
+
+
+def test_codes_do_not_depend_on_the_longest_vector(spark):
+    short = spark.createDataFrame([(1, [1.0, -2.0, 0.5])], "vec_id long, embedding array<float>")
+    long = spark.createDataFrame([(2, [1.0] * 5000)], "vec_id long, embedding array<float>")
+    codes = lambda df: {r[0]: r[1] for r in df.coalesce(1).select("vec_id", code_search.binary_code("embedding")).collect()}
+    assert codes(short.union(long)) == codes(short) | codes(long)
