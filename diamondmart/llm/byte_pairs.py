@@ -203,6 +203,26 @@ def read_tokenizer(path: str | None = None) -> str:
         return f.read()
 
 
+def _encoded(texts: pa.Array, words: EncodedWords) -> pa.ListArray:
+    packed = [encode_text(t.as_py() or "", words) for t in texts]
+    ends = np.cumsum([0, *map(len, packed)], dtype=np.int64) // 4
+    return pa.ListArray.from_arrays(ends.astype(np.int32), np.frombuffer(b"".join(packed), "<i4"))
+
+
+@lru_cache(maxsize=1)
+def _spellings(specification: str) -> list[bytes]:
+    """The bytes of each id, and nothing for the number after the last."""
+    labels = spelled_tokens(json.loads(specification))
+    return [labels.get(i, b"") for i in range(max(labels) + 2)]
+
+
+def _decoded(lists: pa.ListArray, spelled: list[bytes]) -> pa.Array:
+    values = lists.flatten().to_numpy(zero_copy_only=False)
+    known = np.where((values >= 0) & (values < len(spelled)), values, len(spelled) - 1)
+    ends = np.concatenate([[0], np.cumsum(lists.value_lengths().fill_null(0))]).tolist()
+    return pa.array([b"".join(map(spelled.__getitem__, known[a:b].tolist())).decode("utf-8", "replace") for a, b in zip(ends, ends[1:])], pa.string())
+
+
 def encode(text: Column, specification: str) -> Column:
     """Token ids (array<int>) of a text column."""
 
@@ -210,9 +230,7 @@ def encode(text: Column, specification: str) -> Column:
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         words = _encoder(specification)
         for texts in in_slices(batches):
-            packed = [encode_text(t.as_py() or "", words) for t in texts]
-            ends = np.cumsum([0, *map(len, packed)], dtype=np.int64) // 4
-            yield pa.ListArray.from_arrays(ends.astype(np.int32), np.frombuffer(b"".join(packed), "<i4"))
+            yield _encoded(texts, words)
 
     return run(text)
 
@@ -222,27 +240,33 @@ def decode(ids: Column, specification: str) -> Column:
 
     @text_udf("string")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        labels = spelled_tokens(json.loads(specification))
-        size = max(labels) + 2
-        spelled = [labels.get(i, b"") for i in range(size)]
         for lists in in_slices(batches):
-            values = lists.flatten().to_numpy(zero_copy_only=False)
-            known = np.where((values >= 0) & (values < size), values, size - 1)
-            ends = np.concatenate([[0], np.cumsum(lists.value_lengths().fill_null(0))]).tolist()
-            yield pa.array([b"".join(map(spelled.__getitem__, known[a:b].tolist())).decode("utf-8", "replace")
-                            for a, b in zip(ends, ends[1:])], pa.string())
+            yield _decoded(lists, _spellings(specification))
 
     return run(ids)
 
 
+def round_trip(text: Column, specification: str) -> Column:
+    """Token ids of a text column, and the text decoded from them, in one pass through one Python worker for each task."""
+
+    @text_udf("ids array<int>, decoded string")
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        words = _encoder(specification)
+        for texts in in_slices(batches):
+            ids = _encoded(texts, words)
+            yield pa.StructArray.from_arrays([ids, _decoded(ids, _spellings(specification))], names=["ids", "decoded"])
+
+    return run(text)
+
+
 def token_digests(docs: DataFrame, specification: str) -> DataFrame:
     """Per document the number of tokens, and SHA-256 digests of its ids and of the text decoded from them."""
-    ids = docs.select("doc_id", encode(F.col("text"), specification).alias("ids"))
-    return ids.select(
+    both = docs.select("doc_id", round_trip(F.col("text"), specification).alias("both")).select("doc_id", "both.*")
+    return both.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("ids"), specification), 256).alias("decoded_sha256"))
+        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def documents_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -56,7 +56,7 @@ def test_merged_transforms_are_sorted():
 
 
 def test_versions_of_one_document_are_documents_of_their_own(spark):
-    passage = "".join(chr(97 + i * i % 23) for i in range(150))
+    passage = "".join(random.Random(9).choices("abcdefgh", k=150))
     rows = [(1, passage + " one"), (1, "short"), (1, "two " + passage), (2, None), (2, passage), (2, passage)]
     got = repeated_strings.without_repeated_strings(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id, r.n_bytes, r.n_removed) for r in got if r.doc_id == 2) == [(2, 0, 0), (2, 150, 150), (2, 150, 150)]
