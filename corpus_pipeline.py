@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from diamondmart.llm.byte_pairs import decode, encode, read_tokenizer
+from diamondmart.llm.byte_pairs import read_tokenizer, round_trip
 from diamondmart.llm.decontamination import without_leaks
 from diamondmart.llm.near_duplicates import near_duplicates
 from diamondmart.llm.secrets import without_secrets
@@ -42,10 +42,9 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> Dat
 
 def tokenize(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its text."""
-    specification = read_tokenizer()
-    ids = docs.withColumn("token_ids", encode(F.col("text"), specification))
-    restored = decode(F.col("token_ids"), specification) == F.coalesce("text", F.lit(""))
-    return ids.select("doc_id", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"), restored.alias("restored"))
+    both = docs.select("doc_id", "text", round_trip(F.col("text"), read_tokenizer()).alias("both"))
+    return both.select("doc_id", F.col("both.ids").alias("token_ids"), F.size("both.ids").cast("long").alias("n_tokens"),
+                       (F.col("both.decoded") == F.coalesce("text", F.lit(""))).alias("restored"))
 
 
 STAGES = [
