@@ -88,15 +88,15 @@ def merge(a: Transform, b: Transform) -> tuple[Transform, np.ndarray]:
     interval, before = np.zeros(len(from_b), np.int32), np.concatenate([a.before, b.before])
     other_bytes = np.diff(np.sort(before)) != 0
     for _ in range(WINDOW // 2):
-        before[~from_b], before[from_b] = a.before, b.before
+        before[np.flatnonzero(~from_b)], before[np.flatnonzero(from_b)] = a.before, b.before
         order = np.argsort(before, kind="stable")
         from_b, interval = from_b[order], interval[order]
         parted = other_bytes | (interval[1:] != interval[:-1])
         interval[0] = 0
         np.cumsum(parted, out=interval[1:])
-    starts = np.empty(len(from_b), np.int64)
-    before[~from_b], before[from_b] = a.before, b.before
-    starts[~from_b], starts[from_b] = a.starts, b.starts
+    starts, of_a, of_b = np.empty(len(from_b), np.int64), np.flatnonzero(~from_b), np.flatnonzero(from_b)
+    before[of_a], before[of_b] = a.before, b.before
+    starts[of_a], starts[of_b] = a.starts, b.starts
     return Transform(before, starts), interval
 
 
