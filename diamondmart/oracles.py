@@ -2,13 +2,13 @@
 
 Those of ``ORACLE_SQL`` read the feeds as views named after their tables.  Those of ``DATASET_SQL`` also read the datasets that
 their queries build on: the game fact (``fct``), the season ``standings`` and the ``team_stats``.  The SQL
-itself lives beside each query's code in the ``plans`` modules.
+itself lives beside each query's code in the ``plans`` and ``sources`` modules.
 """
 
 from __future__ import annotations
 
 from diamondmart.plans import analysis, dashboards, dimensions, quality, reports, staging
-from diamondmart.sources.feeds import SOURCE_SCHEMA_CHECK_SQL
+from diamondmart.sources import feeds
 
 ORACLE_SQL: dict[str, str] = {
     "stg_games": staging.STG_GAMES_SQL,
@@ -28,7 +28,10 @@ ORACLE_SQL: dict[str, str] = {
     "ignored_late_rows": analysis.IGNORED_LATE_ROWS_SQL,
     "replay_daily_loads": analysis.REPLAY_DAILY_LOADS_SQL,
     "rejected_source_rows": quality.REJECTED_SOURCE_ROWS_SQL,
-    "source_schema_check": SOURCE_SCHEMA_CHECK_SQL,
+    "source_schema_check": feeds.SOURCE_SCHEMA_CHECK_SQL,
+    "load_raw_games": feeds.LOAD_RAW_GAMES_SQL,
+    "load_raw_postseason": feeds.LOAD_RAW_POSTSEASON_SQL,
+    "load_raw_schedules": feeds.LOAD_RAW_SCHEDULES_SQL,
 }
 
 DATASET_SQL: dict[str, str] = {

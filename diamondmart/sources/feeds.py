@@ -140,3 +140,8 @@ WHERE c.column_name IS NULL OR NOT ({accepted})"""
 
 
 SOURCE_SCHEMA_CHECK_SQL = _schema_check_sql()
+
+# DuckDB statements of the raw loads, which copy their feeds unchanged.
+LOAD_RAW_GAMES_SQL = "SELECT * FROM games_wide"
+LOAD_RAW_POSTSEASON_SQL = "SELECT * FROM games_post_wide"
+LOAD_RAW_SCHEDULES_SQL = "SELECT * FROM schedules"
