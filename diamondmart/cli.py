@@ -6,12 +6,16 @@
     python -m diamondmart.cli snapshot --warehouse /mart --snapshots /backups
     python -m diamondmart.cli expire --snapshots /backups
     python -m diamondmart.cli restore --warehouse /mart --snapshots /backups --day 2019-09-23 --tables fct_games
+    python -m diamondmart.cli compare --warehouse /mart --test-build /mart-test
+    python -m diamondmart.cli promote --warehouse /mart --test-build /mart-test
 
 ``full-build`` rebuilds every table from the three feeds; ``incremental`` runs
 the next day's load over an existing warehouse, with the regular-season feed
 extended by the named delivery.  Both print each dataset's row count.  With
 ``--stop-on-failure`` they end before the tables that depend on a failed assertion.
 ``check`` runs the assertions on the tables as stored and prints those that fail.
+``compare`` shows how the tables of a test build, made by ``full-build`` in another folder, differ from production;
+``promote`` shows the same and then puts them into production.
 The other commands copy the backed-up tables under a day (default: today, UTC), remove expired
 copies, and put copies back.  The exit status is 2 when an assertion fails.
 """
@@ -24,14 +28,15 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from diamondmart.plans import daily, snapshots
+from diamondmart.plans import daily, promotion, snapshots
 from diamondmart.plans.quality import QualityGateError, enforce
 from diamondmart.session import build_session
 from diamondmart.sources import feeds
 
 #: Each command with the folders it needs.
 COMMANDS = {"full-build": ("source", "warehouse"), "incremental": ("source", "warehouse"), "check": ("warehouse",),
-            "snapshot": ("warehouse", "snapshots"), "expire": ("snapshots",), "restore": ("warehouse", "snapshots")}
+            "snapshot": ("warehouse", "snapshots"), "expire": ("snapshots",), "restore": ("warehouse", "snapshots"),
+            "compare": ("warehouse", "test_build"), "promote": ("warehouse", "test_build")}
 
 
 def _daily_run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -55,6 +60,12 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
         return snapshots.expire_snapshots(spark, args.snapshots, args.tables, args.day)
     if args.command == "restore":
         return daily.restore_tables(spark, args.warehouse, args.snapshots, args.tables, args.day)
+    if args.command in ("compare", "promote"):
+        changes = promotion.compare_builds(spark, args.warehouse, args.test_build, args.tables)
+        if args.command == "promote":
+            changes = spark.createDataFrame(changes.collect(), changes.schema)
+            promotion.promote(spark, args.warehouse, args.test_build, args.tables)
+        return changes
     return _daily_run(spark, args)
 
 
@@ -64,7 +75,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--source", help="folder holding <feed>.parquet files")
     parser.add_argument("--warehouse", help="folder of the mart's tables")
     parser.add_argument("--snapshots", help="folder of the dated copies")
-    parser.add_argument("--tables", nargs="+", default=snapshots.SNAPSHOT_TABLES, help="tables to copy, expire or restore")
+    parser.add_argument("--test-build", help="folder of a test build of the mart's tables")
+    parser.add_argument("--tables", nargs="+", default=snapshots.SNAPSHOT_TABLES,
+                        help="tables to copy, expire, restore, compare or promote")
     parser.add_argument("--day", type=date.fromisoformat, default=datetime.now(timezone.utc).date())
     parser.add_argument("--updates", help="extra regular-season delivery (incremental only)")
     parser.add_argument("--load-time", help="ISO instant stamped as loaded_at (default: now)")
@@ -72,7 +85,7 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     for folder in COMMANDS[args.command]:
         if getattr(args, folder) is None:
-            parser.error(f"{args.command} needs --{folder}")
+            parser.error(f"{args.command} needs --{folder.replace('_', '-')}")
 
     try:
         rows = _run(build_session(), args)

@@ -21,6 +21,7 @@ from diamondmart.plans import daily
 from diamondmart.plans import dashboards as dash
 from diamondmart.plans import dimensions as dims
 from diamondmart.plans import facts
+from diamondmart.plans import promotion
 from diamondmart.plans import quality as qa
 from diamondmart.plans import races
 from diamondmart.plans import reports as rep
@@ -581,6 +582,21 @@ def daily_incremental_run(spark: SparkSession, source_dir: str) -> DataFrame:
     return daily.daily_incremental_run(spark, day2, root, T1)
 
 
+def promote_dev_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the mart with the next delivery in a test area, compare it with production, then put it into production.
+
+    Returns the comparison: rows before and after, removed and added, for each table.
+    """
+    live, test = new_work_dir(spark, "warehouse"), new_work_dir(spark, "test-warehouse")
+    sources = _sources(spark, source_dir)
+    delivered = daily.game_feed_with_updates(sources[feeds.REGULAR], _feed(spark, source_dir, feeds.UPDATES))
+    daily.build_tables(spark, sources, live, promotion.MART_TABLES, T0)
+    daily.build_tables(spark, sources | {feeds.REGULAR: delivered}, test, promotion.MART_TABLES, T1)
+    changes = _once(spark, "promoted-changes", promotion.compare_builds(spark, live, test))
+    promotion.promote(spark, live, test)
+    return changes
+
+
 # Snapshots.
 
 SNAPSHOT_DAY = date(2019, 9, 23)

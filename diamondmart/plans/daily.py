@@ -213,6 +213,29 @@ def _steps(spark: SparkSession, load_time: datetime) -> dict[str, Callable[[Tabl
     }
 
 
+def build_tables(spark: SparkSession, sources: Tables, warehouse_root: str, names: list[str], load_time: datetime) -> Tables:
+    """Build and store only the named tables, each as soon as those that it reads are there; returns them as stored.
+
+    Datasets that they read besides are computed along the way and not stored.
+    """
+    wh, steps = Warehouse(spark, warehouse_root), _steps(spark, load_time)
+    built: dict[str, Future] = {}
+
+    def build(name: str) -> DataFrame:
+        df = steps[name]({source: sources[source] if source in sources else built[source].result() for source in LINEAGE[name]})
+        return wh.write(name, df) if name in names else df
+
+    wanted = set(names)
+    for name in reversed(DATASETS):
+        if name in wanted:
+            wanted.update(LINEAGE[name])
+    with ThreadPoolExecutor(len(LINEAGE)) as pool:
+        for name in DATASETS:
+            if name in wanted:
+                built[name] = pool.submit(build, name)
+        return {name: built[name].result() for name in names}
+
+
 @dataclass
 class Run:
     """The tables that a run built, and the failure counts of the assertions on each and on the feeds."""
