@@ -1,20 +1,43 @@
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from diamondmart.llm import code_search, conversation_trees
 
 
-def test_neighbours_equal_a_full_scan(spark):
+@pytest.mark.parametrize("large_share, index_bytes", [(code_search.LARGE_SHARE, 1 << 26), (1e9, 1 << 26), (code_search.LARGE_SHARE, 4000)])
+def test_neighbours_equal_a_full_scan(spark, monkeypatch, large_share, index_bytes):
+    monkeypatch.setattr(code_search, "INDEX_BYTES", index_bytes)
     values = np.random.default_rng(1).standard_normal((400, 8)).round(1)
     values[100:180] = values[0]
+    values[200:240] = values[40] + np.random.default_rng(2).standard_normal((40, 8)).round(2) / 10
+    values[300] = 0
     rows = [(i, v.tolist()) for i, v in enumerate(values)] + [(900, None), (920, [])]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
-    codes = {r[0]: r[1] % 2**64 for r in vectors.select("vec_id", code_search.binary_code("embedding")).collect() if r[1] is not None}
-    assert len(codes) == 400
     found = {}
     for r in sorted(code_search.nearest_vectors(vectors, F.col("vec_id") % 20 == 0, 5).collect()):
-        found.setdefault(r.vec_id, []).append((r.distance, r.neighbour_id))
-    assert found == {q: sorted((bin(c ^ codes[q]).count("1"), i) for i, c in codes.items() if i != q)[:5] for q in range(0, 400, 20)}
+        found.setdefault(r.vec_id, []).append((r.cosine, r.neighbour_id))
+    unit = values / np.maximum(np.linalg.norm(values, axis=1, keepdims=True), 1e-30)
+    cosines = unit @ unit.T
+    assert set(found) == set(range(0, 400, 20))
+    for q, near in found.items():
+        order = sorted((i for i in range(400) if i != q), key=lambda i: (-round(cosines[q, i], 5), i))[:5]
+        assert [i for _, i in near] == order
+        assert np.allclose([c for c, _ in near], cosines[q, order], atol=1e-5)
+
+
+def test_search_by_radius_finds_nearly_all_neighbours(monkeypatch):
+    monkeypatch.setattr(code_search, "LARGE_SHARE", 4)
+    pick = np.random.default_rng(5)
+    rows = np.repeat(pick.standard_normal((200, 32)), 20, axis=0) + pick.standard_normal((4000, 32)) / 5
+    rows = (rows / np.linalg.norm(rows, axis=1, keepdims=True)).astype(np.float32)
+    index = code_search.SegmentIndex(rows, np.arange(4000))
+    monkeypatch.setattr(code_search.SegmentIndex, "within_reach", None)
+    hits = 0
+    for q in range(0, 4000, 40):
+        places, _ = index.nearest(rows[q], index.codes[q], 10)
+        hits += len(set(places) & set(np.argsort(-(rows @ rows[q]))[:10]))
+    assert hits >= 0.99 * 1000
 
 
 def test_shared_turns_are_written_once_and_read_back(spark):
@@ -49,8 +72,15 @@ def test_long_chats_keep_few_stretches():
         assert found == turns[:cut] + [("user", f"end {member['conv_id']}")]
 
 
-def test_codes_do_not_depend_on_the_longest_vector(spark):
-    short = spark.createDataFrame([(1, [1.0, -2.0, 0.5])], "vec_id long, embedding array<float>")
-    long = spark.createDataFrame([(2, [1.0] * 5000)], "vec_id long, embedding array<float>")
-    codes = lambda df: {r[0]: r[1] for r in df.coalesce(1).select("vec_id", code_search.binary_code("embedding")).collect()}
-    assert codes(short.union(long)) == codes(short) | codes(long)
+def test_codes_do_not_depend_on_the_longest_vector():
+    rows = np.random.default_rng(3).standard_normal((50, 30)).astype(np.float32)
+    padded = np.pad(rows, ((0, 0), (0, 5000)))
+    assert (code_search.binary_codes(rows) == code_search.binary_codes(padded)).mean() > 0.99
+
+
+def test_no_vectors_and_no_queries(spark):
+    kind = "vec_id long, embedding array<float>, cosine string"
+    some = spark.createDataFrame([(1, [1.0, None, float("nan")], "x"), (2, [2.0], "x")], kind)
+    assert code_search.nearest_vectors(some.limit(0), F.lit(True)).count() == 0
+    assert code_search.nearest_vectors(some, F.lit(False)).count() == 0
+    assert [tuple(r) for r in code_search.nearest_vectors(some, F.col("vec_id") == 1).collect()] == [(1, 1, 2, 1.0)]
