@@ -30,6 +30,8 @@ from diamondmart.session import new_work_dir
 SEGMENTS, SEGMENT_BITS = 16, 16
 BITS, DEVIATIONS = SEGMENTS * SEGMENT_BITS, 3
 NEIGHBOURS, QUERY_STEP = 10, 20
+#: How many times k of the nearest codes are verified to learn how far the others can be.
+FIRST_LOOK = 32
 #: Vectors in one block, in bytes; queries in one block; share of the codes from which on a radius compares all of them.
 INDEX_BYTES, QUERY_BLOCK, LARGE_SHARE = 1 << 26, 1 << 12, 1 / 8
 
@@ -117,7 +119,8 @@ class SegmentIndex:
             if len(found) >= k and reach(np.partition(cosines, -k)[-k]) <= SEGMENTS * (radius + 1) - 1:
                 break
         cosines = np.round(cosines.astype(np.float64), 6)
-        best = np.lexsort((self.least_ids[found], -cosines))[:k]
+        close = np.flatnonzero(cosines >= np.partition(cosines, -k)[-k])
+        best = close[np.lexsort((self.least_ids[found[close]], -cosines[close]))[:k]]
         return found[best], cosines[best]
 
     def within_reach(self, vector: np.ndarray, code: np.ndarray, k: int) -> np.ndarray:
@@ -125,8 +128,9 @@ class SegmentIndex:
         distances = np.zeros(len(self.codes), np.uint16)
         for words, word in zip(self.words, code):
             distances += np.bitwise_count(words ^ word)
-        first = np.argpartition(distances, k - 1)[:k]
-        return np.flatnonzero(distances <= reach((self.rows[first] @ vector).min()))
+        some = min(len(distances), FIRST_LOOK * k)
+        first = np.argpartition(distances, some - 1)[:some]
+        return np.flatnonzero(distances <= reach(np.partition(self.rows[first] @ vector, -k)[-k]))
 
 
 def nearest_groups(groups: DataFrame, k: int) -> DataFrame:
