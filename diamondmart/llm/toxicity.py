@@ -25,8 +25,9 @@ from diamondmart.llm.words import Words, in_slices, mix, text_udf, word_blocks
 
 BINS = 1 << 20
 SAMPLE_ROWS = 10_000
-EPOCHS = 4
-RATE, SMOOTHING, L1, L2 = 1.0, 1.0, 6.0, 0.1
+#: Chosen by the log loss of a threefold validation within the rows that labels are learned from.
+EPOCHS = 8
+RATE, SMOOTHING, L1, L2 = 1.0, 1.0, 12.0, 0.1
 
 
 def features(words: Words) -> tuple[np.ndarray, np.ndarray]:
