@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from diamondmart.operators.latest import latest_version
+from diamondmart.operators.repeats import in_full
 from diamondmart.plans import aggregates as agg
 from diamondmart.plans import analysis as an
 from diamondmart.plans import daily
@@ -72,9 +73,13 @@ def _dim_teams(spark, source_dir):
     return dims.dim_teams(stg.stg_teams(_raw_games(spark, source_dir)))
 
 
-def _fct_games(spark, source_dir, load_time=T0):
+def _counted_games(spark, source_dir, load_time=T0):
     raw = _raw_games(spark, source_dir)
-    return facts.fct_games(stg.stg_games(raw), dims.dim_teams(stg.stg_teams(raw)), load_time)
+    return facts.counted_games(stg.stg_games(raw), dims.dim_teams(stg.stg_teams(raw)), load_time)
+
+
+def _fct_games(spark, source_dir, load_time=T0):
+    return in_full(_counted_games(spark, source_dir, load_time))
 
 
 def _fct_postseason(spark, source_dir, load_time=T0, raw_post=None, teams=None):
@@ -173,7 +178,7 @@ def _stored_fact(spark, source_dir) -> tuple[str, T.StructType]:
     """A new stored fact built from the regular-season feed at T0: its path and columns."""
     path = new_work_dir(spark, "fct_games")
     lay = daily.FACT
-    first = _fct_games(spark, source_dir, T0)
+    first = _counted_games(spark, source_dir, T0)
     write_by_month(first, path, "game_date", lay.part_col, list(lay.cluster), lay.key)
     return path, first.schema
 
@@ -182,7 +187,7 @@ def _incremental_fact(spark, source_dir, lookback_days: int) -> str:
     """Path of a fact that was built from the feed and then loaded with the next delivery."""
     path, schema = _stored_fact(spark, source_dir)
     updates = _feed(spark, source_dir, feeds.UPDATES)
-    batch = facts.fct_games(stg.stg_games(updates), _dim_teams(spark, source_dir), T1)
+    batch = facts.counted_games(stg.stg_games(updates), _dim_teams(spark, source_dir), T1)
     upsert_months(spark, path, batch, "game_id", "game_date", daily.FACT.part_col, schema, list(daily.FACT.cluster),
                   lookback_days=lookback_days, load_id=feeds.UPDATES)
     return path

@@ -175,7 +175,8 @@ def repair_game_fact(spark: SparkSession, path: str, games: DataFrame, updates:
     Late games and corrections that the high-water mark kept out are added, repeats go, and only months that differ are
     rewritten.  Of versions updated at the same time the one of ``updates`` counts, then the one delivered last.
     """
-    rows = games.withColumn("_later", F.lit(0)).unionByName(updates.withColumn("_later", F.lit(1)), allowMissingColumns=True)
+    side = lambda df, later: df.select(*stg.GAME_COLUMNS, "updatedAt", "ingestSeq", F.lit(later).alias("_later"))
+    rows = side(games, 0).unionByName(side(updates, 1))
     latest = latest_version(rows.where("startTime is not null"), "gameId", ["updatedAt", "_later", "ingestSeq"])
     # Flag and division depend on the name alone, so a name under several ids still gives one row.
     source = facts.counted_games(stg.stg_games(latest), dim_teams.dropDuplicates(["team_name"]), load_time)

@@ -15,6 +15,11 @@ from diamondmart.functions.scores import winning_team, win_type
 from diamondmart.settings import FOCUS_TEAM
 
 
+#: Raw columns that staged games are made from.
+GAME_COLUMNS = ["gameId", "startTime", "homeTeamName", "awayTeamName", "homeCurrentTotalRuns", "awayCurrentTotalRuns",
+                "venueId", "venueName", "attendance", "durationMinutes"]
+
+
 def stg_games(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Regular-season games with date parts, winner, total runs and absolute margin.
 
