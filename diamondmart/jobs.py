@@ -613,8 +613,8 @@ def _mart_for_snapshots(spark, source_dir) -> dict[str, str]:
     raw = _raw_games(spark, source_dir)
     dt = wh.write("dim_teams", dims.dim_teams(stg.stg_teams(raw)))
     wh.write("dim_dates", dims.dim_dates(spark))
-    fct = wh.write("fct_games", facts.fct_games(stg.stg_games(raw), dt, T0))
-    wh.write("fct_postseason_games", facts.fct_postseason_games(
+    fct = wh.write("fct_games", facts.counted_games(stg.stg_games(raw), dt, T0))
+    wh.write("fct_postseason_games", facts.counted_postseason_games(
         stg.stg_postseason(_feed(spark, source_dir, feeds.POSTSEASON)), dt, T0))
     standings = wh.write("agg_team_season_stats", agg.agg_team_season_stats(fct))
     wh.write("agg_focus_team_performance", agg.agg_focus_team_performance(standings))
