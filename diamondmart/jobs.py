@@ -641,11 +641,11 @@ def _fact_with_two_snapshots(spark, source_dir):
     lay = daily.FACT
     live = new_work_dir(spark, "fct_games")
     root = new_work_dir(spark, "snapshots")
-    first = _fct_games(spark, source_dir, T0)
+    first = _counted_games(spark, source_dir, T0)
     write_by_month(first, live, "game_date", lay.part_col, list(lay.cluster), lay.key)
     snap.snapshot_tables(spark, {"fct_games": live}, root, SNAPSHOT_DAY)
-    batch = facts.fct_games(stg.stg_games(_feed(spark, source_dir, feeds.UPDATES)),
-                            _dim_teams(spark, source_dir), T1)
+    batch = facts.counted_games(stg.stg_games(_feed(spark, source_dir, feeds.UPDATES)),
+                                _dim_teams(spark, source_dir), T1)
     upsert_months(spark, live, batch, "game_id", "game_date", lay.part_col, first.schema, list(lay.cluster))
     snap.snapshot_tables(spark, {"fct_games": live}, root, date(2019, 9, 24))
     return live, root, first.schema
@@ -661,7 +661,7 @@ def read_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
 def restore_from_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replace the live fact with its 2019-09-23 snapshot, month by month, and read it back."""
     live, root, schema = _fact_with_two_snapshots(spark, source_dir)
-    copy = snap.read_as_of(spark, root, "fct_games", SNAPSHOT_DAY, schema).select(*facts.FCT_GAMES_COLUMNS)
+    copy = snap.stored_copy(spark, root, "fct_games", SNAPSHOT_DAY, schema).select(*schema.fieldNames())
     lay = daily.FACT
     replace_by_month(spark, live, copy, "game_date", lay.part_col, list(lay.cluster), lay.key)
     return read_table(spark, live, lay.part_col, schema).select(*facts.FCT_GAMES_COLUMNS)
