@@ -220,7 +220,7 @@ def fct_games_new_column(spark: SparkSession, source_dir: str) -> DataFrame:
     updates, teams = _feed(spark, source_dir, feeds.UPDATES), _dim_teams(spark, source_dir)
     early = F.col("startTime") < F.lit(WEATHER_UNTIL)
     for rows, load_time, keep in ((updates.where(early), WEATHER_LOAD, (WEATHER,)), (updates.where(~early), PLAIN_LOAD, ())):
-        batch = facts.fct_games(stg.stg_games(rows, keep), teams, load_time, keep)
+        batch = facts.counted_games(stg.stg_games(rows, keep), teams, load_time, keep)
         upsert_months(spark, path, batch, "game_id", "game_date", daily.FACT.part_col, schema, list(daily.FACT.cluster), append_new_columns=True)
     return read_table(spark, path, daily.FACT.part_col)
 
