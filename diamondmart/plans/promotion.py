@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from diamondmart.operators.repeats import REPEATS, times
 from diamondmart.plans.daily import Warehouse
 from diamondmart.sources.files import Files
 
@@ -31,7 +32,7 @@ def changed_rows(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
     Rows are compared in all columns but ``STAMPS``, nulls being equal, and repeats count: a row found three times before
     and once after is removed twice.  A column that only one state has is null in the other.
     """
-    side = lambda df, old: df.drop(*STAMPS).withColumns({"_before": F.lit(int(old)), "_after": F.lit(int(not old))})
+    side = lambda df, old: df.withColumns({"_before": times(df) * int(old), "_after": times(df) * int(not old)}).drop(*STAMPS, REPEATS)
     both = side(before, True).unionByName(side(after, False), allowMissingColumns=True)
     rows = both.groupBy(*(c for c in both.columns if c not in ("_before", "_after"))).agg(
         F.sum("_before").alias("_before"), F.sum("_after").alias("_after"))
@@ -45,7 +46,7 @@ def changed_rows(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
 def compare_builds(spark: SparkSession, live_root: str, test_root: str, names: list[str] = MART_TABLES) -> DataFrame:
     """``changed_rows`` of every named table, from production to the test build."""
     live, test = Warehouse(spark, live_root), Warehouse(spark, test_root)
-    return reduce(DataFrame.unionByName, [changed_rows(name, live.read(name), test.read(name)) for name in names])
+    return reduce(DataFrame.unionByName, [changed_rows(name, live.stored(name), test.stored(name)) for name in names])
 
 
 def promote(spark: SparkSession, live_root: str, test_root: str, names: list[str] = MART_TABLES) -> str:

@@ -4,7 +4,7 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import functions as F
 
-from diamondmart.plans import daily, dimensions, facts, snapshots, staging
+from diamondmart.plans import daily, dimensions, facts, promotion, snapshots, staging
 from diamondmart.session import new_work_dir
 from diamondmart.sources.feeds import GAME_FEED_SCHEMA
 from diamondmart.sources.tables import month_index
@@ -49,6 +49,8 @@ def test_rows_that_a_name_multiplies_are_stored_once(spark):
     wh.upsert("fct_games", facts.fct_games(staging.stg_games(_games(spark, [("e", 6, "r1", "Rays", "Mets", 2)])), teams, LOADED))
     assert found() == index() == first | {"d": 2, "e": 2} and _held(wh) == 7
 
+    before = wh.read("fct_games")
+    assert promotion.changed_rows("t", wh.stored("fct_games"), before).first() == ("t", 10, 10, 0, 0)
     daily.restore_tables(spark, wh.root, copies, ["fct_games"], date(2019, 9, 4))
     assert found() == index() == first and _held(wh) == 4
 
