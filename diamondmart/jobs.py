@@ -165,7 +165,7 @@ def dim_teams(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fct_games(spark: SparkSession, source_dir: str) -> DataFrame:
     """Full build of the regular-season fact, stored by month of game date."""
-    return _written(spark, "fct_games", _fct_games(spark, source_dir)).select(*facts.FCT_GAMES_COLUMNS)
+    return _written(spark, "fct_games", _counted_games(spark, source_dir)).select(*facts.FCT_GAMES_COLUMNS)
 
 
 def fct_postseason_games(spark: SparkSession, source_dir: str) -> DataFrame:
