@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from diamondmart.functions.dates import utc_year
+from diamondmart.operators.repeats import times
 from diamondmart.operators.sides import per_side
 from diamondmart.settings import FOCUS_TEAM
 
@@ -30,27 +31,35 @@ def agg_team_season_stats(fct_games: DataFrame) -> DataFrame:
     away side matches the same non-null name and season, and an unmatched away
     side makes every total null.  win_pct is rounded to 3 places and ranked per
     season, descending, with nulls last.  Partial aggregation keeps a hot club
-    from concentrating rows in one task.
+    from concentrating rows in one task.  Equal fact rows that are held once count as often as they occur.
     """
     sides = per_side(
-        fct_games, ["season_year", "winning_team"],
+        fct_games.withColumn("_times", times(fct_games)), ["season_year", "winning_team", "_times"],
         home={"team": F.col("home_team"), "scored": F.col("home_runs"), "conceded": F.col("away_runs"),
               "attendance": F.col("attendance")},
         away={"team": F.col("away_team"), "scored": F.col("away_runs"), "conceded": F.col("home_runs"),
               "attendance": F.lit(None).cast("long")})
     home, away = F.col("is_home"), ~F.col("is_home")
     won = F.col("winning_team") == F.col("team")
+    known = F.col("attendance").isNotNull()
+
+    def rows(which: Column) -> Column:
+        return F.coalesce(F.sum(F.when(which, F.col("_times"))), F.lit(0))
+
+    def total(which: Column, c: str) -> Column:
+        return F.sum(F.when(which, F.col(c) * F.col("_times")))
+
     g = (sides.groupBy("season_year", "team")
-         .agg(F.count_if(home).alias("home_games"),
-              F.count_if(away).alias("_away_games"),
-              F.count_if(home & won).alias("_home_wins"),
-              F.count_if(away & won).alias("_away_wins"),
-              F.sum(F.when(home, F.col("scored"))).alias("_home_scored"),
-              F.sum(F.when(away, F.col("scored"))).alias("_away_scored"),
-              F.sum(F.when(home, F.col("conceded"))).alias("_home_conceded"),
-              F.sum(F.when(away, F.col("conceded"))).alias("_away_conceded"),
-              F.avg("attendance").alias("avg_home_attendance"),
-              F.sum("attendance").alias("total_home_attendance"))
+         .agg(rows(home).alias("home_games"),
+              rows(away).alias("_away_games"),
+              rows(home & won).alias("_home_wins"),
+              rows(away & won).alias("_away_wins"),
+              total(home, "scored").alias("_home_scored"),
+              total(away, "scored").alias("_away_scored"),
+              total(home, "conceded").alias("_home_conceded"),
+              total(away, "conceded").alias("_away_conceded"),
+              (total(known, "attendance") / F.sum(F.when(known, F.col("_times")))).alias("avg_home_attendance"),
+              total(known, "attendance").alias("total_home_attendance"))
          .where(F.col("home_games") > 0))
     matched = F.col("team").isNotNull() & (F.col("_away_games") > 0)
 

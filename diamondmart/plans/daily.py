@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from diamondmart.operators.latest import latest_version
-from diamondmart.operators.repeats import in_full
+from diamondmart.operators.repeats import in_full, times
 from diamondmart.plans import aggregates as agg
 from diamondmart.plans import dashboards as dash
 from diamondmart.plans import dimensions as dims
@@ -30,8 +30,8 @@ from diamondmart.plans import snapshots
 from diamondmart.plans import staging as stg
 from diamondmart.sources import feeds
 from diamondmart.sources.files import Files
-from diamondmart.sources.tables import (finish_replacing, high_water_mark, read_stored, read_table, read_table_since, repair_months,
-                                        replace_by_month, replace_table, upsert_months, write_by_month)
+from diamondmart.sources.tables import (finish_replacing, high_water_mark, read_stored, read_table, repair_months,
+                                        replace_by_month, replace_table, stored_since, upsert_months, write_by_month)
 
 
 @dataclass(frozen=True)
@@ -122,8 +122,8 @@ class Warehouse:
         return high_water_mark(self.spark, self.path(name), lay.month_of, lay.part_col, self.read(name).schema)
 
     def read_since(self, name: str, since) -> DataFrame:
-        """Rows of the months from ``since`` onward; other month folders are not read."""
-        return read_table_since(self.spark, self.path(name), self.layout(name).part_col, since)
+        """``stored`` for the months from ``since`` onward; other month folders are not read."""
+        return stored_since(self.spark, self.path(name), self.layout(name).part_col, since)
 
     def upsert(self, name: str, batch: DataFrame, key: str = "game_id") -> dict:
         lay = self.layout(name)
@@ -187,7 +187,7 @@ def repair_game_fact(spark: SparkSession, path: str, games: DataFrame, updates:
 def check_warehouse(spark: SparkSession, warehouse_root: str) -> DataFrame:
     """Failure counts of all 39 assertions on the tables as they are stored now."""
     wh = Warehouse(spark, warehouse_root)
-    t = {name: wh.read(name) for name in DATASETS if name not in STAGING_VIEWS}
+    t = {name: wh.stored(name) for name in DATASETS if name not in STAGING_VIEWS}
     return quality.quality_report(spark, _with_feed_names(t | {name: STAGING[name](t) for name in STAGING_VIEWS}))
 
 
@@ -245,7 +245,7 @@ def build_tables(spark: SparkSession, sources: Tables, warehouse_root: str, name
 
 @dataclass
 class Run:
-    """The tables that a run built, and the failure counts of the assertions on each and on the feeds."""
+    """The tables that a run built, with their rows as they are stored, and the failure counts of the assertions on each and on the feeds."""
     tables: Tables
     checks: dict[str, list]
 
@@ -277,9 +277,10 @@ def _run(spark: SparkSession, sources: Tables, warehouse_root: str, load_time: d
             publish_view(run.tables[name], name)
         elif incremental and name in INCREMENTAL:
             upsert(name)
-            run.tables[name] = wh.read(name)
+            run.tables[name] = wh.stored(name)
         elif name in steps:
-            run.tables[name] = wh.write(name, steps[name](run.tables))
+            wh.write(name, steps[name](run.tables))
+            run.tables[name] = wh.stored(name)
         return True
 
     def check(name: str) -> bool:
@@ -302,7 +303,8 @@ def _run(spark: SparkSession, sources: Tables, warehouse_root: str, load_time: d
 
 
 def _row_counts(spark: SparkSession, run: Run) -> DataFrame:
-    frames = [run.tables[name].agg(F.count("*").alias("rows")).select(F.lit(name).alias("dataset"), "rows")
+    rows = lambda df: F.coalesce(F.sum(times(df)), F.lit(0)).alias("rows")
+    frames = [run.tables[name].agg(rows(run.tables[name])).select(F.lit(name).alias("dataset"), "rows")
               for name in DATASETS if name in run.tables]
     return reduce(DataFrame.unionByName, frames) if frames else spark.createDataFrame([], "dataset string, rows long")
 

@@ -8,11 +8,14 @@ all 39 in one table so a run can stop when any is non-zero.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from diamondmart.operators.repeats import times
+
 UNIQUE_CHECKS = [
     ("games_wide", "gameId"), ("stg_games", "game_id"), ("stg_postseason", "game_id"),
     ("stg_teams", "team_id"), ("dim_teams", "team_id"), ("dim_dates", "date"),
@@ -46,7 +49,7 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 def unique_violations(df: DataFrame, dataset: str, column: str) -> DataFrame:
     """Non-null values that occur in two or more rows, with their count."""
-    return (df.where(F.col(column).isNotNull()).groupBy(column).count().where(F.col("count") > 1)
+    return (df.where(F.col(column).isNotNull()).groupBy(column).agg(F.sum(times(df)).alias("count")).where(F.col("count") > 1)
             .select(F.lit(dataset).alias("dataset"), F.lit(column).alias("column_name"),
                     F.col(column).cast("string").alias("value"), F.col("count").alias("occurrences")))
 
@@ -102,25 +105,28 @@ def quality_report(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFra
 
     Each dataset is read once for all of its not-null, accepted-value and row
     assertions (one global aggregate); each uniqueness check is one grouped
-    count.
+    count.  Datasets may hold equal rows once with their number; every row counts.
     """
+    def rows_where(failing: Column) -> Callable[[DataFrame], Column]:
+        return lambda df: F.coalesce(F.sum(F.when(failing, times(df))), F.lit(0))
+
     frames = []
     for d, c in (check for check in UNIQUE_CHECKS if check[0] in tables):
         n = unique_violations(tables[d], d, c).agg(F.count(F.lit(1)).alias("failures"))
         frames.append(n.select(F.lit("unique").alias("check"), F.lit(d).alias("dataset"),
                                F.lit(c).alias("column_name"), "failures"))
-    per_dataset: dict[str, list[tuple[str, str | None, object]]] = {}
+    per_dataset: dict[str, list[tuple[str, str | None, Callable[[DataFrame], Column]]]] = {}
     for d, c in NOT_NULL_CHECKS:
-        per_dataset.setdefault(d, []).append(("not_null", c, F.count_if(F.col(c).isNull())))
+        per_dataset.setdefault(d, []).append(("not_null", c, rows_where(F.col(c).isNull())))
     for d, c, values in ACCEPTED_VALUES_CHECKS:
         outside = F.when(F.col(c).isNotNull() & ~F.col(c).isin(values), F.col(c))
-        per_dataset.setdefault(d, []).append(("accepted_values", c, F.count_distinct(outside)))
+        per_dataset.setdefault(d, []).append(("accepted_values", c, lambda df, outside=outside: F.count_distinct(outside)))
     per_dataset.setdefault("fct_games", []).append(
-        ("no_negative_runs", None, F.count_if((F.col("home_runs") < 0) | (F.col("away_runs") < 0))))
+        ("no_negative_runs", None, rows_where((F.col("home_runs") < 0) | (F.col("away_runs") < 0))))
     per_dataset.setdefault("agg_team_season_stats", []).append(
-        ("win_pct_range", None, F.count_if((F.col("win_pct") < 0) | (F.col("win_pct") > 1))))
+        ("win_pct_range", None, rows_where((F.col("win_pct") < 0) | (F.col("win_pct") > 1))))
     for d, checks in ((d, checks) for d, checks in per_dataset.items() if d in tables):
-        counts = tables[d].agg(*[expr.alias(f"_{i}") for i, (_, _, expr) in enumerate(checks)])
+        counts = tables[d].agg(*[count(tables[d]).alias(f"_{i}") for i, (_, _, count) in enumerate(checks)])
         rows = F.array(*[F.struct(F.lit(check).alias("check"), F.lit(d).alias("dataset"),
                                   F.lit(col).cast("string").alias("column_name"),
                                   F.col(f"_{i}").cast("long").alias("failures"))

@@ -155,6 +155,11 @@ def read_table_months(spark: SparkSession, path: str, part_col: str, schema: T.S
 
 def read_table_since(spark: SparkSession, path: str, part_col: str, since: date | None) -> DataFrame:
     """Rows of months from the month of ``since`` onward (all rows when ``since`` is None)."""
+    return in_full(stored_since(spark, path, part_col, since))
+
+
+def stored_since(spark: SparkSession, path: str, part_col: str, since: date | None) -> DataFrame:
+    """``read_table_since`` with equal rows held once, if the table stores them so."""
     df = read_stored(spark, path)
     if since is not None:
         df = df.where(F.col(part_col) >= F.lit(since.replace(day=1)))

@@ -4,7 +4,8 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import functions as F
 
-from diamondmart.plans import daily, dimensions, facts, promotion, snapshots, staging
+from diamondmart.operators.repeats import in_full
+from diamondmart.plans import aggregates, daily, dashboards, dimensions, facts, promotion, quality, snapshots, staging
 from diamondmart.session import new_work_dir
 from diamondmart.sources.feeds import GAME_FEED_SCHEMA
 from diamondmart.sources.tables import month_index
@@ -66,3 +67,19 @@ def test_full_and_counted_facts_agree(spark):
     pairs = {r[0]: r[1] for r in teams.groupBy("team_name").count().collect()}
     assert {r[0]: r[1] for r in full.groupBy("game_id").count().collect()} == {"a": pairs["Rays"], "b": pairs["Rays"] ** 2, "c": 1}
     assert facts.counted_games(staging.stg_games(games), teams, LOADED).agg(F.count("*")).first()[0] == 3
+
+
+def test_dashboard_standings_and_checks_take_rows_held_once(spark):
+    # The Red Sox stand under two ids, so each of their games counts twice; game c has no runs for the home side.
+    games = _games(spark, [("a", 1, "s1", "Red Sox", "Mets", 3), ("b", 2, "s2", "Red Sox", "Mets", -4), ("c", 3, "r", "Mets", "Red Sox", None),
+                           ("d", 4, "r", "Mets", "Rays", 2), ("e", 5, "r", "Rays", "Mets", 6)]).withColumn("attendance", F.lit(7) * F.col("ingestSeq"))
+    once = facts.counted_games(staging.stg_games(games), dimensions.dim_teams(staging.stg_teams(games)), LOADED)
+    full, dates = in_full(once), dimensions.dim_dates(spark)
+    wh = daily.Warehouse(spark, new_work_dir(spark, "repeats"))
+    shown = wh.write("dash_game_analysis", dashboards.dash_game_analysis(once, dates, LOADED))
+    assert shown.columns == dashboards.GAME_DASHBOARD_COLUMNS
+    assert _held(wh, "dash_game_analysis") == 3 < shown.count()
+    same = lambda a, b: sorted(map(str, a.collect())) == sorted(map(str, b.collect()))
+    assert same(shown, dashboards.dash_game_analysis(full, dates, LOADED))
+    assert same(aggregates.agg_team_season_stats(once), aggregates.agg_team_season_stats(full))
+    assert same(quality.quality_report(spark, {"fct_games": once}), quality.quality_report(spark, {"fct_games": full}))
