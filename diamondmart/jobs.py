@@ -32,7 +32,8 @@ from diamondmart.plans.snapshots import SNAPSHOT_TABLES
 from diamondmart.session import new_work_dir
 from diamondmart.settings import FIRST_LOAD_TIME, NEXT_LOAD_TIME
 from diamondmart.sources import feeds
-from diamondmart.sources.tables import month_index, read_table, replace_by_month, upsert_months, write_by_month
+from diamondmart.sources.tables import (high_water_mark, month_index, read_table, replace_by_month, stored_since, upsert_months,
+                                        write_by_month)
 
 T0, T1 = FIRST_LOAD_TIME, NEXT_LOAD_TIME
 
@@ -89,15 +90,19 @@ def _fct_postseason(spark, source_dir, load_time=T0, raw_post=None, teams=None):
 
 
 def _standings(spark, source_dir):
-    return agg.agg_team_season_stats(_fct_games(spark, source_dir))
+    return agg.agg_team_season_stats(_counted_games(spark, source_dir))
 
 
 def _team_stats(spark, source_dir):
     return agg.agg_team_stats(_raw_games(spark, source_dir))
 
 
-def _dash_games(spark, source_dir, load_time=T0):
-    return dash.dash_game_analysis(_fct_games(spark, source_dir, load_time), dims.dim_dates(spark), load_time)
+def _counted_dash_games(spark, source_dir):
+    return dash.dash_game_analysis(_counted_games(spark, source_dir), dims.dim_dates(spark), T0)
+
+
+def _dash_games(spark, source_dir):
+    return in_full(_counted_dash_games(spark, source_dir))
 
 
 def _dash_postseason(spark, source_dir, load_time=T0):
@@ -186,11 +191,16 @@ def _stored_fact(spark, source_dir) -> tuple[str, T.StructType]:
 def _incremental_fact(spark, source_dir, lookback_days: int) -> str:
     """Path of a fact that was built from the feed and then loaded with the next delivery."""
     path, schema = _stored_fact(spark, source_dir)
+    _load_updates(spark, source_dir, path, schema, lookback_days)
+    return path
+
+
+def _load_updates(spark, source_dir, path: str, schema: T.StructType, lookback_days: int) -> None:
+    """Load the next delivery into the fact at ``path``."""
     updates = _feed(spark, source_dir, feeds.UPDATES)
     batch = facts.counted_games(stg.stg_games(updates), _dim_teams(spark, source_dir), T1)
     upsert_months(spark, path, batch, "game_id", "game_date", daily.FACT.part_col, schema, list(daily.FACT.cluster),
                   lookback_days=lookback_days, load_id=feeds.UPDATES)
-    return path
 
 
 def fct_games_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -327,7 +337,7 @@ def dash_team_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dash_game_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
     """The focus club's game dashboard, stored by month of game date."""
-    return _written(spark, "dash_game_analysis", _dash_games(spark, source_dir)).select(
+    return _written(spark, "dash_game_analysis", _counted_dash_games(spark, source_dir)).select(
         *dash.GAME_DASHBOARD_COLUMNS)
 
 
@@ -341,10 +351,14 @@ def dash_game_analysis_incremental(spark: SparkSession, source_dir: str) -> Data
     """Advance the game dashboard after the fact's incremental load, above its own latest date."""
     lay = daily.GAME_DASHBOARD
     path = new_work_dir(spark, "dash_game_analysis")
-    first = _dash_games(spark, source_dir, T0)
+    fact, fact_schema = _stored_fact(spark, source_dir)
+    dates = dims.dim_dates(spark)
+    first = dash.dash_game_analysis(stored_since(spark, fact, daily.FACT.part_col, None), dates, T0)
     write_by_month(first, path, "game_date", lay.part_col, list(lay.cluster), lay.key)
-    updated_fact = fct_games_incremental(spark, source_dir)
-    batch = dash.dash_game_analysis(updated_fact, dims.dim_dates(spark), T1)
+    _load_updates(spark, source_dir, fact, fact_schema, 0)
+    # Only games after the dashboard's latest date are added, so earlier months of the fact are not read.
+    latest = high_water_mark(spark, path, "game_date", lay.part_col, first.schema)
+    batch = dash.dash_game_analysis(stored_since(spark, fact, daily.FACT.part_col, latest), dates, T1)
     upsert_months(spark, path, batch, "game_id", "game_date", lay.part_col, first.schema, list(lay.cluster))
     return read_table(spark, path, lay.part_col, first.schema)
 

@@ -67,3 +67,11 @@ def test_incremental_reads_prune_month_folders(spark):
                 if "FileScan parquet" in line][0]
         assert "PartitionFilters: [isnotnull(game_month" in scan
         assert expected in scan
+
+
+def test_the_incremental_dashboard_builds_the_fact_once(spark, monkeypatch):
+    built, counted_games = [], jobs.facts.counted_games
+    monkeypatch.setattr(jobs.facts, "counted_games", lambda *args: built.append(args) or counted_games(*args))
+    jobs.dash_game_analysis_incremental(spark, data_dir("sf0.001"))
+    # Once from the feed and once from the next delivery.
+    assert len(built) == 2
