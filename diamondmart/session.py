@@ -56,6 +56,14 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/diamondmart/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def bound_methods(spark: SparkSession) -> None:
+    """Let Spark run plans over wide rows step by step where one generated method would be too long for the JVM to compile.
+
+    Such a method is interpreted, which takes several times as long.
+    """
+    spark.conf.set("spark.sql.codegen.hugeMethodLimit", "8000")
+
+
 def in_parallel(steps: dict[str, Callable[[], object]]) -> dict[str, object]:
     """Run independent steps as concurrent Spark jobs and return their results by name.
 

@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from diamondmart.functions.dates import month_start, utc_date
 from diamondmart.operators.joins import broadcast_if, persist_small
 from diamondmart.operators.repeats import REPEATS, in_full, times
-from diamondmart.session import new_work_dir
+from diamondmart.session import bound_methods, new_work_dir
 from diamondmart.sources.feeds import align_to
 from diamondmart.sources.files import Files
 
@@ -95,6 +95,7 @@ def write_by_month(df: DataFrame, path: str, month_of: str, part_col: str,
     Rows are rebalanced by month: adaptive execution joins small months into one task and splits large ones, so the number
     of tasks follows the input.  Each task sorts by (month, *cluster, tiebreak).  A null month goes to the default (null) partition.
     """
+    bound_methods(df.sparkSession)
     keys = [part_col, *(cluster or []), *([tiebreak] if tiebreak and tiebreak in df.columns else [])]
     out = df.withColumn(part_col, _partition_column(df, month_of)).hint("rebalance", F.col(part_col))
     out.sortWithinPartitions(*keys).write.mode("overwrite").partitionBy(part_col).parquet(path)
@@ -163,7 +164,7 @@ def stored_since(spark: SparkSession, path: str, part_col: str, since: date | No
     df = read_stored(spark, path)
     if since is not None:
         df = df.where(F.col(part_col) >= F.lit(since.replace(day=1)))
-    return in_full(df.drop(part_col))
+    return df.drop(part_col)
 
 
 def _month_dir(part_col: str, month: date | None) -> str:
@@ -198,9 +199,13 @@ def _roll_forward(files: Files, path: str) -> None:
         files.delete(staging)
 
 
-def _write_index(rows: DataFrame, path: str, key: str, part_col: str) -> None:
-    (rows.groupBy(part_col, key).agg(F.sum(times(rows)).alias("rows")).hint("rebalance", F.col(part_col))
-     .sortWithinPartitions(part_col, key).write.partitionBy(part_col).parquet(path))
+def _index_of(rows: DataFrame, key: str, part_col: str) -> DataFrame:
+    return rows.groupBy(part_col, key).agg(F.sum(times(rows)).alias("rows"))
+
+
+def _write_index(index: DataFrame, path: str, part_col: str, key: str) -> None:
+    (index.hint("rebalance", F.col(part_col)).sortWithinPartitions(part_col, key)
+     .write.partitionBy(part_col).parquet(path))
 
 
 def month_index(spark: SparkSession, path: str, key: str, part_col: str, schema: T.StructType | None = None) -> DataFrame:
@@ -213,17 +218,21 @@ def month_index(spark: SparkSession, path: str, key: str, part_col: str, schema:
     schema = table_schema(spark, path, schema)
     if not files.exists(kept):
         made = new_work_dir(spark, "month-index")
-        _write_index(spark.read.schema(_with_month(schema, part_col)).parquet(path), made, key, part_col)
+        _write_index(_index_of(spark.read.schema(_with_month(schema, part_col)).parquet(path), key, part_col), made, part_col, key)
         files.rename(made, kept)
     index = T.StructType([T.StructField(key, schema[key].dataType), T.StructField("rows", T.LongType())])
     return spark.read.schema(_with_month(index, part_col)).parquet(kept).select(key, part_col, "rows")
 
 
-def _swap_in(spark: SparkSession, path: str, staging: str, months: list[str], key: str | None, part_col: str) -> None:
-    """Put the staged months, with their part of the key index, in place of the table's; months that are not staged go."""
+def _swap_in(spark: SparkSession, path: str, staging: str, months: list[str], key: str | None, part_col: str,
+             index: DataFrame | None = None) -> None:
+    """Put the staged months, with their part of the key index, in place of the table's; months that are not staged go.
+
+    Without ``index`` that part is made from the staged rows.
+    """
     files = Files(spark)
     if key and files.exists(f"{path}/{_KEYS}"):
-        _write_index(read_stored(spark, staging), f"{staging}/{_KEYS}", key, part_col)
+        _write_index(_index_of(read_stored(spark, staging), key, part_col) if index is None else index, f"{staging}/{_KEYS}", part_col, key)
         months = [*months, *(f"{_KEYS}/{name}" for name in months)]
     months = [_COLUMNS, *months]
     filled = [name for name in months if files.exists(f"{staging}/{name}")]
@@ -302,7 +311,8 @@ def _merge(spark: SparkSession, path: str, batch: DataFrame, schema: T.StructTyp
     if kept.isEmpty():
         return []
     keys, small = persist_small(kept.select(key).where(F.col(key).isNotNull()).distinct(), path=f"{scratch}/keys")
-    holding = month_index(spark, path, key, part_col, schema).join(broadcast_if(keys, small), key, "left_semi").select(part_col).distinct()
+    index = month_index(spark, path, key, part_col, schema)
+    holding = index.join(broadcast_if(keys, small), key, "left_semi").select(part_col).distinct()
     arriving = kept.select(_partition_column(kept, date_col).alias(part_col)).distinct()
     touched = sorted({r[0] for r in holding.union(arriving).collect()},
                      key=lambda d: (d is None, d))
@@ -312,7 +322,12 @@ def _merge(spark: SparkSession, path: str, batch: DataFrame, schema: T.StructTyp
     staging = new_work_dir(spark, "upsert")
     write_by_month(merged, staging, date_col, part_col, cluster, key)
     names = [_month_dir(part_col, m) for m in touched]
-    _swap_in(spark, path, staging, names, key, part_col)
+    # The index changes only for the keys that arrived; rows without a key add up with the stored ones.
+    index = index.where(months_filter(part_col, touched))
+    arrived = _index_of(kept.withColumn(part_col, _partition_column(kept, date_col)), key, part_col)
+    arrived = arrived.unionByName(index.where(F.col(key).isNull())).groupBy(part_col, key).agg(F.sum("rows").alias("rows"))
+    others = index.where(F.col(key).isNotNull()).join(broadcast_if(keys, small), key, "left_anti")
+    _swap_in(spark, path, staging, names, key, part_col, others.unionByName(arrived))
     return names
 
 

@@ -267,3 +267,20 @@ def test_loading_days_in_order_equals_a_full_build(spark):
         upsert_months(spark, path, chunk, "game_id", "game_date", "game_month", fct.schema, ["home_team"])
     loaded = read_table(spark, path, "game_month", fct.schema)
     assert loaded.exceptAll(fct).count() == 0 and fct.exceptAll(loaded).count() == 0
+
+
+def test_key_index_adds_up_rows_without_a_key(spark, table):
+    for day in (25, 26):
+        upsert_months(spark, table, frame(spark, [(None, date(2019, 9, day), 1), ("k", date(2019, 9, day), 2)]), "game_id", "game_date", "m", SCHEMA)
+    found = {tuple(r) for r in month_index(spark, table, "game_id", "m").collect()}
+    assert found == {tuple(r) for r in tables.read_stored(spark, table).groupBy("game_id", "m").count().collect()}
+    assert (None, date(2019, 9, 1), 2) in found and ("k", date(2019, 9, 1), 1) in found
+
+
+def test_an_upsert_counts_only_arriving_keys_for_the_index(spark, table, monkeypatch):
+    month_index(spark, table, "game_id", "m")
+    counted = []
+    index_of = tables._index_of
+    monkeypatch.setattr(tables, "_index_of", lambda rows, *names: counted.append(rows.count()) or index_of(rows, *names))
+    upsert_months(spark, table, frame(spark, [("k", date(2019, 9, 26), 2)]), "game_id", "game_date", "m", SCHEMA)
+    assert counted == [1]
