@@ -28,15 +28,16 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from diamondmart.llm.words import bound_batches
 from diamondmart.session import new_work_dir
@@ -47,7 +48,9 @@ SHARD_TOKENS = 1 << 20
 LEAST_REPEATS = 8
 CACHED_WORDS = 300_000
 _BUCKET_BITS = 20
-_WORDS = re.compile(r"[^ \t-\r]+")
+PIECES_AT_ONCE = 64
+#: Words of ASCII, Latin letters and typographic marks: normalization leaves them as they are, but for their case.
+_COMMON = re.compile("[!-~\u00a1-\u012f\u0131-\u017f\u2010-\u2027]+").fullmatch
 _SCHEMA = ("part int, shard int, n_tokens long, doc_ids array<long>, symbol_ends array<int>, "
            "base int, rules binary, lengths binary, symbols binary")
 
@@ -55,7 +58,7 @@ _SCHEMA = ("part int, shard int, n_tokens long, doc_ids array<long>, symbol_ends
 class _EncodedWords(dict):
     """Packed ids of words without blanks; no token of this vocabulary kind spans a blank.
 
-    Words of printable ASCII are cut where the tokenizer cuts them, in lower case, so that each piece is encoded
+    Words of common letters and marks are cut where the tokenizer cuts them, in lower case, so that each piece is encoded
     once for all the words that hold it.
     """
 
@@ -64,31 +67,51 @@ class _EncodedWords(dict):
         self.tokenizer = Tokenizer.from_str(specification)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        # Pieces are normalized and cut already, so only the blanks between them are left to find.
+        self.of_pieces = Tokenizer.from_str(specification)
+        self.of_pieces.no_truncation()
+        self.of_pieces.no_padding()
+        self.of_pieces.normalizer = None
+        self.of_pieces.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         spec = json.loads(specification)
-        self.cut = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        self.cut = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"] + "|\n").findall
         self.special = regex.compile("|".join(regex.escape(t["content"]) for t in spec["added_tokens"]) or "(?!)").search
-        self.pieces: dict[str, bytes] = {}
-        self.rare: dict[str, bytes] = {}
-
-    def _encode(self, words: list[str]) -> dict[str, bytes]:
-        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return {word: array("I", f.ids).tobytes() for word, f in zip(words, found)}
-
-    def learn(self, words: set[str]) -> None:
-        """Encode the words not met before; once the tables are full they are kept for this call only."""
-        new = words.difference(self)
-        plain = {w: self.cut(w.lower()) for w in new if w.isascii() and w.isprintable() and not self.special(w)}
-        self.rare = self._encode([w for w in new if w not in plain])
-        if len(self.pieces) > CACHED_WORDS:
-            self.pieces = {}
-        self.pieces.update(self._encode(list(set(chain.from_iterable(plain.values())).difference(self.pieces))))
-        of_piece = self.pieces.__getitem__
-        self.rare.update((w, b"".join(map(of_piece, cut))) for w, cut in plain.items())
-        if len(self) < CACHED_WORDS:
-            self.update(self.rare)
-
-    def __missing__(self, word: str) -> bytes:
-        return self.rare[word]
+        vocabulary, suffix = spec["model"]["vocab"], spec["model"]["end_of_word_suffix"]
+        self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.closes[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+        self.pieces: dict[str, bytes] = {"\n": b""}
+
+    def _encode_pieces(self, pieces: list[str]) -> None:
+        """Encode pieces many at a time; each ends with the one token that closes a word."""
+        lines = [" ".join(pieces[at:at + PIECES_AT_ONCE]) for at in range(0, len(pieces), PIECES_AT_ONCE)]
+        found = self.of_pieces.encode_batch_fast(lines, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(f.ids for f in found), "<u4")
+        self.pieces.update(zip(pieces, _cut_bytes(ids.tobytes(), np.flatnonzero(self.closes[ids]) + 1), strict=True))
+
+    def learn(self, words: list[str]) -> None:
+        """Encode the words not met before; full tables first drop what came last, since frequent words are met early."""
+        for table in (self, self.pieces):
+            for last in list(islice(table, CACHED_WORDS, None)) if len(table) > 1.5 * CACHED_WORDS else ():
+                del table[last]
+        new = [w for w in words if w not in self]
+        plain = [w for w in new if _COMMON(w)]
+        if self.special("\n".join(plain)):
+            plain = [w for w in plain if not self.special(w)]
+        cut = self.cut("".join(f"{w}\n" for w in plain).lower())
+        self._encode_pieces(list(set(cut).difference(self.pieces)))
+        packed = list(map(self.pieces.__getitem__, cut))
+        ends = np.cumsum(np.fromiter(map(len, packed), np.int64, len(packed)))[np.fromiter(map("\n".__eq__, cut), bool, len(cut))]
+        self.update(zip(plain, _cut_bytes(b"".join(packed), ends // 4), strict=True))
+        rare = [w for w in new if w not in self]
+        found = self.tokenizer.encode_batch_fast(rare, add_special_tokens=False)
+        self.update((word, array("I", f.ids).tobytes()) for word, f in zip(rare, found))
+
+
+def _cut_bytes(packed: bytes, ends: np.ndarray) -> Iterator[bytes]:
+    """Packed 32-bit ids cut after the given numbers of ids."""
+    ends = (ends * 4).tolist()
+    return (packed[a:b] for a, b in zip([0, *ends], ends))
 
 
 @lru_cache(maxsize=1)
@@ -97,12 +120,44 @@ def _encoder(specification: str) -> _EncodedWords:
     return _EncodedWords(specification)
 
 
-def encode_texts(texts: list[str | None], specification: str) -> list[bytes]:
-    """Ids of each text with the end id after them, as packed 32-bit numbers."""
-    encoded, end = _encoder(specification), np.array([END_ID], "<u4").tobytes()
-    split = [_WORDS.findall(t or "") for t in texts]
-    encoded.learn(set().union(*split))
-    return [b"".join([*map(encoded.__getitem__, words), end]) for words in split]
+def encode_texts(texts: pa.Array, specification: str) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all texts in a row, each text with the end id after it, and how many ids each has."""
+    encoded = _encoder(specification)
+    split = pc.ascii_split_whitespace(texts.fill_null(""))
+    found = split.flatten().dictionary_encode()
+    words = found.dictionary.to_numpy(zero_copy_only=False).tolist()
+    encoded.learn(words)
+    packed = [*map(encoded.__getitem__, words), np.array([END_ID], "<u4").tobytes()]
+    known = np.frombuffer(b"".join(packed), "<u4")
+    sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
+    starts = np.cumsum(sizes) - sizes
+    # The end id is one more word after the last of each text.
+    borders = np.cumsum(split.value_lengths().to_numpy(zero_copy_only=False))
+    sequence = np.insert(found.indices.to_numpy(zero_copy_only=False), borders, len(words))
+    counts = sizes[sequence]
+    ends = np.cumsum(counts)
+    ids = known[np.repeat(starts[sequence] - ends + counts, counts) + np.arange(ends[-1] if len(ends) else 0)]
+    text_ends = ends[borders + np.arange(len(borders))]
+    return ids, np.diff(text_ends, prepend=0)
+
+
+def _distinct(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct numbers in order, which of them stands at each place, and how often each occurs.
+
+    Numbers are sorted with their places in the low bits, which is much faster than sorting places by number.
+    """
+    bits = len(numbers).bit_length()
+    if int(numbers.max(initial=0)).bit_length() + bits > 64:
+        return np.unique(numbers, return_inverse=True, return_counts=True)
+    ordered = np.sort(numbers << np.uint64(bits) | np.arange(len(numbers), dtype=np.uint64))
+    places = (ordered & np.uint64((1 << bits) - 1)).astype(np.int64)
+    ordered >>= np.uint64(bits)
+    first = np.ones(len(ordered), bool)
+    first[1:] = ordered[1:] != ordered[:-1]
+    which = np.empty(len(ordered), np.int64)
+    which[places] = np.cumsum(first) - 1
+    starts = np.flatnonzero(first)
+    return ordered[starts], which, np.diff(starts, append=len(ordered))
 
 
 def compress(ids: np.ndarray, border: int = END_ID) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
@@ -121,7 +176,8 @@ def compress(ids: np.ndarray, border: int = END_ID) -> tuple[int, np.ndarray, np
         # Hashes of pairs are counted first; most pairs are rare and end here, before the exact count.
         bucket = (symbols[at] * np.uint32(0x9E3779B1) ^ symbols[at + 1] * np.uint32(0x85EBCA77)) >> np.uint32(32 - _BUCKET_BITS)
         at = at[np.bincount(bucket, minlength=1 << _BUCKET_BITS)[bucket] >= LEAST_REPEATS]
-        pairs, pair_of, repeats = np.unique(symbols[at].astype(np.uint64) << np.uint64(32) | symbols[at + 1], return_inverse=True, return_counts=True)
+        width = np.uint64(base + len(rules))
+        pairs, pair_of, repeats = _distinct(symbols[at] * width + symbols[at + 1])
         frequent = repeats >= LEAST_REPEATS
         if not frequent.any():
             break
@@ -138,9 +194,10 @@ def compress(ids: np.ndarray, border: int = END_ID) -> tuple[int, np.ndarray, np
         keep[at + 1] = False
         symbols = symbols[keep]
         at -= np.arange(len(at))
-        at = np.union1d(at, at - 1)
-        at = at[(at >= 0) & (at < len(symbols) - 1)]
-        new = np.stack([pairs[frequent] >> np.uint64(32), pairs[frequent] & np.uint64(0xFFFFFFFF)], axis=1).astype(np.int64)
+        beside = np.zeros(len(symbols) + 1, bool)
+        beside[at] = beside[at - 1] = True
+        at = np.flatnonzero(beside[:-2])
+        new = np.stack(np.divmod(pairs[frequent], width), axis=1).astype(np.int64)
         rules.extend(new.tolist())
         lengths = np.concatenate([lengths, lengths[new].sum(axis=1)])
     return base, np.array(rules, "<u4").reshape(-1, 2), lengths[base:].astype("<u4"), symbols.astype("<u4")
@@ -158,11 +215,11 @@ def expand(symbols: np.ndarray, base: int, rules: np.ndarray) -> np.ndarray:
     return symbols
 
 
-def _shard(part: int, number: int, doc_ids: list[int], packed: list[bytes]) -> tuple:
-    ids = np.frombuffer(b"".join(packed), "<u4")
+def _shard(part: int, number: int, doc_ids: list[int], packed: list[np.ndarray]) -> tuple:
+    ids = np.concatenate(packed)
     base, rules, lengths, symbols = compress(ids)
     ends = np.flatnonzero(symbols == END_ID) + 1
-    sizes = np.array([len(p) // 4 for p in packed])
+    sizes = np.array([len(p) for p in packed])
     if len(ends) != len(packed):
         # The end id is also an ordinary token here: find the documents by their lengths.
         expanded = np.cumsum(np.concatenate([np.ones(base, np.int64), lengths])[symbols])
@@ -178,15 +235,15 @@ def write_tokens(docs: DataFrame, specification: str, path: str) -> None:
             doc_ids, packed, size, number = [], [], 0, 0
             for batch in batches:
                 part = batch.column("part")[0].as_py() if batch.num_rows else 0
-                for at in range(0, batch.num_rows, 500):
-                    some = batch.slice(at, 500)
-                    for doc_id, ids in zip(some.column("doc_id").to_pylist(), encode_texts(some.column("text").to_pylist(), specification)):
-                        doc_ids.append(doc_id)
-                        packed.append(ids)
-                        size += len(ids) // 4
-                        if size >= SHARD_TOKENS:
-                            yield _shard(part, number, doc_ids, packed)
-                            doc_ids, packed, size, number = [], [], 0, number + 1
+                ids, sizes = encode_texts(batch.column("text"), specification)
+                ends = np.cumsum(sizes).tolist()
+                for doc_id, a, b in zip(batch.column("doc_id").to_pylist(), [0, *ends], ends):
+                    doc_ids.append(doc_id)
+                    packed.append(ids[a:b])
+                    size += b - a
+                    if size >= SHARD_TOKENS:
+                        yield _shard(part, number, doc_ids, packed)
+                        doc_ids, packed, size, number = [], [], 0, number + 1
             if doc_ids:
                 yield _shard(part, number, doc_ids, packed)
 

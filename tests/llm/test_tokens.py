@@ -4,6 +4,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -55,6 +56,18 @@ def test_stored_ids_equal_the_library(spark, documents, odd_texts, tmp_path):
     assert token_store.read_document(shard, shard["doc_ids"][-1]).tolist() == wanted
 
 
+def test_words_are_encoded_together_and_once(monkeypatch):
+    """Made-up texts whose words share pieces; full tables must not change the ids."""
+    monkeypatch.setattr(token_store, "CACHED_WORDS", 5)
+    known, specification = library(token_store.TOKENIZER_FILE), token_store.read_tokenizer()
+    texts = ["The the, THE! don't Élan élan\u2019s \u0130x <|ENDOFTEXT|> a<|endoftext|>b", None, " \n", "e\u0301lan the-the \u00bd \u03a3\u03a3 12ab"] * 2
+    for _ in range(2):
+        ids, sizes = token_store.encode_texts(pa.array(texts, pa.string()), specification)
+        wanted = [known.encode(t or "", add_special_tokens=False).ids + [token_store.END_ID] for t in texts]
+        assert sizes.tolist() == list(map(len, wanted)) and ids.tolist() == sum(wanted, [])
+    assert token_store.encode_texts(pa.array([], pa.string()), specification)[0].tolist() == []
+
+
 @pytest.mark.parametrize("symbols", [3, 50])
 def test_compression_is_lossless_and_smaller(symbols):
     ids = np.random.default_rng(0).integers(1, symbols, 20_000).astype("<u4")
